@@ -14,35 +14,54 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
-_SPACE = r"[ \t\r\n]*"
-_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_SPACE = r"[ \t\r\n]*+"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_PLAIN_TEXT = r'[^"\\\x00-\x1f]*+'
+
+
+def _checked(field: str) -> str:
+    if not re.fullmatch(r"\w+", field, re.ASCII):
+        raise ValueError(f"not a plain field name: {field!r}")
+    return field
 
 
 def _parse(text: Column, field: str) -> Column:
     """Parse ``text`` as a member of an object, so that any kind of JSON value is validated."""
-    if not re.fullmatch(r"\w+", field):
-        raise ValueError(f"not a plain field name: {field!r}")
     # Quoting a number before parsing keeps it as it was written.
-    quoted = F.regexp_replace(text, f'("{field}"{_SPACE}:{_SPACE})({_NUMBER})', '$1"$2"')
+    quoted = F.regexp_replace(text, f'("{_checked(field)}"{_SPACE}:{_SPACE})({_NUMBER})', '$1"$2"')
     opening = F.when(text.rlike(rf"\A{_SPACE}\{{"), '{"object":').otherwise('{"other":')
     schema = f"object struct<`{field}`: variant>, broken string"
     return F.from_json(F.concat(opening, quoted, F.lit("}")), schema, _STRICT)
 
 
-def _is_one_value(text: Column) -> Column:
-    """Catches what ``_parse`` lets through: more text after the first value."""
-    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(1)
+def _is_one_value(column: str) -> str:
+    """SQL that catches what ``_parse`` lets through: more text after the first value."""
+    return f"json_array_length('[' || `{column}` || ']') = 1"
+
+
+def _flat_object_pattern(field: str) -> str:
+    """Matches the objects without nesting or escapes that have ``field`` once, as a string."""
+    scalar = f'(?:"{_PLAIN_TEXT}"|{_NUMBER}|true|false|null)'
+    other = f'{_SPACE}(?!"{field}")"{_PLAIN_TEXT}"{_SPACE}:{_SPACE}{scalar}{_SPACE}'
+    wanted = f'{_SPACE}"{field}"{_SPACE}:{_SPACE}"({_PLAIN_TEXT})"{_SPACE}'
+    return rf"\A{_SPACE}\{{(?:{other},)*+{wanted}(?:,{other})*+\}}{_SPACE}\z"
 
 
 def with_json_field(rows: DataFrame, column: str, field: str, value: str) -> DataFrame:
     """Add ``value``: the top-level ``field`` of the JSON in ``column``.
 
-    It is the field's string or its number as written, and null for anything else.
+    It is the field's string or its number as written, and null for anything else. Text that
+    can't hold the field is skipped and flat objects are read by a pattern, since parsing costs
+    several times as much.
     """
-    text = F.col(column)
-    may_hold_field = text.contains(f'"{field}"') | text.contains("\\u00")
-    parsed = F.when(may_hold_field & _is_one_value(text), _parse(text, field))
-    return rows.withColumn("_json", parsed).withColumn(value, _value(field)).drop("_json")
+    needs_parsing = F.expr(f"_flat = '' AND {_is_one_value(column)}")
+    may_hold_field = F.expr(rf"contains(`{column}`, '{field}') OR contains(`{column}`, r'\u00')")
+    flat = F.regexp_extract(column, _flat_object_pattern(_checked(field)), 1)
+    return (
+        rows.withColumn("_flat", F.when(may_hold_field, flat))
+        .withColumn("_json", F.when(needs_parsing, _parse(F.col(column), field)))
+        .selectExpr("* EXCEPT (_flat, _json)", f"if(_flat = '', {_value(field)}, _flat) AS {value}")
+    )
 
 
 def with_json_diagnosis(
@@ -52,23 +71,21 @@ def with_json_diagnosis(
 
     The problems are 'absent', 'invalid', 'not_object', 'no_key' and 'unusable'.
     """
-    text = F.col(column)
-    reason = F.expr(f"""
+    parsed = F.when(F.expr(_is_one_value(column)), _parse(F.col(column), field))
+    reason = f"""
         CASE WHEN `{column}` IS NULL THEN 'absent'
              WHEN _json IS NULL OR _json.broken IS NOT NULL THEN 'invalid'
              WHEN _json.object IS NULL THEN 'not_object'
              WHEN _json.object.`{field}` IS NULL THEN 'no_key'
-             WHEN `{value}` IS NULL THEN 'unusable' END""")
+             WHEN {value} IS NULL THEN 'unusable' END"""
     return (
-        rows.withColumn("_json", F.when(_is_one_value(text), _parse(text, field)))
-        .withColumn(value, _value(field))
-        .withColumn(problem, reason)
-        .drop("_json")
+        rows.withColumn("_json", parsed)
+        .withColumn(value, F.expr(_value(field)))
+        .selectExpr("* EXCEPT (_json)", f"{reason} AS {problem}")
     )
 
 
-def _value(field: str) -> Column:
+def _value(field: str) -> str:
     found = f"_json.object.`{field}`"
-    return F.expr(f"""
-        CASE WHEN _json.broken IS NULL AND schema_of_variant({found}) = 'STRING'
-             THEN CAST({found} AS string) END""")
+    is_text = f"_json.broken IS NULL AND schema_of_variant({found}) = 'STRING'"
+    return f"if({is_text}, CAST({found} AS string), NULL)"

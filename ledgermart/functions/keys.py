@@ -6,13 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def surrogate_key(grain: Sequence[str]) -> Column:
-    """32 hex digits that identify a row by its ``grain`` columns.
+def surrogate_key(texts: Sequence[str], numbers: Sequence[str]) -> Column:
+    """32 hex digits that identify a row by the text and number columns of its grain.
 
     The key is a pure function of the grain, so a retried task or a replayed batch gives a row
-    the key it had before. Each value is prefixed by its length and null has its own mark, so
-    no two grains spell the same text.
+    the key it had before. Text comes after its length and null keeps its place, so no two grains
+    are spelt alike.
     """
-    texts = (f"CAST(`{name}` AS string)" for name in grain)
-    parts = (f"coalesce(concat(octet_length({text}), ':', {text}), '-')" for text in texts)
-    return F.expr(f"md5(concat({', '.join(parts)}))")
+    parts = [f"coalesce(string(octet_length(`{name}`)), ''), `{name}`" for name in texts]
+    parts += [f"coalesce(string(`{name}`), '')" for name in numbers]
+    return F.expr(f"md5(concat_ws('|', {', '.join(parts)}))")

@@ -75,10 +75,12 @@ def require_primary_key(rows: DataFrame, key: str) -> None:
         )
 
 
-def key_values(rows: DataFrame, links: Sequence[tuple[str, str]]) -> DataFrame:
-    """One (link, key) row per input row and pair of link name and SQL expression, in one pass."""
-    pairs = (f"named_struct('link', '{link}', 'key', string({key}))" for link, key in links)
-    return rows.selectExpr(f"inline(array({', '.join(pairs)}))")
+@dataclass(frozen=True)
+class KeyColumns:
+    """The keys that ``rows`` hold: pairs of a link's name and a SQL expression."""
+
+    rows: DataFrame
+    keys: Sequence[tuple[str, str]]
 
 
 _LINK_STATISTICS = {
@@ -98,36 +100,38 @@ _LINK_STATISTICS = {
 
 
 def link_report(
-    links: Sequence[str],
-    references: Sequence[DataFrame],
-    parent_sets: Mapping[str, Sequence[DataFrame]],
+    references: Sequence[KeyColumns], parent_sets: Mapping[str, Sequence[KeyColumns]]
 ) -> DataFrame:
     """Referential statistics for every ``parent_set`` and ``link``, even one without rows.
 
-    All frames come from ``key_values``. The two sides are counted per key in one aggregation
-    instead of being joined, so a hot key shrinks to one row per partition before the shuffle.
+    Each frame is scanned once. The two sides are counted per key in one aggregation instead of
+    being joined, so a hot key shrinks to one row per partition before the shuffle.
     """
-    sides = [references, *parent_sets.values()]
-    tagged = [
-        keys.selectExpr("link", "key", f"{side} AS side")
-        for side, frames in enumerate(sides)
-        for keys in frames
-    ]
-    one_row = tagged[0].sparkSession.range(1, numPartitions=1)
-    every_link = one_row.select(F.explode(F.lit(list(links))), F.lit(None), F.lit(None))
-    parent_counts = (
-        f"named_struct('parent_set', '{name}', 'parents', count(if(side = {side}, key, NULL)))"
-        for side, name in enumerate(parent_sets, start=1)
-    )
+    links = list(dict.fromkeys(link for columns in references for link, _ in columns.keys))
+
+    def stacked(columns: KeyColumns, side: int) -> DataFrame:
+        pairs = ", ".join(f"{links.index(link)}, string({key})" for link, key in columns.keys)
+        stack = f"stack({len(columns.keys)}, {pairs}) AS (link_no, key)"
+        return columns.rows.selectExpr(stack, f"{side} AS side")
+
+    sides = enumerate([references, *parent_sets.values()])
+    keys = [stacked(columns, side) for side, frames in sides for columns in frames]
+    blanks = keys[0].sparkSession.range(len(links), numPartitions=1)
+    parents = (f"count(if(side = {no + 1}, key, NULL))" for no in range(len(parent_sets)))
     return (
-        reduce(DataFrame.union, [*tagged, every_link])
-        .groupBy("link", "key")
+        reduce(DataFrame.union, [*keys, blanks.selectExpr("int(id)", "NULL", "NULL")])
+        .groupBy("link_no", "key")
         .agg(
             F.expr("count_if(side = 0) AS children"),
-            F.expr(f"array({', '.join(parent_counts)}) AS parent_counts"),
+            F.expr(f"array({', '.join(parents)}) AS parents"),
         )
-        .selectExpr("link", "key", "children", "inline(parent_counts)")
+        .selectExpr("link_no", "key", "children", "posexplode(parents) AS (set_no, parents)")
         .selectExpr("*", "key IS NOT NULL AND children > 0 AND parents = 0 AS orphan")
-        .groupBy("parent_set", "link")
+        .groupBy("set_no", "link_no")
         .agg(*(F.expr(f"{sql} AS {name}") for name, sql in _LINK_STATISTICS.items()))
+        .select(
+            F.get(F.lit(list(parent_sets)), "set_no").alias("parent_set"),
+            F.get(F.lit(links), "link_no").alias("link"),
+            *_LINK_STATISTICS,
+        )
     )

@@ -8,7 +8,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.operators.sizing import HOT_KEY_ROWS, is_small, setting, shuffle_width
@@ -21,7 +21,10 @@ _SAMPLE_HITS = 50
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of hot keys, listed under the number of parts that each is to be split into."""
+    """Hashes of hot keys, listed under the number of parts that each is to be split into.
+
+    The methods give SQL expressions over rows that have the key columns.
+    """
 
     key_hash: str = ""
     by_parts: Mapping[int, Sequence[int]] = field(default_factory=dict)
@@ -32,22 +35,22 @@ class HotKeys:
     def _among(self, hashes: Iterable[int]) -> str:
         return f"{self.key_hash} IN ({', '.join(f'{value}L' for value in hashes)})"
 
-    def is_hot(self) -> Column:
+    def is_hot(self) -> str:
         """Whether a row's key is hot; never null."""
-        return F.expr(self._among(value for tier in self.by_parts.values() for value in tier))
+        return self._among(value for tier in self.by_parts.values() for value in tier)
 
-    def parts(self) -> Column:
+    def parts(self) -> str:
         """The number of parts for a row's key; 1 for ordinary keys."""
         tiers = (f"WHEN {self._among(tier)} THEN {parts}" for parts, tier in self.by_parts.items())
-        return F.when(self.is_hot(), F.expr(f"CASE {' '.join(tiers)} END")).otherwise(1)
+        return f"CASE WHEN NOT {self.is_hot()} THEN 1 {' '.join(tiers)} END"
 
-    def one_part(self, identity: Sequence[str]) -> Column:
+    def one_part(self, identity: Sequence[str]) -> str:
         """The part that a row goes to. It depends on the row alone, so task retries agree."""
-        return F.pmod(F.hash(*identity), self.parts())
+        return f"pmod(hash({', '.join(f'`{name}`' for name in identity)}), {self.parts()})"
 
-    def every_part(self) -> Column:
+    def every_part(self) -> str:
         """Generator: one copy of the row for each part of its key."""
-        return F.explode(F.sequence(F.lit(0), self.parts() - 1))
+        return f"explode(sequence(0, {self.parts()} - 1))"
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:

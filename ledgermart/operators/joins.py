@@ -7,10 +7,8 @@ Both sides name the key columns alike and share no other column name. Null keys
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.operators.hot_keys import HotKeys, find_hot_keys
@@ -22,7 +20,7 @@ def lookup(
     side: DataFrame,
     keys: Sequence[str],
     *,
-    where: str = "true",
+    where: str | None = None,
     required: bool = False,
     unique: bool = False,
     identity: Sequence[str] | None = None,
@@ -30,6 +28,8 @@ def lookup(
 ) -> DataFrame:
     """Pair each row with every ``side`` row that has its ``keys`` and meets ``where``.
 
+    The result has the columns of both sides, in no promised order.
+
     Args:
         where: a further SQL condition over the columns of both sides, such as a period test.
         required: drop rows without a partner instead of keeping them with nulls.
@@ -39,19 +39,19 @@ def lookup(
             ``keys``, ``identity`` and ``hot`` shuffle ``rows`` only once.
     """
     how = "inner" if required else "left"
-    side = _with_keys(side, keys)
+    conditions = [where] if where else []
     if fits_broadcast(side):
-        return _join(rows, F.broadcast(side), keys, how, F.expr(where))
+        return _join(rows, F.broadcast(side), keys, how, conditions)
+    side = _with_keys(side, keys)
     hot = find_hot_keys(rows, keys) if hot is None else hot
     hot_side = HotKeys() if unique else find_hot_keys(side, keys)
-    identity = identity or rows.columns
     if not hot_side:
-        return _salted_join(rows, side, keys, how, F.expr(where), hot, identity)
+        return _salted_join(rows, side, keys, how, conditions, hot, identity)
 
     # The partners of a key are too many for one task as well: each row visits all their parts.
-    visits = rows.withColumn("_side_part", hot_side.every_part())
-    parts = side.withColumns({"_side_part": hot_side.one_part(side.columns), "_met": F.lit(True)})
-    joined = _salted_join(visits, parts, [*keys, "_side_part"], how, F.expr(where), hot, identity)
+    visits = rows.selectExpr("*", f"{hot_side.every_part()} AS _side_part")
+    parts = side.selectExpr("*", f"{hot_side.one_part(side.columns)} AS _side_part", "true AS _met")
+    joined = _salted_join(visits, parts, [*keys, "_side_part"], how, conditions, hot, identity)
     if not required:
         joined = _keep_one_miss(joined, rows.columns, hot_side)
     return joined.drop("_side_part", "_met")
@@ -68,11 +68,13 @@ def drop_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Da
 
 
 def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    wanted = _with_keys(others.select(*keys), keys)
+    wanted = others.select(*keys)
     if fits_broadcast(wanted):
-        return _join(rows, F.broadcast(wanted), keys, how, F.lit(True))
-    hot = find_hot_keys(rows, keys)
-    return _salted_join(rows, wanted.distinct(), keys, how, F.lit(True), hot, rows.columns)
+        kept = _join(rows, F.broadcast(wanted), keys, how, [])
+    else:
+        distinct = _with_keys(wanted, keys).distinct()
+        kept = _salted_join(rows, distinct, keys, how, [], find_hot_keys(rows, keys), None)
+    return kept.select(*rows.columns)
 
 
 def _with_keys(side: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -80,12 +82,14 @@ def _with_keys(side: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _join(
-    rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str, condition: Column
+    rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str, conditions: Sequence[str]
 ) -> DataFrame:
+    if not conditions:
+        return rows.join(side, list(keys), how)
     renamed = {key: f"_other_{key}" for key in keys}
-    equal = (F.expr(f"`{key}` = `{other}`") for key, other in renamed.items())
-    joined = rows.join(side.withColumnsRenamed(renamed), reduce(and_, equal, condition), how)
-    return joined.drop(*renamed.values())
+    equal = (f"`{key}` = `{other}`" for key, other in renamed.items())
+    on = F.expr(" AND ".join(f"({test})" for test in (*equal, *conditions)))
+    return rows.join(side.withColumnsRenamed(renamed), on, how).drop(*renamed.values())
 
 
 def _salted_join(
@@ -93,29 +97,29 @@ def _salted_join(
     side: DataFrame,
     keys: Sequence[str],
     how: str,
-    condition: Column,
+    conditions: Sequence[str],
     hot: HotKeys,
-    identity: Sequence[str],
+    identity: Sequence[str] | None,
 ) -> DataFrame:
     if not hot:
-        return _join(rows, side, keys, how, condition)
-    copies = side.withColumn("_row_part", hot.every_part())
-    same_part = hot.one_part(identity) == F.col("_row_part")
-    return _join(rows, copies, keys, how, condition & same_part).drop("_row_part")
+        return _join(rows, side, keys, how, conditions)
+    copies = side.selectExpr("*", f"{hot.every_part()} AS _row_part")
+    same_part = f"{hot.one_part(identity or rows.columns)} = _row_part"
+    return _join(rows, copies, keys, how, [*conditions, same_part]).drop("_row_part")
 
 
 def _keep_one_miss(joined: DataFrame, row_columns: Sequence[str], hot_side: HotKeys) -> DataFrame:
     """Of a row's fruitless visits keep none if another one met a partner, else exactly one."""
-    fruitless = F.isnull("_met") & hot_side.is_hot()
+    fruitless = f"(_met IS NULL AND {hot_side.is_hot()})"
     unmatched = (
         joined.where(fruitless)
         .groupBy(*row_columns)
         .agg(
-            F.count_distinct("_side_part").alias("_misses"),
-            F.count_if(F.col("_side_part") == 0).alias("_copies"),
+            F.expr("count(DISTINCT _side_part) AS _misses"),
+            F.expr("count_if(_side_part = 0) AS _copies"),
         )
-        .where(F.col("_misses") == hot_side.parts())
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+        .where(f"_misses = {hot_side.parts()}")
+        .withColumn("_copy", F.expr("explode(sequence(1, _copies))"))
         .select(*row_columns)
     )
-    return joined.where(~fruitless).unionByName(unmatched, allowMissingColumns=True)
+    return joined.where(f"NOT {fruitless}").unionByName(unmatched, allowMissingColumns=True)

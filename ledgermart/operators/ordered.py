@@ -90,7 +90,7 @@ def scan_in_order(
     hot = find_hot_keys(rows, keys)
     if not hot:
         return _scan_groups(rows, keys, order, scans)
-    ordinary = _scan_groups(rows.where(~hot.is_hot()), keys, order, scans)
+    ordinary = _scan_groups(rows.where(f"NOT {hot.is_hot()}"), keys, order, scans)
     return ordinary.unionByName(_scan_ranges(rows.where(hot.is_hot()), keys, order, scans))
 
 

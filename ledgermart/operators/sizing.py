@@ -31,7 +31,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for ``rows`` is within the session's broadcast limit."""
     spark = rows.sparkSession
     automatic = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    estimate = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
     return estimate <= max(automatic, setting(spark, ALWAYS_BROADCAST_BYTES))
 
 

@@ -101,36 +101,40 @@ def with_party_keys(txns: DataFrame, sources: Sources) -> DataFrame:
 
 
 def calendar_dates(sources: Sources) -> DataFrame:
-    """The date dimension with ``day``, the key that ``with_calendar_rows`` looks up."""
-    return sources["date_dim"].withColumn("day", F.col("full_date"))
+    """The date dimension, keyed by ``day``."""
+    return sources["date_dim"].withColumnRenamed("full_date", "day")
 
 
 def calendar_minutes(sources: Sources) -> DataFrame:
-    """The time dimension with ``minute``, which is null unless the row is a whole minute."""
+    """The time dimension keyed by ``minute``, which is null unless the row is a whole minute."""
     return sources["time_dim"].withColumn("minute", parse_minute_of_day("full_time"))
 
 
-def with_day_and_minute(rows: DataFrame, time: str) -> DataFrame:
-    """Add the ``day`` and ``minute`` under which the calendar dimensions list ``time``."""
-    return rows.withColumns({"day": date_of(time), "minute": minute_of_day(time)})
-
-
 def calendar_references(txns: DataFrame) -> DataFrame:
     """One row of ``id``, ``role_name``, ``day`` and ``minute`` for each of a row's three times."""
-    times = txns.select("id", *(F.col(time).alias(role) for role, time in TIME_ROLES.items()))
-    by_role = times.unpivot("id", list(TIME_ROLES), "role_name", "time")
-    return with_day_and_minute(by_role, "time").drop("time")
+    times = txns.selectExpr("id", *(f"{time} AS `{role}`" for role, time in TIME_ROLES.items()))
+    return times.unpivot("id", list(TIME_ROLES), "role_name", "time").select(
+        "id", "role_name", date_of("time").alias("day"), minute_of_day("time").alias("minute")
+    )
 
 
 def with_calendar_keys(rows: DataFrame, sources: Sources) -> DataFrame:
-    """Swap a transaction's three times for ``CALENDAR_KEYS``."""
-    dates, minutes = calendar_dates(sources), calendar_minutes(sources)
-    for role, time in TIME_ROLES.items():
-        date_keys = dates.selectExpr("day", f"date_id AS date_txn_{role}_key")
-        time_keys = minutes.selectExpr("minute", f"time_id AS time_txn_{role}_key")
-        rows = lookup(with_day_and_minute(rows, time), date_keys, ["day"], identity=["txn_key"])
-        rows = lookup(rows, time_keys, ["minute"], identity=["txn_key"])
-    return rows.drop("day", "minute", *TIME_ROLES.values())
+    """Add ``CALENDAR_KEYS`` for a transaction's three times."""
+    calendars = {
+        "date": (date_of, calendar_dates(sources).select("day", "date_id")),
+        "time": (minute_of_day, calendar_minutes(sources).select("minute", "time_id")),
+    }
+    positions = {
+        f"{role}_{kind}": position_of(time)
+        for role, time in TIME_ROLES.items()
+        for kind, (position_of, _) in calendars.items()
+    }
+    rows = rows.withColumns(positions)
+    for role in TIME_ROLES:
+        for kind, (_, calendar) in calendars.items():
+            in_role = calendar.toDF(f"{role}_{kind}", f"{kind}_txn_{role}_key")
+            rows = lookup(rows, in_role, [f"{role}_{kind}"], identity=["txn_key"])
+    return rows.drop(*positions)
 
 
 def txn_dimension_keys(spark: SparkSession, source: SourceLocation) -> DataFrame:

@@ -73,7 +73,7 @@ def transaction_fact(
     rows = _unrounded_rows(sources, clock, txns, rules, stage)
     return rows.withColumns(
         {
-            "id": surrogate_key(["txn_key", *PARTY_KEYS, *CALENDAR_KEYS, *_TOTALS]),
+            "id": surrogate_key(["txn_key", *PARTY_KEYS], [*CALENDAR_KEYS, *_TOTALS]),
             **{f"total_{name}": cents(_amount(name)) for name in _TOTALS},
             "total_profit": _booked_profit(),
             "loaddate": wall_clock(load_stamp(clock)),

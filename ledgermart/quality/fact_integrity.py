@@ -2,12 +2,14 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.functions.timestamps import wall_clock
-from ledgermart.operators.constraints import ConstraintError, key_values, link_report
+from ledgermart.operators.constraints import ConstraintError, KeyColumns, link_report
+from ledgermart.operators.joins import drop_matching
 from ledgermart.plans.dimension_keys import CALENDAR_KEYS
 from ledgermart.plans.fact import fact_columns
 from ledgermart.sources.catalog import SourceLocation, Sources, open_sources
@@ -39,18 +41,34 @@ RELATIONSHIPS = (
 FOREIGN_KEYS = tuple(column for link in RELATIONSHIPS for column in link.columns)
 
 
+def require_foreign_keys(fact: DataFrame, sources: Sources) -> None:
+    """Raise ConstraintError if a non-null key of ``fact`` has no row in its dimension."""
+
+    def orphans(link: Relationship) -> DataFrame:
+        keys = fact.selectExpr("id", f"explode(array({', '.join(link.columns)})) AS key")
+        parents = sources[link.parent].selectExpr(f"{link.parent_key} AS key")
+        return drop_matching(keys.where("key IS NOT NULL"), parents, ["key"]).selectExpr(
+            f"'{link.parent}' AS parent", "string(key) AS key"
+        )
+
+    examples = reduce(DataFrame.union, map(orphans, RELATIONSHIPS)).groupBy("parent")
+    if broken := examples.agg(F.min("key")).collect():
+        findings = (f"{parent} lacks {key}" for parent, key in sorted(broken))
+        raise ConstraintError(f"keys without a dimension row, such as: {'; '.join(findings)}")
+
+
 def foreign_key_report(fact: DataFrame, parents: dict[str, Sources]) -> DataFrame:
     """Null and orphaned values of each foreign key, against each named state of the dimensions."""
 
-    def parent_keys(sources: Sources) -> list[DataFrame]:
+    def parent_keys(sources: Sources) -> list[KeyColumns]:
         return [
-            key_values(sources[link.parent], [(name, link.parent_key) for name in link.columns])
+            KeyColumns(sources[link.parent], [(name, link.parent_key) for name in link.columns])
             for link in RELATIONSHIPS
         ]
 
-    references = key_values(fact, [(name, name) for name in FOREIGN_KEYS])
+    references = KeyColumns(fact, [(name, name) for name in FOREIGN_KEYS])
     parent_sets = {state: parent_keys(sources) for state, sources in parents.items()}
-    return link_report(FOREIGN_KEYS, [references], parent_sets).selectExpr(
+    return link_report([references], parent_sets).selectExpr(
         "parent_set AS parents",
         "link AS column_name",
         "null_rows",
@@ -60,14 +78,6 @@ def foreign_key_report(fact: DataFrame, parents: dict[str, Sources]) -> DataFram
     )
 
 
-def require_foreign_keys(fact: DataFrame, sources: Sources) -> None:
-    """Raise ConstraintError if a non-null key of ``fact`` has no row in its dimension."""
-    report = foreign_key_report(fact, {"present": sources})
-    if broken := report.where("orphan_rows > 0").collect():
-        findings = (f"{key.column_name} (such as {key.smallest_orphan})" for key in broken)
-        raise ConstraintError(f"keys without a dimension row: {', '.join(sorted(findings))}")
-
-
 def fact_foreign_key_check(
     spark: SparkSession,
     source: SourceLocation,
@@ -95,15 +105,14 @@ def fact_relationship_check(
 ) -> DataFrame:
     """Whether each relationship is truly many-to-one, and how references spread over parents."""
     sources = open_sources(spark, source)
-    references = key_values(
+    references = KeyColumns(
         fact_columns(sources, fact, *FOREIGN_KEYS),
         [(link.name, column) for link in RELATIONSHIPS for column in link.columns],
     )
     parents = [
-        key_values(sources[link.parent], [(link.name, link.parent_key)]) for link in RELATIONSHIPS
+        KeyColumns(sources[link.parent], [(link.name, link.parent_key)]) for link in RELATIONSHIPS
     ]
-    names = [link.name for link in RELATIONSHIPS]
-    return link_report(names, [references], {"present": parents}).selectExpr(
+    return link_report([references], {"present": parents}).selectExpr(
         "link AS relationship",
         "child_rows - null_rows AS reference_count",
         "parents_used",

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermart.operators.constraints import key_values, link_report
+from ledgermart.operators.constraints import KeyColumns, link_report
 from ledgermart.operators.joins import keep_matching
 from ledgermart.operators.ranking import top_rows
 from ledgermart.operators.sizing import is_small
@@ -91,14 +91,14 @@ def source_reference_check(spark: SparkSession, source: SourceLocation) -> DataF
     sources = open_sources(spark, source)
     sources = sources.replacing(wallet_dim=sources["wallet_dim"].where("currentflag"))
 
-    def keys_at(end: int) -> list[DataFrame]:
+    def keys_at(end: int) -> list[KeyColumns]:
         by_table: dict[str, list[tuple[str, str]]] = {}
         for name, ends in SOURCE_LINKS.items():
             table, key = ends[end]
             by_table.setdefault(table, []).append((name, key))
-        return [key_values(sources[table], links) for table, links in by_table.items()]
+        return [KeyColumns(sources[table], links) for table, links in by_table.items()]
 
-    return link_report(list(SOURCE_LINKS), keys_at(0), {"present": keys_at(1)}).selectExpr(
+    return link_report(keys_at(0), {"present": keys_at(1)}).selectExpr(
         "link AS link_name",
         "child_rows",
         "null_rows",
@@ -113,8 +113,7 @@ def source_key_profile(spark: SparkSession, source: SourceLocation, top: int = 1
     """The most frequent values of each transaction join key, with its nulls and repeats."""
     txns = open_sources(spark, source)["txn_dim"]
     counts = checkpoint_if_large(
-        key_values(txns, [(name, name) for name in PROFILED_KEYS])
-        .toDF("column_name", "key_value")
+        txns.unpivot([], list(PROFILED_KEYS), "column_name", "key_value")
         .groupBy("column_name", "key_value")
         .agg(F.count("*").alias("value_rows"))
     )
