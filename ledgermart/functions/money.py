@@ -1,4 +1,4 @@
-"""Reading and rounding amounts of money."""
+"""Reading and rounding amounts of money. Values are given as column names or SQL."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,23 +9,24 @@ MONEY = "decimal(38,2)"
 _DECIMAL_TEXT = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def is_finite(value: str) -> str:
+    """SQL for whether a double is neither NaN nor infinite; null for null."""
+    # Spark orders NaN above infinity, so one comparison rules out both.
+    return f"abs({value}) < double('Infinity')"
 
 
-def finite(value: Column | str) -> Column:
+def finite(value: str) -> Column:
     """The double itself, or null if it is NaN or infinite."""
-    # Spark orders NaN above infinity, so one comparison rules out both.
-    return F.when(F.abs(value) < float("inf"), _column(value))
+    return F.expr(f"if({is_finite(value)}, {value}, NULL)")
 
 
-def cents(value: Column | str) -> Column:
+def cents(value: str) -> Column:
     """Round to cents, halves away from zero; null for null, NaN and infinity.
 
     Going through ten decimals first removes binary noise, so that a computed
     1.4249999999999998 rounds like the 1.425 it stands for.
     """
-    return _column(value).try_cast("decimal(38,10)").cast(MONEY)
+    return F.expr(f"CAST(try_cast({value} AS decimal(38,10)) AS {MONEY})")
 
 
 def or_zero(money: Column | str) -> Column:
@@ -35,15 +36,16 @@ def or_zero(money: Column | str) -> Column:
 
 def total(money: Column | str, where: Column | None = None) -> Column:
     """Aggregate: the sum of cent amounts over the rows meeting ``where``, 0 if there is none."""
-    return or_zero(F.sum(money if where is None else F.when(where, _column(money))))
+    money = F.expr(money) if isinstance(money, str) else money
+    return or_zero(F.sum(money if where is None else F.when(where, money)))
 
 
-def fee_value(text: Column | str) -> Column:
+def fee_value(text: str) -> Column:
     """The double that a fee landed as text stands for; null if it is no finite decimal number."""
-    text = _column(text)
-    return F.when(text.rlike(_DECIMAL_TEXT), finite(text.try_cast("double")))
+    number = f"try_cast({text} AS double)"
+    return F.expr(f"if({is_finite(number)} AND {text} RLIKE r'{_DECIMAL_TEXT}', {number}, NULL)")
 
 
-def is_unreadable_fee(text: Column | str) -> Column:
+def is_unreadable_fee(text: str) -> Column:
     """Whether fee text is present and yet stands for no number."""
-    return F.isnotnull(text) & F.isnull(fee_value(text))
+    return F.expr(text).isNotNull() & fee_value(text).isNull()

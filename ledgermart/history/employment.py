@@ -58,7 +58,7 @@ def _employment_timeline(sources: Sources) -> DataFrame:
         F.expr("bool_and(employed_to IS NULL) AS missed_by_fact"),
     )
     return (
-        lookup(moment_blocks, per_block, ["walletdetailsid", *BLOCK], unique=True)
+        lookup(moment_blocks, per_block, ["walletdetailsid", *BLOCK], few_per_key=True)
         .groupBy("walletdetailsid", "time")
         .agg(
             F.expr("sum(matches) AS matches"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.functions.timestamps import seconds_between
+from ledgermart.operators.hot_keys import HotKeys
 from ledgermart.operators.ordered import Previous, scan_in_order
 from ledgermart.sources.catalog import SourceLocation, open_sources
 from ledgermart.sources.transactions import MODIFIED, by_transaction, of_latest_version
@@ -41,8 +42,9 @@ def status_transitions(spark: SparkSession, source: SourceLocation) -> DataFrame
     )
     earlier = Previous(f"struct(transactionstatus, {MODIFIED})")
     wait = seconds_between(f"earlier.{MODIFIED}", MODIFIED)
+    hot = HotKeys(versions, ["txndetailsid"])
     return (
-        scan_in_order(versions, ["txndetailsid"], [MODIFIED, "id"], {"earlier": earlier})
+        scan_in_order(versions, hot.keys, [MODIFIED, "id"], {"earlier": earlier}, hot)
         .where("earlier IS NOT NULL")
         .groupBy(
             "txntype",

@@ -29,7 +29,7 @@ def wallet_as_of_lookup(spark: SparkSession, source: SourceLocation) -> DataFram
     )
     # The current row rides on every version, and on an undated one that precedes them all. One
     # shuffle of the transactions then finds both.
-    versions = lookup(dated, current, ["walletid"], unique=True).unionByName(
+    versions = lookup(dated, current, ["walletid"], few_per_key=True).unionByName(
         current, allowMissingColumns=True
     )
     txns = sources["txn_dim"].selectExpr(

@@ -11,7 +11,7 @@ from ledgermart.operators.sizing import is_small
 from ledgermart.plans.fact import transaction_fact
 from ledgermart.sources.catalog import Sources
 from ledgermart.sources.transactions import is_billable
-from ledgermart.storage.scratch import checkpoint
+from ledgermart.storage.scratch import checkpoint, checkpoint_if_large
 
 
 def fact_rows_of(txns: DataFrame, sources: Sources, clock: datetime) -> DataFrame:
@@ -19,52 +19,55 @@ def fact_rows_of(txns: DataFrame, sources: Sources, clock: datetime) -> DataFram
 
     They equal the rows that a full build gives them: charges come from all their versions.
     """
-    if is_small(sources["txn_dim"]):
-        return transaction_fact(sources, clock, txns=txns)
-    txns = checkpoint(txns)
-    return transaction_fact(_narrowed_to(txns, sources), clock, txns=txns)
+    txns = checkpoint_if_large(txns)
+    billable = sources["txn_dim"].where(is_billable()).drop("clientdetails")
+    charged = _referred_to(billable, "txndetailsid", txns, "txndetailsid")
+    return transaction_fact(_narrowed(sources, txns, charged), clock, txns=txns)
+
+
+def fact_rows_of_all_versions(txns: DataFrame, sources: Sources, clock: datetime) -> DataFrame:
+    """The fact rows of ``txns`` and of the other versions, whose charges they may have changed."""
+    versions = checkpoint(with_all_versions(txns, sources["txn_dim"]))
+    return transaction_fact(_narrowed(sources, versions, versions), clock)
 
 
 def with_all_versions(txns: DataFrame, history: DataFrame) -> DataFrame:
     """``txns``, which are rows of ``history``, and all other versions of their transactions."""
-    related = keep_matching(history, txns, ["txndetailsid"])
+    transactions = checkpoint_if_large(txns.select("txndetailsid"))
+    related = keep_matching(history, transactions, ["txndetailsid"])
     return related.unionByName(txns.where("txndetailsid IS NULL"))
 
 
-def _narrowed_to(txns: DataFrame, sources: Sources) -> Sources:
-    """``sources`` with each large table scanned once and cut down to what ``txns`` can match."""
+def _narrowed(sources: Sources, txns: DataFrame, charged: DataFrame) -> Sources:
+    """``sources`` cut down to the parties of ``txns`` and the versions ``charged`` with details."""
 
-    def charge_side() -> dict[str, DataFrame]:
-        billable = sources["txn_dim"].where(is_billable()).drop("clientdetails")
-        versions = _referred_to(billable, "txndetailsid", txns, "txndetailsid")
+    def bank_details() -> dict[str, DataFrame]:
         attempts = _referred_to(
-            sources["bank_payment_txns"], "originaltransactionid", versions, "txndetailsid"
+            sources["bank_payment_txns"], "originaltransactionid", charged, "txndetailsid"
         )
         batches = _referred_to(sources["bank_payments"], "bankpaymentid", attempts, "bankpaymentid")
-        payouts = _referred_to(
-            sources["disbursement_txns"],
-            "wallettransactionreference",
-            versions,
-            "transactionreference",
-        )
-        return {
-            "txn_dim": versions,
-            "bank_payment_txns": attempts,
-            "bank_payments": batches,
-            "disbursement_txns": payouts,
-        }
-
-    def party_side() -> dict[str, DataFrame]:
+        return {"bank_payment_txns": attempts, "bank_payments": batches}
+
+    def payouts() -> dict[str, DataFrame]:
+        table, key = sources["disbursement_txns"], "wallettransactionreference"
+        return {"disbursement_txns": _referred_to(table, key, charged, "transactionreference")}
+
+    def parties() -> dict[str, DataFrame]:
         current = sources["wallet_dim"].where("currentflag")
         wallets = _referred_to(current, "walletid", txns, "walletdetailsid")
         periods = _referred_to(sources["employee_dim"], "employee_mobile", wallets, "walletnumber")
         return {"wallet_dim": wallets, "employee_dim": periods}
 
-    charges, parties = run_together(sources.spark, charge_side, party_side)
-    return sources.replacing(**charges, **parties)
+    narrowed = sources.replacing(txn_dim=charged)
+    for tables in run_together(sources.spark, bank_details, payouts, parties):
+        narrowed = narrowed.replacing(**tables)
+    return narrowed
 
 
 def _referred_to(table: DataFrame, key: str, rows: DataFrame, reference: str) -> DataFrame:
+    """A large ``table``, scanned once, without the rows that none of ``rows`` refers to."""
+    if is_small(table):
+        return table
     wanted = rows.select(F.col(reference).alias(key))
     lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
     # Where keys ascend over time, the bounds let Parquet statistics skip most of the history.

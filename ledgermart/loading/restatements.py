@@ -2,7 +2,7 @@
 
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.functions.money import total
@@ -12,12 +12,14 @@ from ledgermart.loading.runs import run_load
 from ledgermart.loading.target import FactTable
 from ledgermart.operators.joins import keep_matching
 from ledgermart.plans.clock import DEFAULT_CLOCK
+from ledgermart.plans.dimension_keys import current_wallets, with_client_id
 from ledgermart.sources.catalog import SourceLocation, Sources, open_sources
 from ledgermart.sources.transactions import CREATED
-from ledgermart.storage.scratch import checkpoint_if_large, new_folder
+from ledgermart.storage.scratch import checkpoint_if_large, new_folder, short_lived_checkpoints
 from ledgermart.storage.table import Commit
 
 
+@short_lived_checkpoints()
 def reload_transactions(
     target: FactTable, sources: Sources, txns: DataFrame, clock: datetime
 ) -> Commit | None:
@@ -35,6 +37,7 @@ def backfill_month(
     return reload_transactions(target, sources, sources["txn_dim"].where(in_month), clock)
 
 
+@short_lived_checkpoints()
 def refresh_late_details(
     target: FactTable, sources: Sources, since: datetime, clock: datetime
 ) -> Commit | None:
@@ -43,37 +46,69 @@ def refresh_late_details(
     Details without a loaddate count as late. All versions of a touched transaction are restated,
     because they share their charges.
     """
-    late = F.isnull("loaddate") | (F.col("loaddate") > wall_clock(since))
+    late = _loaded_after(since)
     history, attempts = sources["txn_dim"], sources["bank_payment_txns"]
-
-    late_batches = sources["bank_payments"].where(late)
+    late_batches = _keys(sources["bank_payments"].where(late), "bankpaymentid")
     late_attempts = attempts.where(late).union(
         keep_matching(attempts, late_batches, ["bankpaymentid"])
     )
     late_payouts = sources["disbursement_txns"].where(late)
-    references = late_payouts.selectExpr("wallettransactionreference AS transactionreference")
+    references = _keys(late_payouts, "wallettransactionreference AS transactionreference")
     paid_out = checkpoint_if_large(keep_matching(history, references, ["transactionreference"]))
 
     touched = paid_out.select("txndetailsid").union(late_attempts.select("originaltransactionid"))
-    txns = keep_matching(history, touched, ["txndetailsid"]).union(
+    txns = keep_matching(history, _keys(touched, "txndetailsid"), ["txndetailsid"]).union(
         paid_out.where("txndetailsid IS NULL")
     )
     return reload_transactions(target, sources, txns, clock)
 
 
+@short_lived_checkpoints()
+def refresh_changed_dimensions(
+    target: FactTable, sources: Sources, since: datetime, clock: datetime
+) -> Commit | None:
+    """Restate the transactions of the wallets, employees and clients loaded after ``since``.
+
+    A stored row keeps the keys that were current when it was built, so without this a wallet's
+    new version or an employment's end reaches only the transactions loaded afterwards.
+    """
+    late = _loaded_after(since)
+    history, wallets = sources["txn_dim"], sources["wallet_dim"]
+    mobiles = _keys(sources["employee_dim"].where(late), "employee_mobile AS walletnumber")
+    employed = keep_matching(current_wallets(sources), mobiles, ["walletnumber"])
+    changed = employed.select("walletdetailsid").union(wallets.where(late).select("walletid"))
+    clients = _keys(sources["client_dim"].where(late), "clientid")
+
+    of_wallets = keep_matching(history, _keys(changed, "walletdetailsid"), ["walletdetailsid"])
+    of_clients = keep_matching(with_client_id(history), clients, ["clientid"])
+    touched = _keys(of_wallets.select("id").union(of_clients.select("id")), "id")
+    return reload_transactions(target, sources, keep_matching(history, touched, ["id"]), clock)
+
+
+@short_lived_checkpoints()
 def drop_outdated_clients(target: FactTable, sources: Sources, clock: datetime) -> Commit | None:
     """Restate, against current clients only, the transactions stored with an outdated one.
 
     The fact matches every version of a client, which repeats a transaction once per version.
     """
     clients = sources["client_dim"]
-    outdated = clients.where("currentflag IS NOT TRUE").selectExpr("id AS client_key")
-    stored = target.read().where("client_key IS NOT NULL").selectExpr("txn_key AS id", "client_key")
-    txns = keep_matching(sources["txn_dim"], keep_matching(stored, outdated, ["client_key"]), ["id"])
+    outdated = _keys(clients.where("currentflag IS NOT TRUE"), "id AS client_key")
+    stored = target.read().where("client_key IS NOT NULL").select("txn_key", "client_key")
+    affected = _keys(keep_matching(stored, outdated, ["client_key"]), "txn_key AS id")
+    txns = keep_matching(sources["txn_dim"], affected, ["id"])
     current_only = sources.replacing(client_dim=clients.where("currentflag"))
     return reload_transactions(target, current_only, txns, clock)
 
 
+def _loaded_after(since: datetime) -> Column:
+    return F.isnull("loaddate") | (F.col("loaddate") > wall_clock(since))
+
+
+def _keys(rows: DataFrame, key: str) -> DataFrame:
+    """The SQL ``key`` of ``rows``, with its true size known to the join that it goes into."""
+    return checkpoint_if_large(rows.selectExpr(key))
+
+
 def fact_key_upsert(
     spark: SparkSession,
     source: SourceLocation,

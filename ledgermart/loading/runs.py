@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.functions.timestamps import wall_clock
-from ledgermart.loading.batches import fact_rows_of, with_all_versions
+from ledgermart.loading.batches import fact_rows_of, fact_rows_of_all_versions
 from ledgermart.loading.target import FactTable
 from ledgermart.operators.concurrency import run_together
 from ledgermart.plans.clock import BEGINNING, DEFAULT_CLOCK
@@ -20,7 +20,7 @@ from ledgermart.plans.fact import transaction_fact
 from ledgermart.quality.fact_integrity import require_foreign_keys
 from ledgermart.quality.values import report_unreadable_fees
 from ledgermart.sources.catalog import SourceLocation, Sources, open_sources
-from ledgermart.storage.scratch import new_folder
+from ledgermart.storage.scratch import new_folder, short_lived_checkpoints
 from ledgermart.storage.table import Commit
 
 CREATE, INCREMENTAL, FULL_REFRESH = "create", "incremental", "full_refresh"
@@ -39,6 +39,7 @@ class Run:
     commit: Commit | None
 
 
+@short_lived_checkpoints()
 def run_load(
     target: FactTable, sources: Sources, clock: datetime, full_refresh: bool = False
 ) -> Run:
@@ -57,6 +58,7 @@ def run_load(
     return Run(INCREMENTAL, clock, mark, commit)
 
 
+@short_lived_checkpoints()
 def run_lookback_load(
     target: FactTable,
     sources: Sources,
@@ -77,10 +79,20 @@ def run_lookback_load(
         return _rebuild(target, sources, clock, notes)
     mark = datetime.fromisoformat(target.note(SOURCE_MARK, BEGINNING.isoformat()))
     recent = history.where(F.isnull("loaddate") | (F.col("loaddate") > wall_clock(mark - lookback)))
-    batch = fact_rows_of(with_all_versions(recent, history), sources, clock)
+    batch = fact_rows_of_all_versions(recent, sources, clock)
     return Run(INCREMENTAL, clock, mark, target.upsert(batch, notes))
 
 
+def checked_target(sources: Sources, output_dir: str, **layout: str | bool) -> FactTable:
+    """The fact in ``<output_dir>/fact``, taking only rows whose foreign keys are all sound.
+
+    Fails at once unless ``sources`` are as declared. ``layout`` goes to ``FactTable``.
+    """
+    sources.validate()
+    foreign_keys = partial(require_foreign_keys, sources=sources)
+    return FactTable(sources.spark, f"{output_dir}/fact", checks=[foreign_keys], **layout)
+
+
 def fact_full_build(
     spark: SparkSession,
     source: SourceLocation,
@@ -94,10 +106,8 @@ def fact_full_build(
     and fee text that had to be read as missing to ``<output_dir>/unreadable_fees``.
     """
     sources = open_sources(spark, source)
-    sources.validate()
     output_dir = output_dir or new_folder(spark, "build")
-    foreign_keys = partial(require_foreign_keys, sources=sources)
-    target = FactTable(spark, f"{output_dir}/fact", checks=[foreign_keys])
+    target = checked_target(sources, output_dir)
     run_together(
         spark,
         partial(run_load, target, sources, clock, full_refresh=True),

@@ -32,9 +32,10 @@ class FactTable(VersionedTable):
         path: str,
         partition: str = BY_MONTH,
         checks: Sequence[Check] = (),
+        keys_never_move: bool = False,
     ):
         checks = [partial(require_primary_key, key="id"), *checks]
-        super().__init__(spark, path, "txn_key", partition, FACT_SCHEMA, checks)
+        super().__init__(spark, path, "txn_key", partition, FACT_SCHEMA, checks, keys_never_move)
 
     def offer(self, batch: DataFrame) -> DataFrame:
         """Upsert ``batch`` unless its columns have drifted, and report instead of raising.

@@ -34,7 +34,7 @@ def txn_anomaly_scores(spark: SparkSession, source: SourceLocation) -> DataFrame
     sources = open_sources(spark, source)
     txns = checkpoint_if_large(_measured_transactions(sources["txn_dim"]))
     return (
-        lookup(txns, _habits(txns, sources), ["habit"], unique=True, identity=["txn_key"])
+        lookup(txns, _habits(txns, sources), ["habit"], few_per_key=True, identity=["txn_key"])
         .selectExpr(
             "txn_key",
             "habit.*",
@@ -94,7 +94,7 @@ def _habits(txns: DataFrame, sources: Sources) -> DataFrame:
             "try_divide(sum({m}_squares), sum({m}_count)) AS {m}_peer_square",
         )
     )
-    return lookup(own, checkpoint_if_large(peers), ["peer_group"], unique=True, identity=["habit"])
+    return lookup(own, checkpoint_if_large(peers), ["peer_group"], few_per_key=True, identity=["habit"])
 
 
 def _departure(m: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.network.transfers import Transfers
 from ledgermart.operators.concurrency import run_together
-from ledgermart.operators.hot_keys import find_hot_keys
+from ledgermart.operators.hot_keys import HotKeys
 from ledgermart.operators.joins import drop_matching, lookup
 from ledgermart.sources.catalog import SourceLocation, open_sources
 from ledgermart.storage.scratch import checkpoint, checkpoint_if_large
@@ -69,13 +69,13 @@ class _Flow:
             weights.drop("dst").union(via_hubs).groupBy("wallet").agg(F.expr("sum(count) AS out"))
         )
         outgoing = checkpoint_if_large(outgoing)
-        direct = lookup(checkpoint_if_large(weights), outgoing, ["wallet"], unique=True)
+        direct = lookup(checkpoint_if_large(weights), outgoing, ["wallet"], few_per_key=True)
         self._direct = checkpoint(direct.selectExpr("wallet", "dst", "count / out AS share"))
-        self._hot_payers = find_hot_keys(self._direct, ["wallet"])
+        self._hot_payers = HotKeys(self._direct, ["wallet"])
         self._hubs = None
         if not hubs.isEmpty():
             self._hubs = checkpoint(
-                lookup(hubs, outgoing, ["wallet"], unique=True).selectExpr(
+                lookup(hubs, outgoing, ["wallet"], few_per_key=True).selectExpr(
                     "reference", "wallet", "receives", "if(sends, 1 / out, 0) AS share"
                 )
             )
@@ -83,7 +83,7 @@ class _Flow:
     def pass_on(self, held: DataFrame, damping: float) -> DataFrame:
         """What each ``wallet`` receives when all pass on ``damping`` of the ``amount`` they hold."""
         received = lookup(
-            self._direct, held, ["wallet"], unique=True, required=True, hot=self._hot_payers
+            self._direct, held, ["wallet"], few_per_key=True, required=True, hot=self._hot_payers
         ).selectExpr("dst AS wallet", "share * amount AS amount")
         if self._hubs is not None:
             received = received.union(self._through_hubs(held))
@@ -91,12 +91,12 @@ class _Flow:
 
     def _through_hubs(self, held: DataFrame) -> DataFrame:
         """Each receiver of a hub gets what all its senders pay per payee, less its own part."""
-        legs = lookup(self._hubs, held, ["wallet"], unique=True).selectExpr(
+        legs = lookup(self._hubs, held, ["wallet"], few_per_key=True).selectExpr(
             "reference", "wallet", "receives", "share * coalesce(amount, 0) AS paid"
         )
         legs = checkpoint_if_large(legs)
         pooled = legs.groupBy("reference").agg(F.expr("sum(paid) AS pooled"))
-        return lookup(legs.where("receives"), pooled, ["reference"], unique=True).selectExpr(
+        return lookup(legs.where("receives"), pooled, ["reference"], few_per_key=True).selectExpr(
             "wallet", "pooled - paid AS amount"
         )
 
@@ -116,7 +116,7 @@ def _payer_counts(transfers: Transfers) -> DataFrame:
         .select("dst", "hub.*")
     )
     main_hubs = largest.drop("payers")
-    other_receipts = lookup(receipts, main_hubs, ["dst"], unique=True).where("reference <> main_hub")
+    other_receipts = lookup(receipts, main_hubs, ["dst"], few_per_key=True).where("reference <> main_hub")
     via_other_hubs = lookup(
         other_receipts.select("reference", "dst"), senders, ["reference"], required=True
     )
@@ -124,7 +124,7 @@ def _payer_counts(transfers: Transfers) -> DataFrame:
         transfers.direct().union(via_other_hubs.select("src", "dst")).where("src <> dst").distinct()
     )
     further = drop_matching(
-        lookup(listed, main_hubs, ["dst"], unique=True),
+        lookup(listed, main_hubs, ["dst"], few_per_key=True),
         senders.withColumnRenamed("reference", "main_hub"),
         ["main_hub", "src"],
     )

@@ -53,7 +53,7 @@ class Transfers:
             .where("senders > 0 AND receivers > 0 AND wallets > 1")
             .drop("wallets")
         )
-        legs = lookup(parties, references, ["reference"], unique=True, required=True)
+        legs = lookup(parties, references, ["reference"], few_per_key=True, required=True)
         return cls(checkpoint(legs))
 
     def wallets(self) -> DataFrame:

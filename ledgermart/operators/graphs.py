@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.operators.hot_keys import find_hot_keys
+from ledgermart.operators.hot_keys import HotKeys
 from ledgermart.operators.joins import drop_matching, lookup
 from ledgermart.storage.scratch import checkpoint
 
@@ -47,14 +47,14 @@ def _neighbourhoods(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Move the lower end of each link on to the least node that it knows."""
     known = nodes.selectExpr("node AS lower", "least")
-    moved = lookup(links, known, ["lower"], unique=True, required=True)
+    moved = lookup(links, known, ["lower"], few_per_key=True, required=True)
     return checkpoint(moved.selectExpr("node", "least AS lower"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all its lower neighbours to the least of them."""
     least = links.groupBy("node").agg(F.min("lower").alias("least"))
-    return lookup(links, least, ["node"], unique=True, required=True).selectExpr(
+    return lookup(links, least, ["node"], few_per_key=True, required=True).selectExpr(
         "if(lower = least, node, lower) AS node", "least AS lower"
     )
 
@@ -69,16 +69,16 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
         origins.distinct().selectExpr("node", "0L AS distance", "node AS origin", "true AS is_new")
     )
     edges = checkpoint(drop_matching(edges, reached.selectExpr("node AS dst"), ["dst"]))
-    hot = find_hot_keys(edges, ["src"])
+    hot = HotKeys(edges, ["src"])
     for pass_no in count():
         frontier = reached.where("is_new")
         if frontier.isEmpty():
             break
         if pass_no in _SHORTCUT_PASSES:
             edges, frontier = _shortcut_chains(edges), reached
-            hot = find_hot_keys(edges, ["src"])
+            hot = HotKeys(edges, ["src"])
         starts = frontier.selectExpr("node AS src", "distance", "origin")
-        steps = lookup(edges, starts, ["src"], unique=True, required=True, hot=hot).selectExpr(
+        steps = lookup(edges, starts, ["src"], few_per_key=True, required=True, hot=hot).selectExpr(
             "dst", "distance + length", "origin", "true"
         )
         # Of two equal routes the known one wins, so only true improvements count as new.
@@ -101,7 +101,7 @@ def _shortcut_chains(edges: DataFrame) -> DataFrame:
         .selectExpr("dst AS src", "way")
     )
     return checkpoint(
-        lookup(edges, only_way_in, ["src"], unique=True)
+        lookup(edges, only_way_in, ["src"], few_per_key=True)
         .groupBy(F.expr("coalesce(way.src, src) AS src"), "dst")
         .agg(F.expr("min(length + coalesce(way.length, 0L)) AS length"))
         .where("src <> dst")

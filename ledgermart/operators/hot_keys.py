@@ -5,8 +5,9 @@ The list only decides where rows are processed. Results are the same whatever it
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,29 +20,37 @@ _MOST_KEYS = 2_000
 _SAMPLE_HITS = 50
 
 
-@dataclass(frozen=True)
+def key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for a 64-bit hash of ``keys`` that is the same on any frame that ``rows`` joins to."""
+    types = dict(rows.dtypes)
+    return f"xxhash64({', '.join(f'try_cast(`{key}` AS {types[key]})' for key in keys)})"
+
+
+@dataclass
 class HotKeys:
-    """Hashes of hot keys, listed under the number of parts that each is to be split into.
+    """The hot values of ``keys`` in ``rows``, null included. False if there is none.
 
-    The methods give SQL expressions over rows that have the key columns.
+    They are estimated from a thin sample on first use, so a join that turns out to be a
+    broadcast never pays for them. The methods give SQL over rows that have the key columns.
+
+    Attributes:
+        add_keys: computes key columns that are too costly to have for more than the sample.
     """
 
-    key_hash: str = ""
-    by_parts: Mapping[int, Sequence[int]] = field(default_factory=dict)
+    rows: DataFrame
+    keys: Sequence[str]
+    add_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def __bool__(self) -> bool:
-        return bool(self.by_parts)
-
-    def _among(self, hashes: Iterable[int]) -> str:
-        return f"{self.key_hash} IN ({', '.join(f'{value}L' for value in hashes)})"
+        return bool(self._hashes_by_parts)
 
     def is_hot(self) -> str:
         """Whether a row's key is hot; never null."""
-        return self._among(value for tier in self.by_parts.values() for value in tier)
+        return self._among(value for tier in self._hashes_by_parts.values() for value in tier)
 
     def parts(self) -> str:
-        """The number of parts for a row's key; 1 for ordinary keys."""
-        tiers = (f"WHEN {self._among(tier)} THEN {parts}" for parts, tier in self.by_parts.items())
+        """The number of parts that a row's key is split into; 1 for ordinary keys."""
+        tiers = (f"WHEN {self._among(tier)} THEN {n}" for n, tier in self._hashes_by_parts.items())
         return f"CASE WHEN NOT {self.is_hot()} THEN 1 {' '.join(tiers)} END"
 
     def one_part(self, identity: Sequence[str]) -> str:
@@ -52,28 +61,30 @@ class HotKeys:
         """Generator: one copy of the row for each part of its key."""
         return f"explode(sequence(0, {self.parts()} - 1))"
 
-
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Estimate from a thin sample of the key columns which keys are hot. Null counts as a key."""
-    if is_small(rows):
-        return HotKeys()
-    spark = rows.sparkSession
-    types = dict(rows.dtypes)
-    # The casts make the other side of a join hash equal keys alike, whatever types it has.
-    key_hash = f"xxhash64({', '.join(f'try_cast(`{key}` AS {types[key]})' for key in keys)})"
-    hot_rows = setting(spark, HOT_KEY_ROWS)
-    rate = min(1.0, _SAMPLE_HITS / hot_rows)
-    largest = (
-        rows.select(*keys)
-        .sample(rate, seed=0)
-        .groupBy(F.expr(key_hash).alias("hash"))
-        .agg((F.count("*") / (rate * hot_rows)).alias("loads"))
-        .where("loads > 1")
-        .orderBy(F.desc("loads"), "hash")
-        .take(_MOST_KEYS)
-    )
-    most_parts = 4 * shuffle_width(spark)
-    by_parts = defaultdict(list)
-    for key in largest:
-        by_parts[min(most_parts, 2 ** math.ceil(math.log2(2 * key.loads)))].append(key.hash)
-    return HotKeys(key_hash, dict(by_parts))
+    def _among(self, hashes: Iterable[int]) -> str:
+        return f"{self._hash} IN ({', '.join(f'{value}L' for value in hashes)})"
+
+    @cached_property
+    def _hash(self) -> str:
+        return key_hash(self.add_keys(self.rows), self.keys)
+
+    @cached_property
+    def _hashes_by_parts(self) -> dict[int, list[int]]:
+        if is_small(self.rows):
+            return {}
+        spark = self.rows.sparkSession
+        hot_rows = setting(spark, HOT_KEY_ROWS)
+        rate = min(1.0, _SAMPLE_HITS / hot_rows)
+        largest = (
+            self.add_keys(self.rows.sample(rate, seed=0))
+            .groupBy(F.expr(self._hash).alias("hash"))
+            .agg((F.count("*") / (rate * hot_rows)).alias("loads"))
+            .where("loads > 1")
+            .orderBy(F.desc("loads"), "hash")
+            .take(_MOST_KEYS)
+        )
+        most_parts = 4 * shuffle_width(spark)
+        by_parts = defaultdict(list)
+        for key in largest:
+            by_parts[min(most_parts, 2 ** math.ceil(math.log2(2 * key.loads)))].append(key.hash)
+        return dict(by_parts)

@@ -11,8 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.operators.hot_keys import HotKeys, find_hot_keys
-from ledgermart.operators.sizing import fits_broadcast
+from ledgermart.operators.hot_keys import HotKeys, key_hash
+from ledgermart.operators.sizing import KEY_FILTER_WORDS, estimated_bytes, fits_broadcast, setting
+
+# A Bloom filter of one side's keys pays for itself once the other side is this much larger.
+_SELECTIVE_RATIO = 4
+# It gets a 64-bit word for this many bytes of wanted keys, which is a handful of them.
+_KEY_BYTES_PER_WORD = 32
 
 
 def lookup(
@@ -22,7 +27,7 @@ def lookup(
     *,
     where: str | None = None,
     required: bool = False,
-    unique: bool = False,
+    few_per_key: bool = False,
     identity: Sequence[str] | None = None,
     hot: HotKeys | None = None,
 ) -> DataFrame:
@@ -33,19 +38,19 @@ def lookup(
     Args:
         where: a further SQL condition over the columns of both sides, such as a period test.
         required: drop rows without a partner instead of keeping them with nulls.
-        unique: ``side`` has one row per key, which spares the search for its hot keys.
+        few_per_key: ``side`` is known to have no hot key, which spares the search for them.
         identity: columns that tell apart the rows of one key; by default all columns.
-        hot: the hot keys of ``rows``, if already known. Consecutive lookups with the same
-            ``keys``, ``identity`` and ``hot`` shuffle ``rows`` only once.
+        hot: the hot keys, where something cheaper to read than ``rows`` has the same ones.
+            Lookups in a row with equal ``keys``, ``identity`` and ``hot`` share one shuffle.
     """
     how = "inner" if required else "left"
     conditions = [where] if where else []
     if fits_broadcast(side):
         return _join(rows, F.broadcast(side), keys, how, conditions)
     side = _with_keys(side, keys)
-    hot = find_hot_keys(rows, keys) if hot is None else hot
-    hot_side = HotKeys() if unique else find_hot_keys(side, keys)
-    if not hot_side:
+    hot = HotKeys(rows, keys) if hot is None else hot
+    hot_side = HotKeys(side, keys)
+    if few_per_key or not hot_side:
         return _salted_join(rows, side, keys, how, conditions, hot, identity)
 
     # The partners of a key are too many for one task as well: each row visits all their parts.
@@ -59,22 +64,37 @@ def lookup(
 
 def keep_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose ``keys`` occur in ``others``."""
-    return _filter_by_keys(rows, others, keys, "left_semi")
+    return _filter_by_keys(rows, others.select(*keys), "left_semi")
 
 
 def drop_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose ``keys`` don't occur in ``others``."""
-    return _filter_by_keys(rows, others, keys, "left_anti")
-
-
-def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    wanted = others.select(*keys)
-    if fits_broadcast(wanted):
-        kept = _join(rows, F.broadcast(wanted), keys, how, [])
-    else:
-        distinct = _with_keys(wanted, keys).distinct()
-        kept = _salted_join(rows, distinct, keys, how, [], find_hot_keys(rows, keys), None)
-    return kept.select(*rows.columns)
+    return _filter_by_keys(rows, others.select(*keys), "left_anti")
+
+
+def _filter_by_keys(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """Where a batch meets a long history, on either side, the history is scanned, not shuffled."""
+    keys = others.columns
+    if fits_broadcast(others):
+        return _join(rows, F.broadcast(others), keys, how, []).select(*rows.columns)
+    hot, own, others = HotKeys(rows, keys), rows.select(*keys), _with_keys(others, keys)
+    if estimated_bytes(own) * _SELECTIVE_RATIO <= estimated_bytes(others):
+        others = _likely_matches(others, own)
+    elif estimated_bytes(others) * _SELECTIVE_RATIO <= estimated_bytes(own) and how == "left_semi":
+        rows = _likely_matches(rows, others)
+    return _salted_join(rows, others.distinct(), keys, how, [], hot, None).select(*rows.columns)
+
+
+def _likely_matches(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows with a ``wanted`` key and a few others, found by a Bloom filter of bounded size."""
+    needed = estimated_bytes(wanted) // _KEY_BYTES_PER_WORD + 1
+    words = min(needed, setting(rows.sparkSession, KEY_FILTER_WORDS))
+    hashed = key_hash(rows, wanted.columns)
+    word = f"pmod({hashed} >> 18, {words})"
+    bits = " | ".join(f"(1L << int(({hashed} >> {shift}) & 63))" for shift in (0, 6, 12))
+    bloom = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    is_set = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    return rows.join(F.broadcast(bloom), is_set, "left_semi")
 
 
 def _with_keys(side: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,10 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgermart.operators.hot_keys import find_hot_keys
-from ledgermart.operators.sizing import shuffle_width
+from ledgermart.operators.hot_keys import HotKeys
+from ledgermart.operators.joins import lookup
+from ledgermart.operators.sizing import is_small, shuffle_width
 from ledgermart.storage.scratch import checkpoint, checkpoint_if_large
 
+# Up to this many versions per key, testing them all costs less than sorting the rows.
+_FEW_VERSIONS = 64
+
 
 @dataclass(frozen=True)
 class RunningTotal:
@@ -80,14 +84,20 @@ Scan = RunningTotal | Previous | Next
 
 
 def scan_in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    scans: Mapping[str, Scan],
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add one column per entry of ``scans``, computed within each group of equal ``keys``.
 
-    ``order`` names columns that sort a group ascending, nulls first, and leave no ties.
+    ``order`` names columns that sort a group ascending, nulls first, and leave no ties. ``hot``
+    gives the hot keys, where something cheaper to read than ``rows`` has the same ones.
     """
-    rows = checkpoint_if_large(rows)
-    hot = find_hot_keys(rows, keys)
+    if hot is None or hot:
+        rows = checkpoint_if_large(rows)
+    hot = HotKeys(rows, keys) if hot is None else hot
     if not hot:
         return _scan_groups(rows, keys, order, scans)
     ordinary = _scan_groups(rows.where(f"NOT {hot.is_hot()}"), keys, order, scans)
@@ -138,16 +148,39 @@ def as_of_lookup(
 
     Both sides have the columns ``keys`` and ``time``, and ``identity`` tells rows apart. Versions
     that tie on time are decided by their other columns in order, the greatest winning. A null
-    time is earlier than all others. Rows and versions are sorted together, never paired.
+    time is earlier than all others.
+
+    If any key has many versions, rows and versions are sorted together instead of being paired.
     """
     columns = [name for name in versions.columns if name not in (*keys, time)]
     changes = versions.dropna(subset=list(keys)).select(
-        *keys, time, F.lit(False).alias("_is_row"), F.struct(*columns).alias("_version")
+        *keys, time, F.struct(*columns).alias("_version")
+    )
+    match = _sort_together
+    if not is_small(rows):
+        changes = checkpoint(changes)
+        if changes.groupBy(*keys).count().where(F.col("count") > _FEW_VERSIONS).isEmpty():
+            match = _join_to_periods
+    return match(rows, changes, keys, time, identity).select(*rows.columns, "_in_force.*")
+
+
+def _join_to_periods(
+    rows: DataFrame, changes: DataFrame, keys: Sequence[str], time: str, identity: str
+) -> DataFrame:
+    # Times are compared inside structs, where null is a value below all others.
+    start = F.struct(time)
+    end = F.lead(start).over(Window.partitionBy(*keys).orderBy(time, "_version"))
+    periods = changes.select(
+        *keys, start.alias("_from"), end.alias("_until"), F.col("_version").alias("_in_force")
     )
+    in_period = f"_from <= struct({time}) AND (_until IS NULL OR struct({time}) < _until)"
+    return lookup(rows, periods, keys, where=in_period, few_per_key=True, identity=[identity])
+
+
+def _sort_together(
+    rows: DataFrame, changes: DataFrame, keys: Sequence[str], time: str, identity: str
+) -> DataFrame:
     events = rows.withColumn("_is_row", F.lit(True)).unionByName(changes, allowMissingColumns=True)
     order = [time, "_is_row", identity, "_version"]
-    return (
-        scan_in_order(events, keys, order, {"_in_force": Previous("_version")})
-        .where("_is_row")
-        .select(*rows.columns, "_in_force.*")
-    )
+    scans = {"_in_force": Previous("_version")}
+    return scan_in_order(events, keys, order, scans, HotKeys(events, keys)).where("_is_row")

@@ -41,7 +41,7 @@ def with_rank(rows: DataFrame, keys: Sequence[str], value: str, rank: str) -> Da
         ["_descending"],
         {"_reached": RunningTotal("_ties")},
     ).selectExpr(*keys, value, f"int(_reached - _ties + 1) AS {rank}")
-    return lookup(rows, ranks, [*keys, value], unique=True)
+    return lookup(rows, ranks, [*keys, value], few_per_key=True)
 
 
 def exact_percentiles(
@@ -66,7 +66,7 @@ def exact_percentiles(
         for name, percent in percents.items()
     )
     return (
-        lookup(cumulative, checkpoint(sizes), ["_group"], unique=True)
+        lookup(cumulative, checkpoint(sizes), ["_group"], few_per_key=True)
         .groupBy("_group", "counted", "skipped")
         .agg(*picks)
         .select("_group.*", "counted", "skipped", *percents)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 SMALL_INPUT_BYTES = "spark.ledgermart.smallInputBytes"
 ALWAYS_BROADCAST_BYTES = "spark.ledgermart.alwaysBroadcastBytes"
 HOT_KEY_ROWS = "spark.ledgermart.hotKeyRows"
+KEY_FILTER_WORDS = "spark.ledgermart.keyFilterWords"
 
 _DEFAULTS = {
     # One task can take all of an input this size, so its keys are not worth measuring.
@@ -13,6 +14,8 @@ _DEFAULTS = {
     ALWAYS_BROADCAST_BYTES: 64 * 2**10,
     # A key with more rows than this is split over several tasks.
     HOT_KEY_ROWS: 100_000,
+    # A broadcast Bloom filter has at most this many rows of 16 bytes, good for 25 million keys.
+    KEY_FILTER_WORDS: 2**21,
 }
 
 
@@ -27,12 +30,21 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size of ``rows`` as Spark derives it from the sizes of the files behind them.
+
+    Filters and groupings are not taken to shrink anything, and a join counts as the product of
+    its sides. Checkpoint such rows to have their true size known.
+    """
+    return rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``rows`` is within the session's broadcast limit."""
-    spark = rows.sparkSession
-    automatic = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    return estimate <= max(automatic, setting(spark, ALWAYS_BROADCAST_BYTES))
+    """Whether the size of ``rows`` is within the session's broadcast limit."""
+    spark, size = rows.sparkSession, estimated_bytes(rows)
+    if size <= setting(spark, ALWAYS_BROADCAST_BYTES):
+        return True
+    return size <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def is_small(rows: DataFrame) -> bool:

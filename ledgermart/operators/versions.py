@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.operators.hot_keys import find_hot_keys
+from ledgermart.operators.hot_keys import HotKeys
 from ledgermart.operators.joins import lookup
 
 
@@ -14,5 +14,5 @@ def newest_rows(rows: DataFrame, key: str, stamp: str = "loaddate") -> DataFrame
     shuffle, so a record that was sent a billion times costs no more than any other.
     """
     newest = rows.groupBy(key).agg(F.max(stamp).alias("_newest"))
-    stamped = lookup(rows.distinct(), newest, [key], unique=True, hot=find_hot_keys(rows, [key]))
+    stamped = lookup(rows.distinct(), newest, [key], few_per_key=True, hot=HotKeys(rows, [key]))
     return stamped.where(f"`{stamp}` <=> _newest").drop("_newest")

@@ -26,14 +26,19 @@ def _used_by(text: str) -> list[str]:
     return list(dict.fromkeys(names))
 
 
-def standalone(text: str) -> str:
-    """``text`` as one statement over the source tables, with everything it uses included."""
-    parts = [f"{name} AS (\n{_statements()[name]})" for name in _used_by(text)]
-    if not parts:
-        return text
-    return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM (\n{text})"
+def plain_sql(name: str, **replaced: str) -> str:
+    """The file ``<name>.sql`` as one statement over the source tables, with all that it uses.
+
+    ``replaced`` swaps source tables for queries over their stored ``{rows}``.
+    """
+    text = _statements()[name]
+    text = _within({used: _statements()[used] for used in _used_by(text)}, text)
+    text = _within({t: query.format(rows=f"stored_{t}") for t, query in replaced.items()}, text)
+    return _within({f"stored_{table}": f"FROM {table}" for table in replaced}, text)
 
 
-def plain_sql(name: str) -> str:
-    """The standalone statement of the file ``<name>.sql``."""
-    return standalone(_statements()[name])
+def _within(tables: dict[str, str], text: str) -> str:
+    if not tables:
+        return text
+    parts = (f"{name} AS (\n{query})" for name, query in tables.items())
+    return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM (\n{text})"

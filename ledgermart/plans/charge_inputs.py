@@ -1,10 +1,7 @@
-"""What charge rules can look up about a transaction: fee schedules and operational details.
-
-Each function adds columns to transactions, with nulls where nothing matches. Details are typed
-and stripped of re-synced copies before they meet the transactions.
-"""
+"""What charge rules can look up about a transaction: fee schedules and operational details."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -16,8 +13,28 @@ from ledgermart.operators.joins import lookup
 from ledgermart.sources.catalog import Sources
 from ledgermart.sources.declarations import SOURCE_TABLES
 from ledgermart.sources.transactions import CREATED
+from ledgermart.storage.scratch import Stage
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """A hand-kept list of fees, whose ``entries`` share the columns ``keys`` with a transaction."""
+
+    entries: Callable[[Sources, datetime], DataFrame]
+    keys: tuple[str, ...]
+    in_force: str = "true"
+
 
-ChargeInput = Callable[[DataFrame, Sources, datetime], DataFrame]
+@dataclass(frozen=True)
+class Details:
+    """Operational records, which grow with traffic.
+
+    ``records`` gives their fees as doubles, and ``reference``: their transaction's value in the
+    column ``key``.
+    """
+
+    records: Callable[[Sources, Stage], DataFrame]
+    key: str
 
 
 def typed_fees(sources: Sources, table: str, *columns: str) -> DataFrame:
@@ -26,22 +43,22 @@ def typed_fees(sources: Sources, table: str, *columns: str) -> DataFrame:
     return sources[table].select(*map(F.expr, columns), *fees)
 
 
-def network_fee(txns: DataFrame, sources: Sources, clock: datetime) -> DataFrame:
-    """Add each different scheduled fee for the type and domain; ``scheduled`` marks a match."""
-    schedule = sources["network_fees"].select(
+def _network_fees(sources: Sources, _clock: datetime) -> DataFrame:
+    """Each different fee of a type and domain; ``scheduled`` marks a match."""
+    fees = sources["network_fees"].select(
         F.expr("transactiontype AS txntype"),
         "transactiondomain",
         F.expr("true AS scheduled"),
         F.expr("double(amount) AS network_fee"),
         cents("amount").alias("fee_before_vat"),
-        cents(F.expr("amount * vat")).alias("fee_after_vat"),
+        cents("amount * vat").alias("fee_after_vat"),
     )
-    return lookup(txns, schedule.distinct(), ["txntype", "transactiondomain"], identity=["id"])
+    return fees.distinct()
 
 
-def processing_price(txns: DataFrame, sources: Sources, clock: datetime) -> DataFrame:
-    """Add each processor price in force at creation. An open period lasts until ``clock``."""
-    prices = sources["processing_prices"].select(
+def _processing_prices(sources: Sources, clock: datetime) -> DataFrame:
+    """The processors' prices with their periods. An open period lasts until ``clock``."""
+    return sources["processing_prices"].select(
         F.expr("transactiontype AS txntype"),
         "entity",
         "protocol",
@@ -49,23 +66,25 @@ def processing_price(txns: DataFrame, sources: Sources, clock: datetime) -> Data
         F.expr("createdat AS priced_from"),
         F.coalesce("endedat", wall_clock(clock)).alias("priced_to"),
     )
-    in_force = f"{CREATED} BETWEEN priced_from AND priced_to"
-    return lookup(txns, prices, ["txntype"], where=in_force, identity=["id"])
 
 
-def bank_attempt(txns: DataFrame, sources: Sources, clock: datetime) -> DataFrame:
-    """Add the fees of each attempt to pay the transaction, and its batch's discount and VAT."""
+def _bank_attempts(sources: Sources, stage: Stage) -> DataFrame:
+    """The fees of each attempt to pay a transaction, with its batch's discount and VAT."""
     attempts = typed_fees(
-        sources, "bank_payment_txns", "originaltransactionid AS txndetailsid", "bankpaymentid"
+        sources, "bank_payment_txns", "originaltransactionid AS reference", "bankpaymentid"
     )
-    batches = typed_fees(sources, "bank_payments", "bankpaymentid").distinct()
-    details = lookup(attempts.distinct(), batches, ["bankpaymentid"]).drop("bankpaymentid")
-    return lookup(txns, details.distinct(), ["txndetailsid"], identity=["id"])
+    batches = stage(typed_fees(sources, "bank_payments", "bankpaymentid").distinct())
+    return lookup(attempts, batches, ["bankpaymentid"]).drop("bankpaymentid")
 
 
-def disbursement(txns: DataFrame, sources: Sources, clock: datetime) -> DataFrame:
-    """Add the fees, VAT multipliers and discounts of each payout under the same reference."""
-    payouts = typed_fees(
-        sources, "disbursement_txns", "wallettransactionreference AS transactionreference"
-    )
-    return lookup(txns, payouts.distinct(), ["transactionreference"], identity=["id"])
+def _payouts(sources: Sources, _stage: Stage) -> DataFrame:
+    """The fees, VAT multipliers and discounts of each payout."""
+    return typed_fees(sources, "disbursement_txns", "wallettransactionreference AS reference")
+
+
+NETWORK_FEES = Schedule(_network_fees, ("txntype", "transactiondomain"))
+PROCESSING_PRICES = Schedule(
+    _processing_prices, ("txntype",), in_force=f"{CREATED} BETWEEN priced_from AND priced_to"
+)
+BANK_ATTEMPTS = Details(_bank_attempts, key="txndetailsid")
+PAYOUTS = Details(_payouts, key="transactionreference")

@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.plans import tariff
 from ledgermart.plans.clock import DEFAULT_CLOCK
-from ledgermart.plans.routing import ChargeRule, charge_lines
+from ledgermart.plans.routing import TOTALS, ChargeRule, charge_lines
 from ledgermart.sources.catalog import SourceLocation, Sources, open_sources
 
-_LINE_KEYS = ("txn_key", "txndetailsid")
 _NETWORK_FEES = (
     "network_processing_fees",
     "total_fees_cost_before_vat",
@@ -22,76 +21,77 @@ _NETWORK_FEES = (
 
 
 def _ledger_lines(
+    sources: Sources, rules: Sequence[ChargeRule], measures: Sequence[str], clock: datetime
+) -> DataFrame:
+    totals = (f"{name} AS total_{rules[0].ledger.name}_{name}" for name in TOTALS)
+    lines = charge_lines(sources, rules, clock, measures)
+    return lines.selectExpr("rule_name", "txn_key", "txndetailsid", *measures, *totals)
+
+
+def _rule_lines(
     sources: Sources,
     rules: Sequence[ChargeRule],
-    columns: Sequence[str] = _LINE_KEYS,
+    measures: Sequence[str] = (),
     clock: datetime = DEFAULT_CLOCK,
 ) -> DataFrame:
-    ledger = rules[0].ledger.name
-    return charge_lines(sources, rules, clock).selectExpr(
-        *columns,
-        f"before_vat AS total_{ledger}_before_vat",
-        f"after_vat AS total_{ledger}_after_vat",
-    )
+    return _ledger_lines(sources, rules, measures, clock).drop("rule_name")
 
 
 def charge_cost_table(
     spark: SparkSession, source: SourceLocation, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
     """The lines of all cost rules, with the ledger's full set of measures."""
-    columns = ["rule_name", *_LINE_KEYS, *tariff.COST.measures]
-    return _ledger_lines(open_sources(spark, source), tariff.COST_RULES, columns, clock)
+    measures = list(tariff.COST.measures)
+    return _ledger_lines(open_sources(spark, source), tariff.COST_RULES, measures, clock)
 
 
 def charge_revenue_table(spark: SparkSession, source: SourceLocation) -> DataFrame:
     """The lines of all revenue rules, with the ledger's full set of measures."""
-    columns = ["rule_name", *_LINE_KEYS, *tariff.REVENUE.measures]
-    return _ledger_lines(open_sources(spark, source), tariff.REVENUE_RULES, columns)
+    measures = list(tariff.REVENUE.measures)
+    return _ledger_lines(open_sources(spark, source), tariff.REVENUE_RULES, measures, DEFAULT_CLOCK)
 
 
 def cost_network_fees(spark: SparkSession, source: SourceLocation) -> DataFrame:
     """Incoming transfers, deposits and ATM use: the scheduled network fee plus interchange paid."""
-    columns = [*_LINE_KEYS, *_NETWORK_FEES]
-    return _ledger_lines(open_sources(spark, source), [tariff.NETWORK_FEE_COST], columns)
+    return _rule_lines(open_sources(spark, source), [tariff.NETWORK_FEE_COST], _NETWORK_FEES)
 
 
 def cost_bill_topup(spark: SparkSession, source: SourceLocation) -> DataFrame:
     """Bill payments and top-ups: half of the service fee goes to the other network."""
-    return _ledger_lines(open_sources(spark, source), [tariff.BILL_TOPUP_COST])
+    return _rule_lines(open_sources(spark, source), [tariff.BILL_TOPUP_COST])
 
 
 def cost_bank_payment(
     spark: SparkSession, source: SourceLocation, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
     """Bank payments: the processor's fee plus the batch discount, with the price in force."""
-    columns = [*_LINE_KEYS, "corepay_fees", "discount", "entity", "protocol", "price"]
-    return _ledger_lines(open_sources(spark, source), [tariff.BANK_PAYMENT_COST], columns, clock)
+    measures = ["corepay_fees", "discount", "entity", "protocol", "price"]
+    return _rule_lines(open_sources(spark, source), [tariff.BANK_PAYMENT_COST], measures, clock)
 
 
 def cost_sme_deposit(spark: SparkSession, source: SourceLocation) -> DataFrame:
     """Business deposits: the scheduled network fee plus the discounts granted on the payout."""
-    columns = [*_LINE_KEYS, *_NETWORK_FEES, "employee_discount", "transaction_discount", "discount"]
-    return _ledger_lines(open_sources(spark, source), [tariff.SME_DEPOSIT_COST], columns)
+    measures = [*_NETWORK_FEES, "employee_discount", "transaction_discount", "discount"]
+    return _rule_lines(open_sources(spark, source), [tariff.SME_DEPOSIT_COST], measures)
 
 
 def revenue_bank_payment(spark: SparkSession, source: SourceLocation) -> DataFrame:
     """Unreversed bank payments: the platform fee, before and after the batch's VAT."""
-    columns = [*_LINE_KEYS, "bank_vat", "bank_fees"]
-    return _ledger_lines(open_sources(spark, source), [tariff.BANK_PAYMENT_REVENUE], columns)
+    measures = ["bank_vat", "bank_fees"]
+    return _rule_lines(open_sources(spark, source), [tariff.BANK_PAYMENT_REVENUE], measures)
 
 
 def revenue_disbursement(spark: SparkSession, source: SourceLocation) -> DataFrame:
     """Business and payroll deposits: the employee and transaction fees of their payouts."""
     measures = ["employee_vat", "transaction_vat", "total_vat", "employee_fees", "transaction_fees"]
-    columns = [*_LINE_KEYS, *measures]
-    return _ledger_lines(open_sources(spark, source), [tariff.DISBURSEMENT_REVENUE], columns)
+    return _rule_lines(open_sources(spark, source), [tariff.DISBURSEMENT_REVENUE], measures)
 
 
 def revenue_atm(spark: SparkSession, source: SourceLocation) -> DataFrame:
     """ATM transactions and their reversals: service fees plus interchange earned."""
-    return _ledger_lines(open_sources(spark, source), [tariff.ATM_REVENUE])
+    return _rule_lines(open_sources(spark, source), [tariff.ATM_REVENUE])
 
 
 def revenue_direct_fees(spark: SparkSession, source: SourceLocation) -> DataFrame:
     """Subscriptions, transfers, bills, top-ups, virtual cards and advances, read off the row."""
-    return _ledger_lines(open_sources(spark, source), tariff.DIRECT_FEE_REVENUE)
+    return _rule_lines(open_sources(spark, source), tariff.DIRECT_FEE_REVENUE)

@@ -9,49 +9,55 @@ pairs is the product of two counts, so the joins emit exactly the final rows and
 grouped afterwards.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgermart.functions.keys import surrogate_key
-from ledgermart.functions.money import cents, finite
+from ledgermart.functions.money import cents, is_finite
 from ledgermart.functions.timestamps import wall_clock
-from ledgermart.operators.hot_keys import find_hot_keys
+from ledgermart.operators.hot_keys import HotKeys
 from ledgermart.operators.joins import lookup
 from ledgermart.plans.clock import DEFAULT_CLOCK, load_stamp
 from ledgermart.plans.dimension_keys import (
     CALENDAR_KEYS,
     PARTY_KEYS,
-    with_calendar_keys,
-    with_party_keys,
+    dimension_references,
+    with_dimension_keys,
 )
 from ledgermart.plans.routing import ChargeRule, charge_lines
 from ledgermart.plans.tariff import COST, REVENUE, TARIFF
 from ledgermart.sources.catalog import SourceLocation, Sources, open_sources
-from ledgermart.storage.scratch import checkpoint_if_large
+from ledgermart.storage.scratch import Stage, checkpoint_if_large
 
-_TOTALS = ("cost_before_vat", "revenue_before_vat", "cost_after_vat", "revenue_after_vat")
+UNROUNDED_TOTALS = ("cost_before_vat", "revenue_before_vat", "cost_after_vat", "revenue_after_vat")
+_TEXT_KEYS = ("wallet_key", "client_key", "employee_key", "profile_key", "txn_key")
 
+# The contract of the stored fact. ``id`` is its primary key; every other column may be null.
 FACT_SCHEMA = T.StructType(
     [
         T.StructField("id", T.StringType()),
         *(T.StructField(name, T.LongType()) for name in CALENDAR_KEYS),
-        T.StructField("wallet_key", T.StringType()),
-        T.StructField("client_key", T.StringType()),
-        T.StructField("employee_key", T.StringType()),
-        T.StructField("profile_key", T.StringType()),
-        T.StructField("txn_key", T.StringType()),
+        *(T.StructField(name, T.StringType()) for name in _TEXT_KEYS),
         T.StructField("is_employee", T.BooleanType()),
         T.StructField("amount", T.DoubleType()),
-        *(T.StructField(f"total_{name}", T.DecimalType(38, 2)) for name in (*_TOTALS, "profit")),
+        *(T.StructField(f"total_{name}", T.DecimalType(38, 2)) for name in UNROUNDED_TOTALS),
+        T.StructField("total_profit", T.DecimalType(38, 2)),
         T.StructField("loaddate", T.TimestampNTZType()),
     ]
 )
 
-Stage = Callable[[DataFrame], DataFrame]
+
+def _amount(total: str) -> str:
+    return f"if({is_finite(total)}, {total}, 0)"
+
+
+# SQL over the rows of ``unrounded_fact``.
+MARGIN = f"({_amount('revenue_before_vat')} - {_amount('cost_before_vat')})"
+BOOKED_PROFIT = f"merged_pairs * {MARGIN}"
 
 
 def transaction_fact(
@@ -60,6 +66,7 @@ def transaction_fact(
     *,
     txns: DataFrame | None = None,
     rules: Sequence[ChargeRule] = TARIFF,
+    attributes: Sequence[str] = (),
     stage: Stage = checkpoint_if_large,
 ) -> DataFrame:
     """The fact rows, with the columns of ``FACT_SCHEMA``.
@@ -68,89 +75,110 @@ def transaction_fact(
         txns: the versions to make rows for, by default all. Charges still come from every
             version in ``sources``.
         rules: the tariff to charge by.
-        stage: applied to the charge totals, which are read more than once.
+        attributes: further columns of the transaction to add, such as its type.
+        stage: applied to the intermediate results that are read more than once.
     """
-    rows = _unrounded_rows(sources, clock, txns, rules, stage)
-    return rows.withColumns(
-        {
-            "id": surrogate_key(["txn_key", *PARTY_KEYS], [*CALENDAR_KEYS, *_TOTALS]),
-            **{f"total_{name}": cents(_amount(name)) for name in _TOTALS},
-            "total_profit": _booked_profit(),
-            "loaddate": wall_clock(load_stamp(clock)),
-        }
-    ).select(*FACT_SCHEMA.names)
+    return unrounded_fact(sources, clock, txns, rules, attributes, stage).select(
+        surrogate_key(["txn_key", *PARTY_KEYS], [*CALENDAR_KEYS, *UNROUNDED_TOTALS]).alias("id"),
+        *CALENDAR_KEYS,
+        *_TEXT_KEYS,
+        "is_employee",
+        "amount",
+        *(cents(_amount(name)).alias(f"total_{name}") for name in UNROUNDED_TOTALS),
+        cents(BOOKED_PROFIT).alias("total_profit"),
+        wall_clock(load_stamp(clock)).alias("loaddate"),
+        *attributes,
+    )
 
 
-def fact_columns(sources: Sources, fact: DataFrame | None, *columns: str) -> DataFrame:
-    """The SQL ``columns`` of the stored ``fact``, or without one of the fact that ``sources`` give."""
-    if fact is not None:
-        return fact.selectExpr(*columns)
-    return checkpoint_if_large(transaction_fact(sources).selectExpr(*columns))
+def fact_columns(
+    sources: Sources, fact: DataFrame | None, *columns: str, attributes: Sequence[str] = ()
+) -> DataFrame:
+    """The SQL ``columns`` of the fact, and the ``attributes`` of each row's transaction version.
+
+    They are read from the stored ``fact`` if there is one, and else derived from ``sources``.
+    """
+    if fact is None:
+        fact = transaction_fact(sources, attributes=attributes)
+    elif attributes:
+        txns = sources["txn_dim"].selectExpr("id AS txn_key", *attributes)
+        fact = lookup(fact, txns, ["txn_key"], few_per_key=True, identity=["id"])
+    return fact.selectExpr(*columns, *attributes)
 
 
 def fact_collapsed_profit(
     spark: SparkSession, source: SourceLocation, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
     """Each fact row's profit counted once, beside the booked profit that merged pairs multiply."""
-    rows = _unrounded_rows(open_sources(spark, source), clock, None, TARIFF, checkpoint_if_large)
-    return rows.select(
-        "txn_key",
-        "wallet_key",
-        "client_key",
-        "employee_key",
-        "profile_key",
-        "merged_pairs",
-        _booked_profit().alias("total_profit"),
-        cents(_margin()).alias("collapsed_profit"),
-    ).selectExpr("*", "total_profit - collapsed_profit AS overstated")
-
-
-def _amount(name: str) -> Column:
-    return F.coalesce(finite(name), F.lit(0.0))
-
-
-def _margin() -> Column:
-    return _amount("revenue_before_vat") - _amount("cost_before_vat")
-
-
-def _booked_profit() -> Column:
-    return cents(F.col("merged_pairs") * _margin())
+    return (
+        unrounded_fact(open_sources(spark, source), clock)
+        .select(
+            "txn_key",
+            "wallet_key",
+            "client_key",
+            "employee_key",
+            "profile_key",
+            "merged_pairs",
+            cents(BOOKED_PROFIT).alias("total_profit"),
+            cents(MARGIN).alias("collapsed_profit"),
+        )
+        .selectExpr("*", "total_profit - collapsed_profit AS overstated")
+    )
 
 
-def _unrounded_rows(
+def unrounded_fact(
     sources: Sources,
     clock: datetime,
-    txns: DataFrame | None,
-    rules: Sequence[ChargeRule],
-    stage: Stage,
+    txns: DataFrame | None = None,
+    rules: Sequence[ChargeRule] = TARIFF,
+    attributes: Sequence[str] = (),
+    stage: Stage = checkpoint_if_large,
 ) -> DataFrame:
+    """The rows of ``transaction_fact`` with their ``UNROUNDED_TOTALS`` and ``merged_pairs``."""
     txns = sources["txn_dim"] if txns is None else txns
-    totals = stage(_charge_totals(sources, rules, clock))
-    hot = find_hot_keys(txns, ["txndetailsid"])
-    rows = with_party_keys(txns, sources)
+    # A row without a transaction id joins under its own, so that such rows don't pile up.
+    rows = dimension_references(
+        txns,
+        "coalesce(txndetailsid, id) AS transaction",
+        "txndetailsid IS NOT NULL AS identified",
+        "amount",
+        *attributes,
+    )
+    lines = charge_lines(sources, rules, clock, stage=stage)
+    hot = HotKeys(_by_transaction(sources["txn_dim"]), ["transaction"])
+    rows = _with_totals(rows, _by_transaction(lines), hot, stage)
+    return with_dimension_keys(rows, txns, sources, stage)
+
+
+def _by_transaction(rows: DataFrame) -> DataFrame:
+    return rows.where("txndetailsid IS NOT NULL").withColumnRenamed("txndetailsid", "transaction")
+
+
+def _with_totals(rows: DataFrame, lines: DataFrame, hot: HotKeys, stage: Stage) -> DataFrame:
+    """Pair ``rows`` with each different cost and each different revenue of their transaction."""
+    grain = ["transaction", "ledger", "before_vat", "after_vat"]
+    if hot:
+        totals = stage(lines.groupBy(*grain).count())
+    else:
+        # One shuffle by transaction serves the count and both joins. Passing ``ledger`` through a
+        # generator keeps the filters below above that shuffle, so that both ledgers share it.
+        shared = lines.repartition("transaction").withColumn("ledger", F.explode(F.array("ledger")))
+        totals = shared.groupBy(*grain).count().hint("merge")
     for ledger in (COST.name, REVENUE.name):
-        side = totals.where(f"booked_to = '{ledger}'").selectExpr(
-            "txndetailsid",
+        side = totals.where(f"ledger = '{ledger}'").selectExpr(
+            "transaction",
             f"before_vat AS {ledger}_before_vat",
             f"after_vat AS {ledger}_after_vat",
-            f"lines AS {ledger}_lines",
+            f"count AS {ledger}_lines",
+        )
+        rows = lookup(
+            rows,
+            side,
+            ["transaction"],
+            where="identified",
+            few_per_key=not hot,
+            identity=["txn_key"],
+            hot=hot,
         )
-        rows = lookup(rows, side, ["txndetailsid"], identity=["txn_key"], hot=hot)
     merged_pairs = F.expr("coalesce(cost_lines, 1) * coalesce(revenue_lines, 1)")
-    # The calendar is broadcast, so its six keys are added after the last shuffle.
-    return with_calendar_keys(rows.withColumn("merged_pairs", merged_pairs), sources)
-
-
-def _charge_totals(sources: Sources, rules: Sequence[ChargeRule], clock: datetime) -> DataFrame:
-    """The number of lines per transaction, ledger and pair of totals."""
-    # A filter on a grouping column would be pushed below the shuffle and make each ledger route
-    # all transactions again. Filtering on an aggregate lets both read the same shuffle.
-    booked_to = F.expr(f"if(bool_or(is_cost), '{COST.name}', '{REVENUE.name}') AS booked_to")
-    return (
-        charge_lines(sources, rules, clock)
-        .where("txndetailsid IS NOT NULL")
-        .withColumn("is_cost", F.expr(f"ledger = '{COST.name}'"))
-        .groupBy("txndetailsid", "is_cost", "before_vat", "after_vat")
-        .agg(booked_to, F.expr("count(*) AS lines"))
-        .drop("is_cost")
-    )
+    return rows.withColumn("merged_pairs", merged_pairs)

@@ -1,22 +1,28 @@
 """Routing billable transactions through charge rules into cost and revenue lines.
 
-Rules that start from the same lookup share one scan of the transactions and one join, whichever
-ledger they book to. Rules that need no lookup are all evaluated in a single pass.
+However many rules there are, the transactions are scanned twice. Rules that need no operational
+details are evaluated in one pass without a shuffle, and all the others share one join.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart import codes
 from ledgermart.functions.money import cents, finite
-from ledgermart.plans.charge_inputs import ChargeInput
+from ledgermart.operators.joins import lookup
+from ledgermart.plans.charge_inputs import Details, Schedule
 from ledgermart.sources.catalog import Sources
 from ledgermart.sources.transactions import has_type, is_billable
+from ledgermart.storage.scratch import Stage, checkpoint_if_large
+
+TOTALS = {"before_vat": "double", "after_vat": "double"}
+
+_DETAIL_KEYS = ("reference", "details_no")
 
 
 @dataclass(frozen=True)
@@ -31,15 +37,16 @@ class Ledger:
 class ChargeRule:
     """How billable transactions of some types are charged.
 
-    Conditions and amounts are SQL over the columns of ``rule_columns`` and of the ``inputs``.
+    Conditions and amounts are SQL over the columns of ``rule_columns``, of the ``schedule`` and
+    of the ``details``; the last two are null where nothing matches.
 
     Attributes:
         before_vat: the line's total.
         after_vat: its total with VAT, if that differs.
         measures: the ledger's other measures. Numbers left out are 0, and text is null.
         where: a further condition for having a line.
-        inputs: the lookups needed, largest first. Every combination of matches gives a line.
-        may_repeat: whether different matches can give equal lines, which then count once.
+        schedule: a fee list to consult. Each entry that applies gives a line.
+        details: the operational records to read. Each gives a line, but equal lines count once.
     """
 
     name: str
@@ -49,8 +56,8 @@ class ChargeRule:
     after_vat: str | None = None
     measures: Mapping[str, str] = field(default_factory=dict)
     where: str = "true"
-    inputs: tuple[ChargeInput, ...] = ()
-    may_repeat: bool = True
+    schedule: Schedule | None = None
+    details: Details | None = None
 
     def __post_init__(self) -> None:
         if unknown := self.measures.keys() - self.ledger.measures.keys():
@@ -59,17 +66,12 @@ class ChargeRule:
     @property
     def applies(self) -> str:
         """SQL condition under which a billable transaction has a line of this rule."""
-        return f"(txntype IN ({', '.join(map(repr, self.types))}) AND ({self.where}))"
+        return f"(txntype IN ({_listed(map(repr, self.types))}) AND ({self.where}))"
 
     def value(self, column: str, kind: str) -> str:
-        """SQL for one column of this rule's lines."""
-        given = {
-            "rule_name": repr(self.name),
-            "ledger": repr(self.ledger.name),
-            "before_vat": self.before_vat,
-            "after_vat": self.after_vat or self.before_vat,
-            **self.measures,
-        }
+        """SQL for one total or measure of this rule's lines."""
+        totals = {"before_vat": self.before_vat, "after_vat": self.after_vat or self.before_vat}
+        given = {**totals, **self.measures}
         return f"CAST({given.get(column, 'NULL' if kind == 'string' else '0')} AS {kind})"
 
 
@@ -86,45 +88,110 @@ def rule_columns(txns: DataFrame) -> DataFrame:
     )
 
 
-def charge_lines(sources: Sources, rules: Sequence[ChargeRule], clock: datetime) -> DataFrame:
+def charge_lines(
+    sources: Sources,
+    rules: Sequence[ChargeRule],
+    clock: datetime,
+    measures: Sequence[str] = (),
+    stage: Stage = checkpoint_if_large,
+) -> DataFrame:
     """The lines of all ``rules``, for every version of every transaction.
 
-    Columns: txn_key, txndetailsid, rule_name, ledger, the measures, before_vat and after_vat.
+    Columns: txn_key, txndetailsid, rule_name, ledger, the ``measures``, before_vat and after_vat.
     """
-    columns = {"rule_name": "string", "ledger": "string"}
-    routes: dict[tuple, list[ChargeRule]] = {}
-    for rule in rules:
-        columns.update(rule.ledger.measures)
-        routes.setdefault(rule.inputs[:1], []).append(rule)
-    columns.update(before_vat="double", after_vat="double")
+    kinds = {name: kind for rule in rules for name, kind in rule.ledger.measures.items()} | TOTALS
+    wanted = {name: kinds[name] for name in (*measures, *TOTALS)}
     billable = rule_columns(sources["txn_dim"])
-    lines = (_route(billable, sources, route, columns, clock) for route in routes.values())
-    return reduce(DataFrame.union, lines)
+    passes = []
+    if direct := [rule for rule in rules if not rule.details]:
+        lines = _evaluate(_of_types(billable, direct), sources, direct, clock, wanted)
+        passes.append(_labelled(lines, direct, wanted))
+    if detailed := [rule for rule in rules if rule.details]:
+        rows = _with_details(_of_types(billable, detailed), sources, detailed, stage)
+        # Lines are compared in every measure, wanted or not. With the join keys among the
+        # columns, that happens in the join's own partitions.
+        lines = _evaluate(rows, sources, detailed, clock, kinds, *_DETAIL_KEYS).distinct()
+        passes.append(_labelled(lines, detailed, wanted))
+    return reduce(DataFrame.union, passes)
+
+
+def _of_types(billable: DataFrame, rules: Sequence[ChargeRule]) -> DataFrame:
+    """The transactions that ``rules`` may take, with the positions of those in ``rule_nos``."""
+    by_type: dict[str, list[int]] = {}
+    for no, rule in enumerate(rules):
+        for kind in rule.types:
+            by_type.setdefault(kind, []).append(no)
+    routes = _listed(f"{kind!r}, array({_listed(nos)})" for kind, nos in by_type.items())
+    return billable.where(has_type(*by_type)).selectExpr("*", f"map({routes})[txntype] AS rule_nos")
+
+
+def _with_details(
+    txns: DataFrame, sources: Sources, rules: Sequence[ChargeRule], stage: Stage
+) -> DataFrame:
+    """Pair each transaction with its records, after re-synced copies have been removed."""
+    tables = list(dict.fromkeys(rule.details for rule in rules))
+    by_type = {(kind, tables.index(rule.details)) for rule in rules for kind in rule.types}
+    if len(by_type) > len(dict(by_type)):
+        raise ValueError("all rules of a transaction type must read the same details")
+    routes = _listed(f"{kind!r}, {no}" for kind, no in sorted(by_type))
+    keyed = txns.selectExpr(
+        "*",
+        f"map({routes})[txntype] AS details_no",
+        f"{_choice('details_no', (table.key for table in tables))} AS reference",
+    )
+    records = reduce(
+        partial(DataFrame.unionByName, allowMissingColumns=True),
+        (
+            table.records(sources, stage).selectExpr("*", f"{no} AS details_no")
+            for no, table in enumerate(tables)
+        ),
+    )
+    return lookup(keyed, stage(records.distinct()), _DETAIL_KEYS, identity=["id"])
 
 
-def _route(
-    billable: DataFrame,
+def _evaluate(
+    txns: DataFrame,
     sources: Sources,
     rules: Sequence[ChargeRule],
-    columns: Mapping[str, str],
     clock: datetime,
+    columns: Mapping[str, str],
+    *kept: str,
 ) -> DataFrame:
-    rows = billable.where(has_type(*dict.fromkeys(kind for rule in rules for kind in rule.types)))
-    for add_input in dict.fromkeys(needed for rule in rules for needed in rule.inputs):
-        rows = add_input(rows, sources, clock)
-
-    def by_rule(column: str, kind: str) -> str:
-        cases = (f"WHEN {no} THEN {rule.value(column, kind)}" for no, rule in enumerate(rules))
-        return f"CASE rule_no {' '.join(cases)} END AS {column}"
-
-    applying = ", ".join(f"if({rule.applies}, {no}, NULL)" for no, rule in enumerate(rules))
-    lines = (
-        rows.selectExpr("*", f"explode(array({applying})) AS rule_no")
-        .where("rule_no IS NOT NULL")
-        .selectExpr("id AS txn_key", "txndetailsid", *(by_rule(*c) for c in columns.items()))
+    rows = txns.selectExpr("*", "explode(rule_nos) AS rule_no")
+    for schedule in dict.fromkeys(rule.schedule for rule in rules if rule.schedule):
+        readers = _listed(no for no, rule in enumerate(rules) if rule.schedule == schedule)
+        applies = f"rule_no IN ({readers}) AND {schedule.in_force}"
+        entries = schedule.entries(sources, clock)
+        rows = lookup(rows, entries, schedule.keys, where=applies, identity=["id"])
+    conditions = (f"(rule_no <> {no} OR ({rule.where}))" for no, rule in enumerate(rules))
+    values = (
+        f"{_choice('rule_no', (rule.value(name, kind) for rule in rules))} AS {name}"
+        for name, kind in columns.items()
+    )
+    return rows.where(" AND ".join(conditions)).selectExpr(
+        "id", "txndetailsid", "rule_no", *kept, *values
     )
-    # A lookup made for one rule of the route also repeats the lines of the others.
-    repeats = len({rule.inputs for rule in rules}) > 1 or any(
-        rule.inputs and rule.may_repeat for rule in rules
+
+
+def _labelled(lines: DataFrame, rules: Sequence[ChargeRule], columns: Iterable[str]) -> DataFrame:
+    return lines.selectExpr(
+        "id AS txn_key",
+        "txndetailsid",
+        f"{_choice('rule_no', (repr(rule.name) for rule in rules))} AS rule_name",
+        f"{_choice('rule_no', (repr(rule.ledger.name) for rule in rules))} AS ledger",
+        *columns,
     )
-    return lines.distinct() if repeats else lines
+
+
+def _choice(position: str, options: Iterable[str]) -> str:
+    """SQL for the option at ``position``. Equal options are spelt once, to keep the plan small."""
+    positions: dict[str, list[int]] = {}
+    for no, option in enumerate(options):
+        positions.setdefault(option, []).append(no)
+    *rare, usual = sorted(positions, key=lambda option: len(positions[option]))
+    cases = (f"WHEN {position} IN ({_listed(positions[option])}) THEN {option}" for option in rare)
+    return f"CASE {' '.join(cases)} ELSE {usual} END" if rare else usual
+
+
+def _listed(items: Iterable[object]) -> str:
+    return ", ".join(map(str, items))

@@ -5,7 +5,7 @@ The jobs in ``ledgermart.quality`` measure what those are worth. VAT is a multip
 """
 
 from ledgermart import codes
-from ledgermart.plans.charge_inputs import bank_attempt, disbursement, network_fee, processing_price
+from ledgermart.plans.charge_inputs import BANK_ATTEMPTS, NETWORK_FEES, PAYOUTS, PROCESSING_PRICES
 from ledgermart.plans.routing import ChargeRule, Ledger
 
 COST = Ledger(
@@ -60,13 +60,12 @@ NETWORK_FEE_COST = ChargeRule(
         codes.RECEIVE_DEPOSIT,
         codes.RECEIVE_EXPAYNET,
     ),
-    inputs=(network_fee,),
+    schedule=NETWORK_FEES,
     where="scheduled",
     before_vat="if(pays_interchange, fee_before_vat + interchange_cents, fee_before_vat)",
     # VAT on the network fee is booked only together with interchange.
     after_vat="if(pays_interchange, fee_after_vat + interchange_cents, fee_before_vat)",
     measures=_SCHEDULED_FEE,
-    may_repeat=False,
 )
 BILL_TOPUP_COST = ChargeRule(
     "cost_bill_topup",
@@ -78,7 +77,8 @@ BANK_PAYMENT_COST = ChargeRule(
     "cost_bank_payment",
     COST,
     types=(codes.SEND_BANK_PAYMENT,),
-    inputs=(bank_attempt, processing_price),
+    details=BANK_ATTEMPTS,
+    schedule=PROCESSING_PRICES,
     before_vat="coalesce(corepayfees, 0) + coalesce(discount, 0)",
     measures={
         "corepay_fees": "coalesce(corepayfees, 0)",
@@ -95,7 +95,8 @@ SME_DEPOSIT_COST = ChargeRule(
     "cost_sme_deposit",
     COST,
     types=(codes.SEND_SME_DEPOSIT,),
-    inputs=(disbursement, network_fee),
+    details=PAYOUTS,
+    schedule=NETWORK_FEES,
     before_vat=f"{_DISCOUNTS} + double(fee_before_vat)",
     after_vat=f"{_DISCOUNTS} + double(fee_after_vat)",
     measures={
@@ -112,7 +113,7 @@ BANK_PAYMENT_REVENUE = ChargeRule(
     "revenue_bank_payment",
     REVENUE,
     types=(codes.SEND_BANK_PAYMENT,),
-    inputs=(bank_attempt,),
+    details=BANK_ATTEMPTS,
     # A payment that is reversed, or not known not to be, keeps its cost and earns nothing.
     where="NOT isreversedflag",
     before_vat="coalesce(platformfees, 0)",
@@ -129,7 +130,7 @@ DISBURSEMENT_REVENUE = ChargeRule(
     "revenue_disbursement",
     REVENUE,
     types=(codes.SEND_SME_DEPOSIT, codes.SEND_SME_PAYROLL_DEPOSIT),
-    inputs=(disbursement,),
+    details=PAYOUTS,
     before_vat=PAYOUT_FEES,
     after_vat=PAYOUT_FEES_WITH_VAT,
     measures={

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermart.operators.hot_keys import find_hot_keys
+from ledgermart.operators.hot_keys import HotKeys
 from ledgermart.operators.joins import lookup
 from ledgermart.plans.dimension_keys import with_client_id
 from ledgermart.sources.catalog import SourceLocation, open_sources
@@ -42,7 +42,7 @@ def fanout_cause_audit(spark: SparkSession, source: SourceLocation) -> DataFrame
     """
     sources = open_sources(spark, source)
     rows = with_client_id(sources["txn_dim"]).withColumnRenamed("id", "txn_key")
-    hot = {keys: find_hot_keys(rows, keys) for keys in {each.keys for each in _LOOKUPS.values()}}
+    hot = {keys: HotKeys(rows, keys) for keys in {each.keys for each in _LOOKUPS.values()}}
     # Lookups on the same key follow each other and so share a shuffle.
     for name, partners in sorted(_LOOKUPS.items(), key=lambda entry: entry[1].keys):
         counts = (
@@ -53,6 +53,6 @@ def fanout_cause_audit(spark: SparkSession, source: SourceLocation) -> DataFrame
             .toDF(*partners.keys, name)
         )
         rows = lookup(
-            rows, counts, partners.keys, unique=True, identity=["txn_key"], hot=hot[partners.keys]
+            rows, counts, partners.keys, few_per_key=True, identity=["txn_key"], hot=hot[partners.keys]
         )
     return rows.select("txn_key", *_LOOKUPS).fillna(0).where(F.greatest(*_LOOKUPS) > 1)

@@ -8,7 +8,7 @@ from ledgermart.functions.timestamps import month_of
 from ledgermart.operators.joins import lookup
 from ledgermart.operators.versions import newest_rows
 from ledgermart.plans import tariff
-from ledgermart.plans.charge_inputs import network_fee
+from ledgermart.plans.charge_inputs import NETWORK_FEES
 from ledgermart.plans.routing import rule_columns
 from ledgermart.sources.catalog import SourceLocation, Sources, open_sources
 from ledgermart.sources.declarations import DISBURSEMENT_TXNS
@@ -24,7 +24,7 @@ def _fee_schedule(sources: Sources) -> DataFrame:
 def fee_schedule_gaps(spark: SparkSession, source: SourceLocation) -> DataFrame:
     """The state of the network fee for each type and domain that owes one, and its traffic."""
     sources = open_sources(spark, source)
-    owing = (kind for rule in tariff.TARIFF if network_fee in rule.inputs for kind in rule.types)
+    owing = (kind for rule in tariff.TARIFF if rule.schedule is NETWORK_FEES for kind in rule.types)
     traffic = (
         sources["txn_dim"]
         .where(is_billable() & has_type(*owing))
@@ -67,7 +67,7 @@ def rule_coverage(spark: SparkSession, source: SourceLocation) -> DataFrame:
     )
     uncharged = ~has_cost & ~has_revenue
     return (
-        lookup(rule_columns(sources["txn_dim"]), scheduled, _FEE_KEYS, unique=True, identity=["id"])
+        lookup(rule_columns(sources["txn_dim"]), scheduled, _FEE_KEYS, few_per_key=True, identity=["id"])
         .groupBy("txntype")
         .agg(
             F.count("*").alias("txn_rows"),
@@ -92,8 +92,8 @@ def vat_multiplier_audit(spark: SparkSession, source: SourceLocation) -> DataFra
         )
         .agg(
             F.count("*").alias("detail_rows"),
-            total(cents(F.expr(tariff.PAYOUT_FEES_WITH_VAT))).alias("booked"),
-            total(cents(F.expr(itemised))).alias("itemised"),
+            total(cents(tariff.PAYOUT_FEES_WITH_VAT)).alias("booked"),
+            total(cents(itemised)).alias("itemised"),
         )
         .selectExpr("*", "booked - itemised AS overstated")
     )

@@ -45,9 +45,11 @@ def fee_text_quarantine(
     return quarantine.read()
 
 
-def report_unreadable_fees(sources: Sources, output_dir: str) -> None:
-    """Store the unreadable fee text, and warn if there is any."""
+def report_unreadable_fees(sources: Sources, output_dir: str, strict: bool = False) -> None:
+    """Store the unreadable fee text. If there is any, warn, or with ``strict`` raise ValueError."""
     if findings := fee_text_quarantine(sources.spark, sources, output_dir).count():
+        if strict:
+            raise ValueError(f"{findings} fee values are unreadable; see {output_dir}")
         log.warning("%d unreadable fee values count as missing; see %s", findings, output_dir)
 
 
@@ -64,7 +66,7 @@ def client_json_audit(spark: SparkSession, source: SourceLocation) -> DataFrame:
     )
     known = sources["client_dim"].selectExpr("clientid", "'matched' AS known").distinct()
     return (
-        lookup(per_client, known, ["clientid"], unique=True)
+        lookup(per_client, known, ["clientid"], few_per_key=True)
         .groupBy("txntype", F.expr("coalesce(problem, known, 'unknown') AS outcome"))
         .agg(F.expr("sum(txn_rows) AS txn_rows"), F.expr("max(max_length) AS max_length"))
     )

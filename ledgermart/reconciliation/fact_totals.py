@@ -1,13 +1,22 @@
 """Tying the fact back to the transactions that it was built from."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.functions.money import cents, total
-from ledgermart.functions.timestamps import date_of
-from ledgermart.plans.fact import fact_columns
+from ledgermart.functions.timestamps import date_of, month_of
+from ledgermart.plans.clock import DEFAULT_CLOCK
+from ledgermart.plans.fact import (
+    BOOKED_PROFIT,
+    MARGIN,
+    UNROUNDED_TOTALS,
+    fact_columns,
+    unrounded_fact,
+)
 from ledgermart.sources.catalog import SourceLocation, open_sources
-from ledgermart.sources.transactions import CREATED
+from ledgermart.sources.transactions import CREATED, MODIFIED, of_latest_version
 
 
 def fact_source_reconciliation(
@@ -34,3 +43,42 @@ def fact_source_reconciliation(
         )
         .selectExpr("*", "fact_amount - source_amount AS excess_amount")
     )
+
+
+def profit_overstatement_causes(
+    spark: SparkSession, source: SourceLocation, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
+    """Each month's booked profit, split into what each kind of repeat adds and what remains.
+
+    ``from_repeated_lines`` comes from merged pairs of charge lines, ``from_repeated_keys`` from
+    lookups with several matches, and ``from_old_versions`` from superseded versions. A transaction
+    counts in the month in which its latest version was created.
+    """
+    transaction = ["transaction", "identified"]
+    version = [*transaction, "id", MODIFIED, "month_start"]
+    return (
+        unrounded_fact(open_sources(spark, source), clock)
+        .withColumns({"id": F.col("txn_key"), "month_start": month_of(CREATED)})
+        .groupBy(*version, *UNROUNDED_TOTALS, "merged_pairs")
+        .agg(F.count("*").alias("key_sets"))
+        .groupBy(*version)
+        .agg(
+            F.sum(cents(BOOKED_PROFIT) * F.col("key_sets")).alias("booked"),
+            F.sum(cents(MARGIN) * F.col("key_sets")).alias("lines_once"),
+            F.sum(cents(MARGIN)).alias("keys_once"),
+        )
+        .groupBy(*transaction)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("booked", "lines_once", "keys_once")),
+            of_latest_version(F.struct("month_start", "keys_once")).alias("latest"),
+        )
+        .groupBy("latest.month_start")
+        .agg(
+            F.expr("count(*) AS txns"),
+            F.expr("sum(booked) AS booked_profit"),
+            F.expr("sum(booked - lines_once) AS from_repeated_lines"),
+            F.expr("sum(lines_once - keys_once) AS from_repeated_keys"),
+            F.expr("sum(keys_once - latest.keys_once) AS from_old_versions"),
+            F.expr("sum(latest.keys_once) AS remaining_profit"),
+        )
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgermart import codes
 from ledgermart.functions.money import cents, finite, total
 from ledgermart.functions.timestamps import seconds_between
+from ledgermart.operators.hot_keys import HotKeys
 from ledgermart.operators.ordered import Previous, scan_in_order
 from ledgermart.sources.catalog import SourceLocation, open_sources
 from ledgermart.sources.transactions import (
@@ -93,14 +94,12 @@ def double_submission_suspects(
 ) -> DataFrame:
     """Payments that closely follow one of equal wallet, type and amount, and so were paid twice."""
     alike = ["walletdetailsid", "txntype", "amount"]
-    payments = latest_versions(
-        open_sources(spark, source)["txn_dim"],
-        ["id", CREATED, *alike],
-        is_billable() & (finite("amount") > 0),
-    ).dropna()
-    previous = Previous(f"struct(id, {CREATED})")
+    txns = open_sources(spark, source)["txn_dim"]
+    is_payment = is_billable() & (finite("amount") > 0)
+    payments = latest_versions(txns, ["id", CREATED, *alike], is_payment).dropna()
+    scans = {"previous": Previous(f"struct(id, {CREATED})")}
     return (
-        scan_in_order(payments, alike, [CREATED, "id"], {"previous": previous})
+        scan_in_order(payments, alike, [CREATED, "id"], scans, HotKeys(txns, alike))
         .select(
             F.expr("id AS txn_key"),
             F.expr("previous.id AS previous_key"),

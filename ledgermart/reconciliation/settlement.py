@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgermart import codes
 from ledgermart.functions.money import cents, finite, total
 from ledgermart.functions.timestamps import date_of, month_of, wall_clock
-from ledgermart.operators.hot_keys import find_hot_keys
+from ledgermart.operators.hot_keys import HotKeys
 from ledgermart.operators.joins import lookup
 from ledgermart.plans.charge_inputs import typed_fees
 from ledgermart.plans.clock import DEFAULT_CLOCK
@@ -81,7 +81,7 @@ def processing_cost_by_entity(
     )
     in_force = f"filter(periods, p -> {CREATED} BETWEEN p.createdat AND p.endedat)"
     return (
-        lookup(txns, price_lists, ["txntype"], required=True, unique=True)
+        lookup(txns, price_lists, ["txntype"], required=True, few_per_key=True)
         .select("txntype", month_of(CREATED).alias("month_start"), F.expr(f"{in_force} AS in_force"))
         .selectExpr("*", "size(in_force) > 1 AS overlaps", "explode_outer(in_force) AS period")
         .groupBy(
@@ -117,7 +117,7 @@ def reversed_payment_losses(spark: SparkSession, source: SourceLocation) -> Data
         )
     )
     worst_attempts = (
-        lookup(attempts, discounts, ["bankpaymentid"], unique=True)
+        lookup(attempts, discounts, ["bankpaymentid"], few_per_key=True)
         .groupBy(F.expr("originaltransactionid AS txndetailsid"))
         .agg(
             F.expr("max(corepayfees + coalesce(discount, 0)) AS cost"),
@@ -134,9 +134,9 @@ def reversed_payment_losses(spark: SparkSession, source: SourceLocation) -> Data
         ],
         is_billable() & has_type(codes.SEND_BANK_PAYMENT) & F.expr("isreversedflag IS NOT FALSE"),
     )
-    hot = find_hot_keys(sources["txn_dim"], ["txndetailsid"])
+    hot = HotKeys(sources["txn_dim"], ["txndetailsid"])
     return (
-        lookup(payments, worst_attempts, ["txndetailsid"], unique=True, identity=["id"], hot=hot)
+        lookup(payments, worst_attempts, ["txndetailsid"], few_per_key=True, identity=["id"], hot=hot)
         .groupBy("month_start", "flag_state")
         .agg(
             F.count("*").alias("txns"),

@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame
 
 from ledgermart.operators.joins import lookup
+from ledgermart.operators.sizing import fits_broadcast
 from ledgermart.sources.catalog import Sources
+from ledgermart.storage.scratch import checkpoint_if_large
 
 
 def _follow(
     rows: DataFrame, key: str, dimension: DataFrame, attributes: tuple[str, ...], required: bool
 ) -> DataFrame:
     side = dimension.selectExpr(f"{dimension.columns[0]} AS {key}", *attributes)
-    return lookup(rows, side, [key], unique=True, required=required)
+    if not fits_broadcast(side):
+        # The rows will be sampled for hot keys, which must not build the fact a second time.
+        rows = checkpoint_if_large(rows)
+    return lookup(rows, side, [key], few_per_key=True, required=required)
 
 
 def with_date(rows: DataFrame, sources: Sources, key: str) -> DataFrame:
@@ -18,11 +23,6 @@ def with_date(rows: DataFrame, sources: Sources, key: str) -> DataFrame:
     return _follow(rows, key, sources["date_dim"], ("full_date",), False).drop(key)
 
 
-def with_transaction(rows: DataFrame, sources: Sources, *attributes: str) -> DataFrame:
-    """Add ``attributes`` of the transaction version ``txn_key``."""
-    return _follow(rows, "txn_key", sources["txn_dim"], attributes, False)
-
-
 def with_profile(rows: DataFrame, sources: Sources, *attributes: str) -> DataFrame:
     """Add ``attributes`` of the wallet profile ``profile_key``."""
     return _follow(rows, "profile_key", sources["profile_dim"], attributes, False)

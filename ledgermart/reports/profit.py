@@ -7,7 +7,7 @@ from ledgermart.functions.money import or_zero
 from ledgermart.functions.timestamps import month_of
 from ledgermart.operators.ranking import top_rows
 from ledgermart.plans.fact import fact_columns
-from ledgermart.reports.dimensions import with_date, with_profile, with_transaction
+from ledgermart.reports.dimensions import with_date, with_profile
 from ledgermart.sources.catalog import SourceLocation, open_sources
 
 CREATED_KEY = "date_txn_created_key"
@@ -26,10 +26,12 @@ def daily_profit_by_type(
 ) -> DataFrame:
     """Revenue, cost, profit and margin per day of creation and transaction type."""
     sources = open_sources(spark, source)
-    rows = fact_columns(sources, fact, "txn_key", CREATED_KEY, REVENUE, COST, PROFIT)
-    rows = with_date(with_transaction(rows, sources, "txntype"), sources, CREATED_KEY)
+    rows = fact_columns(
+        sources, fact, "txn_key", CREATED_KEY, REVENUE, COST, PROFIT, attributes=["txntype"]
+    )
     return (
-        rows.groupBy("full_date", "txntype")
+        with_date(rows, sources, CREATED_KEY)
+        .groupBy("full_date", "txntype")
         .agg(
             F.expr("count(*) AS fact_rows"),
             F.expr("count(DISTINCT txn_key) AS txns"),
@@ -45,9 +47,9 @@ def rolling_profit_trend(
 ) -> DataFrame:
     """Daily profit per domain on a gapless calendar, with trailing sums and the weekly change."""
     sources = open_sources(spark, source)
-    rows = fact_columns(sources, fact, "txn_key", CREATED_KEY, PROFIT)
+    rows = fact_columns(sources, fact, CREATED_KEY, PROFIT, attributes=["transactiondomain"])
     daily = (
-        with_date(with_transaction(rows, sources, "transactiondomain"), sources, CREATED_KEY)
+        with_date(rows, sources, CREATED_KEY)
         .where("full_date IS NOT NULL")
         .groupBy("transactiondomain", "full_date")
         .agg(*sums("profit"))
@@ -91,12 +93,18 @@ def partner_profile_rollup(
         sources, fact, "txn_key", "wallet_key", "profile_key", CREATED_KEY, REVENUE, PROFIT
     )
     rows = with_date(with_profile(rows, sources, "partnerid", "profile_name"), sources, CREATED_KEY)
+    rows = rows.withColumn("quarter_start", F.trunc("full_date", "quarter"))
+    depth = len(levels) - F.bit_count(F.grouping_id())
+    # Rolling up two distinct counts would copy each fact row twelve times. Marking the row that
+    # stands for its transaction turns one of them into a sum, which can be taken per wallet first.
     return (
-        rows.withColumn("quarter_start", F.trunc("full_date", "quarter"))
+        rows.withColumn("counts_from", _first_new_level(levels))
+        .groupBy(*levels, "wallet_key", "counts_from")
+        .agg(F.count("*").alias("fact_rows"), *sums("revenue", "profit"))
         .rollup(*levels)
         .agg(
-            (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.expr("count(DISTINCT txn_key) AS txns"),
+            depth.alias("depth"),
+            F.sum(F.when(F.col("counts_from") <= depth, F.col("fact_rows"))).alias("txns"),
             F.expr("count(DISTINCT wallet_key) AS wallets"),
             *sums("revenue", "profit"),
         )
@@ -104,6 +112,15 @@ def partner_profile_rollup(
     )
 
 
+def _first_new_level(levels: list[str]) -> Column:
+    """The least depth at which a row is its transaction's first in its group; null if at none."""
+    in_order = Window.partitionBy("txn_key").orderBy(*levels)
+    depth = F.when(F.row_number().over(in_order) == 1, 0)
+    for no, level in enumerate(levels, 1):
+        depth = depth.when(~F.lag(level).over(in_order).eqNullSafe(F.col(level)), no)
+    return depth
+
+
 def top_wallets_by_profit(
     spark: SparkSession, source: SourceLocation, fact: DataFrame | None = None, top: int = 10
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.functions.money import cents, or_zero
 from ledgermart.functions.timestamps import date_of, interval, month_of
+from ledgermart.operators.hot_keys import HotKeys
 from ledgermart.operators.ordered import RunningTotal, scan_in_order
 from ledgermart.sources.catalog import SourceLocation, open_sources
 from ledgermart.sources.transactions import (
@@ -39,24 +40,20 @@ def wallet_cohort_retention(spark: SparkSession, source: SourceLocation) -> Data
 
 def wallet_month_to_date(spark: SparkSession, source: SourceLocation) -> DataFrame:
     """Each transaction's number in its wallet's month, with the amount and fees up to it."""
+    statement, money = ["walletdetailsid", "month_start"], ["amount", "service_fees"]
+    versions = open_sources(spark, source)["txn_dim"].withColumn("month_start", month_of(CREATED))
     txns = latest_versions(
-        open_sources(spark, source)["txn_dim"],
-        [F.expr("id AS txn_key"), "walletdetailsid", CREATED, "amount", "service_fees"],
+        versions,
+        [F.expr("id AS txn_key"), *statement, CREATED, *money],
         is_billable() & has_wallet_and_time(),
-    ).withColumns(
-        {
-            "month_start": month_of(CREATED),
-            "amount": or_zero(cents("amount")),
-            "service_fees": or_zero(cents("service_fees")),
-        }
-    )
+    ).withColumns({name: or_zero(cents(name)) for name in money})
     totals = {
         "txn_no": RunningTotal("1"),
         "amount_to_date": RunningTotal("amount"),
         "fees_to_date": RunningTotal("service_fees"),
     }
-    statement = ["walletdetailsid", "month_start"]
-    running = scan_in_order(txns, statement, [CREATED, "txn_key"], totals)
+    hot = HotKeys(versions.where(has_wallet_and_time()), statement)
+    running = scan_in_order(txns, statement, [CREATED, "txn_key"], totals, hot)
     return running.select("txn_key", *statement, *totals)
 
 

@@ -53,9 +53,17 @@ class Folder:
         if not renamed:
             raise FileExistsError(final.toString())
 
-    def create_temporary(self) -> None:
-        """Create this folder, which must be new, and have it removed when Spark's JVM exits."""
-        if self._fs.exists(self._path):
-            raise FileExistsError(self._path.toString())
+
+class TemporaryFolder(Folder):
+    """A new folder under ``parent``, which is removed when Spark's JVM exits, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/temporary-{uuid4().hex}"
+        super().__init__(spark, self.path)
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now, with everything that was written to it."""
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

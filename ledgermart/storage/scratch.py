@@ -1,30 +1,38 @@
 """Working space in the folder that all executors share, ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.operators.sizing import is_small
-from ledgermart.storage.files import Folder
+from ledgermart.storage.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# What a plan does with rows that it reads more than once, such as ``checkpoint_if_large``.
+Stage = Callable[[DataFrame], DataFrame]
+
+_short_lived: ContextVar[list[TemporaryFolder]] = ContextVar("short_lived")
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgermart-"))
-    return context.getCheckpointDir()
+    if not root:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgermart-"))
+        root = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/ledgermart"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, for output that the caller gave no place."""
-    return f"{_shared_root(spark)}/ledgermart/{label}-{uuid4().hex}"
+    return f"{_shared_root(spark)}/{label}-{uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -35,12 +43,29 @@ def checkpoint(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     files are removed when the application ends.
     """
     spark = spark or rows.sparkSession
-    folder = new_folder(spark, "checkpoint")
-    Folder(spark, folder).create_temporary()
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = TemporaryFolder(spark, _shared_root(spark))
+    _short_lived.get([]).append(folder)
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def checkpoint_if_large(rows: DataFrame) -> DataFrame:
     """Checkpoint rows that will be read several times, unless recomputing them costs less."""
     return rows if is_small(rows) else checkpoint(rows)
+
+
+@contextmanager
+def short_lived_checkpoints() -> Iterator[None]:
+    """Remove the checkpoints made in this block when it ends; also usable as a decorator.
+
+    For work that stores its result, so that an application which runs load after load doesn't
+    fill the shared folder.
+    """
+    made: list[TemporaryFolder] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            folder.remove()

@@ -17,14 +17,16 @@ from functools import partial
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgermart.operators.concurrency import run_together
 from ledgermart.operators.constraints import conform
 from ledgermart.operators.joins import keep_matching, lookup
+from ledgermart.operators.sizing import fits_broadcast
 from ledgermart.storage.files import Folder
+from ledgermart.storage.scratch import checkpoint, short_lived_checkpoints
 
 Check = Callable[[DataFrame], None]
 Notes = Mapping[str, Any]
@@ -63,6 +65,8 @@ class VersionedTable:
             change together. An upsert rewrites only the segments that hold one of its keys.
         schema: the columns that every write must have; by default those already stored.
         checks: run on the rows of each write as stored; raising one keeps them unpublished.
+        keys_never_move: promise that a key keeps its partition. Upserts then search only the
+            partitions of their batch, instead of the key column of the whole table.
     """
 
     def __init__(
@@ -73,13 +77,15 @@ class VersionedTable:
         partition: str = "0",
         schema: StructType | None = None,
         checks: Sequence[Check] = (),
+        keys_never_move: bool = False,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self._key = key
-        self._partition = partition
+        self._part = f"concat('p', coalesce(string({partition}), ''))"
         self._schema = schema
         self._checks = checks
+        self._keys_never_move = keys_never_move
         self._commits = Folder(spark, f"{self.path}/commits")
         self.head: Commit | None = None
         self.refresh()
@@ -144,12 +150,13 @@ class VersionedTable:
         added = self._write(rows)
         # Keys are taken from the written rows, so deletes and inserts can't disagree.
         batch = self._scan(added, rows.schema)
-        keys = self._keys(batch)
+        keys, searched = self._keys(batch), self.head.segments
         if replacing is not None:
             keys = keys.union(self._keys(replacing))
-        kept, removed = self.head.segments, []
-        if added or replacing is not None:
-            kept, removed = self._check_and(batch, partial(self._delete, keys, rows.schema))
+        elif self._keys_never_move or not added:
+            partitions = set(map(_partition_of, added))
+            searched = [segment for segment in searched if _partition_of(segment) in partitions]
+        kept, removed = self._check_and(batch, partial(self._delete, keys, searched, rows.schema))
         if not (added or removed or (notes or {}).items() - self.head.notes.items()):
             return None
         return self._commit(rows.schema, kept + added, added, removed, notes)
@@ -172,7 +179,7 @@ class VersionedTable:
         """Rewrite each partition that increments have spread over more than ``most_segments``."""
         by_partition: dict[str, list[str]] = {}
         for segment in self.head.segments if self.head else []:
-            by_partition.setdefault(segment.split("/")[1], []).append(segment)
+            by_partition.setdefault(_partition_of(segment), []).append(segment)
         scattered = {s for many in by_partition.values() if len(many) > most_segments for s in many}
         if not scattered:
             return None
@@ -181,6 +188,31 @@ class VersionedTable:
         kept = [segment for segment in self.head.segments if segment not in scattered]
         return self._commit(schema, kept + merged, [], [], None)
 
+    def unused_folders(self, kept_versions: int) -> list[str]:
+        """The data folders that none of the last ``kept_versions`` versions or their changes need.
+
+        Nothing is ever deleted here. Hand the list to a retention job, while no write is running.
+        """
+        versions = range(self.head.version, 0, -1)[: max(kept_versions, 1)] if self.head else []
+        used = {s for c in map(self.commit_at, versions) for s in (*c.segments, *c.removed)}
+        data = f"{self.path}/data"
+        unused = []
+        for write in Folder(self.spark, data).names():
+            segments = [f"{write}/{part}" for part in Folder(self.spark, f"{data}/{write}").names()]
+            unused += [write] if used.isdisjoint(segments) else sorted(set(segments) - used)
+        return [f"{data}/{name}" for name in unused]
+
+    def publish_view(self, name: str) -> None:
+        """Point the catalog view ``name`` at the present version, for readers that only use SQL."""
+        columns = StructType.fromJson(self.head.schema)
+        if self.head.segments:
+            files = f"{self.path}/data/{{{','.join(self.head.segments)}}}"
+            query = f"SELECT {', '.join(columns.names)} FROM parquet.`{files}`"
+        else:
+            nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS {c.name}" for c in columns)
+            query = f"SELECT {', '.join(nulls)} WHERE false"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         rows = conform(rows, self._schema or rows.schema, self.path)
         return conform(rows, StructType.fromJson(self.head.schema), self.path)
@@ -192,48 +224,59 @@ class VersionedTable:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{s}" for s in segments))
 
     def _write(self, rows: DataFrame) -> list[str]:
-        return self._write_parts(rows.withColumn("part", self._part()))
-
-    def _part(self) -> Column:
-        return F.expr(f"concat('p', coalesce(string({self._partition}), ''))")
+        return self._write_parts(rows.selectExpr("*", f"{self._part} AS part"), regroup=True)
 
-    def _write_parts(self, rows: DataFrame) -> list[str]:
+    def _write_parts(self, rows: DataFrame, regroup: bool) -> list[str]:
         name = uuid4().hex
         folder = f"{self.path}/data/{name}"
-        # Rebalancing merges small partitions into few files and splits large ones over tasks.
-        rows.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+        if regroup:
+            # This merges small partitions into few files and splits large ones over tasks.
+            rows = rows.hint("rebalance", "part")
+        rows.write.partitionBy("part").parquet(folder)
         return [f"{name}/{part}" for part in Folder(self.spark, folder).names()]
 
     def _check_and(self, written: DataFrame, action: Callable[[], Any] = lambda: None) -> Any:
         checks = (partial(check, written) for check in self._checks)
         return run_together(self.spark, *checks, action)[-1]
 
-    def _delete(self, keys: DataFrame, schema: StructType) -> tuple[list[str], list[str]]:
+    @short_lived_checkpoints()
+    def _delete(
+        self, keys: DataFrame, searched: list[str], schema: StructType
+    ) -> tuple[list[str], list[str]]:
         """Split the stored rows into segments without ``keys`` and segments with only them."""
-        stored = self._scan(self.head.segments, schema)
-        located = stored.selectExpr(f"{self._key} AS _key", "_metadata.file_path AS file")
-        holders = (
-            keep_matching(located, keys, ["_key"])
-            .selectExpr("substring_index(substring_index(file, '/', -3), '/', 2) AS segment")
-            .distinct()
-        )
-        touched = {row.segment for row in holders.collect()}
-        if unknown := touched.difference(self.head.segments):
-            raise ValueError(f"partition values must be plain enough for a URI: {sorted(unknown)}")
+        touched, keys = self._locate(keys, searched, schema) if searched else (set(), keys)
         if not touched:
             return self.head.segments, []
-        marked = lookup(
-            self._scan(sorted(touched), schema).withColumn("_key", F.expr(self._key)),
-            keys.distinct().withColumn("_fate", F.lit(_REMOVED)),
-            ["_key"],
-            unique=True,
+        doomed = keys.distinct().withColumn("_is_removed", F.lit(True))
+        stored = self._scan(sorted(touched), schema).withColumn("_key", F.expr(self._key))
+        marked = lookup(stored, doomed, ["_key"], few_per_key=True).selectExpr(
+            *(f"`{name}`" for name in schema.names),
+            f"if(_is_removed, '{_REMOVED}', {self._part}) AS part",
         )
-        part = F.coalesce("_fate", self._part()).alias("part")
-        written = self._write_parts(marked.select(*schema.names, part))
-        removed = [segment for segment in written if segment.endswith(f"/part={_REMOVED}")]
+        # After a broadcast join the rows are still grouped as they were stored.
+        written = self._write_parts(marked, regroup=not fits_broadcast(doomed))
+        removed = [segment for segment in written if _partition_of(segment) == _REMOVED]
         gone = touched.union(removed)
         return [segment for segment in self.head.segments + written if segment not in gone], removed
 
+    def _locate(
+        self, keys: DataFrame, searched: list[str], schema: StructType
+    ) -> tuple[set[str], DataFrame]:
+        """The segments that hold one of ``keys``, and the keys to take out of them."""
+        stored = self._scan(searched, schema)
+        located = stored.selectExpr(f"{self._key} AS _key", "_metadata.file_path AS file")
+        found = keep_matching(located, keys, ["_key"]).selectExpr(
+            "_key", "substring_index(substring_index(file, '/', -3), '/', 2) AS segment"
+        )
+        if not fits_broadcast(keys):
+            # Most keys of a large batch are new, and the others may well fit a broadcast.
+            found = checkpoint(found)
+            keys = found.select("_key")
+        touched = {row.segment for row in found.select("segment").distinct().collect()}
+        if unknown := touched.difference(searched):
+            raise ValueError(f"partition values must be plain enough for a URI: {sorted(unknown)}")
+        return touched, keys
+
     def _commit(
         self,
         schema: StructType,
@@ -253,5 +296,9 @@ class VersionedTable:
         return commit
 
 
+def _partition_of(segment: str) -> str:
+    return segment.split("/part=")[1]
+
+
 def _commit_name(version: int) -> str:
     return f"{version:010d}.json"

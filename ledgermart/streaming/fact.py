@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from ledgermart.loading.batches import fact_rows_of, with_all_versions
+from ledgermart.loading.batches import fact_rows_of_all_versions
 from ledgermart.loading.target import FactTable
 from ledgermart.sources.catalog import Sources
 from ledgermart.sources.transactions import CREATED
@@ -30,6 +30,6 @@ def fact_upsert_job(
         if commit := versions.upsert(batch):
             _, arrived = versions.changes(commit)
             seen = sources().replacing(txn_dim=versions.read())
-            fact.upsert(fact_rows_of(with_all_versions(arrived, seen["txn_dim"]), seen, clock()))
+            fact.upsert(fact_rows_of_all_versions(arrived, seen, clock()))
 
     return StreamJob(txns, apply, fact, folder)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgermart.sources.declarations import SourceTable
+from ledgermart.storage.scratch import short_lived_checkpoints
 from ledgermart.storage.table import VersionedTable
 
 BATCH_ID = "batch_id"
@@ -55,7 +56,7 @@ class StreamJob:
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         return (
-            self.stream.writeStream.foreachBatch(self.apply)
+            self.stream.writeStream.foreachBatch(short_lived_checkpoints()(self.apply))
             .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)

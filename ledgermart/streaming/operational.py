@@ -87,7 +87,7 @@ def disbursement_fees_job(payouts: DataFrame, folder: str) -> StreamJob:
             "disbursementtxnid",
             F.expr("loaddate AS first_loaddate"),
             F.expr("loaddate AS last_loaddate"),
-            cents(F.expr(PAYOUT_FEES)).alias("fee"),
+            cents(PAYOUT_FEES).alias("fee"),
         )
     )
 

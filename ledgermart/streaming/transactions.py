@@ -19,7 +19,8 @@ def hourly_volume_job(txns: DataFrame, folder: str) -> StreamJob:
     """
     spark = txns.sparkSession
     key = "struct(window_start, transactiondomain)"
-    table = VersionedTable(spark, f"{folder}/hourly_volume", key, "year(window_start)")
+    path = f"{folder}/hourly_volume"
+    table = VersionedTable(spark, path, key, "year(window_start)", keys_never_move=True)
     figures = (
         txns.groupBy(F.window(CREATED, "1 hour"), "transactiondomain")
         .agg(

@@ -2,13 +2,17 @@
 
 import math
 import os
+import re
 from collections import Counter
 from collections.abc import Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from ledgermart.plain_sql import plain_sql
 from ledgermart.sources.declarations import SOURCE_TABLES
 
 
@@ -35,6 +39,14 @@ def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> None:
     assert_same_rows(actual.select(*columns).collect(), expected)
 
 
+def assert_is_fact_of(actual: DataFrame, folder: str, **replaced: str) -> None:
+    """The rows are the fact of the tables in ``folder``, with valid ids and any loaddate."""
+    ids = [row.id for row in actual.select("id").collect()]
+    assert len(set(ids)) == len(ids) and all(re.fullmatch("[0-9a-f]{32}", key) for key in ids)
+    sql = f"SELECT * EXCLUDE (id, loaddate) FROM ({plain_sql('transaction_fact', **replaced)})"
+    assert_matches_sql(actual.drop("id", "loaddate"), folder, sql)
+
+
 def assert_same_frames(actual: DataFrame, expected: DataFrame) -> None:
     """Both have the same columns, in any order, and the same rows equally often."""
     assert sorted(actual.dtypes) == sorted(expected.dtypes)
@@ -51,6 +63,14 @@ def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None
     assert all(all(map(_close, *pair)) for pair in zip(extra, missing)), message
 
 
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan that computed ``rows``, after adaptive execution has had its say."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 def _comparable(row: tuple) -> tuple:
     return tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in row)
 
