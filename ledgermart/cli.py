@@ -8,7 +8,7 @@ from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
-from ledgermart.jobs import JOBS
+from ledgermart.jobs import JOBS, STREAM_JOBS
 from ledgermart.loading import restatements
 from ledgermart.loading.profit_summary import update_profit_summary
 from ledgermart.loading.run_log import RunLog
@@ -17,9 +17,11 @@ from ledgermart.loading.target import BY_DAY, BY_MONTH, FactTable
 from ledgermart.quality.values import report_unreadable_fees
 from ledgermart.session import build_session
 from ledgermart.sources.catalog import Sources
-from ledgermart.sources.declarations import DIMENSIONS, OPERATIONAL, TXN_DIM
+from ledgermart.sources.declarations import DIMENSIONS, OPERATIONAL, SOURCE_TABLES, TXN_DIM
+from ledgermart.sources.extracts import ingest_extract
+from ledgermart.sources.sync import merge_sync_batch
 from ledgermart.streaming.fact import fact_upsert_job
-from ledgermart.streaming.job import read_feed
+from ledgermart.streaming.job import StreamJob, read_feed
 
 log = logging.getLogger("ledgermart")
 
@@ -73,11 +75,26 @@ def restate(args: argparse.Namespace) -> None:
 def stream(args: argparse.Namespace) -> None:
     """Maintain the fact from a folder in which files of transaction versions land."""
     feed = read_feed(_session(), TXN_DIM, args.feed)
-    job = fact_upsert_job(feed, args.warehouse, lambda: _sources(args), _now)
-    if args.every:
-        job.start(args.every).awaitTermination()
+    _run_stream(fact_upsert_job(feed, args.warehouse, lambda: _sources(args), _now), args)
+
+
+def watch(args: argparse.Namespace) -> None:
+    """Keep a live table, such as hourly volume, from folders in which source files land."""
+    make_job, tables = STREAM_JOBS[args.job]
+    if len(args.feeds) != len(tables):
+        raise SystemExit(f"{args.job} takes the feeds of {', '.join(t.name for t in tables)}")
+    feeds = (read_feed(_session(), table, folder) for table, folder in zip(tables, args.feeds))
+    _run_stream(make_job(*feeds, args.output), args)
+
+
+def land(args: argparse.Namespace) -> None:
+    """Take in a delivery of an operational table."""
+    spark, table = _session(), SOURCE_TABLES[args.table]
+    if args.extract:
+        typed, quarantine = f"{args.output}/typed", f"{args.output}/quarantine"
+        ingest_extract(spark, table, args.extract, typed, quarantine)
     else:
-        job.catch_up()
+        merge_sync_batch(spark, table, spark.read.parquet(args.sync), f"{args.output}/current")
 
 
 def compact(args: argparse.Namespace) -> None:
@@ -137,6 +154,13 @@ def _open(args: argparse.Namespace, must_exist: bool = False) -> tuple[Sources,
     return sources, target
 
 
+def _run_stream(job: StreamJob, args: argparse.Namespace) -> None:
+    if args.every:
+        job.start(args.every).awaitTermination()
+    else:
+        job.catch_up()
+
+
 def _publish(target: FactTable, args: argparse.Namespace) -> None:
     update_profit_summary(target, f"{args.warehouse}/profit_summary")
     if args.view:
@@ -170,10 +194,22 @@ def _parser() -> argparse.ArgumentParser:
     reason.add_argument("--dimensions-since", **since, help="those whose parties changed since")
     reason.add_argument("--outdated-clients", action="store_true", help="those with old clients")
 
-    options = add(stream, _source_options)
+    options = add(stream, _source_options, _interval_option)
     options.add_argument("--warehouse", required=True, help="folder of the fact and the progress")
     options.add_argument("--feed", required=True, help="folder in which Parquet files land")
-    options.add_argument("--every", help="keep running at an interval such as '5 minutes'")
+
+    options = add(watch, _interval_option)
+    options.add_argument("job", choices=STREAM_JOBS)
+    options.add_argument("--feeds", nargs="+", required=True, help="folders of Parquet files")
+    options.add_argument("--output", required=True, help="folder of the tables and the progress")
+
+    options = add(land)
+    operational = [table.name for table in SOURCE_TABLES.values() if table.group == OPERATIONAL]
+    options.add_argument("table", choices=operational)
+    delivery = options.add_mutually_exclusive_group(required=True)
+    delivery.add_argument("--extract", help="delimited files, to be typed or quarantined")
+    delivery.add_argument("--sync", help="Parquet files, to be merged into the current records")
+    options.add_argument("--output", required=True, help="folder of the resulting tables")
 
     options = add(compact, _warehouse_options)
     options.add_argument("--most-segments", type=int, default=8, help="folders per partition")
@@ -216,5 +252,9 @@ def _writing_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--view", help="catalog view to point at the new version")
 
 
+def _interval_option(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--every", help="keep running at an interval such as '5 minutes'")
+
+
 def _month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")

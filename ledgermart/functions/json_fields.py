@@ -27,8 +27,9 @@ def _checked(field: str) -> str:
 
 def _parse(text: Column, field: str) -> Column:
     """Parse ``text`` as a member of an object, so that any kind of JSON value is validated."""
-    # Quoting a number before parsing keeps it as it was written.
-    quoted = F.regexp_replace(text, f'("{_checked(field)}"{_SPACE}:{_SPACE})({_NUMBER})', '$1"$2"')
+    # Quoting a number before parsing keeps it as it was written. Its key may be spelt in escapes.
+    key = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in _checked(field))
+    quoted = F.regexp_replace(text, f'("{key}"{_SPACE}:{_SPACE})({_NUMBER})', '$1"$2"')
     opening = F.when(text.rlike(rf"\A{_SPACE}\{{"), '{"object":').otherwise('{"other":')
     schema = f"object struct<`{field}`: variant>, broken string"
     return F.from_json(F.concat(opening, quoted, F.lit("}")), schema, _STRICT)

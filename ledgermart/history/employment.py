@@ -1,15 +1,18 @@
 """Periods of employment, with a missing end read as still employed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermart.operators.joins import lookup
+from ledgermart.operators.joins import keep_matching, lookup
 from ledgermart.operators.ordered import as_of_lookup
 from ledgermart.operators.periods import BLOCK, instants_in_periods, to_blocks
-from ledgermart.plans.dimension_keys import current_wallets, employment_periods
-from ledgermart.sources.catalog import SourceLocation, Sources, open_sources
+from ledgermart.sources.catalog import SourceLocation, open_sources
+from ledgermart.sources.parties import current_wallets, employment_periods
 from ledgermart.sources.transactions import CREATED
-from ledgermart.storage.scratch import checkpoint_if_large
+from ledgermart.storage.scratch import checkpoint, checkpoint_if_large
+
+# A transaction is looked up under each number of its wallet, unless there are more than this.
+_FEW_NUMBERS = 8
 
 
 def employee_open_period_lookup(spark: SparkSession, source: SourceLocation) -> DataFrame:
@@ -18,14 +21,20 @@ def employee_open_period_lookup(spark: SparkSession, source: SourceLocation) ->
     The fact matches ended periods only; ``missed_by_fact`` marks the serving employees it loses.
     """
     sources = open_sources(spark, source)
-    txns = (
-        sources["txn_dim"]
-        .selectExpr("id AS txn_key", "walletdetailsid", f"{CREATED} AS time")
-        .dropna()
+    periods = employment_periods(sources)
+    holders = _holders(keep_matching(current_wallets(sources), periods, ["walletnumber"]))
+    held = lookup(
+        holders.drop("walletdetailsid").distinct(), periods, ["walletnumber"], required=True
     )
+    txns = sources["txn_dim"].selectExpr("id AS txn_key", "walletdetailsid", f"{CREATED} AS time")
+    of_wallet = holders.drop("walletnumber").distinct()
+    txns = lookup(txns.dropna(), of_wallet, ["walletdetailsid"], required=True, few_per_key=True)
+    timeline = _timeline(checkpoint_if_large(held))
     return (
-        as_of_lookup(txns, _employment_timeline(sources), ["walletdetailsid"], "time", "txn_key")
+        as_of_lookup(checkpoint_if_large(txns), timeline, ["holder"], "time", "txn_key")
         .where("matches > 0")
+        .groupBy("txn_key")
+        .agg(*_combined_summaries())
         .select(
             "txn_key",
             "latest.employee_key",
@@ -36,35 +45,47 @@ def employee_open_period_lookup(spark: SparkSession, source: SourceLocation) ->
     )
 
 
-def _employment_timeline(sources: Sources) -> DataFrame:
-    """Per wallet and moment at which a period starts or stops, a summary of those then running.
+def _combined_summaries() -> list[Column]:
+    return [
+        F.expr("sum(matches) AS matches"),
+        F.expr("max(latest) AS latest"),
+        F.expr("bool_and(missed_by_fact) AS missed_by_fact"),
+    ]
+
+
+def _holders(wallets: DataFrame) -> DataFrame:
+    """Each ``walletdetailsid`` and ``walletnumber`` with the ``holder`` whose periods apply.
+
+    That is the number, so that wallets with one number share its periods. Only a wallet with
+    very many numbers holds their periods itself.
+    """
+    numbers = checkpoint_if_large(wallets.select("walletdetailsid", "walletnumber").distinct())
+    counts = numbers.groupBy("walletdetailsid").count()
+    holder = f"if(count <= {_FEW_NUMBERS}, 'n' || walletnumber, 'w' || walletdetailsid) AS holder"
+    counted = lookup(numbers, counts, ["walletdetailsid"], required=True, few_per_key=True)
+    return checkpoint(counted.selectExpr(*numbers.columns, holder))
+
+
+def _timeline(periods: DataFrame) -> DataFrame:
+    """Per holder and moment at which a period starts or stops, a summary of those then running.
 
     A transaction thus meets one row, however many periods hold it.
     """
-    numbers = current_wallets(sources).select("walletdetailsid", "walletnumber").distinct()
-    periods = checkpoint_if_large(
-        lookup(numbers, employment_periods(sources), ["walletnumber"], required=True)
-    )
     moments = periods.selectExpr(
-        "walletdetailsid",
-        "explode(array(employed_from, employed_to + INTERVAL 1 MICROSECOND)) AS time",
+        "holder", "explode(array(employed_from, employed_to + INTERVAL 1 MICROSECOND)) AS time"
     ).distinct()
     moment_blocks, period_blocks = to_blocks(
-        moments, periods, ["walletdetailsid"], "time", "employed_from", "employed_to"
+        moments, periods, ["holder"], "time", "employed_from", "employed_to"
     )
-    per_block = period_blocks.groupBy("walletdetailsid", *BLOCK).agg(
+    per_block = period_blocks.groupBy("holder", *BLOCK).agg(
         F.expr("count(*) AS matches"),
         F.expr("max(struct(employed_from, employee_key, employer)) AS latest"),
         F.expr("bool_and(employed_to IS NULL) AS missed_by_fact"),
     )
     return (
-        lookup(moment_blocks, per_block, ["walletdetailsid", *BLOCK], few_per_key=True)
-        .groupBy("walletdetailsid", "time")
-        .agg(
-            F.expr("sum(matches) AS matches"),
-            F.expr("max(latest) AS latest"),
-            F.expr("bool_and(missed_by_fact) AS missed_by_fact"),
-        )
+        lookup(moment_blocks, per_block, ["holder", *BLOCK], few_per_key=True)
+        .groupBy("holder", "time")
+        .agg(*_combined_summaries())
     )
 
 

@@ -1,4 +1,4 @@
-"""The jobs that take ``(spark, source)`` and return a DataFrame, by name."""
+"""The jobs that the command line offers, by name."""
 
 from ledgermart.history import current_records, employment, transactions, wallets
 from ledgermart.models import anomalies, churn, failures, forecast, segments
@@ -17,7 +17,12 @@ from ledgermart.quality import (
 from ledgermart.reconciliation import fact_totals, matching, operational, settlement
 from ledgermart.reports import clients, operations, profit, wallet_activity
 from ledgermart.sketches import active_wallets, distributions
+from ledgermart.sources.declarations import BANK_PAYMENT_TXNS, DISBURSEMENT_TXNS, TXN_DIM
+from ledgermart.streaming.operational import bank_payment_match_job, disbursement_fees_job
+from ledgermart.streaming.sessions import wallet_sessions_job
+from ledgermart.streaming.transactions import hourly_volume_job, latest_status_job
 
+# Each takes ``(spark, source)`` and returns a DataFrame.
 JOBS = {
     job.__name__: job
     for job in (
@@ -90,3 +95,12 @@ JOBS = {
         segments.wallet_segments,
     )
 }
+
+# Each takes a stream for each of its tables and a folder, and returns a StreamJob.
+STREAM_JOBS = {
+    "hourly_volume": (hourly_volume_job, [TXN_DIM]),
+    "latest_status": (latest_status_job, [TXN_DIM]),
+    "wallet_sessions": (wallet_sessions_job, [TXN_DIM]),
+    "bank_payment_matches": (bank_payment_match_job, [TXN_DIM, BANK_PAYMENT_TXNS]),
+    "daily_disbursement_fees": (disbursement_fees_job, [DISBURSEMENT_TXNS]),
+}

@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgermart.operators.concurrency import run_together
 from ledgermart.operators.joins import keep_matching
@@ -68,8 +67,4 @@ def _referred_to(table: DataFrame, key: str, rows: DataFrame, reference: str) ->
     """A large ``table``, scanned once, without the rows that none of ``rows`` refers to."""
     if is_small(table):
         return table
-    wanted = rows.select(F.col(reference).alias(key))
-    lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
-    # Where keys ascend over time, the bounds let Parquet statistics skip most of the history.
-    in_range = table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-    return checkpoint(keep_matching(in_range, wanted, [key]))
+    return checkpoint(keep_matching(table, rows.selectExpr(f"{reference} AS {key}"), [key]))

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from ledgermart.functions.money import total
 from ledgermart.functions.timestamps import wall_clock
 from ledgermart.loading.batches import fact_rows_of
-from ledgermart.loading.runs import run_load
+from ledgermart.loading.runs import HELD_MARK, run_load, target_mark
 from ledgermart.loading.target import FactTable
 from ledgermart.operators.joins import keep_matching
 from ledgermart.plans.clock import DEFAULT_CLOCK
-from ledgermart.plans.dimension_keys import current_wallets, with_client_id
 from ledgermart.sources.catalog import SourceLocation, Sources, open_sources
+from ledgermart.sources.parties import current_wallets, with_client_id
 from ledgermart.sources.transactions import CREATED
 from ledgermart.storage.scratch import checkpoint_if_large, new_folder, short_lived_checkpoints
 from ledgermart.storage.table import Commit
@@ -24,7 +24,8 @@ def reload_transactions(
     target: FactTable, sources: Sources, txns: DataFrame, clock: datetime
 ) -> Commit | None:
     """Replace the stored rows of ``txns`` by new ones, however many either side has per key."""
-    return target.upsert(fact_rows_of(txns, sources, clock))
+    notes = {HELD_MARK: target_mark(target).isoformat()}
+    return target.upsert(fact_rows_of(txns, sources, clock), notes)
 
 
 def backfill_month(

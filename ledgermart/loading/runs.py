@@ -25,7 +25,9 @@ from ledgermart.storage.table import Commit
 
 CREATE, INCREMENTAL, FULL_REFRESH = "create", "incremental", "full_refresh"
 
-SOURCE_MARK = "source_mark"
+# Notes that are committed with the target's rows.
+SOURCE_MARK, HELD_MARK = "source_mark", "held_mark"
+
 DEFAULT_LOOKBACK = timedelta(hours=72)
 
 
@@ -52,10 +54,12 @@ def run_load(
     target.refresh()
     if full_refresh or not target.exists():
         return _rebuild(target, sources, clock)
-    mark = newest_loaddate(target.read())
+    mark = target_mark(target)
     new = sources["txn_dim"].where(F.col("loaddate") > wall_clock(mark))
-    commit = None if new.isEmpty() else target.upsert(fact_rows_of(new, sources, clock))
-    return Run(INCREMENTAL, clock, mark, commit)
+    if new.isEmpty():
+        return Run(INCREMENTAL, clock, mark, None)
+    batch = fact_rows_of(new, sources, clock)
+    return Run(INCREMENTAL, clock, mark, target.upsert(batch, {HELD_MARK: None}))
 
 
 @short_lived_checkpoints()
@@ -116,6 +120,15 @@ def fact_full_build(
     return target.read()
 
 
+def target_mark(target: FactTable) -> datetime:
+    """The target's greatest ``loaddate``, not counting rows restated since the last load.
+
+    A restatement takes up no new transactions, so it holds the mark where it found it.
+    """
+    held = target.note(HELD_MARK)
+    return datetime.fromisoformat(held) if held else newest_loaddate(target.read())
+
+
 def newest_loaddate(rows: DataFrame) -> datetime:
     """The greatest ``loaddate`` as a value, so that a filter on it reaches the Parquet scan."""
     return rows.agg(F.max("loaddate")).first()[0] or BEGINNING
@@ -125,4 +138,5 @@ def _rebuild(
     target: FactTable, sources: Sources, clock: datetime, notes: dict | None = None
 ) -> Run:
     mode = FULL_REFRESH if target.exists() else CREATE
+    notes = {HELD_MARK: None, **(notes or {})}
     return Run(mode, clock, None, target.replace(transaction_fact(sources, clock), notes))

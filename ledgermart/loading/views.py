@@ -1,5 +1,6 @@
 """The fact as a view, for sources small or fresh enough that storing it isn't worth a load."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -14,9 +15,10 @@ def publish_fact_view(sources: Sources, name: str, clock: datetime = DEFAULT_CLO
     """Register the fact in the session as the view ``name``, which stores no rows at all.
 
     Rows inserted into a source table show in the next read. After adding files to a source's
-    folder behind Spark's back, run ``REFRESH TABLE <name>``.
+    folder behind Spark's back, run ``REFRESH TABLE <name>``. Broadcasts and hot keys are chosen
+    now, so publish the view anew once the sources have grown a lot.
     """
-    transaction_fact(sources, clock, stage=lambda rows: rows).createOrReplaceTempView(name)
+    transaction_fact(replace(sources, live=True), clock).createOrReplaceTempView(name)
 
 
 def daily_totals(fact: DataFrame) -> DataFrame:

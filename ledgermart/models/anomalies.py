@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from ledgermart.functions.money import finite
 from ledgermart.functions.timestamps import minute_of_day
 from ledgermart.operators.joins import lookup
-from ledgermart.plans.dimension_keys import current_wallets
 from ledgermart.sources.catalog import SourceLocation, Sources, open_sources
+from ledgermart.sources.parties import current_wallets
 from ledgermart.sources.transactions import CREATED, latest_versions
 from ledgermart.storage.scratch import checkpoint, checkpoint_if_large
 
@@ -94,7 +94,7 @@ def _habits(txns: DataFrame, sources: Sources) -> DataFrame:
             "try_divide(sum({m}_squares), sum({m}_count)) AS {m}_peer_square",
         )
     )
-    return lookup(own, checkpoint_if_large(peers), ["peer_group"], few_per_key=True, identity=["habit"])
+    return lookup(own, checkpoint(peers), ["peer_group"], few_per_key=True, identity=["habit"])
 
 
 def _departure(m: str) -> str:

@@ -33,7 +33,8 @@ def wallet_churn_model(
     rehearsal = cutoff - timedelta(days=QUIET_DAYS)
     wallets = checkpoint(_active_wallets(open_sources(spark, source)["txn_dim"], rehearsal, cutoff))
     model = fit_logistic(wallets.where(f"cutoff = DATE '{rehearsal}'"), list(_FEATURES), "churned")
-    scored = with_probability(wallets.where(f"cutoff = DATE '{cutoff}'"), model, "churn_probability")
+    active = wallets.where(f"cutoff = DATE '{cutoff}'")
+    scored = with_probability(active, model, "churn_probability")
     return scored.select("walletid", "recent_rows", "churned", "churn_probability")
 
 

@@ -1,5 +1,6 @@
 """PageRank over the transfer network, to find the wallets where traffic ends up."""
 
+from contextlib import closing
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from ledgermart.network.transfers import Transfers
 from ledgermart.operators.concurrency import run_together
 from ledgermart.operators.hot_keys import HotKeys
-from ledgermart.operators.joins import drop_matching, lookup
+from ledgermart.operators.joins import arranged_for_lookups, drop_matching, lookup
+from ledgermart.operators.sizing import fits_broadcast
 from ledgermart.sources.catalog import SourceLocation, open_sources
 from ledgermart.storage.scratch import checkpoint, checkpoint_if_large
 
@@ -42,10 +44,10 @@ def _score_parts(transfers: Transfers, iterations: int, damping: float) -> DataF
     wallet, and to weigh what that has become after k steps by the top-up given k steps before the
     end. No iteration then needs a global sum or the list of all wallets.
     """
-    flow = _Flow(transfers)
     spreads = [checkpoint(transfers.wallets().withColumn("amount", F.lit(1.0)))]
-    for _ in range(iterations):
-        spreads.append(checkpoint(flow.pass_on(spreads[-1], damping)))
+    with closing(_Flow(transfers, keep_in_place=not fits_broadcast(spreads[0]))) as flow:
+        for _ in range(iterations):
+            spreads.append(checkpoint(flow.pass_on(spreads[-1], damping)))
     by_step = reduce(
         DataFrame.union, (rows.selectExpr("*", f"{no} AS steps") for no, rows in enumerate(spreads))
     )
@@ -59,9 +61,12 @@ def _score_parts(transfers: Transfers, iterations: int, damping: float) -> DataF
 
 
 class _Flow:
-    """The shares in which wallets pass amounts on, directly and through hubs."""
+    """The shares in which wallets pass amounts on, directly and through hubs.
 
-    def __init__(self, transfers: Transfers):
+    With ``keep_in_place`` the edges are cached by payer, and each step shuffles only amounts.
+    """
+
+    def __init__(self, transfers: Transfers, keep_in_place: bool):
         weights = transfers.direct().groupBy(F.expr("src AS wallet"), "dst").count()
         hubs = transfers.hub_legs()
         via_hubs = hubs.where("sends").selectExpr("wallet", "receivers - int(receives) AS count")
@@ -72,6 +77,8 @@ class _Flow:
         direct = lookup(checkpoint_if_large(weights), outgoing, ["wallet"], few_per_key=True)
         self._direct = checkpoint(direct.selectExpr("wallet", "dst", "count / out AS share"))
         self._hot_payers = HotKeys(self._direct, ["wallet"])
+        if keep_in_place:
+            self._direct = arranged_for_lookups(self._hot_payers).persist()
         self._hubs = None
         if not hubs.isEmpty():
             self._hubs = checkpoint(
@@ -80,8 +87,12 @@ class _Flow:
                 )
             )
 
+    def close(self) -> None:
+        """Release the cached edges."""
+        self._direct.unpersist()
+
     def pass_on(self, held: DataFrame, damping: float) -> DataFrame:
-        """What each ``wallet`` receives when all pass on ``damping`` of the ``amount`` they hold."""
+        """What each ``wallet`` receives when all pass on ``damping`` of their ``amount``."""
         received = lookup(
             self._direct, held, ["wallet"], few_per_key=True, required=True, hot=self._hot_payers
         ).selectExpr("dst AS wallet", "share * amount AS amount")
@@ -104,28 +115,37 @@ class _Flow:
 def _payer_counts(transfers: Transfers) -> DataFrame:
     """Rows of ``wallet`` and ``payers`` that add up to each wallet's number of distinct payers.
 
-    The senders of a wallet's largest hub are counted as a whole. Only its other payers are listed,
-    to see which of them are not among those.
+    Wallets that receive through the same set of hubs form a *circle*, whose payers are counted
+    once for all of them: the senders of its largest hub as a whole, and the others one by one.
     """
     hubs = transfers.hub_legs()
-    receipts = hubs.where("receives").withColumnRenamed("wallet", "dst")
+    receipts = hubs.where("receives")
     senders = hubs.where("sends").selectExpr("reference", "wallet AS src")
-    largest = checkpoint(
-        receipts.groupBy("dst")
-        .agg(F.expr("max(struct(senders - int(sends) AS payers, reference AS main_hub)) AS hub"))
-        .select("dst", "hub.*")
-    )
-    main_hubs = largest.drop("payers")
-    other_receipts = lookup(receipts, main_hubs, ["dst"], few_per_key=True).where("reference <> main_hub")
-    via_other_hubs = lookup(
-        other_receipts.select("reference", "dst"), senders, ["reference"], required=True
-    )
-    listed = checkpoint_if_large(
-        transfers.direct().union(via_other_hubs.select("src", "dst")).where("src <> dst").distinct()
+    fingerprint = "struct(bit_xor(xxhash64(1, reference)), bit_xor(xxhash64(2, reference)))"
+    members = checkpoint(
+        receipts.groupBy("wallet").agg(
+            F.expr(f"{fingerprint} AS circle"),
+            F.expr("max_by(reference, struct(senders, reference)) AS main_hub"),
+            F.expr("max(senders) - int(bool_or(sends)) AS payers"),
+        )
     )
-    further = drop_matching(
-        lookup(listed, main_hubs, ["dst"], few_per_key=True),
-        senders.withColumnRenamed("reference", "main_hub"),
-        ["main_hub", "src"],
+
+    def with_circle(rows: DataFrame) -> DataFrame:
+        return lookup(rows, members, ["wallet"], few_per_key=True)
+
+    def outside_main_hub(payments: DataFrame) -> DataFrame:
+        in_main_hub = senders.withColumnRenamed("reference", "main_hub")
+        others = drop_matching(checkpoint_if_large(payments), in_main_hub, ["main_hub", "src"])
+        return checkpoint_if_large(others)
+
+    lesser_hubs = with_circle(receipts).where("reference <> main_hub")
+    lesser_hubs = checkpoint(lesser_hubs.select("circle", "main_hub", "reference").distinct())
+    their_senders = lookup(lesser_hubs, senders, ["reference"], required=True)
+    further = outside_main_hub(their_senders.drop("reference").distinct())
+    via_hubs = lookup(members, further.groupBy("circle").count(), ["circle"], few_per_key=True)
+
+    direct = with_circle(transfers.direct().withColumnRenamed("dst", "wallet")).distinct()
+    only_direct = drop_matching(outside_main_hub(direct), further, ["circle", "src"])
+    return via_hubs.selectExpr("wallet", "payers + coalesce(count, 0) AS payers").union(
+        only_direct.groupBy("wallet").count()
     )
-    return largest.selectExpr("dst AS wallet", "payers").union(further.groupBy("dst").count())

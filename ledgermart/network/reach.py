@@ -18,7 +18,8 @@ def wallet_transfer_groups(spark: SparkSession, source: SourceLocation) -> DataF
     edges = legs.selectExpr("wallet AS src", "first_sender AS dst")
     members = connected_components(edges).toDF("walletid", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return lookup(members, sizes, ["group_id"], few_per_key=True).select(*members.columns, "group_size")
+    sized = lookup(members, sizes, ["group_id"], few_per_key=True)
+    return sized.select(*members.columns, "group_size")
 
 
 def reversal_exposure_hops(spark: SparkSession, source: SourceLocation) -> DataFrame:

@@ -12,9 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.operators.hot_keys import HotKeys, key_hash
-from ledgermart.operators.sizing import KEY_FILTER_WORDS, estimated_bytes, fits_broadcast, setting
-
-# A Bloom filter of one side's keys pays for itself once the other side is this much larger.
+from ledgermart.operators.sizing import (
+    KEY_FILTER_WORDS,
+    estimated_bytes,
+    fits_broadcast,
+    is_small,
+    setting,
+    shuffle_width,
+)
+
+# A filter made from one side's keys pays for itself once the other side is this much larger.
 _SELECTIVE_RATIO = 4
 # It gets a 64-bit word for this many bytes of wanted keys, which is a handful of them.
 _KEY_BYTES_PER_WORD = 32
@@ -62,9 +69,18 @@ def lookup(
     return joined.drop("_side_part", "_met")
 
 
+def arranged_for_lookups(hot: HotKeys) -> DataFrame:
+    """The rows of ``hot``, partitioned so that once cached, lookups by its keys don't move them."""
+    part = [F.expr(hot.one_part(hot.rows.columns))] if hot else []
+    return hot.rows.repartition(shuffle_width(hot.rows.sparkSession), *hot.keys, *part)
+
+
 def keep_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose ``keys`` occur in ``others``."""
-    return _filter_by_keys(rows, others.select(*keys), "left_semi")
+    others = others.select(*keys)
+    if not is_small(rows) and _is_much_smaller(others, rows.select(*keys)):
+        rows = _within_bounds(rows, others, keys[0])
+    return _filter_by_keys(rows, others, "left_semi")
 
 
 def drop_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -72,29 +88,44 @@ def drop_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Da
     return _filter_by_keys(rows, others.select(*keys), "left_anti")
 
 
+def split_by_key_filter(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the ``wanted`` keys, and those that surely don't.
+
+    They are told apart without a shuffle, by a Bloom filter whose size has a fixed limit.
+    """
+    needed = estimated_bytes(wanted) // _KEY_BYTES_PER_WORD + 1
+    words = min(needed, setting(rows.sparkSession, KEY_FILTER_WORDS))
+    hashed = key_hash(rows, wanted.columns)
+    word = f"pmod({hashed} >> 18, {words})"
+    bits = " | ".join(f"(1L << int(({hashed} >> {shift}) & 63))" for shift in (0, 6, 12))
+    bloom = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    bloom, is_set = F.broadcast(bloom), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    return rows.join(bloom, is_set, "left_semi"), rows.join(bloom, is_set, "left_anti")
+
+
 def _filter_by_keys(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
     """Where a batch meets a long history, on either side, the history is scanned, not shuffled."""
     keys = others.columns
     if fits_broadcast(others):
         return _join(rows, F.broadcast(others), keys, how, []).select(*rows.columns)
     hot, own, others = HotKeys(rows, keys), rows.select(*keys), _with_keys(others, keys)
-    if estimated_bytes(own) * _SELECTIVE_RATIO <= estimated_bytes(others):
-        others = _likely_matches(others, own)
-    elif estimated_bytes(others) * _SELECTIVE_RATIO <= estimated_bytes(own) and how == "left_semi":
-        rows = _likely_matches(rows, others)
+    if _is_much_smaller(own, others):
+        others, _ = split_by_key_filter(others, own)
+    elif _is_much_smaller(others, own) and how == "left_semi":
+        rows, _ = split_by_key_filter(rows, others)
     return _salted_join(rows, others.distinct(), keys, how, [], hot, None).select(*rows.columns)
 
 
-def _likely_matches(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All rows with a ``wanted`` key and a few others, found by a Bloom filter of bounded size."""
-    needed = estimated_bytes(wanted) // _KEY_BYTES_PER_WORD + 1
-    words = min(needed, setting(rows.sparkSession, KEY_FILTER_WORDS))
-    hashed = key_hash(rows, wanted.columns)
-    word = f"pmod({hashed} >> 18, {words})"
-    bits = " | ".join(f"(1L << int(({hashed} >> {shift}) & 63))" for shift in (0, 6, 12))
-    bloom = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    is_set = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
-    return rows.join(F.broadcast(bloom), is_set, "left_semi")
+def _is_much_smaller(rows: DataFrame, others: DataFrame) -> bool:
+    return estimated_bytes(rows) * _SELECTIVE_RATIO <= estimated_bytes(others)
+
+
+def _within_bounds(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Where ids ascend over time, a batch's bounds let Parquet statistics skip most history."""
+    if {dict(side.dtypes)[key] for side in (rows, wanted)} not in ({"string"}, {"bigint"}):
+        return rows
+    lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
+    return rows.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
 
 
 def _with_keys(side: DataFrame, keys: Sequence[str]) -> DataFrame:

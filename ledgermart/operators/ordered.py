@@ -114,8 +114,9 @@ def _scan_groups(
 def _scan_ranges(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]
 ) -> DataFrame:
+    tasks = shuffle_width(rows.sparkSession)
     # Range bounds are sampled, so the cut is stored before two readers rely on it.
-    cut = rows.repartitionByRange(2 * shuffle_width(rows.sparkSession), *keys, *order)
+    cut = rows.repartitionByRange(tasks, *keys, *order)
     cut = checkpoint(cut.withColumn("_range", F.spark_partition_id()))
     piece = F.struct(*keys, "_range")
     ranges = Window.partitionBy(*keys).orderBy("_range")
@@ -129,7 +130,7 @@ def _scan_ranges(
         )
     )
     return (
-        _scan_groups(cut, [*keys, "_range"], order, scans)
+        _scan_groups(cut.repartitionById(tasks, "_range"), [*keys, "_range"], order, scans)
         .join(F.broadcast(carried), piece == F.col("_piece"))
         .select(
             *rows.columns,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.operators.joins import lookup
 from ledgermart.operators.ordered import RunningTotal, scan_in_order
-from ledgermart.storage.scratch import checkpoint_if_large
+from ledgermart.storage.scratch import checkpoint, checkpoint_if_large
 
 BLOCK = ("_level", "_block")
 
@@ -70,11 +70,12 @@ def to_blocks(
             *keys,
             "_period.*",
             "_level",
-            "explode(array(if(_low & 1 = 1, _low, NULL), if(_high & 1 = 0, _high, NULL))) AS _block",
+            "stack(2, if(_low & 1 = 1, _low, NULL), if(_high & 1 = 0, _high, NULL)) AS _block",
         )
         .where("_block IS NOT NULL")
     )
-    return instant_blocks, period_blocks
+    # Spark's size estimate doesn't see the explosion, and must not let a large one be broadcast.
+    return instant_blocks, checkpoint(period_blocks)
 
 
 def instants_in_periods(

@@ -39,12 +39,17 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
 
 
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether ``rows`` are no larger than a calendar or a fee schedule."""
+    return estimated_bytes(rows) <= setting(rows.sparkSession, ALWAYS_BROADCAST_BYTES)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size of ``rows`` is within the session's broadcast limit."""
-    spark, size = rows.sparkSession, estimated_bytes(rows)
-    if size <= setting(spark, ALWAYS_BROADCAST_BYTES):
+    """Whether ``rows`` are tiny, or their size is within the session's broadcast limit."""
+    if is_tiny(rows):
         return True
-    return size <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= limit
 
 
 def is_small(rows: DataFrame) -> bool:

@@ -13,7 +13,6 @@ from ledgermart.operators.joins import lookup
 from ledgermart.sources.catalog import Sources
 from ledgermart.sources.declarations import SOURCE_TABLES
 from ledgermart.sources.transactions import CREATED
-from ledgermart.storage.scratch import Stage
 
 
 @dataclass(frozen=True)
@@ -33,7 +32,7 @@ class Details:
     column ``key``.
     """
 
-    records: Callable[[Sources, Stage], DataFrame]
+    records: Callable[[Sources], DataFrame]
     key: str
 
 
@@ -68,16 +67,16 @@ def _processing_prices(sources: Sources, clock: datetime) -> DataFrame:
     )
 
 
-def _bank_attempts(sources: Sources, stage: Stage) -> DataFrame:
+def _bank_attempts(sources: Sources) -> DataFrame:
     """The fees of each attempt to pay a transaction, with its batch's discount and VAT."""
     attempts = typed_fees(
         sources, "bank_payment_txns", "originaltransactionid AS reference", "bankpaymentid"
     )
-    batches = stage(typed_fees(sources, "bank_payments", "bankpaymentid").distinct())
+    batches = sources.stage(typed_fees(sources, "bank_payments", "bankpaymentid").distinct())
     return lookup(attempts, batches, ["bankpaymentid"]).drop("bankpaymentid")
 
 
-def _payouts(sources: Sources, _stage: Stage) -> DataFrame:
+def _payouts(sources: Sources) -> DataFrame:
     """The fees, VAT multipliers and discounts of each payout."""
     return typed_fees(sources, "disbursement_txns", "wallettransactionreference AS reference")
 

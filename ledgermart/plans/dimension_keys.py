@@ -7,50 +7,18 @@ output row per combination.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermart.functions.json_fields import with_json_field
 from ledgermart.functions.timestamps import date_of, minute_of_day, parse_minute_of_day
 from ledgermart.operators.hot_keys import HotKeys
 from ledgermart.operators.joins import lookup
-from ledgermart.operators.sizing import fits_broadcast
+from ledgermart.plans.employee_keys import with_employee_key
 from ledgermart.sources.catalog import SourceLocation, Sources, open_sources
+from ledgermart.sources.parties import current_wallets, with_client_id
 from ledgermart.sources.transactions import CREATED, TIME_ROLES
-from ledgermart.storage.scratch import Stage, checkpoint_if_large
 
 PARTY_KEYS = ("wallet_key", "employee_key", "profile_key", "client_key")
 CALENDAR_KEYS = tuple(f"{kind}_txn_{role}_key" for role in TIME_ROLES for kind in ("date", "time"))
 
 
-def with_client_id(txns: DataFrame) -> DataFrame:
-    """Add ``clientid``, the top-level ``clientId`` of a transaction's client JSON."""
-    return with_json_field(txns, "clientdetails", "clientId", "clientid")
-
-
-def current_wallets(sources: Sources) -> DataFrame:
-    """The wallet rows flagged current, keyed like the transactions that refer to them."""
-    return (
-        sources["wallet_dim"]
-        .where("currentflag")
-        .selectExpr(
-            "walletid AS walletdetailsid",
-            "id AS wallet_key",
-            "walletnumber",
-            "profileid",
-            "partnerid",
-        )
-    )
-
-
-def employment_periods(sources: Sources) -> DataFrame:
-    """The periods of employment, keyed by the mobile number that wallets carry."""
-    return sources["employee_dim"].selectExpr(
-        "employee_mobile AS walletnumber",
-        "id AS employee_key",
-        "clientid AS employer",
-        "employee_createdat_local AS employed_from",
-        "employee_deletedat_local AS employed_to",
-    )
-
-
 def calendar_dates(sources: Sources) -> DataFrame:
     """The date dimension, keyed by ``day``."""
     return sources["date_dim"].withColumnRenamed("full_date", "day")
@@ -69,60 +37,8 @@ def calendar_references(txns: DataFrame) -> DataFrame:
     )
 
 
-def dimension_references(txns: DataFrame, *carried: str) -> DataFrame:
-    """``txn_key``, the SQL columns ``carried``, and just what ``with_dimension_keys`` looks up."""
-    return with_client_id(txns).selectExpr(
-        "id AS txn_key", "walletdetailsid", "clientid", *TIME_ROLES.values(), *carried
-    )
-
-
-def with_dimension_keys(
-    rows: DataFrame, txns: DataFrame, sources: Sources, stage: Stage = checkpoint_if_large
-) -> DataFrame:
-    """Add ``PARTY_KEYS``, ``CALENDAR_KEYS`` and ``is_employee``.
-
-    ``rows`` are the ``dimension_references`` of ``txns``, which are sampled for hot keys. The
-    lookups that widen rows the most come last, so that any shuffles move few bytes.
-    """
-    clients = sources["client_dim"].selectExpr("clientid", "id AS client_key")
-    profiles = sources["profile_dim"].selectExpr(
-        "walletprofileid AS profileid", "partnerid", "id AS profile_key"
-    )
-    hot_clients = HotKeys(txns, ["clientid"], add_keys=with_client_id)
-    rows = lookup(rows, clients, ["clientid"], identity=["txn_key"], hot=hot_clients)
-    rows = _with_wallet_and_employee(rows, sources, HotKeys(txns, ["walletdetailsid"]), stage)
-    rows = lookup(rows, profiles, ["profileid", "partnerid"], identity=["txn_key"])
-    is_employee = F.expr("client_key IS NOT NULL AND employee_key IS NOT NULL")
-    return _with_calendar_keys(rows.withColumn("is_employee", is_employee), sources)
-
-
-def _with_wallet_and_employee(
-    rows: DataFrame, sources: Sources, hot: HotKeys, stage: Stage
-) -> DataFrame:
-    """Only employment that has ended is matched: a period without an end holds no transaction."""
-    wallets = current_wallets(sources)
-    periods = employment_periods(sources).where("employed_from <= employed_to").drop("employer")
-    rows = lookup(rows, wallets, ["walletdetailsid"], identity=["txn_key"], hot=hot)
-    if fits_broadcast(periods):
-        in_period = f"{CREATED} BETWEEN employed_from AND employed_to"
-        return lookup(rows, periods, ["walletnumber"], where=in_period)
-
-    # Periods are tied to wallets on the small side and tested as ranges of (wallet row, time).
-    # That leaves the wallet id as the only join key, so both lookups share one shuffle.
-    held = lookup(wallets, periods, ["walletnumber"], required=True, identity=["wallet_key"])
-    ranges = held.selectExpr(
-        "walletdetailsid",
-        "employee_key",
-        "struct(wallet_key, employed_from AS time) AS period_start",
-        "struct(wallet_key, employed_to AS time) AS period_end",
-    )
-    in_range = f"struct(wallet_key, {CREATED} AS time) BETWEEN period_start AND period_end"
-    return lookup(
-        rows, stage(ranges), ["walletdetailsid"], where=in_range, identity=["txn_key"], hot=hot
-    )
-
-
-def _with_calendar_keys(rows: DataFrame, sources: Sources) -> DataFrame:
+def dated_transactions(txns: DataFrame, sources: Sources, *carried: str) -> DataFrame:
+    """``txn_key``, ``CALENDAR_KEYS``, the SQL columns ``carried``, and the party references."""
     calendars = {
         "date": (date_of, calendar_dates(sources).select("day", "date_id")),
         "time": (minute_of_day, calendar_minutes(sources).select("minute", "time_id")),
@@ -132,7 +48,9 @@ def _with_calendar_keys(rows: DataFrame, sources: Sources) -> DataFrame:
         for role, time in TIME_ROLES.items()
         for kind, (position_of, _) in calendars.items()
     }
-    rows = rows.withColumns(positions)
+    rows = with_client_id(txns.withColumns(positions)).selectExpr(
+        "id AS txn_key", "walletdetailsid", "clientid", CREATED, *positions, *carried
+    )
     for role in TIME_ROLES:
         for kind, (_, calendar) in calendars.items():
             in_role = calendar.toDF(f"{role}_{kind}", f"{kind}_txn_{role}_key")
@@ -140,9 +58,29 @@ def _with_calendar_keys(rows: DataFrame, sources: Sources) -> DataFrame:
     return rows
 
 
+def with_party_keys(rows: DataFrame, txns: DataFrame, sources: Sources) -> DataFrame:
+    """Add ``PARTY_KEYS`` and ``is_employee``.
+
+    ``rows`` stem from the ``dated_transactions`` of ``txns``, which are sampled for hot keys. The
+    lookups that widen rows the most come last, so that any shuffles move few bytes.
+    """
+    clients = sources["client_dim"].selectExpr("clientid", "id AS client_key")
+    profiles = sources["profile_dim"].selectExpr(
+        "walletprofileid AS profileid", "partnerid", "id AS profile_key"
+    )
+    hot_clients = HotKeys(txns, ["clientid"], add_keys=with_client_id)
+    hot_wallets = HotKeys(txns, ["walletdetailsid"])
+    for side, hot in ((clients, hot_clients), (current_wallets(sources), hot_wallets)):
+        rows = lookup(rows, side, hot.keys, identity=["txn_key"], hot=hot)
+    rows = with_employee_key(rows, sources, hot_wallets)
+    rows = lookup(rows, profiles, ["profileid", "partnerid"], identity=["txn_key"])
+    is_employee = F.expr("client_key IS NOT NULL AND employee_key IS NOT NULL")
+    return rows.withColumn("is_employee", is_employee)
+
+
 def txn_dimension_keys(spark: SparkSession, source: SourceLocation) -> DataFrame:
     """Every transaction version with the keys of the dimension rows that it refers to."""
     sources = open_sources(spark, source)
     txns = sources["txn_dim"]
-    keyed = with_dimension_keys(dimension_references(txns), txns, sources)
+    keyed = with_party_keys(dated_transactions(txns, sources), txns, sources)
     return keyed.select("txn_key", *PARTY_KEYS, *CALENDAR_KEYS, "is_employee")

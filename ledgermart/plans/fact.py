@@ -25,13 +25,12 @@ from ledgermart.plans.clock import DEFAULT_CLOCK, load_stamp
 from ledgermart.plans.dimension_keys import (
     CALENDAR_KEYS,
     PARTY_KEYS,
-    dimension_references,
-    with_dimension_keys,
+    dated_transactions,
+    with_party_keys,
 )
 from ledgermart.plans.routing import ChargeRule, charge_lines
 from ledgermart.plans.tariff import COST, REVENUE, TARIFF
 from ledgermart.sources.catalog import SourceLocation, Sources, open_sources
-from ledgermart.storage.scratch import Stage, checkpoint_if_large
 
 UNROUNDED_TOTALS = ("cost_before_vat", "revenue_before_vat", "cost_after_vat", "revenue_after_vat")
 _TEXT_KEYS = ("wallet_key", "client_key", "employee_key", "profile_key", "txn_key")
@@ -67,7 +66,6 @@ def transaction_fact(
     txns: DataFrame | None = None,
     rules: Sequence[ChargeRule] = TARIFF,
     attributes: Sequence[str] = (),
-    stage: Stage = checkpoint_if_large,
 ) -> DataFrame:
     """The fact rows, with the columns of ``FACT_SCHEMA``.
 
@@ -76,9 +74,8 @@ def transaction_fact(
             version in ``sources``.
         rules: the tariff to charge by.
         attributes: further columns of the transaction to add, such as its type.
-        stage: applied to the intermediate results that are read more than once.
     """
-    return unrounded_fact(sources, clock, txns, rules, attributes, stage).select(
+    return unrounded_fact(sources, clock, txns, rules, attributes).select(
         surrogate_key(["txn_key", *PARTY_KEYS], [*CALENDAR_KEYS, *UNROUNDED_TOTALS]).alias("id"),
         *CALENDAR_KEYS,
         *_TEXT_KEYS,
@@ -132,33 +129,32 @@ def unrounded_fact(
     txns: DataFrame | None = None,
     rules: Sequence[ChargeRule] = TARIFF,
     attributes: Sequence[str] = (),
-    stage: Stage = checkpoint_if_large,
 ) -> DataFrame:
     """The rows of ``transaction_fact`` with their ``UNROUNDED_TOTALS`` and ``merged_pairs``."""
     txns = sources["txn_dim"] if txns is None else txns
     # A row without a transaction id joins under its own, so that such rows don't pile up.
-    rows = dimension_references(
+    rows = dated_transactions(
         txns,
+        sources,
         "coalesce(txndetailsid, id) AS transaction",
         "txndetailsid IS NOT NULL AS identified",
         "amount",
         *attributes,
     )
-    lines = charge_lines(sources, rules, clock, stage=stage)
-    hot = HotKeys(_by_transaction(sources["txn_dim"]), ["transaction"])
-    rows = _with_totals(rows, _by_transaction(lines), hot, stage)
-    return with_dimension_keys(rows, txns, sources, stage)
+    rows = _with_totals(rows, _by_transaction(charge_lines(sources, rules, clock)), sources)
+    return with_party_keys(rows, txns, sources)
 
 
 def _by_transaction(rows: DataFrame) -> DataFrame:
     return rows.where("txndetailsid IS NOT NULL").withColumnRenamed("txndetailsid", "transaction")
 
 
-def _with_totals(rows: DataFrame, lines: DataFrame, hot: HotKeys, stage: Stage) -> DataFrame:
+def _with_totals(rows: DataFrame, lines: DataFrame, sources: Sources) -> DataFrame:
     """Pair ``rows`` with each different cost and each different revenue of their transaction."""
     grain = ["transaction", "ledger", "before_vat", "after_vat"]
+    hot = HotKeys(_by_transaction(sources["txn_dim"]), ["transaction"])
     if hot:
-        totals = stage(lines.groupBy(*grain).count())
+        totals = sources.stage(lines.groupBy(*grain).count())
     else:
         # One shuffle by transaction serves the count and both joins. Passing ``ledger`` through a
         # generator keeps the filters below above that shuffle, so that both ledgers share it.

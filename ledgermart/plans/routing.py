@@ -4,6 +4,7 @@ However many rules there are, the transactions are scanned twice. Rules that nee
 details are evaluated in one pass without a shuffle, and all the others share one join.
 """
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -18,7 +19,6 @@ from ledgermart.operators.joins import lookup
 from ledgermart.plans.charge_inputs import Details, Schedule
 from ledgermart.sources.catalog import Sources
 from ledgermart.sources.transactions import has_type, is_billable
-from ledgermart.storage.scratch import Stage, checkpoint_if_large
 
 TOTALS = {"before_vat": "double", "after_vat": "double"}
 
@@ -68,6 +68,11 @@ class ChargeRule:
         """SQL condition under which a billable transaction has a line of this rule."""
         return f"(txntype IN ({_listed(map(repr, self.types))}) AND ({self.where}))"
 
+    def mentions(self, column: str) -> bool:
+        """Whether the rule's lines can depend on ``column``."""
+        texts = (self.before_vat, self.after_vat or "", self.where, *self.measures.values())
+        return any(re.search(rf"\b{column}\b", sql, re.IGNORECASE) for sql in texts)
+
     def value(self, column: str, kind: str) -> str:
         """SQL for one total or measure of this rule's lines."""
         totals = {"before_vat": self.before_vat, "after_vat": self.after_vat or self.before_vat}
@@ -89,11 +94,7 @@ def rule_columns(txns: DataFrame) -> DataFrame:
 
 
 def charge_lines(
-    sources: Sources,
-    rules: Sequence[ChargeRule],
-    clock: datetime,
-    measures: Sequence[str] = (),
-    stage: Stage = checkpoint_if_large,
+    sources: Sources, rules: Sequence[ChargeRule], clock: datetime, measures: Sequence[str] = ()
 ) -> DataFrame:
     """The lines of all ``rules``, for every version of every transaction.
 
@@ -107,7 +108,7 @@ def charge_lines(
         lines = _evaluate(_of_types(billable, direct), sources, direct, clock, wanted)
         passes.append(_labelled(lines, direct, wanted))
     if detailed := [rule for rule in rules if rule.details]:
-        rows = _with_details(_of_types(billable, detailed), sources, detailed, stage)
+        rows = _with_details(_of_types(billable, detailed), sources, detailed)
         # Lines are compared in every measure, wanted or not. With the join keys among the
         # columns, that happens in the join's own partitions.
         lines = _evaluate(rows, sources, detailed, clock, kinds, *_DETAIL_KEYS).distinct()
@@ -125,10 +126,8 @@ def _of_types(billable: DataFrame, rules: Sequence[ChargeRule]) -> DataFrame:
     return billable.where(has_type(*by_type)).selectExpr("*", f"map({routes})[txntype] AS rule_nos")
 
 
-def _with_details(
-    txns: DataFrame, sources: Sources, rules: Sequence[ChargeRule], stage: Stage
-) -> DataFrame:
-    """Pair each transaction with its records, after re-synced copies have been removed."""
+def _with_details(txns: DataFrame, sources: Sources, rules: Sequence[ChargeRule]) -> DataFrame:
+    """Pair each transaction with those of its records that differ in a fee that ``rules`` use."""
     tables = list(dict.fromkeys(rule.details for rule in rules))
     by_type = {(kind, tables.index(rule.details)) for rule in rules for kind in rule.types}
     if len(by_type) > len(dict(by_type)):
@@ -139,14 +138,14 @@ def _with_details(
         f"map({routes})[txntype] AS details_no",
         f"{_choice('details_no', (table.key for table in tables))} AS reference",
     )
-    records = reduce(
-        partial(DataFrame.unionByName, allowMissingColumns=True),
-        (
-            table.records(sources, stage).selectExpr("*", f"{no} AS details_no")
-            for no, table in enumerate(tables)
-        ),
-    )
-    return lookup(keyed, stage(records.distinct()), _DETAIL_KEYS, identity=["id"])
+    stacked = []
+    for no, table in enumerate(tables):
+        records = table.records(sources)
+        fees = (name for name in records.columns if name != "reference")
+        used = (fee for fee in fees if any(rule.mentions(fee) for rule in rules))
+        stacked.append(records.selectExpr("reference", f"{no} AS details_no", *used))
+    records = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), stacked)
+    return lookup(keyed, sources.stage(records.distinct()), _DETAIL_KEYS, identity=["id"])
 
 
 def _evaluate(

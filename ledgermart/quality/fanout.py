@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgermart.operators.hot_keys import HotKeys
 from ledgermart.operators.joins import lookup
-from ledgermart.plans.dimension_keys import with_client_id
 from ledgermart.sources.catalog import SourceLocation, open_sources
+from ledgermart.sources.parties import with_client_id
 
 
 @dataclass(frozen=True)
@@ -41,18 +41,12 @@ def fanout_cause_audit(spark: SparkSession, source: SourceLocation) -> DataFrame
     Every such match multiplies fact rows or profit. Partners are counted per key, never paired.
     """
     sources = open_sources(spark, source)
-    rows = with_client_id(sources["txn_dim"]).withColumnRenamed("id", "txn_key")
-    hot = {keys: HotKeys(rows, keys) for keys in {each.keys for each in _LOOKUPS.values()}}
+    txns = sources["txn_dim"]
+    rows = with_client_id(txns).withColumnRenamed("id", "txn_key")
+    hot = {each.keys: HotKeys(txns, each.keys, with_client_id) for each in _LOOKUPS.values()}
     # Lookups on the same key follow each other and so share a shuffle.
     for name, partners in sorted(_LOOKUPS.items(), key=lambda entry: entry[1].keys):
-        counts = (
-            sources[partners.table]
-            .where(partners.where)
-            .groupBy(*partners.their_keys)
-            .count()
-            .toDF(*partners.keys, name)
-        )
-        rows = lookup(
-            rows, counts, partners.keys, few_per_key=True, identity=["txn_key"], hot=hot[partners.keys]
-        )
+        keys, table = partners.keys, sources[partners.table].where(partners.where)
+        counts = table.groupBy(*partners.their_keys).count().toDF(*keys, name)
+        rows = lookup(rows, counts, keys, few_per_key=True, identity=["txn_key"], hot=hot[keys])
     return rows.select("txn_key", *_LOOKUPS).fillna(0).where(F.greatest(*_LOOKUPS) > 1)

@@ -66,8 +66,9 @@ def rule_coverage(spark: SparkSession, source: SourceLocation) -> DataFrame:
         for rules in (tariff.COST_RULES, tariff.REVENUE_RULES)
     )
     uncharged = ~has_cost & ~has_revenue
+    billable = rule_columns(sources["txn_dim"])
     return (
-        lookup(rule_columns(sources["txn_dim"]), scheduled, _FEE_KEYS, few_per_key=True, identity=["id"])
+        lookup(billable, scheduled, _FEE_KEYS, few_per_key=True, identity=["id"])
         .groupBy("txntype")
         .agg(
             F.count("*").alias("txn_rows"),
@@ -84,12 +85,10 @@ def vat_multiplier_audit(spark: SparkSession, source: SourceLocation) -> DataFra
     payouts = newest_rows(open_sources(spark, source)["disbursement_txns"], "disbursementtxnid")
     itemised = """coalesce(employeefees, 0) * coalesce(employeefeesvat, 1)
                   + coalesce(transactionfees, 0) * coalesce(transactionfeesvat, 1)"""
+    missing_vats = F.expr("int(isnull(employeefeesvat)) + int(isnull(transactionfeesvat))")
     return (
         payouts.withColumns({name: fee_value(name) for name in DISBURSEMENT_TXNS.fee_columns})
-        .groupBy(
-            month_of("loaddate").alias("month_start"),
-            F.expr("int(isnull(employeefeesvat)) + int(isnull(transactionfeesvat)) AS missing_vats"),
-        )
+        .groupBy(month_of("loaddate").alias("month_start"), missing_vats.alias("missing_vats"))
         .agg(
             F.count("*").alias("detail_rows"),
             total(cents(tariff.PAYOUT_FEES_WITH_VAT)).alias("booked"),

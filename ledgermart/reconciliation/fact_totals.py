@@ -57,7 +57,7 @@ def profit_overstatement_causes(
     transaction = ["transaction", "identified"]
     version = [*transaction, "id", MODIFIED, "month_start"]
     return (
-        unrounded_fact(open_sources(spark, source), clock)
+        unrounded_fact(open_sources(spark, source), clock, attributes=[MODIFIED])
         .withColumns({"id": F.col("txn_key"), "month_start": month_of(CREATED)})
         .groupBy(*version, *UNROUNDED_TOTALS, "merged_pairs")
         .agg(F.count("*").alias("key_sets"))

@@ -56,7 +56,7 @@ def interchange_settlement(spark: SparkSession, source: SourceLocation) -> DataF
 def processing_cost_by_entity(
     spark: SparkSession, source: SourceLocation, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
-    """Monthly cost per processor by the dated price list, which the fact looks up but never charges.
+    """Monthly cost per processor by the dated price list, which the fact never charges.
 
     Gaps in the list show as rows with ``priced`` false, and overlaps in ``overlapping_charges``.
     """
@@ -82,7 +82,7 @@ def processing_cost_by_entity(
     in_force = f"filter(periods, p -> {CREATED} BETWEEN p.createdat AND p.endedat)"
     return (
         lookup(txns, price_lists, ["txntype"], required=True, few_per_key=True)
-        .select("txntype", month_of(CREATED).alias("month_start"), F.expr(f"{in_force} AS in_force"))
+        .withColumns({"month_start": month_of(CREATED), "in_force": F.expr(in_force)})
         .selectExpr("*", "size(in_force) > 1 AS overlaps", "explode_outer(in_force) AS period")
         .groupBy(
             "month_start",
@@ -136,7 +136,7 @@ def reversed_payment_losses(spark: SparkSession, source: SourceLocation) -> Data
     )
     hot = HotKeys(sources["txn_dim"], ["txndetailsid"])
     return (
-        lookup(payments, worst_attempts, ["txndetailsid"], few_per_key=True, identity=["id"], hot=hot)
+        lookup(payments, worst_attempts, hot.keys, few_per_key=True, identity=["id"], hot=hot)
         .groupBy("month_start", "flag_state")
         .agg(
             F.count("*").alias("txns"),

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from ledgermart.operators.concurrency import run_together
 from ledgermart.operators.constraints import SchemaDriftError, schema_drift
 from ledgermart.sources.declarations import SOURCE_TABLES, SourceTable
+from ledgermart.storage.scratch import checkpoint_if_large
 
 
 class SourceError(LookupError):
@@ -19,12 +20,17 @@ class SourceError(LookupError):
 
 @dataclass(frozen=True)
 class Sources:
-    """The source tables of one warehouse. ``sources["txn_dim"]`` opens a table on first use."""
+    """The source tables of one warehouse. ``sources["txn_dim"]`` opens a table on first use.
+
+    Attributes:
+        live: plans must store nothing, because they are to follow later changes of the tables.
+    """
 
     spark: SparkSession
     _read: Callable[[SourceTable], DataFrame]
-    _stored_schema: Callable[[SourceTable], StructType]
+    _schema_of: Callable[[SourceTable], StructType]
     _opened: dict[str, DataFrame] = field(default_factory=dict)
+    live: bool = False
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> "Sources":
@@ -66,7 +72,7 @@ class Sources:
         table = _declared(name)
         if table.group != group:
             raise SourceError(f"{name} is not declared in the source group {group}")
-        drift = schema_drift(StructType.fromDDL(table.ddl), _found(self._stored_schema, table))
+        drift = schema_drift(StructType.fromDDL(table.ddl), _found(self._schema_of, table))
         if broken := [column for column in drift if column.expected]:
             raise SchemaDriftError(name, broken)
         return self[name]
@@ -79,7 +85,15 @@ class Sources:
     def replacing(self, **tables: DataFrame) -> "Sources":
         """These sources with some tables swapped for the given rows."""
         swapped = {_declared(name).name: rows for name, rows in tables.items()}
-        return replace(self, _opened={**self._opened, **swapped})
+
+        def stored_schema(table: SourceTable) -> StructType:
+            return swapped[table.name].schema if table.name in swapped else self._schema_of(table)
+
+        return replace(self, _opened={**self._opened, **swapped}, _schema_of=stored_schema)
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Checkpoint large ``rows`` that a plan reads more than once, unless it must stay live."""
+        return rows if self.live else checkpoint_if_large(rows)
 
 
 SourceLocation = Sources | str

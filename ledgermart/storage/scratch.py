@@ -1,7 +1,7 @@
 """Working space in the folder that all executors share, ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -13,9 +13,6 @@ from ledgermart.storage.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# What a plan does with rows that it reads more than once, such as ``checkpoint_if_large``.
-Stage = Callable[[DataFrame], DataFrame]
-
 _short_lived: ContextVar[list[TemporaryFolder]] = ContextVar("short_lived")
 
 

@@ -11,7 +11,7 @@ A write that stops before its commit file exists leaves only folders that no ver
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any
@@ -23,8 +23,8 @@ from pyspark.sql.types import StructType
 
 from ledgermart.operators.concurrency import run_together
 from ledgermart.operators.constraints import conform
-from ledgermart.operators.joins import keep_matching, lookup
-from ledgermart.operators.sizing import fits_broadcast
+from ledgermart.operators.joins import keep_matching, lookup, split_by_key_filter
+from ledgermart.operators.sizing import fits_broadcast, shuffle_width
 from ledgermart.storage.files import Folder
 from ledgermart.storage.scratch import checkpoint, short_lived_checkpoints
 
@@ -32,6 +32,8 @@ Check = Callable[[DataFrame], None]
 Notes = Mapping[str, Any]
 
 _REMOVED = "removed"
+# With this many shuffle buckets, table partitions seldom share one and tasks come out even.
+_LEAST_BUCKETS = 200
 
 
 def by_month(time: str) -> str:
@@ -224,14 +226,15 @@ class VersionedTable:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{s}" for s in segments))
 
     def _write(self, rows: DataFrame) -> list[str]:
-        return self._write_parts(rows.selectExpr("*", f"{self._part} AS part"), regroup=True)
+        return self._write_parts(self._regrouped(rows.selectExpr("*", f"{self._part} AS part")))
 
-    def _write_parts(self, rows: DataFrame, regroup: bool) -> list[str]:
+    def _regrouped(self, rows: DataFrame) -> DataFrame:
+        """Small partitions merged into few files, and large ones split over tasks."""
+        return rows.hint("rebalance", max(_LEAST_BUCKETS, shuffle_width(self.spark)), "part")
+
+    def _write_parts(self, rows: DataFrame) -> list[str]:
         name = uuid4().hex
         folder = f"{self.path}/data/{name}"
-        if regroup:
-            # This merges small partitions into few files and splits large ones over tasks.
-            rows = rows.hint("rebalance", "part")
         rows.write.partitionBy("part").parquet(folder)
         return [f"{name}/{part}" for part in Folder(self.spark, folder).names()]
 
@@ -244,38 +247,55 @@ class VersionedTable:
         self, keys: DataFrame, searched: list[str], schema: StructType
     ) -> tuple[list[str], list[str]]:
         """Split the stored rows into segments without ``keys`` and segments with only them."""
-        touched, keys = self._locate(keys, searched, schema) if searched else (set(), keys)
-        if not touched:
-            return self.head.segments, []
-        doomed = keys.distinct().withColumn("_is_removed", F.lit(True))
-        stored = self._scan(sorted(touched), schema).withColumn("_key", F.expr(self._key))
-        marked = lookup(stored, doomed, ["_key"], few_per_key=True).selectExpr(
-            *(f"`{name}`" for name in schema.names),
-            f"if(_is_removed, '{_REMOVED}', {self._part}) AS part",
-        )
-        # After a broadcast join the rows are still grouped as they were stored.
-        written = self._write_parts(marked, regroup=not fits_broadcast(doomed))
-        removed = [segment for segment in written if _partition_of(segment) == _REMOVED]
+        emptied, touched, keys = self._locate(keys, searched, schema)
+        written = self._split(sorted(touched - emptied), keys, schema) if touched - emptied else []
+        removed = sorted(emptied) + [s for s in written if _partition_of(s) == _REMOVED]
         gone = touched.union(removed)
         return [segment for segment in self.head.segments + written if segment not in gone], removed
 
+    def _split(self, segments: list[str], keys: DataFrame, schema: StructType) -> list[str]:
+        """Rewrite ``segments`` with the rows of ``keys`` set apart. Others aren't shuffled."""
+        doomed = keys.distinct().withColumn("_is_removed", F.lit(True))
+
+        def with_part(rows: DataFrame, part: str) -> DataFrame:
+            return rows.selectExpr(*(f"`{name}`" for name in schema.names), f"{part} AS part")
+
+        def marked(rows: DataFrame) -> DataFrame:
+            fates = lookup(rows, doomed, ["_key"], few_per_key=True)
+            return with_part(fates, f"if(_is_removed, '{_REMOVED}', {self._part})")
+
+        stored = self._scan(segments, schema).withColumn("_key", F.expr(self._key))
+        if fits_broadcast(doomed):
+            return self._write_parts(marked(stored))
+        suspects, others = split_by_key_filter(stored, keys)
+        rows = self._regrouped(marked(suspects)).union(with_part(others, self._part))
+        return self._write_parts(rows)
+
     def _locate(
         self, keys: DataFrame, searched: list[str], schema: StructType
-    ) -> tuple[set[str], DataFrame]:
-        """The segments that hold one of ``keys``, and the keys to take out of them."""
-        stored = self._scan(searched, schema)
-        located = stored.selectExpr(f"{self._key} AS _key", "_metadata.file_path AS file")
-        found = keep_matching(located, keys, ["_key"]).selectExpr(
-            "_key", "substring_index(substring_index(file, '/', -3), '/', 2) AS segment"
-        )
+    ) -> tuple[set[str], set[str], DataFrame]:
+        """The segments with nothing but ``keys``, those with any, and the keys to take out."""
+
+        def located(segments: Iterable[str]) -> DataFrame:
+            rows = self._scan(sorted(segments), schema)
+            return rows.selectExpr(f"{self._key} AS _key", "_metadata.file_path AS file")
+
+        def rows_per_segment(rows: DataFrame) -> dict[str, int]:
+            segment = F.substring_index(F.substring_index("file", "/", -3), "/", 2)
+            return dict(rows.groupBy(segment).count().collect())
+
+        if not searched:
+            return set(), set(), keys
+        found = keep_matching(located(searched), keys, ["_key"])
         if not fits_broadcast(keys):
             # Most keys of a large batch are new, and the others may well fit a broadcast.
             found = checkpoint(found)
             keys = found.select("_key")
-        touched = {row.segment for row in found.select("segment").distinct().collect()}
-        if unknown := touched.difference(searched):
+        hits = rows_per_segment(found)
+        if unknown := hits.keys() - searched:
             raise ValueError(f"partition values must be plain enough for a URI: {sorted(unknown)}")
-        return touched, keys
+        sizes = rows_per_segment(located(hits)) if hits else {}
+        return {segment for segment in hits if hits[segment] == sizes[segment]}, set(hits), keys
 
     def _commit(
         self,

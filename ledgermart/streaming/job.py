@@ -36,7 +36,8 @@ class StreamJob:
     """A ``stream`` whose batches ``apply`` writes to ``result``.
 
     The job's tables and its progress all live in ``folder`` and belong together: a job made with
-    the same folder resumes where the last one stopped.
+    the same folder resumes where the last one stopped. The ``hidden`` columns of the result serve
+    only its upkeep.
     """
 
     stream: DataFrame
@@ -44,6 +45,7 @@ class StreamJob:
     result: VersionedTable
     folder: str
     output_mode: str = "append"
+    hidden: tuple[str, ...] = ()
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Process new rows at intervals until the returned query is stopped."""
@@ -52,7 +54,7 @@ class StreamJob:
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result as stored."""
         self._start(availableNow=True).awaitTermination()
-        return self.result.read()
+        return self.result.read().drop(*self.hidden)
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         return (

@@ -12,7 +12,7 @@ from ledgermart.loading.batches import with_all_versions
 from ledgermart.operators.joins import lookup
 from ledgermart.plans.tariff import PAYOUT_FEES
 from ledgermart.sources.transactions import CREATED, has_type, is_billable
-from ledgermart.storage.rollup import Rollup
+from ledgermart.storage.rollup import BASE_VERSION, Rollup
 from ledgermart.storage.scratch import checkpoint, checkpoint_if_large
 from ledgermart.storage.table import VersionedTable, by_month
 from ledgermart.streaming.job import BATCH_ID, StreamJob, is_applied
@@ -33,8 +33,8 @@ def bank_payment_match_job(
     Either side may come first and any time apart, so the rows of both are stored as they come.
     """
     spark = txns.sparkSession
-    seen = VersionedTable(spark, f"{folder}/seen", "txndetailsid")
-    matches = VersionedTable(spark, f"{folder}/matches", "txn_key")
+    seen = VersionedTable(spark, f"{folder}/seen", "txndetailsid", by_month("time"))
+    matches = VersionedTable(spark, f"{folder}/matches", "txn_key", by_month(CREATED))
     payments = txns.where(is_billable() & has_type(codes.SEND_BANK_PAYMENT)).selectExpr(
         "txndetailsid", "id AS txn_key", f"{CREATED} AS time"
     )
@@ -50,7 +50,7 @@ def bank_payment_match_job(
         affected = checkpoint_if_large(with_all_versions(arrived, seen.read()).distinct())
         matches.upsert(_match(affected, within))
 
-    return StreamJob(events, apply, matches, folder)
+    return StreamJob(events, apply, matches, folder, hidden=(CREATED,))
 
 
 def _match(events: DataFrame, within: timedelta) -> DataFrame:
@@ -66,7 +66,10 @@ def _match(events: DataFrame, within: timedelta) -> DataFrame:
     )
     in_time = "time BETWEEN earliest AND attempted"
     return lookup(payments, attempts, ["txndetailsid", "slot"], where=in_time).select(
-        "txn_key", "banktxnid", seconds_between("time", "attempted").alias("delay_seconds")
+        "txn_key",
+        "banktxnid",
+        seconds_between("time", "attempted").alias("delay_seconds"),
+        F.col("time").alias(CREATED),
     )
 
 
@@ -95,7 +98,7 @@ def disbursement_fees_job(payouts: DataFrame, folder: str) -> StreamJob:
         newest.merge(checkpoint(batch, spark), _combine_loads)
         DAILY_FEES.update(daily, newest)
 
-    return StreamJob(loads, apply, daily, folder)
+    return StreamJob(loads, apply, daily, folder, hidden=(BASE_VERSION,))
 
 
 def _combine_loads(loads: DataFrame) -> DataFrame:

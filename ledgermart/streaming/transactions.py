@@ -34,7 +34,7 @@ def hourly_volume_job(txns: DataFrame, folder: str) -> StreamJob:
 
 
 def latest_status_job(txns: DataFrame, folder: str) -> StreamJob:
-    """Keep each transaction's present status in ``<folder>/latest_status``, in any arrival order."""
+    """Keep each transaction's present status in ``<folder>/latest_status``, whatever the order."""
     spark = txns.sparkSession
     table = VersionedTable(spark, f"{folder}/latest_status", "txndetailsid", by_month(MODIFIED))
     statuses = txns.where("txndetailsid IS NOT NULL").select(

@@ -68,7 +68,7 @@ def final_plan(rows: DataFrame) -> str:
     rows.collect()
     with redirect_stdout(StringIO()) as printed:
         rows.explain()
-    return printed.getvalue().split("== Initial Plan ==")[0]
+    return printed.getvalue().split("\n+- == Initial Plan ==")[0]
 
 
 def _comparable(row: tuple) -> tuple:

@@ -244,8 +244,12 @@ def odd_tables() -> dict[str, list[dict]]:
         "bank_payment_txns": resent(attempts),
         "bank_payments": resent(
             [
-                {"bankpaymentid": f"b{pick(range(18))}", "discount": pick(_FEES), "vat": pick(_FEES)}
-                | loaded()
+                {
+                    "bankpaymentid": f"b{pick(range(18))}",
+                    "discount": pick(_FEES),
+                    "vat": pick(_FEES),
+                    **loaded(),
+                }
                 for _ in range(22)
             ]
         ),

@@ -6,10 +6,11 @@ from ledgermart.loading.run_log import RunLog
 from ledgermart.loading.target import FactTable
 from ledgermart.plain_sql import plain_sql
 from ledgermart.sources.catalog import open_sources
+from ledgermart.storage.table import VersionedTable
 from tests.comparison import assert_is_fact_of, assert_matches_sql
 
 
-def test_a_warehouse_is_loaded_restated_compacted_and_reported_on(spark, generated, tmp_path, capsys):
+def test_a_warehouse_is_loaded_restated_compacted_and_read(spark, generated, tmp_path, capsys):
     warehouse = ["--warehouse", str(tmp_path)]
     places = ["--source", generated, *warehouse]
     main(["load", *places, "--clock", "2025-02-01"])
@@ -31,6 +32,16 @@ def test_a_feed_is_caught_up_on(spark, generated, tmp_path):
     open_sources(spark, generated)["txn_dim"].write.parquet(feed)
     main(["stream", "--source", generated, "--feed", feed, "--warehouse", str(tmp_path)])
     assert_is_fact_of(FactTable(spark, f"{tmp_path}/fact").read(), generated)
+    main(["watch", "latest_status", "--feeds", feed, "--output", f"{tmp_path}/live"])
+    statuses = VersionedTable(spark, f"{tmp_path}/live/latest_status", "txndetailsid").read()
+    assert_matches_sql(statuses, generated, plain_sql("latest_status"))
+
+
+def test_a_sync_is_landed(spark, odd, tmp_path):
+    delivery = f"{odd}/bank_payment_txns.parquet"
+    main(["land", "bank_payment_txns", "--sync", delivery, "--output", str(tmp_path)])
+    current = VersionedTable(spark, f"{tmp_path}/current", "banktxnid").read()
+    assert_matches_sql(current, odd, plain_sql("current_bank_attempts"))
 
 
 def test_strict_fees_stop_a_load_before_it_writes_the_fact(spark, odd, tmp_path):

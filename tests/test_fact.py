@@ -1,13 +1,24 @@
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 
+import pytest
+
 from ledgermart import codes
 from ledgermart.history.current_records import CURRENT_RECORDS_SQL, fact_from_current_records
+from ledgermart.jobs import JOBS
+from ledgermart.plain_sql import plain_sql
 from ledgermart.plans.fact import FACT_SCHEMA, transaction_fact
 from ledgermart.sources.catalog import open_sources
 from ledgermart.sources.declarations import SOURCE_TABLES
-from tests.comparison import assert_is_fact_of, assert_same_frames, assert_same_rows, final_plan
+from ledgermart.sources.transactions import CREATED
+from tests.comparison import (
+    assert_is_fact_of,
+    assert_matches_sql,
+    assert_same_frames,
+    assert_same_rows,
+    final_plan,
+)
 from tests.made_up import txn, write_sources
 
 
@@ -37,6 +48,39 @@ def test_versions_share_charges_and_equal_pairs_multiply_profit(spark, tmp_path)
     assert_same_rows(fact.select("txn_key", *money).collect(), expected)
 
 
+@pytest.mark.parametrize("name", ["txn_dimension_keys", "employee_open_period_lookup"])
+def test_a_number_with_many_periods_and_a_wallet_with_many_numbers(
+    spark, tmp_path, as_if_huge, name
+):
+    def hour(no):
+        return datetime(2024, 1, 1) + timedelta(hours=no)
+
+    numbers = [("a", "crowded"), ("b", "crowded"), ("b", "m1"), ("c", "m1"), ("many", "crowded")]
+    numbers += [("many", f"m{no}") for no in range(12)]
+    folder = write_sources(
+        tmp_path,
+        txn_dim=[
+            txn(f"{wallet}{no}", walletdetailsid=wallet, **{CREATED: hour(no) if no else None})
+            for wallet in ("a", "b", "c", "many", None)
+            for no in range(0, 420, 7)
+        ],
+        wallet_dim=[
+            {"id": f"w{no}", "walletid": wallet, "walletnumber": number, "currentflag": True}
+            for no, (wallet, number) in enumerate(numbers + numbers[:1])
+        ],
+        employee_dim=[
+            {
+                "id": f"e{no}",
+                "employee_mobile": "crowded" if no >= 12 else f"m{no}",
+                "employee_createdat_local": hour(no),
+                "employee_deletedat_local": hour(no + 20 // (1 + no % 9) - 3) if no % 50 else None,
+            }
+            for no in range(500)
+        ],
+    )
+    assert_matches_sql(JOBS[name](spark, folder), folder, plain_sql(name))
+
+
 def test_current_records_give_the_fact_without_history(spark, odd):
     assert_is_fact_of(fact_from_current_records(spark, odd), odd, **CURRENT_RECORDS_SQL)
 

@@ -31,7 +31,8 @@ def test_nan_and_infinity_count_as_null(spark, function):
 def test_fee_text_is_read_only_if_it_is_a_finite_decimal_number(spark):
     readable = {"1.5": 1.5, " +1.5E+00 ": 1.5, "-.5": -0.5, "5.": 5.0, "007": 7.0, None: None}
     # Made up for the test: damaged fee text, some of which a plain cast would accept.
-    unreadable = ["", " ", "N/A", "NaN", "Infinity", "1,5", "1.5%", "1d", "0x1p3", "1\n", "1e999", "١"]
+    unreadable = ["", " ", "N/A", "NaN", "Infinity", "1,5", "1.5%"]
+    unreadable += ["1d", "0x1p3", "1\n", "1e999", "١"]
     texts = [*readable, *unreadable]
     expected = [*readable.values(), *[None] * len(unreadable)]
     assert evaluate(spark, "string", texts, fee_value("x")) == expected
@@ -93,7 +94,8 @@ JSON_TEXTS = [
     '{"a": {"b"}, "id": "1"}',
     r'{"note": "\"id\": 5", "id": "6"}',
     r'{"note": "\x", "id": "6"}',
-    r'{"id": "1"}',
+    r'{"\u0069d": "1"}',
+    r'{"\u0069d": 1.50}',
     r'{"id": "1\n"}',
     '{"id": "tab\there"}',
     "{'id': '1'}",

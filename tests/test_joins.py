@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgermart.operators.hot_keys import HotKeys
-from ledgermart.operators.joins import drop_matching, keep_matching, lookup
+from ledgermart.operators.joins import arranged_for_lookups, drop_matching, keep_matching, lookup
 from ledgermart.operators.sizing import HOT_KEY_ROWS, KEY_FILTER_WORDS, fits_broadcast
 from ledgermart.operators.versions import newest_rows
+from ledgermart.storage.scratch import checkpoint
 from tests.comparison import assert_same_rows, final_plan
 from tests.made_up import frame
 
@@ -37,6 +38,20 @@ def test_the_rows_of_a_hot_key_are_spread_over_tasks(spark, as_if_huge, configur
     assert tasks.total() == 30_000 and max(tasks.values()) < 30_000 / 5
 
 
+def test_arranged_rows_are_not_shuffled_again(spark, as_if_huge):
+    hot = HotKeys(spark.range(3_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS k"), ["k"])
+    rows = arranged_for_lookups(hot).persist()
+    assert hot and rows.count() == 3_000
+    joined = lookup(rows, spark.range(3_000).toDF("k"), ["k"], few_per_key=True, hot=hot)
+    assert final_plan(joined).count("ENSURE_REQUIREMENTS") == 1
+    rows.unpersist()
+
+
+def test_the_bounds_of_a_batch_reach_the_scan_of_the_history(spark, as_if_large):
+    found = keep_matching(checkpoint(spark.range(5_000)), spark.range(4_990, 5_010), ["id"])
+    assert found.count() == 10 and "GreaterThanOrEqual(id,4990)" in final_plan(found)
+
+
 def test_even_keys_are_not_hot(spark, as_if_huge):
     assert not HotKeys(spark.range(1_000).selectExpr("id % 500 AS k"), ["k"])
 

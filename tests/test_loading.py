@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgermart.loading import restatements
 from ledgermart.loading.profit_summary import update_profit_summary
 from ledgermart.loading.run_log import RunLog
-from ledgermart.loading.runs import SOURCE_MARK, run_load, run_lookback_load
+from ledgermart.loading.runs import SOURCE_MARK, run_load, run_lookback_load, target_mark
 from ledgermart.loading.target import FactTable
 from ledgermart.loading.views import daily_totals, publish_fact_view
 from ledgermart.operators.constraints import ConstraintError
@@ -76,6 +76,14 @@ def test_increments_take_only_what_was_loaded_after_the_mark(spark, tmp_path, ta
     ]
 
 
+def test_a_restatement_makes_the_next_load_skip_nothing(target, two_days):
+    run_load(target, two_days[0], NOON)
+    kept = two_days[1]["txn_dim"].where("id = 'kept'")
+    restatements.reload_transactions(target, two_days[1], kept, NOON + 10 * HOUR)
+    assert run_load(target, two_days[1], NOON + 24 * HOUR).mark == load_stamp(NOON)
+    assert profits(target)["reloaded"] == 8 and target_mark(target) == load_stamp(NOON + 24 * HOUR)
+
+
 def test_a_stopped_load_changes_nothing_and_its_restart_skips_nothing(spark, target, two_days):
     def stop(_written):
         raise InterruptedError
@@ -97,7 +105,8 @@ def test_a_stopped_load_changes_nothing_and_its_restart_skips_nothing(spark, tar
 def test_a_full_refresh_reports_what_it_changes(target, two_days):
     run_load(target, two_days[0], NOON)
     remaining = two_days[1]["txn_dim"].where("id IN ('first version', 'reloaded', 'undated')")
-    changes = restatements.refresh_and_compare(target, two_days[1].replacing(txn_dim=remaining), NOON)
+    purged = two_days[1].replacing(txn_dim=remaining)
+    changes = restatements.refresh_and_compare(target, purged, NOON)
     expected = [
         ("kept", "removed", 1, 0, 1, 0),
         ("reloaded", "restated", 1, 1, 4, 8),

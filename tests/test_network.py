@@ -94,7 +94,9 @@ def test_rank_with_hot_wallets_split(spark, network, as_if_huge):
     assert_same_rows(wallet_transfer_rank(spark, network, iterations=3).collect(), ranks(3))
 
 
-@pytest.mark.parametrize("job", [wallet_transfer_groups, reversal_exposure_hops, wallet_transfer_rank])
+@pytest.mark.parametrize(
+    "job", [wallet_transfer_groups, reversal_exposure_hops, wallet_transfer_rank]
+)
 def test_no_transfers_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_sources(tmp_path)).collect() == []
 

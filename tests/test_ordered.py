@@ -42,8 +42,8 @@ def test_scans_carry_over_the_cuts_of_a_hot_group(spark, at_any_size):
         "last_marked": Previous("if(id % 9 = 0, id, NULL)"),
         "following": Next("id"),
     }
-    scanned = scan_in_order(frame(spark, "k string, t int, id int", rows), ["k"], ["t", "id"], scans)
-    assert_same_rows(scanned.collect(), expected)
+    unsorted = frame(spark, "k string, t int, id int", rows)
+    assert_same_rows(scan_in_order(unsorted, ["k"], ["t", "id"], scans).collect(), expected)
 
 
 @pytest.mark.parametrize("version_count", [40, 400])

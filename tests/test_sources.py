@@ -43,6 +43,12 @@ def test_a_missing_or_retyped_column_is_an_error_and_an_extra_one_is_not(spark,
         sources.validate()
 
 
+def test_swapped_tables_are_validated_in_place_of_the_stored_ones(spark, generated):
+    sources = open_sources(spark, generated)
+    with pytest.raises(SchemaDriftError, match="hour_no"):
+        sources.replacing(time_dim=sources["time_dim"].drop("hour_no")).validate()
+
+
 def test_sources_can_be_tables_of_a_catalog(spark, generated):
     spark.sql("CREATE DATABASE dims")
     open_sources(spark, generated)["txn_dim"].write.format("orc").saveAsTable("dims.txn_dim")
@@ -52,7 +58,8 @@ def test_sources_can_be_tables_of_a_catalog(spark, generated):
 
 def test_an_extract_loses_no_value(spark, tmp_path):
     # Made up for the test: text that delimited files tend to mangle.
-    texts = [None, "", " ", " a ", "a,b", '"', '""', "a\nb\r\n", "\\", r"\n", r"\N", r"\\N", "#", "経"]
+    texts = [None, "", " ", " a ", "a,b", '"', '""', "a\nb\r\n"]
+    texts += ["\\", r"\n", r"\N", r"\\N", "#", "経"]
     amounts = [None, math.nan, -math.inf, 0.1 + 0.2, 1e-300]
     payouts = [
         {

@@ -55,6 +55,13 @@ def test_upsert_rewrites_only_the_partitions_of_its_keys(table, reopen, rows, ke
     assert_same_rows(reopen().read().collect(), [("a", 1, 7), *FIRST[2:]])
 
 
+def test_a_partition_that_loses_all_its_rows_is_dropped_without_being_rewritten(table, rows):
+    before = set(table.head.segments)
+    commit = table.upsert(rows(("a", 1, 7), ("b", 1, 8)))
+    assert set(commit.removed) == before - set(commit.segments)
+    assert_same_rows(table.changes(commit)[0].collect(), FIRST[:3])
+
+
 def test_an_empty_batch_commits_nothing_unless_it_deletes(table, rows):
     assert table.upsert(rows()) is None
     table.upsert(rows(), replacing=rows(("a", None, None)))

@@ -1,5 +1,6 @@
 """Each job gets its feed in pieces that are out of order, and is restarted for each piece."""
 
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -7,16 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from ledgermart.jobs import STREAM_JOBS
 from ledgermart.plain_sql import plain_sql
 from ledgermart.plans.clock import DEFAULT_CLOCK
 from ledgermart.sources.catalog import open_sources
-from ledgermart.sources.declarations import BANK_PAYMENT_TXNS, DISBURSEMENT_TXNS, TXN_DIM
-from ledgermart.storage.rollup import BASE_VERSION
+from ledgermart.sources.declarations import TXN_DIM
 from ledgermart.streaming.fact import fact_upsert_job
 from ledgermart.streaming.job import StreamJob, read_feed
-from ledgermart.streaming.operational import bank_payment_match_job, disbursement_fees_job
-from ledgermart.streaming.sessions import wallet_sessions_job
-from ledgermart.streaming.transactions import hourly_volume_job, latest_status_job
 from tests.comparison import assert_is_fact_of, assert_matches_sql
 
 
@@ -26,7 +24,7 @@ def crash_before_progress_is_saved(job: StreamJob):
         raise InterruptedError("crash")
 
     with pytest.raises(StreamingQueryException, match="InterruptedError: crash"):
-        StreamJob(job.stream, apply, job.result, job.folder, job.output_mode).catch_up()
+        replace(job, apply=apply).catch_up()
 
 
 def replay(spark, source: str, folder: Path, make_job, *tables):
@@ -47,19 +45,10 @@ def replay(spark, source: str, folder: Path, make_job, *tables):
     return result
 
 
-@pytest.mark.parametrize(
-    "make_job, tables, sql",
-    [
-        (hourly_volume_job, [TXN_DIM], "hourly_volume"),
-        (latest_status_job, [TXN_DIM], "latest_status"),
-        (wallet_sessions_job, [TXN_DIM], "wallet_sessions"),
-        (bank_payment_match_job, [TXN_DIM, BANK_PAYMENT_TXNS], "bank_payment_matches"),
-        (disbursement_fees_job, [DISBURSEMENT_TXNS], "daily_disbursement_fees"),
-    ],
-)
-def test_the_stream_ends_at_the_batch_result(spark, odd, tmp_path, make_job, tables, sql):
-    result = replay(spark, odd, tmp_path, make_job, *tables)
-    assert_matches_sql(result.drop(BASE_VERSION), odd, plain_sql(sql))
+@pytest.mark.parametrize("name", STREAM_JOBS)
+def test_the_stream_ends_at_the_batch_result(spark, odd, tmp_path, name):
+    make_job, tables = STREAM_JOBS[name]
+    assert_matches_sql(replay(spark, odd, tmp_path, make_job, *tables), odd, plain_sql(name))
 
 
 def test_the_streamed_fact_equals_a_full_build(spark, odd, tmp_path):
