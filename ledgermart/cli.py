@@ -75,7 +75,8 @@ def restate(args: argparse.Namespace) -> None:
 def stream(args: argparse.Namespace) -> None:
     """Maintain the fact from a folder in which files of transaction versions land."""
     feed = read_feed(_session(), TXN_DIM, args.feed)
-    _run_stream(fact_upsert_job(feed, args.warehouse, lambda: _sources(args), _now), args)
+    job = fact_upsert_job(feed, args.warehouse, lambda: _sources(args), _now, **_layout(args))
+    _run_stream(job, args)
 
 
 def watch(args: argparse.Namespace) -> None:
@@ -99,7 +100,7 @@ def land(args: argparse.Namespace) -> None:
 
 def compact(args: argparse.Namespace) -> None:
     """Merge the fact's small folders, and print those that retention may now remove."""
-    target = FactTable(_session(), f"{args.warehouse}/fact", _PARTITIONS[args.partition_by])
+    target = FactTable(_session(), f"{args.warehouse}/fact", **_layout(args))
     target.compact(args.most_segments)
     for folder in target.unused_folders(args.kept_versions):
         print(folder)
@@ -142,13 +143,17 @@ def _session() -> SparkSession:
 def _sources(args: argparse.Namespace) -> Sources:
     if args.source:
         return Sources.in_folder(_session(), args.source)
-    return Sources.in_catalog(_session(), dict(zip((DIMENSIONS, OPERATIONAL), args.namespaces)))
+    namespaces = dict(zip((DIMENSIONS, OPERATIONAL), args.namespaces))
+    return Sources.in_catalog(_session(), namespaces, copy_remote=True)
+
+
+def _layout(args: argparse.Namespace) -> dict[str, str | bool]:
+    return {"partition": _PARTITIONS[args.partition_by], "keys_never_move": args.fixed_dates}
 
 
 def _open(args: argparse.Namespace, must_exist: bool = False) -> tuple[Sources, FactTable]:
     sources = _sources(args)
-    layout = {"partition": _PARTITIONS[args.partition_by], "keys_never_move": args.fixed_dates}
-    target = checked_target(sources, args.warehouse, **layout)
+    target = checked_target(sources, args.warehouse, **_layout(args))
     if must_exist and not target.exists():
         raise SystemExit(f"there is no fact in {args.warehouse} yet: run load first")
     return sources, target
@@ -194,8 +199,7 @@ def _parser() -> argparse.ArgumentParser:
     reason.add_argument("--dimensions-since", **since, help="those whose parties changed since")
     reason.add_argument("--outdated-clients", action="store_true", help="those with old clients")
 
-    options = add(stream, _source_options, _interval_option)
-    options.add_argument("--warehouse", required=True, help="folder of the fact and the progress")
+    options = add(stream, _source_options, _warehouse_options, _interval_option)
     options.add_argument("--feed", required=True, help="folder in which Parquet files land")
 
     options = add(watch, _interval_option)
@@ -238,17 +242,17 @@ def _source_options(options: argparse.ArgumentParser) -> None:
 def _warehouse_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--warehouse", required=True, help="folder of the fact and its records")
     options.add_argument("--partition-by", choices=_PARTITIONS, default="month")
+    options.add_argument(
+        "--fixed-dates",
+        action="store_true",
+        help="promise that no creation date key ever changes, so that upserts search less",
+    )
 
 
 def _writing_options(options: argparse.ArgumentParser) -> None:
     options.add_argument(
         "--clock", type=datetime.fromisoformat, default=_now(), help="UTC time of the run"
     )
-    options.add_argument(
-        "--fixed-dates",
-        action="store_true",
-        help="promise that no creation date key ever changes, so that upserts search less",
-    )
     options.add_argument("--view", help="catalog view to point at the new version")
 
 

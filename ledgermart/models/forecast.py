@@ -18,6 +18,8 @@ from ledgermart.storage.scratch import checkpoint_if_large
 RECENT_DAYS = 56
 # An effect is pulled towards 1 as if this many rows had shown none.
 _PRIOR_ROWS = 10
+# Counts are cut off at this quantile, which monthly peaks reach and a one-off burst exceeds.
+_USUAL_PEAK = 0.99
 
 
 def daily_volume_forecast(
@@ -31,12 +33,14 @@ def daily_volume_forecast(
     weekday, monthday = F.dayofweek("day"), F.dayofmonth("day")
     is_recent = F.expr(f"day >= {start} - {RECENT_DAYS} AND day < {start}")
     known, trend, seasonality = F.col("known"), F.col("trend"), F.col("seasonality")
-    recent_rows = F.when(is_recent, known)
-    level = _sum(recent_rows) / _sum(F.when(is_recent, seasonality))
+    past_rows = F.expr(f"if(day < {start}, actual_rows, NULL)")
+    recent_rows = F.when(is_recent, past_rows)
+    usual_peak = F.percentile(past_rows, _USUAL_PEAK).over(Window.partitionBy("txntype"))
+    level = _sum(F.when(is_recent, known)) / _sum(F.when(is_recent, seasonality))
     return (
         _daily_counts(open_sources(spark, source)["txn_dim"], start)
         .repartition("txntype")
-        .withColumn("known", F.expr(f"if(day < {start}, actual_rows, NULL)"))
+        .withColumn("known", F.when(past_rows.isNotNull(), F.least(past_rows, usual_peak)))
         .withColumn("trend", F.avg(known).over(Window.partitionBy("txntype", month_of("day"))))
         .withColumn("by_weekday", _effect(trend, weekday))
         .withColumn("by_monthday", _effect(trend * F.col("by_weekday"), monthday))

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from ledgermart.operators.sizing import HOT_KEY_ROWS, is_small, setting, shuffle_width
 
-# A key outside the 2,000 largest holds under 1/2,000 of the rows and is processed unsplit.
-_MOST_KEYS = 2_000
 # The sample is drawn so that a key at the threshold shows up about this often.
 _SAMPLE_HITS = 50
 
@@ -34,12 +32,14 @@ class HotKeys:
     broadcast never pays for them. The methods give SQL over rows that have the key columns.
 
     Attributes:
-        add_keys: computes key columns that are too costly to have for more than the sample.
+        prepare: applied to the sample, for work that is too costly to do on all rows.
+        weight: the number of rows that each is expected to turn into.
     """
 
     rows: DataFrame
     keys: Sequence[str]
-    add_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    weight: int = 1
 
     def __bool__(self) -> bool:
         return bool(self._hashes_by_parts)
@@ -66,25 +66,26 @@ class HotKeys:
 
     @cached_property
     def _hash(self) -> str:
-        return key_hash(self.add_keys(self.rows), self.keys)
+        return key_hash(self.prepare(self.rows), self.keys)
 
     @cached_property
     def _hashes_by_parts(self) -> dict[int, list[int]]:
-        if is_small(self.rows):
+        if is_small(self.rows, self.weight):
             return {}
         spark = self.rows.sparkSession
-        hot_rows = setting(spark, HOT_KEY_ROWS)
+        hot_rows = max(1, setting(spark, HOT_KEY_ROWS) // self.weight)
         rate = min(1.0, _SAMPLE_HITS / hot_rows)
+        # Any key beyond the largest this many holds less than a quarter of one task's share.
+        most = 4 * shuffle_width(spark)
         largest = (
-            self.add_keys(self.rows.sample(rate, seed=0))
+            self.prepare(self.rows.sample(rate, seed=0))
             .groupBy(F.expr(self._hash).alias("hash"))
             .agg((F.count("*") / (rate * hot_rows)).alias("loads"))
             .where("loads > 1")
             .orderBy(F.desc("loads"), "hash")
-            .take(_MOST_KEYS)
+            .take(most)
         )
-        most_parts = 4 * shuffle_width(spark)
         by_parts = defaultdict(list)
         for key in largest:
-            by_parts[min(most_parts, 2 ** math.ceil(math.log2(2 * key.loads)))].append(key.hash)
+            by_parts[min(most, 2 ** math.ceil(math.log2(2 * key.loads)))].append(key.hash)
         return dict(by_parts)

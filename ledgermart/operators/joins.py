@@ -37,6 +37,7 @@ def lookup(
     few_per_key: bool = False,
     identity: Sequence[str] | None = None,
     hot: HotKeys | None = None,
+    side_weight: int = 1,
 ) -> DataFrame:
     """Pair each row with every ``side`` row that has its ``keys`` and meets ``where``.
 
@@ -49,6 +50,7 @@ def lookup(
         identity: columns that tell apart the rows of one key; by default all columns.
         hot: the hot keys, where something cheaper to read than ``rows`` has the same ones.
             Lookups in a row with equal ``keys``, ``identity`` and ``hot`` share one shuffle.
+        side_weight: the number of rows that each ``side`` row is expected to meet.
     """
     how = "inner" if required else "left"
     conditions = [where] if where else []
@@ -56,7 +58,7 @@ def lookup(
         return _join(rows, F.broadcast(side), keys, how, conditions)
     side = _with_keys(side, keys)
     hot = HotKeys(rows, keys) if hot is None else hot
-    hot_side = HotKeys(side, keys)
+    hot_side = HotKeys(side, keys, weight=side_weight)
     if few_per_key or not hot_side:
         return _salted_join(rows, side, keys, how, conditions, hot, identity)
 

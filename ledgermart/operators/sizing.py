@@ -1,5 +1,7 @@
 """Size checks that choose between the plain and the skew-proof way to run an operator."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 SMALL_INPUT_BYTES = "spark.ledgermart.smallInputBytes"
@@ -17,6 +19,7 @@ _DEFAULTS = {
     # A broadcast Bloom filter has at most this many rows of 16 bytes, good for 25 million keys.
     KEY_FILTER_WORDS: 2**21,
 }
+_UNKNOWN_SIZE = 2**63 - 1
 
 
 def setting(spark: SparkSession, name: str) -> int:
@@ -52,8 +55,20 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether every table that ``rows`` is computed from is small. Unknown sizes are large."""
-    limit = setting(rows.sparkSession, SMALL_INPUT_BYTES)
+def is_small(rows: DataFrame, weight: int = 1) -> bool:
+    """Whether every table behind ``rows`` is small, even ``weight`` times over.
+
+    Tables of unknown size are large.
+    """
+    limit = setting(rows.sparkSession, SMALL_INPUT_BYTES) / weight
+    return all(size <= limit for size in _table_sizes(rows))
+
+
+def has_known_size(rows: DataFrame) -> bool:
+    """Whether Spark knows the size of every table behind ``rows``; over JDBC it doesn't."""
+    return all(size < _UNKNOWN_SIZE for size in _table_sizes(rows))
+
+
+def _table_sizes(rows: DataFrame) -> Iterator[int]:
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return all(tables.apply(i).stats().sizeInBytes() <= limit for i in range(tables.size()))
+    return (tables.apply(no).stats().sizeInBytes() for no in range(tables.size()))

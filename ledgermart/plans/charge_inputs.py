@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 
 from ledgermart.functions.money import cents, fee_value
 from ledgermart.functions.timestamps import wall_clock
+from ledgermart.operators.hot_keys import HotKeys
 from ledgermart.operators.joins import lookup
 from ledgermart.sources.catalog import Sources
-from ledgermart.sources.declarations import SOURCE_TABLES
+from ledgermart.sources.declarations import (
+    BANK_PAYMENT_TXNS,
+    BANK_PAYMENTS,
+    DISBURSEMENT_TXNS,
+    SourceTable,
+)
 from ledgermart.sources.transactions import CREATED
 
 
@@ -26,20 +32,38 @@ class Schedule:
 
 @dataclass(frozen=True)
 class Details:
-    """Operational records, which grow with traffic.
+    """The records of an operational ``table``, whose ``reference`` is a transaction's ``key``.
 
-    ``records`` gives their fees as doubles, and ``reference``: their transaction's value in the
-    column ``key``.
+    Attributes:
+        batches: a table of further fees, which a record names by that table's first column.
     """
 
-    records: Callable[[Sources], DataFrame]
+    table: SourceTable
+    reference: str
     key: str
-
-
-def typed_fees(sources: Sources, table: str, *columns: str) -> DataFrame:
+    batches: SourceTable | None = None
+
+    def records(self, sources: Sources) -> DataFrame:
+        """``reference`` and the fees as doubles, for each record and each row of its batch."""
+        reference = f"{self.reference} AS reference"
+        if not self.batches:
+            return typed_fees(sources, self.table, reference)
+        batch_id = self.batches.first_column
+        batches = sources.stage(typed_fees(sources, self.batches, batch_id).distinct())
+        records = typed_fees(sources, self.table, reference, batch_id)
+        return lookup(records, batches, [batch_id]).drop(batch_id)
+
+    def hot_references(self, sources: Sources, weight: int) -> HotKeys:
+        """The references that have very many records with different fees."""
+        fees = sources[self.table.name].select(self.reference, *self.table.fee_columns)
+        named = fees.where(F.isnotnull(self.reference))
+        return HotKeys(named, [self.reference], lambda sample: sample.distinct(), weight)
+
+
+def typed_fees(sources: Sources, table: SourceTable, *columns: str) -> DataFrame:
     """The SQL ``columns`` of an operational table, and all its fee text read as doubles."""
-    fees = (fee_value(name).alias(name) for name in SOURCE_TABLES[table].fee_columns)
-    return sources[table].select(*map(F.expr, columns), *fees)
+    fees = (fee_value(name).alias(name) for name in table.fee_columns)
+    return sources[table.name].select(*map(F.expr, columns), *fees)
 
 
 def _network_fees(sources: Sources, _clock: datetime) -> DataFrame:
@@ -67,23 +91,9 @@ def _processing_prices(sources: Sources, clock: datetime) -> DataFrame:
     )
 
 
-def _bank_attempts(sources: Sources) -> DataFrame:
-    """The fees of each attempt to pay a transaction, with its batch's discount and VAT."""
-    attempts = typed_fees(
-        sources, "bank_payment_txns", "originaltransactionid AS reference", "bankpaymentid"
-    )
-    batches = sources.stage(typed_fees(sources, "bank_payments", "bankpaymentid").distinct())
-    return lookup(attempts, batches, ["bankpaymentid"]).drop("bankpaymentid")
-
-
-def _payouts(sources: Sources) -> DataFrame:
-    """The fees, VAT multipliers and discounts of each payout."""
-    return typed_fees(sources, "disbursement_txns", "wallettransactionreference AS reference")
-
-
 NETWORK_FEES = Schedule(_network_fees, ("txntype", "transactiondomain"))
 PROCESSING_PRICES = Schedule(
     _processing_prices, ("txntype",), in_force=f"{CREATED} BETWEEN priced_from AND priced_to"
 )
-BANK_ATTEMPTS = Details(_bank_attempts, key="txndetailsid")
-PAYOUTS = Details(_payouts, key="transactionreference")
+BANK_ATTEMPTS = Details(BANK_PAYMENT_TXNS, "originaltransactionid", "txndetailsid", BANK_PAYMENTS)
+PAYOUTS = Details(DISBURSEMENT_TXNS, "wallettransactionreference", "transactionreference")

@@ -68,7 +68,7 @@ def with_party_keys(rows: DataFrame, txns: DataFrame, sources: Sources) -> DataF
     profiles = sources["profile_dim"].selectExpr(
         "walletprofileid AS profileid", "partnerid", "id AS profile_key"
     )
-    hot_clients = HotKeys(txns, ["clientid"], add_keys=with_client_id)
+    hot_clients = HotKeys(txns, ["clientid"], prepare=with_client_id)
     hot_wallets = HotKeys(txns, ["walletdetailsid"])
     for side, hot in ((clients, hot_clients), (current_wallets(sources), hot_wallets)):
         rows = lookup(rows, side, hot.keys, identity=["txn_key"], hot=hot)

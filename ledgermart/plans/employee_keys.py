@@ -20,7 +20,10 @@ _FEW_PERIODS = 256
 
 
 def with_employee_key(rows: DataFrame, sources: Sources, hot_wallets: HotKeys) -> DataFrame:
-    """Add ``employee_key`` to the transactions of ``hot_wallets`` joined to their wallets."""
+    """Add ``employee_key`` to ``rows``: the transactions ``hot_wallets.rows`` with their wallets.
+
+    A number is *crowded* if it has very many periods, as a placeholder number does.
+    """
     txns = hot_wallets.rows
     periods = employment_periods(sources).where("employed_from <= employed_to").drop("employer")
     crowded = periods.dropna().groupBy("walletnumber").count().where(f"count > {_FEW_PERIODS}")

@@ -3,24 +3,19 @@
 Charges attach by ``txndetailsid``, so a version meets the cost and revenue lines of all versions
 of its transaction. Pairs of a cost and a revenue line that have the same totals merge into one
 fact row, whose profit counts once per pair while its cost and revenue count once.
-
-The pairs are never formed. Lines are counted per distinct total first, and the number of merged
-pairs is the product of two counts, so the joins emit exactly the final rows and nothing is
-grouped afterwards.
 """
 
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgermart.functions.keys import surrogate_key
 from ledgermart.functions.money import cents, is_finite
 from ledgermart.functions.timestamps import wall_clock
-from ledgermart.operators.hot_keys import HotKeys
 from ledgermart.operators.joins import lookup
+from ledgermart.plans.charge_totals import TRANSACTION_KEY, ChargeTotals
 from ledgermart.plans.clock import DEFAULT_CLOCK, load_stamp
 from ledgermart.plans.dimension_keys import (
     CALENDAR_KEYS,
@@ -28,8 +23,8 @@ from ledgermart.plans.dimension_keys import (
     dated_transactions,
     with_party_keys,
 )
-from ledgermart.plans.routing import ChargeRule, charge_lines
-from ledgermart.plans.tariff import COST, REVENUE, TARIFF
+from ledgermart.plans.routing import ChargeRule
+from ledgermart.plans.tariff import TARIFF
 from ledgermart.sources.catalog import SourceLocation, Sources, open_sources
 
 UNROUNDED_TOTALS = ("cost_before_vat", "revenue_before_vat", "cost_after_vat", "revenue_after_vat")
@@ -132,49 +127,9 @@ def unrounded_fact(
 ) -> DataFrame:
     """The rows of ``transaction_fact`` with their ``UNROUNDED_TOTALS`` and ``merged_pairs``."""
     txns = sources["txn_dim"] if txns is None else txns
-    # A row without a transaction id joins under its own, so that such rows don't pile up.
-    rows = dated_transactions(
-        txns,
-        sources,
-        "coalesce(txndetailsid, id) AS transaction",
-        "txndetailsid IS NOT NULL AS identified",
-        "amount",
-        *attributes,
-    )
-    rows = _with_totals(rows, _by_transaction(charge_lines(sources, rules, clock)), sources)
-    return with_party_keys(rows, txns, sources)
-
-
-def _by_transaction(rows: DataFrame) -> DataFrame:
-    return rows.where("txndetailsid IS NOT NULL").withColumnRenamed("txndetailsid", "transaction")
-
-
-def _with_totals(rows: DataFrame, lines: DataFrame, sources: Sources) -> DataFrame:
-    """Pair ``rows`` with each different cost and each different revenue of their transaction."""
-    grain = ["transaction", "ledger", "before_vat", "after_vat"]
-    hot = HotKeys(_by_transaction(sources["txn_dim"]), ["transaction"])
-    if hot:
-        totals = sources.stage(lines.groupBy(*grain).count())
-    else:
-        # One shuffle by transaction serves the count and both joins. Passing ``ledger`` through a
-        # generator keeps the filters below above that shuffle, so that both ledgers share it.
-        shared = lines.repartition("transaction").withColumn("ledger", F.explode(F.array("ledger")))
-        totals = shared.groupBy(*grain).count().hint("merge")
-    for ledger in (COST.name, REVENUE.name):
-        side = totals.where(f"ledger = '{ledger}'").selectExpr(
-            "transaction",
-            f"before_vat AS {ledger}_before_vat",
-            f"after_vat AS {ledger}_after_vat",
-            f"count AS {ledger}_lines",
-        )
-        rows = lookup(
-            rows,
-            side,
-            ["transaction"],
-            where="identified",
-            few_per_key=not hot,
-            identity=["txn_key"],
-            hot=hot,
-        )
-    merged_pairs = F.expr("coalesce(cost_lines, 1) * coalesce(revenue_lines, 1)")
-    return rows.withColumn("merged_pairs", merged_pairs)
+    rows = dated_transactions(txns, sources, *TRANSACTION_KEY, "amount", *attributes)
+    totals = ChargeTotals(sources, rules, clock)
+    # Totals widen a row less than party keys do, so they come first unless they multiply it.
+    if totals.skewed:
+        return totals.attach(with_party_keys(rows, txns, sources))
+    return with_party_keys(totals.attach(rows), txns, sources)

@@ -13,6 +13,7 @@ from ledgermart.operators.joins import lookup
 from ledgermart.plans.charge_inputs import typed_fees
 from ledgermart.plans.clock import DEFAULT_CLOCK
 from ledgermart.sources.catalog import SourceLocation, open_sources
+from ledgermart.sources.declarations import BANK_PAYMENT_TXNS, BANK_PAYMENTS
 from ledgermart.sources.transactions import (
     COMMITTED,
     CREATED,
@@ -103,13 +104,13 @@ def reversed_payment_losses(spark: SparkSession, source: SourceLocation) -> Data
     """Monthly cost and forgone revenue of bank payments that are reversed or may have been."""
     sources = open_sources(spark, source)
     discounts = (
-        typed_fees(sources, "bank_payments", "bankpaymentid")
+        typed_fees(sources, BANK_PAYMENTS, "bankpaymentid")
         .groupBy("bankpaymentid")
         .agg(F.expr("max(coalesce(discount, 0)) AS discount"))
     )
     # The greatest sum comes from the greatest terms, so each side is reduced before they meet.
     attempts = (
-        typed_fees(sources, "bank_payment_txns", "originaltransactionid", "bankpaymentid")
+        typed_fees(sources, BANK_PAYMENT_TXNS, "originaltransactionid", "bankpaymentid")
         .groupBy("originaltransactionid", "bankpaymentid")
         .agg(
             F.expr("max(coalesce(corepayfees, 0)) AS corepayfees"),

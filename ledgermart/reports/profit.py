@@ -97,18 +97,25 @@ def partner_profile_rollup(
     depth = len(levels) - F.bit_count(F.grouping_id())
     # Rolling up two distinct counts would copy each fact row twelve times. Marking the row that
     # stands for its transaction turns one of them into a sum, which can be taken per wallet first.
-    return (
-        rows.withColumn("counts_from", _first_new_level(levels))
+    figures = (
+        rows.groupBy("txn_key", *levels, "wallet_key")
+        .agg(*sums("revenue", "profit"))
+        .withColumn("counts_from", _first_new_level(levels))
         .groupBy(*levels, "wallet_key", "counts_from")
-        .agg(F.count("*").alias("fact_rows"), *sums("revenue", "profit"))
+        .agg(F.count("*").alias("txns"), *sums("revenue", "profit"))
         .rollup(*levels)
         .agg(
             depth.alias("depth"),
-            F.sum(F.when(F.col("counts_from") <= depth, F.col("fact_rows"))).alias("txns"),
+            F.sum(F.when(F.col("counts_from") <= depth, F.col("txns"))).alias("txns"),
             F.expr("count(DISTINCT wallet_key) AS wallets"),
             *sums("revenue", "profit"),
         )
-        .selectExpr("depth", "* EXCEPT (depth)")
+    )
+    even_if_empty = spark.sql("SELECT 0 AS depth, 0 AS txns, 0 AS wallets")
+    return (
+        figures.unionByName(even_if_empty, allowMissingColumns=True)
+        .groupBy("depth", *levels)
+        .agg(*sums("txns", "wallets", "revenue", "profit"))
     )
 
 

@@ -1,6 +1,7 @@
 """Opening the declared sources, wherever they are kept."""
 
 from collections.abc import Callable, Mapping
+from contextvars import copy_context
 from dataclasses import dataclass, field, replace
 from functools import partial
 
@@ -10,8 +11,9 @@ from pyspark.sql.types import StructType
 
 from ledgermart.operators.concurrency import run_together
 from ledgermart.operators.constraints import SchemaDriftError, schema_drift
+from ledgermart.operators.sizing import has_known_size
 from ledgermart.sources.declarations import SOURCE_TABLES, SourceTable
-from ledgermart.storage.scratch import checkpoint_if_large
+from ledgermart.storage.scratch import checkpoint, checkpoint_if_large
 
 
 class SourceError(LookupError):
@@ -46,17 +48,27 @@ class Sources:
         )
 
     @classmethod
-    def in_catalog(cls, spark: SparkSession, namespaces: Mapping[str, str]) -> "Sources":
-        """Tables of Spark catalogs, JDBC ones included, given each source group's namespace."""
+    def in_catalog(
+        cls, spark: SparkSession, namespaces: Mapping[str, str], copy_remote: bool = False
+    ) -> "Sources":
+        """Tables of Spark catalogs, JDBC ones included, given each source group's namespace.
+
+        With ``copy_remote``, a table whose size Spark can't tell is checkpointed on first use. It
+        is then fetched only once, all scans see the same rows, and a small one can be broadcast.
+        """
+        # A copy must last as long as these sources, not only as long as the load that opens it.
+        owner = copy_context()
 
         def stored(table: SourceTable) -> DataFrame:
             return spark.table(f"{namespaces[table.group]}.{table.name}")
 
-        return cls(
-            spark,
-            lambda table: stored(table).select(*table.columns),
-            lambda table: stored(table).schema,
-        )
+        def read(table: SourceTable) -> DataFrame:
+            rows = stored(table).select(*table.columns)
+            if copy_remote and not has_known_size(rows):
+                return owner.copy().run(checkpoint, rows)
+            return rows
+
+        return cls(spark, read, lambda table: stored(table).schema)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:

@@ -6,7 +6,7 @@ DIMENSIONS = "dimensions"
 OPERATIONAL = "operational"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class SourceTable:
     """A declared source. ``fee_columns`` hold numbers that were landed as text."""
 

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from ledgermart.loading.batches import fact_rows_of_all_versions
-from ledgermart.loading.target import FactTable
+from ledgermart.loading.target import BY_MONTH, FactTable
 from ledgermart.sources.catalog import Sources
 from ledgermart.sources.transactions import CREATED
 from ledgermart.storage.table import VersionedTable, by_month
@@ -14,7 +14,12 @@ from ledgermart.streaming.job import StreamJob
 
 
 def fact_upsert_job(
-    txns: DataFrame, folder: str, sources: Callable[[], Sources], clock: Callable[[], datetime]
+    txns: DataFrame,
+    folder: str,
+    sources: Callable[[], Sources],
+    clock: Callable[[], datetime],
+    partition: str = BY_MONTH,
+    keys_never_move: bool = False,
 ) -> StreamJob:
     """Keep ``<folder>/fact`` equal to the batch fact of all versions that ``txns`` has delivered.
 
@@ -23,8 +28,10 @@ def fact_upsert_job(
     replaying a batch harmless. ``sources`` and ``clock`` are asked anew for every batch.
     """
     spark = txns.sparkSession
-    versions = VersionedTable(spark, f"{folder}/versions", "id", by_month(CREATED))
-    fact = FactTable(spark, f"{folder}/fact")
+    versions = VersionedTable(
+        spark, f"{folder}/versions", "id", by_month(CREATED), keys_never_move=keys_never_move
+    )
+    fact = FactTable(spark, f"{folder}/fact", partition, keys_never_move=keys_never_move)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         if commit := versions.upsert(batch):

@@ -12,6 +12,8 @@ from ledgermart.storage.table import VersionedTable
 
 BATCH_ID = "batch_id"
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def read_feed(
     spark: SparkSession, table: SourceTable, folder: str, files_per_batch: int | None = None
@@ -36,8 +38,11 @@ class StreamJob:
     """A ``stream`` whose batches ``apply`` writes to ``result``.
 
     The job's tables and its progress all live in ``folder`` and belong together: a job made with
-    the same folder resumes where the last one stopped. The ``hidden`` columns of the result serve
-    only its upkeep.
+    the same folder resumes where the last one stopped.
+
+    Attributes:
+        state_partitions: for a small state, which needs far fewer than a batch shuffle does.
+        hidden: the columns of ``result`` that serve only its upkeep.
     """
 
     stream: DataFrame
@@ -45,6 +50,7 @@ class StreamJob:
     result: VersionedTable
     folder: str
     output_mode: str = "append"
+    state_partitions: int | None = None
     hidden: tuple[str, ...] = ()
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
@@ -57,10 +63,19 @@ class StreamJob:
         return self.result.read().drop(*self.hidden)
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
-        return (
+        writer = (
             self.stream.writeStream.foreachBatch(short_lived_checkpoints()(self.apply))
             .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
-            .start()
         )
+        if not self.state_partitions:
+            return writer.start()
+        # A query takes its own copy of the settings as it starts.
+        settings = self.stream.sparkSession.conf
+        usual = settings.get(_PARTITIONS)
+        settings.set(_PARTITIONS, self.state_partitions)
+        try:
+            return writer.start()
+        finally:
+            settings.set(_PARTITIONS, usual)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart import codes
-from ledgermart.functions.timestamps import interval, time_slot
+from ledgermart.functions.timestamps import interval, time_slot, wall_clock
 from ledgermart.operators.joins import keep_matching
 from ledgermart.sources.transactions import CREATED, has_status, has_wallet_and_time
 from ledgermart.storage.scratch import checkpoint
@@ -34,7 +34,7 @@ def wallet_sessions_job(
             return
         spans = checkpoint(_bursts(batch, gap), spark).withColumn("is_new", F.lit(True))
         if table.exists():
-            stored = keep_matching(table.read(), spans, ["walletdetailsid"])
+            stored = _within_reach(table.read(), spans, gap)
             spans = spans.unionByName(stored.withColumn("is_new", F.lit(False)))
         changed = checkpoint(_spans_of_changed_sessions(spans, gap))
         sessions = changed.groupBy("walletdetailsid", "session_no").agg(*_joined_span())
@@ -71,6 +71,17 @@ def _bursts(spans: DataFrame, gap: timedelta) -> DataFrame:
     return spans.groupBy("walletdetailsid", slot).agg(*_joined_span()).drop("slot")
 
 
+def _within_reach(sessions: DataFrame, spans: DataFrame, gap: timedelta) -> DataFrame:
+    """The stored sessions that new ``spans`` could touch; the scan skips older ones."""
+    first, last = spans.agg(F.min("session_start"), F.max("session_end")).first()
+    if first is not None:
+        sessions = sessions.where(
+            (F.col("session_end") >= wall_clock(first) - interval(gap))
+            & (F.col("session_start") <= wall_clock(last) + interval(gap))
+        )
+    return keep_matching(sessions, spans, ["walletdetailsid"])
+
+
 def _spans_of_changed_sessions(spans: DataFrame, gap: timedelta) -> DataFrame:
     """Number each wallet's sessions, and keep the spans of those that have a new one."""
     in_order = Window.partitionBy("walletdetailsid").orderBy("session_start", "is_new")

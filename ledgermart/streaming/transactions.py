@@ -30,7 +30,11 @@ def hourly_volume_job(txns: DataFrame, folder: str) -> StreamJob:
         )
         .selectExpr("window.start AS window_start", "* EXCEPT (window)")
     )
-    return StreamJob(figures, lambda changed, _: table.upsert(changed), table, folder, "update")
+
+    def apply(changed: DataFrame, _batch_id: int) -> None:
+        table.upsert(changed)
+
+    return StreamJob(figures, apply, table, folder, "update", state_partitions=4)
 
 
 def latest_status_job(txns: DataFrame, folder: str) -> StreamJob:

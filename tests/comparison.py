@@ -41,10 +41,12 @@ def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> None:
 
 def assert_is_fact_of(actual: DataFrame, folder: str, **replaced: str) -> None:
     """The rows are the fact of the tables in ``folder``, with valid ids and any loaddate."""
-    ids = [row.id for row in actual.select("id").collect()]
-    assert len(set(ids)) == len(ids) and all(re.fullmatch("[0-9a-f]{32}", key) for key in ids)
+    rows = actual.collect()
+    assert len({row.id for row in rows if re.fullmatch("[0-9a-f]{32}", row.id)}) == len(rows)
     sql = f"SELECT * EXCLUDE (id, loaddate) FROM ({plain_sql('transaction_fact', **replaced)})"
-    assert_matches_sql(actual.drop("id", "loaddate"), folder, sql)
+    columns, expected = run_sql(folder, sql)
+    assert sorted(actual.columns) == sorted(["id", "loaddate", *columns])
+    assert_same_rows([tuple(row[name] for name in columns) for row in rows], expected)
 
 
 def assert_same_frames(actual: DataFrame, expected: DataFrame) -> None:

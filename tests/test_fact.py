@@ -7,6 +7,7 @@ import pytest
 from ledgermart import codes
 from ledgermart.history.current_records import CURRENT_RECORDS_SQL, fact_from_current_records
 from ledgermart.jobs import JOBS
+from ledgermart.operators.sizing import HOT_KEY_ROWS
 from ledgermart.plain_sql import plain_sql
 from ledgermart.plans.fact import FACT_SCHEMA, transaction_fact
 from ledgermart.sources.catalog import open_sources
@@ -81,6 +82,34 @@ def test_a_number_with_many_periods_and_a_wallet_with_many_numbers(
     assert_matches_sql(JOBS[name](spark, folder), folder, plain_sql(name))
 
 
+def test_a_transaction_with_many_different_payouts_is_spread_over_tasks(
+    spark, tmp_path, as_if_huge, configure
+):
+    configure({HOT_KEY_ROWS: 1_000, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    fee = {"transactiontype": codes.SEND_SME_DEPOSIT, "transactiondomain": codes.ON_US}
+    folder = write_sources(
+        tmp_path,
+        txn_dim=[
+            txn("busy", codes.SEND_SME_DEPOSIT, txndetailsid="t"),
+            txn("quiet", codes.SEND_SME_DEPOSIT),
+            txn("t", txndetailsid=None),
+        ],
+        network_fees=[fee | {"amount": Decimal(1)}],
+        disbursement_txns=[
+            {
+                "disbursementtxnid": no,
+                "wallettransactionreference": "busy",
+                "employeefees": str(no),
+                "employeefeesdiscount": str(no % 10),
+            }
+            for no in range(600)
+        ],
+    )
+    fact = transaction_fact(open_sources(spark, folder))
+    assert "_side_part" in final_plan(fact) and len(fact.collect()) == 600 * 10 + 2
+    assert_is_fact_of(fact, folder)
+
+
 def test_current_records_give_the_fact_without_history(spark, odd):
     assert_is_fact_of(fact_from_current_records(spark, odd), odd, **CURRENT_RECORDS_SQL)
 

@@ -9,6 +9,7 @@ import ledgermart
 from ledgermart.jobs import JOBS
 from ledgermart.plain_sql import plain_sql
 from tests.comparison import assert_matches_sql, run_sql
+from tests.made_up import write_sources
 
 SQL_FILES = {path.stem for path in Path(ledgermart.__file__).parent.rglob("*.sql")}
 STATED = [name for name in JOBS if name in SQL_FILES]
@@ -25,3 +26,17 @@ def test_on_odd_tables_with_hot_keys_split(spark, odd, odd_fact, as_if_huge, nam
     stored = {"fact": odd_fact} if "fact" in inspect.signature(job).parameters else {}
     assert run_sql(odd, plain_sql(name))[1], "the odd tables should give this job something to do"
     assert_matches_sql(job(spark, odd, **stored), odd, plain_sql(name))
+
+
+@pytest.mark.parametrize(
+    "name, rows",
+    [
+        ("source_catalog_load", 12),
+        ("source_reference_check", 6),
+        ("fact_foreign_key_check", 22),
+        ("fact_relationship_check", 7),
+        ("partner_profile_rollup", 1),
+    ],
+)
+def test_fixed_rows_are_reported_even_for_empty_sources(spark, tmp_path, name, rows):
+    assert len(JOBS[name](spark, write_sources(tmp_path)).collect()) == rows

@@ -102,6 +102,16 @@ def test_the_forecast_keeps_up_with_the_weekday_mean(spark, year):
     assert np.abs(ours - actual).sum() <= 1.1 * np.abs(baseline - actual).sum()
 
 
+def test_the_forecast_repeats_paydays_but_not_a_burst(spark, tmp_path):
+    days = [datetime(2024, 1, 1) + timedelta(days=no) for no in range(335)]
+    times = [day for day in days for _ in range(50 if day.day == 25 else 10)]
+    times += [datetime(2024, 6, 12)] * 2_000
+    txns = [txn(str(no), **{CREATED: time}) for no, time in enumerate(times)]
+    for row in daily_volume_forecast(spark, write_sources(tmp_path, txn_dim=txns)).collect():
+        usual = 50 if row.forecast_date.day == 25 else 10
+        assert row.forecast_rows == pytest.approx(usual, rel=0.4)
+
+
 def test_the_forecast_covers_empty_days_and_never_sees_its_month(spark, odd):
     sources = open_sources(spark, odd)
     forecast = daily_volume_forecast(spark, sources)

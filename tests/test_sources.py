@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgermart.history.transactions import txn_latest_version
 from ledgermart.operators.constraints import SchemaDriftError
+from ledgermart.operators.sizing import fits_broadcast
 from ledgermart.plain_sql import plain_sql
+from ledgermart.plans.fact import transaction_fact
 from ledgermart.sources.catalog import SourceError, Sources, open_sources
 from ledgermart.sources.declarations import (
     BANK_PAYMENT_TXNS,
@@ -15,11 +17,13 @@ from ledgermart.sources.declarations import (
     DIMENSIONS,
     DISBURSEMENT_TXNS,
     OPERATIONAL,
+    TIME_DIM,
 )
 from ledgermart.sources.extracts import MALFORMED_LINE, ingest_extract, read_extract, write_extract
 from ledgermart.sources.sync import merge_sync_batch
+from ledgermart.storage.scratch import short_lived_checkpoints
 from ledgermart.storage.table import VersionedTable
-from tests.comparison import assert_matches_sql, assert_same_frames
+from tests.comparison import assert_is_fact_of, assert_matches_sql, assert_same_frames
 from tests.made_up import write_sources
 
 
@@ -56,6 +60,21 @@ def test_sources_can_be_tables_of_a_catalog(spark, generated):
     assert_matches_sql(latest, generated, plain_sql("txn_latest_version"))
 
 
+def test_a_table_of_unknown_size_is_copied_once_and_outlives_the_load(spark):
+    rows = [(1, "00:00:00", 0)]
+    spark.createDataFrame(rows, TIME_DIM.ddl).createGlobalTempView("time_dim")
+    assert not fits_broadcast(Sources.in_catalog(spark, {DIMENSIONS: "global_temp"})["time_dim"])
+    sources = Sources.in_catalog(spark, {DIMENSIONS: "global_temp"}, copy_remote=True)
+    with short_lived_checkpoints():
+        assert fits_broadcast(sources["time_dim"])
+    assert sources["time_dim"].collect() == rows
+
+
+def test_sources_can_come_through_the_newer_connector_interface(spark, generated, configure):
+    configure({"spark.sql.sources.useV1SourceList": ""})
+    assert_is_fact_of(transaction_fact(open_sources(spark, generated)), generated)
+
+
 def test_an_extract_loses_no_value(spark, tmp_path):
     # Made up for the test: text that delimited files tend to mangle.
     texts = [None, "", " ", " a ", "a,b", '"', '""', "a\nb\r\n"]
