@@ -7,7 +7,7 @@ WITH judged AS (
     LEFT JOIN dimension_parents p ON p.relationship = r.relationship AND p.key_text = r.key_text
 )
 SELECT parents, column_name,
-       count(*) FILTER (key_text IS NULL) AS null_rows,
+       count(*) FILTER (in_fact AND key_text IS NULL) AS null_rows,
        count(*) FILTER (orphan) AS orphan_rows,
        count(DISTINCT key_text) FILTER (orphan) AS orphan_keys,
        min(key_text) FILTER (orphan) AS smallest_orphan

@@ -15,9 +15,12 @@ WITH all_rows AS (
 SELECT table_name,
        if(regexp_matches(table_name, '^(bank|disbursement)'), 'operational', 'dimensions')
            AS source_group,
-       count(*) AS row_count,
-       count(*) - count(DISTINCT content) AS repeated_rows,
+       count(content) AS row_count,
+       row_count - count(DISTINCT content) AS repeated_rows,
        max(loaddate) AS newest_loaddate,
        count(*) FILTER (json_type(content, '$.loaddate') = 'NULL') AS null_loaddates
-FROM all_rows
+FROM unnest(['txn_dim', 'wallet_dim', 'employee_dim', 'client_dim', 'profile_dim', 'date_dim',
+             'time_dim', 'network_fees', 'processing_prices', 'bank_payment_txns', 'bank_payments',
+             'disbursement_txns']) declared (table_name)
+LEFT JOIN all_rows USING (table_name)
 GROUP BY table_name

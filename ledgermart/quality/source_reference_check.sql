@@ -25,11 +25,13 @@ children AS (
            (SELECT count(*) FROM txn_dim WHERE transactionreference = wallettransactionreference)
     FROM disbursement_txns
 )
-SELECT link_name, count(*) AS child_rows,
+SELECT link_name, count(is_null) AS child_rows,
        count(*) FILTER (is_null) AS null_rows,
        count(*) FILTER (NOT is_null AND parents = 0) AS orphan_rows,
        count(*) FILTER (parents = 1) AS single_rows,
        count(*) FILTER (parents > 1) AS multiple_rows,
-       max(parents) AS max_parents
-FROM children
+       ifnull(max(parents), 0) AS max_parents
+FROM unnest(['txn_wallet', 'wallet_profile', 'employee_wallet', 'bank_txn', 'bank_batch',
+             'disbursement_txn']) links (link_name)
+LEFT JOIN children USING (link_name)
 GROUP BY link_name

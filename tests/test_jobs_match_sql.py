@@ -39,4 +39,6 @@ def test_on_odd_tables_with_hot_keys_split(spark, odd, odd_fact, as_if_huge, nam
     ],
 )
 def test_fixed_rows_are_reported_even_for_empty_sources(spark, tmp_path, name, rows):
-    assert len(JOBS[name](spark, write_sources(tmp_path)).collect()) == rows
+    empty = write_sources(tmp_path)
+    assert len(run_sql(empty, plain_sql(name))[1]) == rows
+    assert_matches_sql(JOBS[name](spark, empty), empty, plain_sql(name))
