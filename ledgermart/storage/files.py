@@ -36,6 +36,11 @@ class Folder:
         finally:
             stream.close()
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give the entry ``name`` a name that is not taken."""
+        if not self._fs.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"can't rename {self._child(name).toString()} to {new_name}")
+
     def create_text(self, name: str, text: str) -> None:
         """Make the file ``name`` appear whole or not at all; FileExistsError if it is taken."""
         draft, final = self._child(f"_draft-{uuid4().hex}"), self._child(name)

@@ -1,9 +1,10 @@
 """Working space in the folder that all executors share, ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,8 +41,15 @@ def checkpoint(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     files are removed when the application ends.
     """
     spark = spark or rows.sparkSession
-    folder = TemporaryFolder(spark, _shared_root(spark))
-    _short_lived.get([]).append(folder)
+    return _store(rows, spark, _temporary_folder(spark, _short_lived.get([])))
+
+
+def _temporary_folder(spark: SparkSession, made: list[TemporaryFolder]) -> TemporaryFolder:
+    made.append(folder := TemporaryFolder(spark, _shared_root(spark)))
+    return folder
+
+
+def _store(rows: DataFrame, spark: SparkSession, folder: TemporaryFolder) -> DataFrame:
     rows.write.mode("append").parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
@@ -66,3 +74,32 @@ def short_lived_checkpoints() -> Iterator[None]:
         _short_lived.reset(token)
         for folder in made:
             folder.remove()
+
+
+class Relay:
+    """A series of checkpoints, each made from the one before, of which only the newest is kept."""
+
+    def __init__(self):
+        self._newest: TemporaryFolder | None = None
+
+    def advance(self, step: Callable[..., DataFrame], /, *args, **options) -> DataFrame:
+        """Checkpoint the result of ``step``, then remove the previous one and the step's own."""
+        lasting = _short_lived.get([])
+        with short_lived_checkpoints():
+            rows = step(*args, **options)
+            folder = _temporary_folder(rows.sparkSession, lasting)
+            stored = _store(rows, rows.sparkSession, folder)
+        superseded, self._newest = self._newest, folder
+        if superseded:
+            superseded.remove()
+        return stored
+
+
+def checkpointed(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorator: checkpoint the function's result, and remove the checkpoints made on the way."""
+
+    @wraps(step)
+    def stored(*args, **options) -> DataFrame:
+        return Relay().advance(step, *args, **options)
+
+    return stored
