@@ -80,7 +80,7 @@ class ChatTemplate:
         before_role, before_text, _ = map(re.escape, self.other_role)
         openings = "|".join(re.escape(role.opening) for role in self.roles.values())
         controls = "|".join(map(re.escape, self.control_strings))
-        turn = f"(?s)(?:({openings})|{before_role}(.*?){before_text})(.*?)(?={controls})"
+        turn = rf"(?s)(?:({openings})|{before_role}(.*?){before_text})(.*?)(?={controls}|\z)"
         names = {role.opening: name for name, role in self.roles.items()}
 
         def read(written: Column) -> Column:
