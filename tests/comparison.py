@@ -10,24 +10,25 @@ from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from ledgermart.plain_sql import plain_sql
-from ledgermart.sources.declarations import SOURCE_TABLES
 
 
 def data_folder(name: str) -> str:
     """One of the folders of generated tables, such as sf0.01."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
 def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of ``sql`` over the source tables in ``folder``."""
+    """The column names and rows of ``sql`` over the tables in ``folder``."""
     with duckdb.connect() as database:
-        for name in SOURCE_TABLES:
-            path = Path(folder) / f"{name}.parquet"
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         result = database.sql(sql)
         return result.columns, result.fetchall()
 

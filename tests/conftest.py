@@ -2,6 +2,7 @@
 
 import pytest
 
+from ledgermart.jobs import JOBS
 from ledgermart.loading.runs import fact_full_build
 from ledgermart.operators.sizing import ALWAYS_BROADCAST_BYTES, HOT_KEY_ROWS, SMALL_INPUT_BYTES
 from ledgermart.session import build_session
@@ -77,3 +78,13 @@ def odd(tmp_path_factory):
 def odd_fact(spark, odd):
     """The stored fact of the odd tables."""
     return fact_full_build(spark, odd)
+
+
+@pytest.fixture
+def job(spark, tmp_path_factory):
+    """A function that runs the job of some name on the given tables, all others being empty."""
+
+    def run(name, **tables):
+        return JOBS[name](spark, write_sources(tmp_path_factory.mktemp("case"), **tables))
+
+    return run
