@@ -29,7 +29,8 @@ def txn_anomaly_scores(spark: SparkSession, source: SourceLocation) -> DataFrame
     """Score each transaction's latest version for fraud and revenue review.
 
     ``amount_z``, ``fee_z`` and ``timing_z`` are departures in standard deviations, 0 where the
-    value is missing. ``anomaly_score`` is their joint length, and ``main_cause`` the largest.
+    value is missing. ``anomaly_score`` is their joint length, and ``main_cause`` the largest, or
+    null if nothing departs. A transaction without a wallet is judged by its peers alone.
     """
     sources = open_sources(spark, source)
     txns = checkpoint_if_large(_measured_transactions(sources["txn_dim"]))
@@ -45,7 +46,8 @@ def txn_anomaly_scores(spark: SparkSession, source: SourceLocation) -> DataFrame
         .selectExpr(
             "*",
             "hypot(hypot(amount_z, fee_z), timing_z) AS anomaly_score",
-            """CASE WHEN abs(amount_z) >= greatest(abs(fee_z), timing_z) THEN 'amount'
+            """CASE WHEN amount_z = 0 AND fee_z = 0 AND timing_z = 0 THEN NULL
+                    WHEN abs(amount_z) >= greatest(abs(fee_z), timing_z) THEN 'amount'
                     WHEN abs(fee_z) >= timing_z THEN 'fee'
                     ELSE 'timing' END AS main_cause""",
         )
@@ -99,8 +101,12 @@ def _habits(txns: DataFrame, sources: Sources) -> DataFrame:
 
 def _departure(m: str) -> str:
     """SQL for the z-score of the measure ``m``."""
-    weight = f"({m}_count - 1 + {_PEER_WEIGHT})"
-    mean = f"(({m}_sum - {m} + {_PEER_WEIGHT} * {m}_peer_mean) / {weight})"
-    mean_square = f"(({m}_squares - {m} * {m} + {_PEER_WEIGHT} * {m}_peer_square) / {weight})"
+
+    def pooled(own: str, of_peers: str) -> str:
+        return f"(if(habit.walletdetailsid IS NULL, 0, {own}) + {_PEER_WEIGHT} * {of_peers})"
+
+    weight = pooled(f"{m}_count - 1", "1")
+    mean = f"({pooled(f'{m}_sum - {m}', f'{m}_peer_mean')} / {weight})"
+    mean_square = f"({pooled(f'{m}_squares - {m} * {m}', f'{m}_peer_square')} / {weight})"
     spread = f"sqrt(greatest({mean_square} - {mean} * {mean}, pow({_LEAST_SPREAD}, 2)))"
     return f"coalesce(({m} - {mean}) / {spread}, 0)"

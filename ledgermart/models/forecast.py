@@ -1,13 +1,16 @@
 """Next month's daily transaction counts, which drive network and processing fees.
 
 A type's count is modelled as its recent level times an effect of the weekday and an effect of
-the day of the month; the latter catches paydays. Transactions are counted per type and day first,
-so every window below holds at most one row per calendar day.
+the day of the month; the latter catches paydays. Level and effects are medians, so a one-off burst
+is outvoted without any count being cut. A month has as many votes as it has days with rows, which
+leaves a stray placeholder date next to none.
+
+Transactions are counted per type and day first, and only months with rows get a calendar.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgermart.functions.timestamps import date_of, month_of
@@ -16,10 +19,8 @@ from ledgermart.sources.transactions import CREATED, is_billable
 from ledgermart.storage.scratch import checkpoint_if_large
 
 RECENT_DAYS = 56
-# An effect is pulled towards 1 as if this many rows had shown none.
-_PRIOR_ROWS = 10
-# Counts are cut off at this quantile, which monthly peaks reach and a one-off burst exceeds.
-_USUAL_PEAK = 0.99
+# Each day's evidence is pulled towards no effect, as if this many further rows had shown none.
+_PRIOR_ROWS = 1
 
 
 def daily_volume_forecast(
@@ -33,53 +34,58 @@ def daily_volume_forecast(
     weekday, monthday = F.dayofweek("day"), F.dayofmonth("day")
     is_recent = F.expr(f"day >= {start} - {RECENT_DAYS} AND day < {start}")
     known, trend, seasonality = F.col("known"), F.col("trend"), F.col("seasonality")
-    past_rows = F.expr(f"if(day < {start}, actual_rows, NULL)")
-    recent_rows = F.when(is_recent, past_rows)
-    usual_peak = F.percentile(past_rows, _USUAL_PEAK).over(Window.partitionBy("txntype"))
-    level = _sum(F.when(is_recent, known)) / _sum(F.when(is_recent, seasonality))
+    its_month = _among(month_of("day"))
+    its_week = _among(F.expr(f"floor(datediff(day, {start}) / 7)"))
+    weekly_level = F.sum(known).over(its_week) / F.sum(seasonality).over(its_week)
     return (
         _daily_counts(open_sources(spark, source)["txn_dim"], start)
         .repartition("txntype")
-        .withColumn("known", F.when(past_rows.isNotNull(), F.least(past_rows, usual_peak)))
-        .withColumn("trend", F.avg(known).over(Window.partitionBy("txntype", month_of("day"))))
+        .withColumn("known", F.expr(f"if(day < {start}, actual_rows, NULL)"))
+        .withColumn("trend", F.avg(known).over(its_month))
+        .withColumn("votes", F.count_if(known > 0).over(its_month))
         .withColumn("by_weekday", _effect(trend, weekday))
         .withColumn("by_monthday", _effect(trend * F.col("by_weekday"), monthday))
         .withColumn("by_weekday", _effect(trend * F.col("by_monthday"), weekday))
         .withColumn("seasonality", F.expr("by_weekday * by_monthday"))
+        .withColumn("level", F.when(is_recent, weekly_level))
         .select(
             "txntype",
             F.expr("day AS forecast_date"),
             "actual_rows",
-            F.avg(recent_rows).over(Window.partitionBy("txntype", weekday)).alias("baseline_rows"),
-            (level * seasonality).alias("forecast_rows"),
+            F.avg(F.when(is_recent, known)).over(_among(weekday)).alias("baseline_rows"),
+            (F.median("level").over(_among()) * seasonality).alias("forecast_rows"),
         )
         .where(f"forecast_date >= {start}")
     )
 
 
-def _sum(value: Column, *within: Column) -> Column:
-    return F.sum(value).over(Window.partitionBy("txntype", *within))
+def _among(*alike: Column) -> WindowSpec:
+    return Window.partitionBy("txntype", *alike)
 
 
 def _effect(expected: Column, kind_of_day: Column) -> Column:
     """How the known counts on such days compare with what was ``expected`` of them."""
-    seen, foreseen = _sum(F.col("known"), kind_of_day), _sum(expected, kind_of_day)
-    return F.coalesce((seen + _PRIOR_ROWS) / (foreseen + _PRIOR_ROWS), F.lit(1.0))
+    ratio = (F.col("known") + _PRIOR_ROWS) / (expected + _PRIOR_ROWS)
+    return F.coalesce(F.percentile(ratio, 0.5, F.col("votes")).over(_among(kind_of_day)), F.lit(1))
 
 
 def _daily_counts(txns: DataFrame, start: str) -> DataFrame:
-    """``actual_rows`` on every day up to the month's end, for each type seen before ``start``."""
+    """``actual_rows`` of each type seen before ``start``, on every day of the months that matter.
+
+    Those are the forecast month, the recent ones, and all earlier ones in which the type has rows.
+    """
     counts = checkpoint_if_large(
         txns.where(is_billable() & F.isnotnull("txntype") & F.isnotnull(CREATED))
         .groupBy("txntype", date_of(CREATED).alias("day"))
         .agg(F.count("*").alias("actual_rows"))
     )
-    days = f"sequence(least(first_day, {start} - {RECENT_DAYS}), last_day({start}))"
+    recent = f"sequence(trunc({start} - {RECENT_DAYS}, 'month'), {start}, INTERVAL 1 MONTH)"
     return (
-        counts.groupBy("txntype")
-        .agg(F.min("day").alias("first_day"))
-        .where(f"first_day < {start}")
-        .selectExpr("txntype", f"explode({days}) AS day")
+        counts.where(f"day < {start}")
+        .selectExpr("txntype", f"explode(array_append({recent}, trunc(day, 'month'))) AS month")
+        .distinct()
+        .selectExpr("txntype", "month", "explode(sequence(0, day(last_day(month)) - 1)) AS days")
+        .selectExpr("txntype", "month + days AS day")
         .join(counts, ["txntype", "day"], "left")
         .fillna(0, ["actual_rows"])
     )

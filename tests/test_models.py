@@ -17,7 +17,7 @@ from ledgermart.models.forecast import daily_volume_forecast
 from ledgermart.models.segments import USAGE_SHARES, wallet_segments
 from ledgermart.plain_sql import plain_sql
 from ledgermart.sources.catalog import open_sources
-from ledgermart.sources.transactions import CREATED
+from ledgermart.sources.transactions import CREATED, is_billable
 from tests.comparison import assert_matches_sql, assert_same_frames, data_folder, run_sql
 from tests.made_up import txn, write_sources
 
@@ -96,16 +96,23 @@ def test_models_learn_nothing_from_after_their_cutoff(spark, odd):
         assert all(0 < probability < 1 for probability in real.values())
 
 
-def test_the_forecast_keeps_up_with_the_weekday_mean(spark, year):
-    forecast = daily_volume_forecast(spark, year)
+@pytest.mark.parametrize("placeholder_years", [[], [1, 1900, 1970]])
+def test_the_forecast_keeps_up_with_the_weekday_mean(spark, year, placeholder_years):
+    sources = open_sources(spark, year)
+    times = ", ".join(f"TIMESTAMP_NTZ '{no:04}-01-01'" for no in placeholder_years)
+    strays = sources["txn_dim"].where(is_billable()).dropDuplicates(["txntype"])
+    strays = strays.withColumn(CREATED, F.expr(f"explode(array({times}))"))
+    with_strays = sources.replacing(txn_dim=sources["txn_dim"].union(strays))
+    forecast = daily_volume_forecast(spark, with_strays)
     actual, baseline, ours = columns(forecast, "actual_rows", "baseline_rows", "forecast_rows")
     assert np.abs(ours - actual).sum() <= 1.1 * np.abs(baseline - actual).sum()
 
 
-def test_the_forecast_repeats_paydays_but_not_a_burst(spark, tmp_path):
+@pytest.mark.parametrize("burst", [datetime(2024, 6, 12), datetime(2024, 11, 12)])
+def test_the_forecast_repeats_paydays_but_not_a_burst(spark, tmp_path, burst):
     days = [datetime(2024, 1, 1) + timedelta(days=no) for no in range(335)]
     times = [day for day in days for _ in range(50 if day.day == 25 else 10)]
-    times += [datetime(2024, 6, 12)] * 2_000
+    times += [burst] * 2_000
     txns = [txn(str(no), **{CREATED: time}) for no, time in enumerate(times)]
     for row in daily_volume_forecast(spark, write_sources(tmp_path, txn_dim=txns)).collect():
         usual = 50 if row.forecast_date.day == 25 else 10
@@ -179,9 +186,17 @@ def test_planted_anomalies_score_highest_and_name_their_cause(spark, tmp_path):
     ranked = scored.orderBy(F.desc("anomaly_score")).collect()
     assert len(ranked) == len(txns) and ranked[-1].txn_key == "blank"
     assert all(row.txn_key == row.main_cause for row in ranked[:3])
+    assert ranked[-1].main_cause is None
     assert ranked[2].anomaly_score > 2 * ranked[3].anomaly_score
 
 
+def test_transactions_without_a_wallet_are_judged_by_their_peers_alone(spark, tmp_path):
+    txns = [txn(f"known{no}", walletdetailsid="w", amount=20.0) for no in range(90)]
+    txns += [txn(f"unknown{no}", amount=9_000.0) for no in range(10)]
+    scored = txn_anomaly_scores(spark, write_sources(tmp_path, txn_dim=txns))
+    assert scored.where("walletdetailsid IS NULL").first().amount_z == pytest.approx(3)
+
+
 def test_every_odd_transaction_gets_a_finite_anomaly_score(spark, odd, as_if_huge):
     scored = txn_anomaly_scores(spark, odd).where("anomaly_score < double('Infinity')")
     latest = f"SELECT id AS txn_key FROM ({plain_sql('latest_txns')})"
