@@ -2,6 +2,7 @@
 
 ``get_json_object`` is too forgiving for a join key: it accepts single quotes and trailing
 text, rewrites numbers (1.50 becomes 1.5) and returns objects and booleans as if they were text.
+Spark's parser takes text that nests about 1,000 levels deep for invalid, and so does this module.
 """
 
 import re
@@ -17,6 +18,8 @@ _STRICT = {
 _SPACE = r"[ \t\r\n]*+"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _PLAIN_TEXT = r'[^"\\\x00-\x1f]*+'
+# Put before a usable value, since the parser hands over values of any kind as text.
+_USABLE = "="
 
 
 def _checked(field: str) -> str:
@@ -25,19 +28,30 @@ def _checked(field: str) -> str:
     return field
 
 
+def _prepared(text: Column, field: str) -> Column:
+    """``text``, as valid or invalid as before, with the field's strings and numbers marked."""
+    spelt = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in field)
+    key = f'("{spelt}"{_SPACE}:{_SPACE})'
+    rewrites = {
+        f'{key}"': f'$1"{_USABLE}',
+        f"{key}({_NUMBER})": f'$1"{_USABLE}$2"',
+        # A null value must not look like a missing key.
+        f"{key}null": "$1false",
+        # The parser refuses very long numbers, so those outside strings are cut short.
+        r'("(?:[^"\\]++|\\.)*+"?)|([0-9]{2})[0-9]++': "$1$2",
+    }
+    for pattern, replacement in rewrites.items():
+        text = F.regexp_replace(text, pattern, replacement)
+    return text
+
+
 def _parse(text: Column, field: str) -> Column:
     """Parse ``text`` as a member of an object, so that any kind of JSON value is validated."""
-    # Quoting a number before parsing keeps it as it was written. Its key may be spelt in escapes.
-    key = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in _checked(field))
-    quoted = F.regexp_replace(text, f'("{key}"{_SPACE}:{_SPACE})({_NUMBER})', '$1"$2"')
     opening = F.when(text.rlike(rf"\A{_SPACE}\{{"), '{"object":').otherwise('{"other":')
-    schema = f"object struct<`{field}`: variant>, broken string"
-    return F.from_json(F.concat(opening, quoted, F.lit("}")), schema, _STRICT)
-
-
-def _is_one_value(column: str) -> str:
-    """SQL that catches what ``_parse`` lets through: more text after the first value."""
-    return f"json_array_length('[' || `{column}` || ']') = 1"
+    schema = f"object struct<`{field}`: string>, broken string"
+    # The parser would let more text after the first value through.
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(is_one_value, F.from_json(F.concat(opening, text, F.lit("}")), schema, _STRICT))
 
 
 def _flat_object_pattern(field: str) -> str:
@@ -55,14 +69,8 @@ def with_json_field(rows: DataFrame, column: str, field: str, value: str) -> Dat
     can't hold the field is skipped and flat objects are read by a pattern, since parsing costs
     several times as much.
     """
-    needs_parsing = F.expr(f"_flat = '' AND {_is_one_value(column)}")
     may_hold_field = F.expr(rf"contains(`{column}`, '{field}') OR contains(`{column}`, r'\u00')")
-    flat = F.regexp_extract(column, _flat_object_pattern(_checked(field)), 1)
-    return (
-        rows.withColumn("_flat", F.when(may_hold_field, flat))
-        .withColumn("_json", F.when(needs_parsing, _parse(F.col(column), field)))
-        .selectExpr("* EXCEPT (_flat, _json)", f"if(_flat = '', {_value(field)}, _flat) AS {value}")
-    )
+    return _read(rows, F.when(may_hold_field, F.col(column)), field, value).drop("_json")
 
 
 def with_json_diagnosis(
@@ -72,21 +80,27 @@ def with_json_diagnosis(
 
     The problems are 'absent', 'invalid', 'not_object', 'no_key' and 'unusable'.
     """
-    parsed = F.when(F.expr(_is_one_value(column)), _parse(F.col(column), field))
     reason = f"""
         CASE WHEN `{column}` IS NULL THEN 'absent'
+             WHEN {value} IS NOT NULL THEN NULL
              WHEN _json IS NULL OR _json.broken IS NOT NULL THEN 'invalid'
              WHEN _json.object IS NULL THEN 'not_object'
              WHEN _json.object.`{field}` IS NULL THEN 'no_key'
-             WHEN {value} IS NULL THEN 'unusable' END"""
-    return (
-        rows.withColumn("_json", parsed)
-        .withColumn(value, F.expr(_value(field)))
-        .selectExpr("* EXCEPT (_json)", f"{reason} AS {problem}")
-    )
+             ELSE 'unusable' END"""
+    read = _read(rows, F.col(column), field, value)
+    return read.selectExpr("* EXCEPT (_json)", f"{reason} AS {problem}")
 
 
-def _value(field: str) -> str:
+def _read(rows: DataFrame, text: Column, field: str, value: str) -> DataFrame:
+    """Add ``value``, and ``_json`` where it took the parser to read ``text``."""
     found = f"_json.object.`{field}`"
-    is_text = f"_json.broken IS NULL AND schema_of_variant({found}) = 'STRING'"
-    return f"if({is_text}, CAST({found} AS string), NULL)"
+    is_usable = f"_json.broken IS NULL AND startswith({found}, '{_USABLE}')"
+    return (
+        rows.withColumn("_flat", F.regexp_extract(text, _flat_object_pattern(_checked(field)), 1))
+        .withColumn("_json", F.when(F.col("_flat") == "", _prepared(text, field)))
+        .withColumn("_json", _parse(F.col("_json"), field))
+        .selectExpr(
+            "* EXCEPT (_flat)",
+            f"if(_flat = '', if({is_usable}, substr({found}, 2), NULL), _flat) AS {value}",
+        )
+    )

@@ -90,6 +90,14 @@ JSON_TEXTS = [
     '{"a": {"id": 1}}',
     '{"a": {"id": 1}, "b": [{"id": 2}, []], "id": 3}',
     '{"a": [[[[{"id": 1}]]]], "id": "deep"}',
+    '{"id": {"a": 1, "a": 2}}',
+    '{"id": "=", "a": {"b": 1, "b": 2}}',
+    '{"id": nullable}',
+    '{"id": "1", "a": ' + "9" * 1200 + "}",
+    '{"id": "1", "a": [0.' + "9" * 1200 + "]}",
+    '{"id": "1", "a": [0' + "9" * 1200 + "]}",
+    '{"id": ' + "9" * 1200 + "}",
+    '{"id": "1", "a": ' + "[" * 900 + "]" * 900 + "}",
     '{"a": [1, ], "id": "1"}',
     '{"a": {"b"}, "id": "1"}',
     r'{"note": "\"id\": 5", "id": "6"}',
