@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -47,12 +48,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 def load(args: argparse.Namespace) -> None:
     """Build the fact if it is absent, else load the new transactions."""
     sources, target = _open(args)
-    report_unreadable_fees(sources, f"{args.warehouse}/unreadable_fees", args.strict_fees)
-    if args.lookback_hours is None:
-        run = run_load(target, sources, args.clock, args.full_refresh)
-    else:
-        lookback = timedelta(hours=args.lookback_hours)
-        run = run_lookback_load(target, sources, args.clock, args.full_refresh, lookback)
+    quarantine = f"{args.warehouse}/unreadable_fees"
+    check_fees = partial(report_unreadable_fees, output_dir=quarantine, strict=args.strict_fees)
+    start = run_load
+    if args.lookback_hours is not None:
+        start = partial(run_lookback_load, lookback=timedelta(hours=args.lookback_hours))
+    run = start(target, sources, args.clock, args.full_refresh, inspect=check_fees)
     RunLog(target.spark, f"{args.warehouse}/runs").record(run, target)
     log.info("%s run with mark %s", run.mode, run.mark)
     _publish(target, args)

@@ -1,5 +1,6 @@
 """Making the fact rows of some transactions at a cost that follows their number."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,11 +10,16 @@ from ledgermart.operators.joins import keep_matching
 from ledgermart.operators.sizing import is_small
 from ledgermart.plans.fact import transaction_fact
 from ledgermart.sources.catalog import Sources
-from ledgermart.sources.transactions import is_billable
+from ledgermart.sources.transactions import is_billable, with_all_versions
 from ledgermart.storage.scratch import checkpoint, checkpoint_if_large
 
+# Is shown the sources that a batch is made from, and may refuse them by raising.
+Inspection = Callable[[Sources], None]
 
-def fact_rows_of(txns: DataFrame, sources: Sources, clock: datetime) -> DataFrame:
+
+def fact_rows_of(
+    txns: DataFrame, sources: Sources, clock: datetime, inspect: Inspection | None = None
+) -> DataFrame:
     """The fact rows of ``txns``, some rows of the transaction source.
 
     They equal the rows that a full build gives them: charges come from all their versions.
@@ -21,23 +27,27 @@ def fact_rows_of(txns: DataFrame, sources: Sources, clock: datetime) -> DataFram
     txns = checkpoint_if_large(txns)
     billable = sources["txn_dim"].where(is_billable()).drop("clientdetails")
     charged = _referred_to(billable, "txndetailsid", txns, "txndetailsid")
-    return transaction_fact(_narrowed(sources, txns, charged), clock, txns=txns)
+    return transaction_fact(_narrowed(sources, txns, charged, inspect), clock, txns=txns)
 
 
-def fact_rows_of_all_versions(txns: DataFrame, sources: Sources, clock: datetime) -> DataFrame:
+def fact_rows_of_all_versions(
+    txns: DataFrame, sources: Sources, clock: datetime, inspect: Inspection | None = None
+) -> DataFrame:
     """The fact rows of ``txns`` and of the other versions, whose charges they may have changed."""
     versions = checkpoint(with_all_versions(txns, sources["txn_dim"]))
-    return transaction_fact(_narrowed(sources, versions, versions), clock)
+    return fact_rows_of_whole_transactions(versions, sources, clock, inspect)
 
 
-def with_all_versions(txns: DataFrame, history: DataFrame) -> DataFrame:
-    """``txns``, which are rows of ``history``, and all other versions of their transactions."""
-    transactions = checkpoint_if_large(txns.select("txndetailsid"))
-    related = keep_matching(history, transactions, ["txndetailsid"])
-    return related.unionByName(txns.where("txndetailsid IS NULL"))
+def fact_rows_of_whole_transactions(
+    versions: DataFrame, sources: Sources, clock: datetime, inspect: Inspection | None = None
+) -> DataFrame:
+    """The fact rows of stored ``versions``, among which no version of a transaction is missing."""
+    return transaction_fact(_narrowed(sources, versions, versions, inspect), clock)
 
 
-def _narrowed(sources: Sources, txns: DataFrame, charged: DataFrame) -> Sources:
+def _narrowed(
+    sources: Sources, txns: DataFrame, charged: DataFrame, inspect: Inspection | None
+) -> Sources:
     """``sources`` cut down to the parties of ``txns`` and the versions ``charged`` with details."""
 
     def bank_details() -> dict[str, DataFrame]:
@@ -60,6 +70,8 @@ def _narrowed(sources: Sources, txns: DataFrame, charged: DataFrame) -> Sources:
     narrowed = sources.replacing(txn_dim=charged)
     for tables in run_together(sources.spark, bank_details, payouts, parties):
         narrowed = narrowed.replacing(**tables)
+    if inspect:
+        inspect(narrowed)
     return narrowed
 
 

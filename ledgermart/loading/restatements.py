@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ledgermart.functions.money import total
 from ledgermart.functions.timestamps import wall_clock
 from ledgermart.loading.batches import fact_rows_of
-from ledgermart.loading.runs import HELD_MARK, run_load, target_mark
-from ledgermart.loading.target import FactTable
+from ledgermart.loading.runs import checked_target, run_load
+from ledgermart.loading.target import MARK, FactTable
 from ledgermart.operators.joins import keep_matching
 from ledgermart.plans.clock import DEFAULT_CLOCK
 from ledgermart.sources.catalog import SourceLocation, Sources, open_sources
@@ -24,8 +24,8 @@ def reload_transactions(
     target: FactTable, sources: Sources, txns: DataFrame, clock: datetime
 ) -> Commit | None:
     """Replace the stored rows of ``txns`` by new ones, however many either side has per key."""
-    notes = {HELD_MARK: target_mark(target).isoformat()}
-    return target.upsert(fact_rows_of(txns, sources, clock), notes)
+    notes = {MARK: target.mark().isoformat()}
+    return target.upsert(fact_rows_of(txns, sources, clock), notes, ids_follow_keys=True)
 
 
 def backfill_month(
@@ -118,7 +118,7 @@ def fact_key_upsert(
 ) -> DataFrame:
     """The fact in ``<output_dir>/fact``, built first if absent, rid of outdated client versions."""
     sources = open_sources(spark, source)
-    target = FactTable(spark, f"{output_dir or new_folder(spark, 'build')}/fact")
+    target = checked_target(sources, output_dir or new_folder(spark, "build"))
     if not target.exists():
         run_load(target, sources, min(clock, DEFAULT_CLOCK))
     drop_outdated_clients(target, sources, clock)

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from ledgermart.functions.money import total
 from ledgermart.functions.timestamps import wall_clock
-from ledgermart.loading.runs import Run
+from ledgermart.loading.runs import INCREMENTAL, Run
 from ledgermart.loading.target import FactTable
 from ledgermart.storage.table import VersionedTable
 
-_RUNS = "runs"
+_RUNS, _TARGET_VERSION = "runs", "target_version"
 
 
 class RunLog(VersionedTable):
@@ -22,18 +22,15 @@ class RunLog(VersionedTable):
 
     def record(self, run: Run, target: FactTable) -> None:
         """Add the row for ``run``, which has just ended on ``target``."""
-        states = {"stored": target.read()}
+        tagged = self._stored(run, target)
         if run.commit:
-            states["deleted"], states["inserted"] = target.changes(run.commit)
-        tagged = (
-            rows.selectExpr(f"'{state}' AS state", "txn_key", "total_profit")
-            for state, rows in states.items()
-        )
+            deleted, inserted = target.changes(run.commit)
+            tagged += [_tagged(deleted, "deleted"), _tagged(inserted, "inserted")]
         figures = reduce(DataFrame.union, tagged).agg(
             F.expr("count(DISTINCT if(state = 'inserted', txn_key, NULL)) AS batch_txns"),
             F.expr("count_if(state = 'inserted') AS rows_inserted"),
             F.expr("count_if(state = 'deleted') AS rows_deleted"),
-            F.expr("count_if(state = 'stored') AS target_rows"),
+            F.expr("coalesce(sum(weight) FILTER (WHERE state = 'stored'), 0) AS target_rows"),
             total("total_profit", where=F.expr("state = 'stored'")).alias("target_profit"),
         )
         run_no = self.note(_RUNS, 0) + 1
@@ -45,4 +42,22 @@ class RunLog(VersionedTable):
             mark.alias("mark"),
             "*",
         )
-        self.append(entry, {_RUNS: run_no})
+        self.append(entry, {_RUNS: run_no, _TARGET_VERSION: target.head.version})
+
+    def _stored(self, run: Run, target: FactTable) -> list[DataFrame]:
+        """Rows that add up to the target: for an increment, the last totals and all changes since."""
+        logged = self.note(_TARGET_VERSION)
+        if logged is None or run.mode != INCREMENTAL:
+            return [_tagged(target.read(), "stored")]
+        _, last = self.changes(self.head)
+        totals = last.selectExpr("*", "string(NULL) AS txn_key", "target_profit AS total_profit")
+        parts = [_tagged(totals, "stored", "target_rows")]
+        for version in range(logged + 1, target.head.version + 1):
+            removed, added = target.changes(target.commit_at(version))
+            undone = removed.withColumn("total_profit", F.negative("total_profit"))
+            parts += [_tagged(undone, "stored", "-1"), _tagged(added, "stored")]
+        return parts
+
+
+def _tagged(rows: DataFrame, state: str, weight: str = "1") -> DataFrame:
+    return rows.selectExpr(f"'{state}' AS state", f"{weight} AS weight", "txn_key", "total_profit")

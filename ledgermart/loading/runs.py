@@ -4,6 +4,7 @@ Every run is one commit of the target. One that is stopped has changed neither r
 and is restarted simply by calling it again.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
@@ -13,20 +14,20 @@ from pyspark.sql import functions as F
 
 from ledgermart.functions.timestamps import wall_clock
 from ledgermart.loading.batches import fact_rows_of, fact_rows_of_all_versions
-from ledgermart.loading.target import FactTable
+from ledgermart.loading.target import MARK, FactTable
 from ledgermart.operators.concurrency import run_together
-from ledgermart.plans.clock import BEGINNING, DEFAULT_CLOCK
+from ledgermart.plans.clock import BEGINNING, DEFAULT_CLOCK, load_stamp
 from ledgermart.plans.fact import transaction_fact
 from ledgermart.quality.fact_integrity import require_foreign_keys
 from ledgermart.quality.values import report_unreadable_fees
 from ledgermart.sources.catalog import SourceLocation, Sources, open_sources
 from ledgermart.storage.scratch import new_folder, short_lived_checkpoints
-from ledgermart.storage.table import Commit
+from ledgermart.storage.table import Commit, Notes
 
 CREATE, INCREMENTAL, FULL_REFRESH = "create", "incremental", "full_refresh"
 
-# Notes that are committed with the target's rows.
-SOURCE_MARK, HELD_MARK = "source_mark", "held_mark"
+# The note in which a lookback load commits the greatest source ``loaddate`` that it saw.
+SOURCE_MARK = "source_mark"
 
 DEFAULT_LOOKBACK = timedelta(hours=72)
 
@@ -41,25 +42,38 @@ class Run:
     commit: Commit | None
 
 
+def _accept(sources: Sources, complete: bool) -> None:
+    """The inspection that refuses nothing."""
+
+
 @short_lived_checkpoints()
 def run_load(
-    target: FactTable, sources: Sources, clock: datetime, full_refresh: bool = False
+    target: FactTable,
+    sources: Sources,
+    clock: datetime,
+    full_refresh: bool = False,
+    *,
+    inspect: Callable[..., None] = _accept,
 ) -> Run:
     """Build the target in full if it is absent or a refresh is asked for, else load what is new.
 
     New are the transactions loaded strictly after the target's greatest ``loaddate``. That is
     local time and the source's is UTC, so rows loaded within three hours after a run are never
     picked up, nor are rows without a loaddate. ``run_lookback_load`` has neither gap.
+
+    Before anything is written, ``inspect(sources, complete=...)`` is shown the sources: complete
+    for a full build, and for an increment with the large ones cut down to what it refers to.
     """
     target.refresh()
     if full_refresh or not target.exists():
-        return _rebuild(target, sources, clock)
-    mark = target_mark(target)
+        inspect(sources, complete=True)
+        return _rebuild(target, sources, clock, {})
+    mark = target.mark()
     new = sources["txn_dim"].where(F.col("loaddate") > wall_clock(mark))
     if new.isEmpty():
         return Run(INCREMENTAL, clock, mark, None)
-    batch = fact_rows_of(new, sources, clock)
-    return Run(INCREMENTAL, clock, mark, target.upsert(batch, {HELD_MARK: None}))
+    batch = fact_rows_of(new, sources, clock, partial(inspect, complete=False))
+    return Run(INCREMENTAL, clock, mark, _top_up(target, batch, clock, {}))
 
 
 @short_lived_checkpoints()
@@ -69,22 +83,28 @@ def run_lookback_load(
     clock: datetime,
     full_refresh: bool = False,
     lookback: timedelta = DEFAULT_LOOKBACK,
+    *,
+    inspect: Callable[..., None] = _accept,
 ) -> Run:
     """Like ``run_load``, but marking by the source's own ``loaddate`` and looking back from it.
 
     Rows loaded after the mark minus ``lookback``, or without a loaddate, are rebuilt together
     with all other versions of their transactions, whose charges they may have changed. The mark
-    is committed with the rows, so it advances only when they are stored.
+    is committed with the rows, so it advances only when they are stored. Rows dated after
+    ``clock`` wait for a later run, so that one of them can't move the mark past rows yet to come.
     """
     target.refresh()
-    history = sources["txn_dim"]
-    notes = {SOURCE_MARK: newest_loaddate(history).isoformat()}
+    loaded = F.col("loaddate")
+    history = sources["txn_dim"].where(loaded.isNull() | (loaded <= wall_clock(clock)))
+    sources = sources.replacing(txn_dim=history)
     if full_refresh or not target.exists():
-        return _rebuild(target, sources, clock, notes)
-    mark = datetime.fromisoformat(target.note(SOURCE_MARK, BEGINNING.isoformat()))
-    recent = history.where(F.isnull("loaddate") | (F.col("loaddate") > wall_clock(mark - lookback)))
-    batch = fact_rows_of_all_versions(recent, sources, clock)
-    return Run(INCREMENTAL, clock, mark, target.upsert(batch, notes))
+        inspect(sources, complete=True)
+        return _rebuild(target, sources, clock, _source_mark(history, BEGINNING))
+    mark = min(datetime.fromisoformat(target.note(SOURCE_MARK, BEGINNING.isoformat())), clock)
+    recent = history.where(loaded.isNull() | (loaded > wall_clock(mark - lookback)))
+    notes = _source_mark(recent, mark)
+    batch = fact_rows_of_all_versions(recent, sources, clock, partial(inspect, complete=False))
+    return Run(INCREMENTAL, clock, mark, _top_up(target, batch, clock, notes))
 
 
 def checked_target(sources: Sources, output_dir: str, **layout: str | bool) -> FactTable:
@@ -120,23 +140,18 @@ def fact_full_build(
     return target.read()
 
 
-def target_mark(target: FactTable) -> datetime:
-    """The target's greatest ``loaddate``, not counting rows restated since the last load.
+def _source_mark(seen: DataFrame, previous: datetime) -> Notes:
+    newest = seen.agg(F.max("loaddate")).first()[0]
+    return {SOURCE_MARK: max(newest or previous, previous).isoformat()}
 
-    A restatement takes up no new transactions, so it holds the mark where it found it.
-    """
-    held = target.note(HELD_MARK)
-    return datetime.fromisoformat(held) if held else newest_loaddate(target.read())
 
+def _top_up(target: FactTable, batch: DataFrame, clock: datetime, notes: Notes) -> Commit | None:
+    mark = max(target.mark(), load_stamp(clock))
+    return target.upsert(batch, {**notes, MARK: mark.isoformat()}, ids_follow_keys=True)
 
-def newest_loaddate(rows: DataFrame) -> datetime:
-    """The greatest ``loaddate`` as a value, so that a filter on it reaches the Parquet scan."""
-    return rows.agg(F.max("loaddate")).first()[0] or BEGINNING
 
-
-def _rebuild(
-    target: FactTable, sources: Sources, clock: datetime, notes: dict | None = None
-) -> Run:
+def _rebuild(target: FactTable, sources: Sources, clock: datetime, notes: Notes) -> Run:
     mode = FULL_REFRESH if target.exists() else CREATE
-    notes = {HELD_MARK: None, **(notes or {})}
-    return Run(mode, clock, None, target.replace(transaction_fact(sources, clock), notes))
+    mark = BEGINNING if sources["txn_dim"].isEmpty() else load_stamp(clock)
+    commit = target.replace(transaction_fact(sources, clock), {**notes, MARK: mark.isoformat()})
+    return Run(mode, clock, None, commit)

@@ -2,20 +2,24 @@
 
 from collections.abc import Sequence
 from dataclasses import astuple
-from functools import partial
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.functions.money import total
-from ledgermart.operators.constraints import SchemaDriftError, require_primary_key
+from ledgermart.operators.constraints import SchemaDriftError
+from ledgermart.plans.clock import BEGINNING
 from ledgermart.plans.fact import FACT_SCHEMA
-from ledgermart.storage.table import Check, VersionedTable
+from ledgermart.storage.table import Check, Commit, Notes, VersionedTable
 
 # Date keys read yyyymmdd. Late changes cluster in recent months, and so do the rewrites.
 BY_MONTH = "date_txn_created_key div 100"
 BY_DAY = "date_txn_created_key"
 
+# The note in which a load commits the ``loaddate`` of its rows.
+MARK = "mark"
+
 _VERDICT = "struct<accepted boolean, column_name string, expected_type string, found_type string>"
 
 
@@ -23,7 +27,8 @@ class FactTable(VersionedTable):
     """The fact at ``path``, upserted by ``txn_key``.
 
     It refuses batches whose columns are not exactly those of ``FACT_SCHEMA`` before writing
-    them, and batches with a null or repeated ``id``, or failing ``checks``, before publishing.
+    them, and batches that would leave it with a null or repeated ``id``, or that fail ``checks``,
+    before publishing. Its files are ordered by creation day.
     """
 
     def __init__(
@@ -34,8 +39,21 @@ class FactTable(VersionedTable):
         checks: Sequence[Check] = (),
         keys_never_move: bool = False,
     ):
-        checks = [partial(require_primary_key, key="id"), *checks]
-        super().__init__(spark, path, "txn_key", partition, FACT_SCHEMA, checks, keys_never_move)
+        layout = {"keys_never_move": keys_never_move, "primary_key": "id", "cluster": BY_DAY}
+        super().__init__(spark, path, "txn_key", partition, FACT_SCHEMA, checks, **layout)
+
+    def mark(self) -> datetime:
+        """The greatest ``loaddate`` that a load has written. Restatements leave it where it is.
+
+        Only a table that no load has written to yet is scanned for it.
+        """
+        if noted := self.note(MARK):
+            return datetime.fromisoformat(noted)
+        return self.read().agg(F.max("loaddate")).first()[0] or BEGINNING
+
+    def replace(self, rows: DataFrame, notes: Notes | None = None) -> Commit:
+        """Make ``rows`` the whole table, and forget the mark of those that it held."""
+        return super().replace(rows, {MARK: None, **(notes or {})})
 
     def offer(self, batch: DataFrame) -> DataFrame:
         """Upsert ``batch`` unless its columns have drifted, and report instead of raising.

@@ -11,20 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.operators.hot_keys import HotKeys, key_hash
-from ledgermart.operators.sizing import (
-    KEY_FILTER_WORDS,
-    estimated_bytes,
-    fits_broadcast,
-    is_small,
-    setting,
-    shuffle_width,
-)
-
-# A filter made from one side's keys pays for itself once the other side is this much larger.
+from ledgermart.operators.hot_keys import HotKeys
+from ledgermart.operators.sizing import estimated_bytes, fits_broadcast, is_small, shuffle_width
+
+# Finding the bounds of one side's keys pays for itself once the other side is this much larger.
 _SELECTIVE_RATIO = 4
-# It gets a 64-bit word for this many bytes of wanted keys, which is a handful of them.
-_KEY_BYTES_PER_WORD = 32
 
 
 def lookup(
@@ -78,7 +69,11 @@ def arranged_for_lookups(hot: HotKeys) -> DataFrame:
 
 
 def keep_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose ``keys`` occur in ``others``."""
+    """The rows whose ``keys`` occur in ``others``.
+
+    Where a batch meets a long history, the history is filtered by the batch's bounds. Such a filter
+    also lets Spark add a runtime Bloom filter of its own ahead of the shuffle.
+    """
     others = others.select(*keys)
     if not is_small(rows) and _is_much_smaller(others, rows.select(*keys)):
         rows = _within_bounds(rows, others, keys[0])
@@ -90,32 +85,12 @@ def drop_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Da
     return _filter_by_keys(rows, others.select(*keys), "left_anti")
 
 
-def split_by_key_filter(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that may have one of the ``wanted`` keys, and those that surely don't.
-
-    They are told apart without a shuffle, by a Bloom filter whose size has a fixed limit.
-    """
-    needed = estimated_bytes(wanted) // _KEY_BYTES_PER_WORD + 1
-    words = min(needed, setting(rows.sparkSession, KEY_FILTER_WORDS))
-    hashed = key_hash(rows, wanted.columns)
-    word = f"pmod({hashed} >> 18, {words})"
-    bits = " | ".join(f"(1L << int(({hashed} >> {shift}) & 63))" for shift in (0, 6, 12))
-    bloom = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    bloom, is_set = F.broadcast(bloom), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
-    return rows.join(bloom, is_set, "left_semi"), rows.join(bloom, is_set, "left_anti")
-
-
 def _filter_by_keys(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-    """Where a batch meets a long history, on either side, the history is scanned, not shuffled."""
     keys = others.columns
     if fits_broadcast(others):
         return _join(rows, F.broadcast(others), keys, how, []).select(*rows.columns)
-    hot, own, others = HotKeys(rows, keys), rows.select(*keys), _with_keys(others, keys)
-    if _is_much_smaller(own, others):
-        others, _ = split_by_key_filter(others, own)
-    elif _is_much_smaller(others, own) and how == "left_semi":
-        rows, _ = split_by_key_filter(rows, others)
-    return _salted_join(rows, others.distinct(), keys, how, [], hot, None).select(*rows.columns)
+    hot, others = HotKeys(rows, keys), _with_keys(others, keys).distinct()
+    return _salted_join(rows, others, keys, how, [], hot, None).select(*rows.columns)
 
 
 def _is_much_smaller(rows: DataFrame, others: DataFrame) -> bool:

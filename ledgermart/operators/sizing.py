@@ -1,13 +1,15 @@
 """Size checks that choose between the plain and the skew-proof way to run an operator."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SMALL_INPUT_BYTES = "spark.ledgermart.smallInputBytes"
 ALWAYS_BROADCAST_BYTES = "spark.ledgermart.alwaysBroadcastBytes"
 HOT_KEY_ROWS = "spark.ledgermart.hotKeyRows"
-KEY_FILTER_WORDS = "spark.ledgermart.keyFilterWords"
+FILE_ROWS = "spark.ledgermart.fileRows"
 
 _DEFAULTS = {
     # One task can take all of an input this size, so its keys are not worth measuring.
@@ -16,11 +18,13 @@ _DEFAULTS = {
     ALWAYS_BROADCAST_BYTES: 64 * 2**10,
     # A key with more rows than this is split over several tasks.
     HOT_KEY_ROWS: 100_000,
-    # A broadcast Bloom filter has at most this many rows of 16 bytes, good for 25 million keys.
-    KEY_FILTER_WORDS: 2**21,
+    # A table's files hold at most this many rows, which is what replacing one row may copy.
+    FILE_ROWS: 500_000,
 }
 _UNKNOWN_SIZE = 2**63 - 1
 
+_fixed_tables: ContextVar[set[int] | None] = ContextVar("fixed_tables", default=None)
+
 
 def setting(spark: SparkSession, name: str) -> int:
     """The session's value for one of the settings above."""
@@ -49,12 +53,25 @@ def is_tiny(rows: DataFrame) -> bool:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are tiny, or their size is within the session's broadcast limit."""
+    fixed = _fixed_tables.get()
+    if fixed is not None and any(table.semanticHash() not in fixed for table in _tables(rows)):
+        return False
     if is_tiny(rows):
         return True
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(rows) <= limit
 
 
+@contextmanager
+def expecting_growth(fixed: Iterable[DataFrame]) -> Iterator[None]:
+    """For plans that outlive today's sizes: only what derives from ``fixed`` fits a broadcast."""
+    token = _fixed_tables.set({table.semanticHash() for rows in fixed for table in _tables(rows)})
+    try:
+        yield
+    finally:
+        _fixed_tables.reset(token)
+
+
 def is_small(rows: DataFrame, weight: int = 1) -> bool:
     """Whether every table behind ``rows`` is small, even ``weight`` times over.
 
@@ -70,5 +87,9 @@ def has_known_size(rows: DataFrame) -> bool:
 
 
 def _table_sizes(rows: DataFrame) -> Iterator[int]:
+    return (table.stats().sizeInBytes() for table in _tables(rows))
+
+
+def _tables(rows: DataFrame) -> Iterator:
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return (tables.apply(no).stats().sizeInBytes() for no in range(tables.size()))
+    return (tables.apply(no) for no in range(tables.size()))

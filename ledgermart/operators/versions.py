@@ -1,18 +1,14 @@
 """Reducing append-only copies of a record to its newest state."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermart.operators.hot_keys import HotKeys
-from ledgermart.operators.joins import lookup
-
 
 def newest_rows(rows: DataFrame, key: str, stamp: str = "loaddate") -> DataFrame:
-    """The distinct rows that have their non-null ``key``'s greatest ``stamp``, null lowest.
+    """The distinct rows that have their ``key``'s greatest ``stamp``, null lowest.
 
     Rows that tie on the stamp and differ otherwise are all kept. Copies collapse before the
     shuffle, so a record that was sent a billion times costs no more than any other.
     """
-    newest = rows.groupBy(key).agg(F.max(stamp).alias("_newest"))
-    stamped = lookup(rows.distinct(), newest, [key], few_per_key=True, hot=HotKeys(rows, [key]))
-    return stamped.where(f"`{stamp}` <=> _newest").drop("_newest")
+    place = F.rank().over(Window.partitionBy(key).orderBy(F.desc_nulls_last(stamp)))
+    return rows.distinct().withColumn("_place", place).where("_place = 1").drop("_place")

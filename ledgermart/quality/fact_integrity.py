@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgermart.functions.timestamps import wall_clock
 from ledgermart.operators.constraints import ConstraintError, KeyColumns, link_report
 from ledgermart.operators.joins import drop_matching
+from ledgermart.operators.sizing import is_tiny
 from ledgermart.plans.dimension_keys import CALENDAR_KEYS
 from ledgermart.plans.fact import fact_columns
 from ledgermart.sources.catalog import SourceLocation, Sources, open_sources
@@ -42,16 +43,24 @@ FOREIGN_KEYS = tuple(column for link in RELATIONSHIPS for column in link.columns
 
 
 def require_foreign_keys(fact: DataFrame, sources: Sources) -> None:
-    """Raise ConstraintError if a non-null key of ``fact`` has no row in its dimension."""
+    """Raise ConstraintError if a non-null key of ``fact`` has no row in its dimension.
 
-    def orphans(link: Relationship) -> DataFrame:
-        keys = fact.selectExpr("id", f"explode(array({', '.join(link.columns)})) AS key")
-        parents = sources[link.parent].selectExpr(f"{link.parent_key} AS key")
-        return drop_matching(keys.where("key IS NOT NULL"), parents, ["key"]).selectExpr(
-            f"'{link.parent}' AS parent", "string(key) AS key"
+    All tiny dimensions are checked in one pass over the fact, and each other in one of its own.
+    """
+
+    def orphans(links: list[Relationship]) -> DataFrame:
+        pairs = [f"'{link.parent}', string({name})" for link in links for name in link.columns]
+        keys = fact.selectExpr("id", f"stack({len(pairs)}, {', '.join(pairs)}) AS (parent, key)")
+        parents = (
+            sources[link.parent].selectExpr(f"'{link.parent}'", f"string({link.parent_key})")
+            for link in links
         )
+        known = reduce(DataFrame.union, parents).toDF("parent", "key")
+        return drop_matching(keys.where("key IS NOT NULL"), known, known.columns)
 
-    examples = reduce(DataFrame.union, map(orphans, RELATIONSHIPS)).groupBy("parent")
+    tiny = [link for link in RELATIONSHIPS if is_tiny(sources[link.parent])]
+    passes = [tiny, *([link] for link in RELATIONSHIPS if link not in tiny)]
+    examples = reduce(DataFrame.union, map(orphans, filter(None, passes))).groupBy("parent")
     if broken := examples.agg(F.min("key")).collect():
         findings = (f"{parent} lacks {key}" for parent, key in sorted(broken))
         raise ConstraintError(f"keys without a dimension row, such as: {'; '.join(findings)}")

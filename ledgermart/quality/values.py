@@ -24,7 +24,31 @@ def fee_text_quarantine(
     spark: SparkSession, source: SourceLocation, output_dir: str | None = None
 ) -> DataFrame:
     """Every fee value that can't be read as a number, stored as a table in ``output_dir``."""
-    sources = open_sources(spark, source)
+    quarantine = _quarantine(spark, output_dir or new_folder(spark, "unreadable-fees"))
+    quarantine.replace(_unreadable_fees(open_sources(spark, source)))
+    return quarantine.read()
+
+
+def report_unreadable_fees(
+    sources: Sources, output_dir: str, strict: bool = False, complete: bool = True
+) -> None:
+    """Store the unreadable fee text. If there is any, warn, or with ``strict`` raise ValueError.
+
+    Unless the sources are ``complete``, what is found in them is added to the earlier findings.
+    """
+    quarantine = _quarantine(sources.spark, output_dir)
+    commit = (quarantine.replace if complete else quarantine.upsert)(_unreadable_fees(sources))
+    if commit and (findings := quarantine.changes(commit)[1].count()):
+        if strict:
+            raise ValueError(f"{findings} fee values are unreadable; see {output_dir}")
+        log.warning("%d unreadable fee values count as missing; see %s", findings, output_dir)
+
+
+def _quarantine(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, path, key=f"struct({', '.join(_FINDING)})")
+
+
+def _unreadable_fees(sources: Sources) -> DataFrame:
     fee_texts = (
         sources[table.name]
         .selectExpr(f"string({table.first_column}) AS row_key", *table.fee_columns)
@@ -33,24 +57,12 @@ def fee_text_quarantine(
         for table in SOURCE_TABLES.values()
         if table.fee_columns
     )
-    findings = (
+    return (
         reduce(DataFrame.union, fee_texts)
         .where(is_unreadable_fee("raw_text"))
         .groupBy(*_FINDING)
         .agg(F.count("*").alias("occurrences"))
     )
-    path = output_dir or new_folder(spark, "unreadable-fees")
-    quarantine = VersionedTable(spark, path, key=f"struct({', '.join(_FINDING)})")
-    quarantine.replace(findings)
-    return quarantine.read()
-
-
-def report_unreadable_fees(sources: Sources, output_dir: str, strict: bool = False) -> None:
-    """Store the unreadable fee text. If there is any, warn, or with ``strict`` raise ValueError."""
-    if findings := fee_text_quarantine(sources.spark, sources, output_dir).count():
-        if strict:
-            raise ValueError(f"{findings} fee values are unreadable; see {output_dir}")
-        log.warning("%d unreadable fee values count as missing; see %s", findings, output_dir)
 
 
 def client_json_audit(spark: SparkSession, source: SourceLocation) -> DataFrame:

@@ -24,28 +24,28 @@ class SourceError(LookupError):
 class Sources:
     """The source tables of one warehouse. ``sources["txn_dim"]`` opens a table on first use.
 
+    Opening fails unless the stored columns are as declared, since a missing one would otherwise be
+    read as nulls and booked as zeros. Columns beyond the declared ones are allowed.
+
     Attributes:
         live: plans must store nothing, because they are to follow later changes of the tables.
     """
 
     spark: SparkSession
-    _read: Callable[[SourceTable], DataFrame]
-    _schema_of: Callable[[SourceTable], StructType]
+    _stored: Callable[[SourceTable], DataFrame]
+    _fetch: Callable[[DataFrame], DataFrame] = lambda rows: rows
     _opened: dict[str, DataFrame] = field(default_factory=dict)
+    _swapped: Mapping[str, DataFrame] = field(default_factory=dict)
     live: bool = False
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> "Sources":
         """Tables kept as ``<folder>/<name>.<file_format>``, each a file or a folder of files."""
 
-        def path(table: SourceTable) -> str:
-            return f"{folder.rstrip('/')}/{table.name}.{file_format}"
+        def stored(table: SourceTable) -> DataFrame:
+            return spark.read.load(f"{folder.rstrip('/')}/{table.name}.{file_format}", file_format)
 
-        return cls(
-            spark,
-            lambda table: spark.read.load(path(table), file_format, table.ddl),
-            lambda table: spark.read.load(path(table), file_format).schema,
-        )
+        return cls(spark, stored)
 
     @classmethod
     def in_catalog(
@@ -62,31 +62,28 @@ class Sources:
         def stored(table: SourceTable) -> DataFrame:
             return spark.table(f"{namespaces[table.group]}.{table.name}")
 
-        def read(table: SourceTable) -> DataFrame:
-            rows = stored(table).select(*table.columns)
+        def fetch(rows: DataFrame) -> DataFrame:
             if copy_remote and not has_known_size(rows):
                 return owner.copy().run(checkpoint, rows)
             return rows
 
-        return cls(spark, read, lambda table: stored(table).schema)
+        return cls(spark, stored, fetch)
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self._swapped:
+            return self._swapped[name]
         if name not in self._opened:
-            self._opened[name] = _found(self._read, _declared(name))
+            table = _declared(name)
+            self._opened[name] = self._fetch(self._checked(table).selectExpr(*table.columns))
         return self._opened[name]
 
     def resolve(self, group: str, name: str) -> DataFrame:
-        """The table ``name`` of ``group``, once its stored columns are known to be as declared.
-
-        Reading with a declared schema would turn a missing column into nulls without a word.
-        Columns beyond the declared ones are allowed.
-        """
+        """The table ``name`` of ``group``, checked anew even if it is open or swapped."""
         table = _declared(name)
         if table.group != group:
             raise SourceError(f"{name} is not declared in the source group {group}")
-        drift = schema_drift(StructType.fromDDL(table.ddl), _found(self._schema_of, table))
-        if broken := [column for column in drift if column.expected]:
-            raise SchemaDriftError(name, broken)
+        if name in self._opened or name in self._swapped:
+            self._checked(table)
         return self[name]
 
     def validate(self) -> None:
@@ -97,16 +94,23 @@ class Sources:
     def replacing(self, **tables: DataFrame) -> "Sources":
         """These sources with some tables swapped for the given rows."""
         swapped = {_declared(name).name: rows for name, rows in tables.items()}
-
-        def stored_schema(table: SourceTable) -> StructType:
-            return swapped[table.name].schema if table.name in swapped else self._schema_of(table)
-
-        return replace(self, _opened={**self._opened, **swapped}, _schema_of=stored_schema)
+        return replace(self, _swapped={**self._swapped, **swapped})
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Checkpoint large ``rows`` that a plan reads more than once, unless it must stay live."""
         return rows if self.live else checkpoint_if_large(rows)
 
+    def _checked(self, table: SourceTable) -> DataFrame:
+        try:
+            rows = self._swapped[table.name] if table.name in self._swapped else self._stored(table)
+        except AnalysisException as error:
+            reason = error.getMessage()
+            raise SourceError(f"source {table.name} can't be opened: {reason}") from error
+        drift = schema_drift(StructType.fromDDL(table.ddl), rows.schema)
+        if broken := [column for column in drift if column.expected]:
+            raise SchemaDriftError(table.name, broken)
+        return rows
+
 
 SourceLocation = Sources | str
 
@@ -120,10 +124,3 @@ def _declared(name: str) -> SourceTable:
     if name not in SOURCE_TABLES:
         raise SourceError(f"{name} is not a declared source")
     return SOURCE_TABLES[name]
-
-
-def _found(opener: Callable, table: SourceTable):
-    try:
-        return opener(table)
-    except AnalysisException as error:
-        raise SourceError(f"source {table.name} can't be opened: {error.getMessage()}") from error

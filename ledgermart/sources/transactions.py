@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgermart import codes
+from ledgermart.operators.joins import keep_matching
+from ledgermart.storage.scratch import checkpoint_if_large
 
 CREATED = "transaction_createdat_local"
 MODIFIED = "transaction_modifiedat_local"
@@ -54,12 +56,24 @@ def of_latest_version(value: Column) -> Column:
     return F.max_by(value, F.struct(MODIFIED, "id"))
 
 
-def latest_versions(txns: DataFrame, columns: Sequence[Column | str], where: Column) -> DataFrame:
+def with_all_versions(txns: DataFrame, history: DataFrame) -> DataFrame:
+    """``txns``, which are rows of ``history``, and all other versions of their transactions."""
+    transactions = checkpoint_if_large(txns.select("txndetailsid"))
+    related = keep_matching(history, transactions, ["txndetailsid"])
+    return related.unionByName(txns.where("txndetailsid IS NULL"))
+
+
+def latest_versions(
+    txns: DataFrame, columns: Sequence[Column | str], where: Column, *, few: bool = False
+) -> DataFrame:
     """``columns`` of each transaction's latest version, if that version meets ``where``.
 
     The condition can't be applied first, since a version that fails it still supersedes older
-    ones. Such a version goes through the shuffle as its sort key only.
+    ones. Such a version goes through the shuffle as its sort key only. If ``few`` rows meet the
+    condition, only the transactions that have such a version are grouped at all.
     """
+    if few:
+        txns = with_all_versions(txns.where(where), txns)
     wanted = F.when(where, F.struct(*columns))
     return (
         by_transaction(txns.select("txndetailsid", "id", MODIFIED, wanted.alias("_wanted")))

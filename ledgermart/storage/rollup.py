@@ -45,8 +45,10 @@ class Rollup:
                 removed, added = base.changes(base.commit_at(number))
                 changes += [self._signed(removed, -1, number), self._signed(added, 1, number)]
             delta = checkpoint(self._added_up(changes))
-            figures = self._added_up([delta, summary.rows_with_keys_of(delta)])
-            summary.upsert(figures.where(F.col(self.count) > 0), {BASE_VERSION: version}, delta)
+            summary.merge(delta, self._still_present, {BASE_VERSION: version})
+
+    def _still_present(self, parts: DataFrame) -> DataFrame:
+        return self._added_up([parts]).where(F.col(self.count) > 0)
 
     def _signed(self, rows: DataFrame, sign: int, version: int) -> DataFrame:
         prefix = "-" if sign < 0 else ""

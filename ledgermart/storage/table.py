@@ -1,17 +1,17 @@
 """A Parquet table that can be replaced or upserted without readers ever seeing half a write.
 
 Plain Parquet has no DELETE, and overwriting partitions in place is neither atomic nor safe to
-interrupt. So data folders are never changed once written, and a small numbered file names the
-folders that make up each version::
+interrupt. So data files are never changed once written, and a small numbered file names the
+*segments* that make up each version: whole folders, or the files that remain of one::
 
-    <path>/data/<write>/part=<partition>/*.parquet      a segment
+    <path>/data/<write>/part=<partition>/*.parquet
     <path>/commits/0000000007.json                      the segments of version 7
 
 A write that stops before its commit file exists leaves only folders that no version names.
 """
 
 import json
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any
@@ -22,15 +22,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgermart.operators.concurrency import run_together
-from ledgermart.operators.constraints import conform
-from ledgermart.operators.joins import keep_matching, lookup, split_by_key_filter
-from ledgermart.operators.sizing import fits_broadcast, shuffle_width
+from ledgermart.operators.constraints import ConstraintError, conform, require_primary_key
+from ledgermart.operators.joins import drop_matching, keep_matching, lookup
+from ledgermart.operators.sizing import FILE_ROWS, fits_broadcast, is_small, setting, shuffle_width
 from ledgermart.storage.files import Folder
 from ledgermart.storage.scratch import checkpoint, short_lived_checkpoints
 
 Check = Callable[[DataFrame], None]
 Notes = Mapping[str, Any]
 
+# The column in which located rows carry the name of their file.
+FILE = "_file"
+
 _REMOVED = "removed"
 # With this many shuffle buckets, table partitions seldom share one and tasks come out even.
 _LEAST_BUCKETS = 200
@@ -64,11 +67,13 @@ class VersionedTable:
         key: SQL expression by which upserts replace rows. Several rows may share a key. A null
             key matches nothing; use ``struct(...)`` for keys in which null is a value.
         partition: SQL expression with few values that keeps together the rows that tend to
-            change together. An upsert rewrites only the segments that hold one of its keys.
+            change together. An upsert rewrites only the files that hold one of its keys.
         schema: the columns that every write must have; by default those already stored.
         checks: run on the rows of each write as stored; raising one keeps them unpublished.
         keys_never_move: promise that a key keeps its partition. Upserts then search only the
             partitions of their batch, instead of the key column of the whole table.
+        primary_key: a column that is never null or repeated in the whole table.
+        cluster: SQL expression that, ahead of the key, orders a partition's rows into files.
     """
 
     def __init__(
@@ -80,13 +85,19 @@ class VersionedTable:
         schema: StructType | None = None,
         checks: Sequence[Check] = (),
         keys_never_move: bool = False,
+        primary_key: str | None = None,
+        cluster: str | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self._key = key
         self._part = f"concat('p', coalesce(string({partition}), ''))"
         self._schema = schema
-        self._checks = checks
+        self._checks = list(checks)
+        if primary_key:
+            self._checks.insert(0, partial(require_primary_key, key=primary_key))
+        self._primary_key = primary_key
+        self._cluster = [F.expr(cluster)] if cluster else []
         self._keys_never_move = keys_never_move
         self._commits = Folder(spark, f"{self.path}/commits")
         self.head: Commit | None = None
@@ -130,59 +141,69 @@ class VersionedTable:
         return self._commit(rows.schema, added, added, removed, notes)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> Commit:
-        """Add ``rows`` without looking at the stored ones."""
+        """Add ``rows``. The stored ones are looked at only to uphold the primary key."""
         if not self.exists():
             return self.replace(rows, notes)
-        rows = self._conform(rows)
-        added = self._write(rows)
-        self._check_and(self._scan(added, rows.schema))
-        return self._commit(rows.schema, self.head.segments + added, added, [], notes)
+        added, batch = self._stage(rows)
+        self._check_and(batch, partial(self._refuse_stored_ids, batch))
+        return self._commit(batch.schema, self.head.segments + added, added, [], notes)
 
+    @short_lived_checkpoints()
     def upsert(
-        self, rows: DataFrame, notes: Notes | None = None, replacing: DataFrame | None = None
+        self, rows: DataFrame, notes: Notes | None = None, *, ids_follow_keys: bool = False
     ) -> Commit | None:
         """Delete all stored rows that have a key of ``rows``, and insert all of ``rows``.
 
-        The keys of ``replacing`` are deleted as well, which lets a key end up without rows.
         Returns None, having committed nothing, if neither rows nor notes would change.
+
+        Args:
+            ids_follow_keys: promise that the primary key is derived from the key, so that no other
+                key's rows can have it. That spares reading the stored ones.
         """
         if not self.exists():
             return self.replace(rows, notes)
-        rows = self._conform(rows)
-        added = self._write(rows)
         # Keys are taken from the written rows, so deletes and inserts can't disagree.
-        batch = self._scan(added, rows.schema)
-        keys, searched = self._keys(batch), self.head.segments
-        if replacing is not None:
-            keys = keys.union(self._keys(replacing))
-        elif self._keys_never_move or not added:
+        added, batch = self._stage(rows)
+        if added and self._primary_key and not ids_follow_keys:
+            return self._exchange(partial(self._search_keys_and_ids, batch), added, batch, notes)
+        searched = self.head.segments
+        if self._keys_never_move or not added:
             partitions = set(map(_partition_of, added))
             searched = [segment for segment in searched if _partition_of(segment) in partitions]
-        kept, removed = self._check_and(batch, partial(self._delete, keys, searched, rows.schema))
-        if not (added or removed or (notes or {}).items() - self.head.notes.items()):
-            return None
-        return self._commit(rows.schema, kept + added, added, removed, notes)
+        return self._exchange(partial(self._search_keys, batch, searched), added, batch, notes)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], notes: Notes | None = None
     ) -> Commit | None:
-        """Upsert what ``combine`` makes of ``rows`` together with the stored rows of their keys."""
-        if self.exists():
-            rows = self._conform(rows)
-            rows = rows.union(self.rows_with_keys_of(rows))
-        return self.upsert(combine(rows), notes)
+        """Replace the stored rows with keys of ``rows`` by what ``combine`` makes of both."""
+        if not self.exists():
+            return self.replace(combine(rows), notes)
+        rows = self._conform(rows)
+        found = self.rows_with_keys_of(rows)
+        return self.swap(found, combine(rows.union(found.drop(FILE))), notes)
+
+    def located(self, segments: Sequence[str] | None = None) -> DataFrame:
+        """The present rows, or those of ``segments``, each with its ``FILE``."""
+        segments = self.head.segments if segments is None else segments
+        rows = self._scan(segments, StructType.fromJson(self.head.schema))
+        return rows.selectExpr("*", f"substring_index(_metadata.file_path, '/', -3) AS {FILE}")
 
     def rows_with_keys_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a key with one of ``rows``."""
-        stored = self.read().withColumn("_key", F.expr(self._key))
-        return keep_matching(stored, self._keys(rows), ["_key"]).drop("_key")
+        """The ``located`` rows that share a key with one of ``rows``, searched for once."""
+        stored = self.located().withColumn("_key", F.expr(self._key))
+        return checkpoint(keep_matching(stored, self._keys(rows), ["_key"]).drop("_key"))
+
+    def swap(self, found: DataFrame, rows: DataFrame, notes: Notes | None = None) -> Commit | None:
+        """Put ``rows`` in place of ``found``, all ``located`` rows of some keys, without a search."""
+        return self._exchange(partial(self._keys, found, FILE), *self._stage(rows), notes)
 
     def compact(self, most_segments: int = 1) -> Commit | None:
-        """Rewrite each partition that increments have spread over more than ``most_segments``."""
+        """Rewrite each partition that lies in more than ``most_segments`` folders."""
         by_partition: dict[str, list[str]] = {}
         for segment in self.head.segments if self.head else []:
             by_partition.setdefault(_partition_of(segment), []).append(segment)
-        scattered = {s for many in by_partition.values() if len(many) > most_segments for s in many}
+        spread = (its for its in by_partition.values() if len(_folders_of(its)) > most_segments)
+        scattered = {segment for its in spread for segment in its}
         if not scattered:
             return None
         schema = StructType.fromJson(self.head.schema)
@@ -196,7 +217,8 @@ class VersionedTable:
         Nothing is ever deleted here. Hand the list to a retention job, while no write is running.
         """
         versions = range(self.head.version, 0, -1)[: max(kept_versions, 1)] if self.head else []
-        used = {s for c in map(self.commit_at, versions) for s in (*c.segments, *c.removed)}
+        commits = map(self.commit_at, versions)
+        used = _folders_of([segment for c in commits for segment in (*c.segments, *c.removed)])
         data = f"{self.path}/data"
         unused = []
         for write in Folder(self.spark, data).names():
@@ -219,83 +241,106 @@ class VersionedTable:
         rows = conform(rows, self._schema or rows.schema, self.path)
         return conform(rows, StructType.fromJson(self.head.schema), self.path)
 
-    def _keys(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(f"{self._key} AS _key")
+    def _keys(self, rows: DataFrame, *carried: str) -> DataFrame:
+        return rows.selectExpr(f"{self._key} AS _key", *carried)
 
     def _scan(self, segments: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{s}" for s in segments))
 
+    def _stage(self, rows: DataFrame) -> tuple[list[str], DataFrame]:
+        """Write a batch, unpublished: its segments, and its rows as they were stored."""
+        rows = self._conform(rows)
+        added = self._write(rows)
+        return added, self._scan(added, rows.schema)
+
     def _write(self, rows: DataFrame) -> list[str]:
         return self._write_parts(self._regrouped(rows.selectExpr("*", f"{self._part} AS part")))
 
     def _regrouped(self, rows: DataFrame) -> DataFrame:
-        """Small partitions merged into few files, and large ones split over tasks."""
-        return rows.hint("rebalance", max(_LEAST_BUCKETS, shuffle_width(self.spark)), "part")
+        """Small partitions merged into few files, and large ones split by cluster and sorted."""
+        buckets = max(_LEAST_BUCKETS, shuffle_width(self.spark))
+        if is_small(rows):
+            return rows.hint("rebalance", buckets, "part")
+        dealt = rows.withColumn("_cluster", F.struct("part", *self._cluster))
+        dealt = dealt.hint("rebalance", buckets, "_cluster").drop("_cluster")
+        return dealt.sortWithinPartitions("part", *self._cluster, F.expr(self._key))
 
     def _write_parts(self, rows: DataFrame) -> list[str]:
         name = uuid4().hex
         folder = f"{self.path}/data/{name}"
-        rows.write.partitionBy("part").parquet(folder)
+        writer = rows.write.option("maxRecordsPerFile", setting(self.spark, FILE_ROWS))
+        writer.partitionBy("part").parquet(folder)
         return [f"{name}/{part}" for part in Folder(self.spark, folder).names()]
 
     def _check_and(self, written: DataFrame, action: Callable[[], Any] = lambda: None) -> Any:
         checks = (partial(check, written) for check in self._checks)
         return run_together(self.spark, *checks, action)[-1]
 
-    @short_lived_checkpoints()
-    def _delete(
-        self, keys: DataFrame, searched: list[str], schema: StructType
-    ) -> tuple[list[str], list[str]]:
-        """Split the stored rows into segments without ``keys`` and segments with only them."""
-        emptied, touched, keys = self._locate(keys, searched, schema)
-        written = self._split(sorted(touched - emptied), keys, schema) if touched - emptied else []
-        removed = sorted(emptied) + [s for s in written if _partition_of(s) == _REMOVED]
-        gone = touched.union(removed)
-        return [segment for segment in self.head.segments + written if segment not in gone], removed
-
-    def _split(self, segments: list[str], keys: DataFrame, schema: StructType) -> list[str]:
-        """Rewrite ``segments`` with the rows of ``keys`` set apart. Others aren't shuffled."""
-        doomed = keys.distinct().withColumn("_is_removed", F.lit(True))
-
-        def with_part(rows: DataFrame, part: str) -> DataFrame:
-            return rows.selectExpr(*(f"`{name}`" for name in schema.names), f"{part} AS part")
-
-        def marked(rows: DataFrame) -> DataFrame:
-            fates = lookup(rows, doomed, ["_key"], few_per_key=True)
-            return with_part(fates, f"if(_is_removed, '{_REMOVED}', {self._part})")
-
-        stored = self._scan(segments, schema).withColumn("_key", F.expr(self._key))
-        if fits_broadcast(doomed):
-            return self._write_parts(marked(stored))
-        suspects, others = split_by_key_filter(stored, keys)
-        rows = self._regrouped(marked(suspects)).union(with_part(others, self._part))
-        return self._write_parts(rows)
-
-    def _locate(
-        self, keys: DataFrame, searched: list[str], schema: StructType
-    ) -> tuple[set[str], set[str], DataFrame]:
-        """The segments with nothing but ``keys``, those with any, and the keys to take out."""
-
-        def located(segments: Iterable[str]) -> DataFrame:
-            rows = self._scan(sorted(segments), schema)
-            return rows.selectExpr(f"{self._key} AS _key", "_metadata.file_path AS file")
-
-        def rows_per_segment(rows: DataFrame) -> dict[str, int]:
-            segment = F.substring_index(F.substring_index("file", "/", -3), "/", 2)
-            return dict(rows.groupBy(segment).count().collect())
-
-        if not searched:
-            return set(), set(), keys
-        found = keep_matching(located(searched), keys, ["_key"])
-        if not fits_broadcast(keys):
-            # Most keys of a large batch are new, and the others may well fit a broadcast.
-            found = checkpoint(found)
-            keys = found.select("_key")
-        hits = rows_per_segment(found)
-        if unknown := hits.keys() - searched:
+    def _search_keys(self, batch: DataFrame, segments: Sequence[str]) -> DataFrame:
+        keys = self._keys(batch)
+        found = keep_matching(self._keys(self.located(segments), FILE), keys, ["_key"])
+        return checkpoint(found)
+
+    def _search_keys_and_ids(self, batch: DataFrame) -> DataFrame:
+        """Like ``_search_keys``. The same scan refuses ids that rows of other keys would keep."""
+        probes = f"stack(2, false, string({self._key}), true, string({self._primary_key}))"
+        probes = f"{probes} AS (_is_id, _value)"
+        stored = self._keys(self.located(), FILE, probes)
+        found = checkpoint(keep_matching(stored, batch.selectExpr(probes), ["_is_id", "_value"]))
+        replaced = found.where("NOT _is_id")
+        self._refuse(drop_matching(found.where("_is_id"), replaced, ["_key"]).select("_value"))
+        return replaced
+
+    def _refuse_stored_ids(self, batch: DataFrame) -> None:
+        if name := self._primary_key:
+            self._refuse(keep_matching(self.read().select(name), batch, [name]))
+
+    def _refuse(self, taken_ids: DataFrame) -> None:
+        if taken := taken_ids.first():
+            raise ConstraintError(f"{self._primary_key} {taken[0]} belongs to a stored row")
+
+    def _exchange(
+        self, search: Callable[[], DataFrame], added: list[str], batch: DataFrame, notes: Notes | None
+    ) -> Commit | None:
+        """Commit ``batch`` in place of the rows whose keys and files ``search`` gives."""
+        kept, removed = self._check_and(batch, lambda: self._delete(search()))
+        if not (added or removed or (notes or {}).items() - self.head.notes.items()):
+            return None
+        return self._commit(batch.schema, kept + added, added, removed, notes)
+
+    def _delete(self, found: DataFrame) -> tuple[list[str], list[str]]:
+        """Split the stored rows into segments without the ``found`` ones and segments of those."""
+        hits = dict(found.groupBy(FILE).count().collect())
+        if not hits:
+            return self.head.segments, []
+        touched = _folders_of(hits)
+        if unknown := touched - _folders_of(self.head.segments):
             raise ValueError(f"partition values must be plain enough for a URI: {sorted(unknown)}")
-        sizes = rows_per_segment(located(hits)) if hits else {}
-        return {segment for segment in hits if hits[segment] == sizes[segment]}, set(hits), keys
+        sizes = dict(self.located(sorted(hits)).groupBy(FILE).count().collect())
+        emptied = sorted(file for file in hits if hits[file] == sizes[file])
+        thinned = sorted(hits.keys() - emptied)
+        written = self._split(thinned, found) if thinned else []
+        taken_out = [segment for segment in written if _partition_of(segment) == _REMOVED]
+        kept = [segment for segment in written if segment not in taken_out]
+        for segment in self.head.segments:
+            parts = self._files_of(segment) if segment in touched else [segment]
+            kept += [part for part in parts if part not in hits]
+        return kept, emptied + taken_out
+
+    def _files_of(self, folder: str) -> list[str]:
+        names = Folder(self.spark, f"{self.path}/data/{folder}").names()
+        return [f"{folder}/{name}" for name in names]
+
+    def _split(self, files: list[str], found: DataFrame) -> list[str]:
+        """Rewrite ``files`` with the rows of the ``found`` keys set apart."""
+        stored = self._scan(files, StructType.fromJson(self.head.schema))
+        doomed = found.select("_key").distinct().withColumn("_is_removed", F.lit(True))
+        keyed = stored.withColumn("_key", F.expr(self._key))
+        rows = lookup(keyed, doomed, ["_key"], few_per_key=True).selectExpr(
+            *(f"`{name}`" for name in stored.columns),
+            f"if(_is_removed, '{_REMOVED}', {self._part}) AS part",
+        )
+        return self._write_parts(rows if fits_broadcast(doomed) else self._regrouped(rows))
 
     def _commit(
         self,
@@ -317,7 +362,11 @@ class VersionedTable:
 
 
 def _partition_of(segment: str) -> str:
-    return segment.split("/part=")[1]
+    return segment.split("/")[1].removeprefix("part=")
+
+
+def _folders_of(segments: Collection[str]) -> set[str]:
+    return {"/".join(segment.split("/")[:2]) for segment in segments}
 
 
 def _commit_name(version: int) -> str:

@@ -5,11 +5,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from ledgermart.loading.batches import fact_rows_of_all_versions
+from ledgermart.loading.batches import fact_rows_of_whole_transactions
+from ledgermart.loading.runs import checked_target
 from ledgermart.loading.target import BY_MONTH, FactTable
+from ledgermart.operators.joins import drop_matching
 from ledgermart.sources.catalog import Sources
 from ledgermart.sources.transactions import CREATED
-from ledgermart.storage.table import VersionedTable, by_month
+from ledgermart.storage.scratch import checkpoint
+from ledgermart.storage.table import FILE, VersionedTable, by_month
 from ledgermart.streaming.job import StreamJob
 
 
@@ -24,19 +27,30 @@ def fact_upsert_job(
     """Keep ``<folder>/fact`` equal to the batch fact of all versions that ``txns`` has delivered.
 
     A new version changes the charges of its transaction's other versions. So all versions seen
-    are stored, and each batch rebuilds whole transactions. Both writes are upserts, which makes
-    replaying a batch harmless. ``sources`` and ``clock`` are asked anew for every batch.
+    are stored, and each batch rebuilds whole transactions, under all checks of a load. A version
+    that comes again replaces itself within its transaction, which makes replaying a batch harmless.
+    ``sources`` and ``clock`` are asked anew for every batch.
     """
-    spark = txns.sparkSession
-    versions = VersionedTable(
-        spark, f"{folder}/versions", "id", by_month(CREATED), keys_never_move=keys_never_move
-    )
-    fact = FactTable(spark, f"{folder}/fact", partition, keys_never_move=keys_never_move)
+    spark, layout = txns.sparkSession, {"partition": partition, "keys_never_move": keys_never_move}
+    seen = VersionedTable(spark, f"{folder}/versions", "txndetailsid", by_month(CREATED))
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        if commit := versions.upsert(batch):
-            _, arrived = versions.changes(commit)
-            seen = sources().replacing(txn_dim=versions.read())
-            fact.upsert(fact_rows_of_all_versions(arrived, seen, clock()))
-
-    return StreamJob(txns, apply, fact, folder)
+        versions = _with_earlier_versions(checkpoint(batch, spark), seen)
+        present = sources().replacing(txn_dim=versions)
+        fact = checked_target(present, folder, **layout)
+        rows = fact_rows_of_whole_transactions(versions, present, clock())
+        fact.upsert(rows, ids_follow_keys=True)
+
+    return StreamJob(txns, apply, FactTable(spark, f"{folder}/fact", **layout), folder)
+
+
+def _with_earlier_versions(arrived: DataFrame, seen: VersionedTable) -> DataFrame:
+    """All versions of the transactions in ``arrived``, which ``seen`` holds from now on."""
+    if not seen.exists():
+        seen.replace(arrived.dropna(subset="txndetailsid"))
+        return arrived
+    found = seen.rows_with_keys_of(arrived)
+    versions = arrived.unionByName(drop_matching(found, arrived, ["id"]).drop(FILE))
+    versions = checkpoint(versions)
+    seen.swap(found, versions.dropna(subset="txndetailsid"))
+    return versions

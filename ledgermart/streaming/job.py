@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -60,22 +61,31 @@ class StreamJob:
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result as stored."""
         self._start(availableNow=True).awaitTermination()
+        self.result.refresh()
         return self.result.read().drop(*self.hidden)
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
-        writer = (
-            self.stream.writeStream.foreachBatch(short_lived_checkpoints()(self.apply))
+        stream = self.stream
+        if self.state_partitions:
+            stream = _in_own_session(stream, {_PARTITIONS: str(self.state_partitions)})
+        return (
+            stream.writeStream.foreachBatch(short_lived_checkpoints()(self.apply))
             .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
+            .start()
         )
-        if not self.state_partitions:
-            return writer.start()
-        # A query takes its own copy of the settings as it starts.
-        settings = self.stream.sparkSession.conf
-        usual = settings.get(_PARTITIONS)
-        settings.set(_PARTITIONS, self.state_partitions)
-        try:
-            return writer.start()
-        finally:
-            settings.set(_PARTITIONS, usual)
+
+
+def _in_own_session(stream: DataFrame, changes: dict[str, str]) -> DataFrame:
+    """``stream`` in a copy of its session, whose changed settings no other query sees."""
+    spark, name = stream.sparkSession, f"stream_{uuid4().hex}"
+    own = spark.newSession()
+    for setting, value in (spark.conf.getAll | changes).items():
+        if own.conf.isModifiable(setting):
+            own.conf.set(setting, value)
+    stream.createGlobalTempView(name)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)

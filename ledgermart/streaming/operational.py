@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from ledgermart import codes
 from ledgermart.functions.money import cents, fee_value
 from ledgermart.functions.timestamps import interval, seconds_between, time_slot
-from ledgermart.loading.batches import with_all_versions
 from ledgermart.operators.joins import lookup
 from ledgermart.plans.tariff import PAYOUT_FEES
-from ledgermart.sources.transactions import CREATED, has_type, is_billable
+from ledgermart.sources.transactions import CREATED, has_type, is_billable, with_all_versions
 from ledgermart.storage.rollup import BASE_VERSION, Rollup
 from ledgermart.storage.scratch import checkpoint, checkpoint_if_large
 from ledgermart.storage.table import VersionedTable, by_month

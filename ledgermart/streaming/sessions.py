@@ -5,6 +5,7 @@ a wallet in one task.
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,11 +35,12 @@ def wallet_sessions_job(
             return
         spans = checkpoint(_bursts(batch, gap), spark).withColumn("is_new", F.lit(True))
         if table.exists():
-            stored = _within_reach(table.read(), spans, gap)
-            spans = spans.unionByName(stored.withColumn("is_new", F.lit(False)))
+            stored = _within_reach(table.located(), spans, gap).withColumn("is_new", F.lit(False))
+            spans = spans.unionByName(stored, allowMissingColumns=True)
         changed = checkpoint(_spans_of_changed_sessions(spans, gap))
         sessions = changed.groupBy("walletdetailsid", "session_no").agg(*_joined_span())
-        table.upsert(sessions.drop("session_no"), {BATCH_ID: batch_id}, changed.where("NOT is_new"))
+        store = partial(table.swap, changed.where("NOT is_new")) if table.exists() else table.replace
+        store(sessions.drop("session_no"), {BATCH_ID: batch_id})
 
     return StreamJob(txns.where(has_wallet_and_time()).select(*_own_span()), apply, table, folder)
 

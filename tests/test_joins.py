@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.operators.hot_keys import HotKeys
 from ledgermart.operators.joins import arranged_for_lookups, drop_matching, keep_matching, lookup
-from ledgermart.operators.sizing import HOT_KEY_ROWS, KEY_FILTER_WORDS, fits_broadcast
+from ledgermart.operators.sizing import HOT_KEY_ROWS, fits_broadcast
 from ledgermart.operators.versions import newest_rows
 from ledgermart.storage.scratch import checkpoint
 from tests.comparison import assert_same_rows, final_plan
@@ -69,17 +69,17 @@ def test_filtering_by_keys_keeps_repeats_and_never_matches_null(spark, at_any_si
     assert_same_rows(dropped.collect(), [row for row in rows if row[0] not in wanted])
 
 
-@pytest.mark.parametrize("words", [1, 1_000])
-def test_a_batch_is_found_in_a_history_however_full_the_filter(spark, as_if_huge, configure, words):
-    configure({KEY_FILTER_WORDS: words})
-    history, batch = spark.range(5_000), spark.range(4_900, 5_100).selectExpr("int(id) AS id")
+def test_a_batch_too_large_to_broadcast_thins_out_the_history(spark, as_if_huge, configure):
+    configure({"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": 0})
+    history, batch = checkpoint(spark.range(5_000)), checkpoint(spark.range(4_900, 5_100, 1, 1))
     known, new = keep_matching(history, batch, ["id"]), drop_matching(batch, history, ["id"])
     assert sorted(row.id for row in known.collect()) == list(range(4_900, 5_000))
     assert sorted(row.id for row in new.collect()) == list(range(5_000, 5_100))
-    assert "bit_or" in final_plan(known) and "bit_or" in final_plan(new)
+    assert "might_contain" in final_plan(known)
 
 
 def test_newest_rows_keep_differing_ties_and_drop_copies(spark, at_any_size):
     rows = [(1, 2, "a")] * 30 + [(1, 2, None), (1, 1, "old"), (1, None, "undated"), (2, None, "b")]
     newest = newest_rows(frame(spark, "k int, loaddate int, x string", rows), "k")
     assert_same_rows(newest.collect(), [(1, 2, "a"), (1, 2, None), (2, None, "b")])
+    assert "Join" not in final_plan(newest) and final_plan(newest).count("Scan") == 1

@@ -3,12 +3,15 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from ledgermart.cli import main
 from ledgermart.history.transactions import txn_latest_version
 from ledgermart.operators.constraints import SchemaDriftError
 from ledgermart.operators.sizing import fits_broadcast
 from ledgermart.plain_sql import plain_sql
+from ledgermart.plans.charges import revenue_bank_payment
 from ledgermart.plans.fact import transaction_fact
 from ledgermart.sources.catalog import SourceError, Sources, open_sources
 from ledgermart.sources.declarations import (
@@ -24,7 +27,7 @@ from ledgermart.sources.sync import merge_sync_batch
 from ledgermart.storage.scratch import short_lived_checkpoints
 from ledgermart.storage.table import VersionedTable
 from tests.comparison import assert_is_fact_of, assert_matches_sql, assert_same_frames
-from tests.made_up import write_sources
+from tests.made_up import txn, write_sources
 
 
 def test_undeclared_and_absent_sources_are_errors(spark, generated, tmp_path):
@@ -47,6 +50,18 @@ def test_a_missing_or_retyped_column_is_an_error_and_an_extra_one_is_not(spark,
         sources.validate()
 
 
+def test_no_job_reads_a_missing_column_as_nulls(spark, tmp_path):
+    folder, file = write_sources(tmp_path, txn_dim=[txn("t")]), tmp_path / "bank_payment_txns.parquet"
+    pq.write_table(pq.read_table(file).drop_columns("platformfees"), file)
+    with pytest.raises(SchemaDriftError, match="platformfees"):
+        revenue_bank_payment(spark, folder)
+    with pytest.raises(SchemaDriftError, match="platformfees"):
+        main(["run", "revenue_bank_payment", "--source", folder])
+    open_sources(spark, folder)["txn_dim"].write.parquet(f"{folder}/feed")
+    with pytest.raises(StreamingQueryException, match="platformfees"):
+        main(["stream", "--source", folder, "--feed", f"{folder}/feed", "--warehouse", folder])
+
+
 def test_swapped_tables_are_validated_in_place_of_the_stored_ones(spark, generated):
     sources = open_sources(spark, generated)
     with pytest.raises(SchemaDriftError, match="hour_no"):

@@ -6,8 +6,9 @@ import pytest
 
 from ledgermart.operators.concurrency import run_together
 from ledgermart.operators.constraints import ConstraintError, SchemaDriftError, require_primary_key
+from ledgermart.operators.sizing import FILE_ROWS
 from ledgermart.storage.rollup import BASE_VERSION, Rollup
-from ledgermart.storage.scratch import CHECKPOINT_DIR, checkpoint, short_lived_checkpoints
+from ledgermart.storage.scratch import CHECKPOINT_DIR, Relay, checkpoint, short_lived_checkpoints
 from ledgermart.storage.table import ConcurrentWriteError, VersionedTable
 from tests.comparison import assert_same_rows
 from tests.made_up import frame
@@ -56,19 +57,57 @@ def test_upsert_rewrites_only_the_partitions_of_its_keys(table, reopen, rows, ke
 
 
 def test_a_partition_that_loses_all_its_rows_is_dropped_without_being_rewritten(table, rows):
-    before = set(table.head.segments)
+    before = set(table.read().inputFiles())
     commit = table.upsert(rows(("a", 1, 7), ("b", 1, 8)))
-    assert set(commit.removed) == before - set(commit.segments)
+    assert set(table.changes(commit)[0].inputFiles()) == before - set(table.read().inputFiles())
     assert_same_rows(table.changes(commit)[0].collect(), FIRST[:3])
 
 
 def test_an_empty_batch_commits_nothing_unless_it_deletes(table, rows):
     assert table.upsert(rows()) is None
-    table.upsert(rows(), replacing=rows(("a", None, None)))
+    table.merge(rows(("a", None, None)), lambda both: both.limit(0))
     assert table.head.version == 2
     assert_same_rows(table.read().collect(), FIRST[2:])
 
 
+def test_files_without_a_key_of_the_batch_are_left_alone(reopen, rows, as_if_large, configure):
+    configure({FILE_ROWS: 10})
+    table, stored = reopen(), {f"k{no:02}": no for no in reversed(range(50))}
+    table.replace(rows(*((key, 1, x) for key, x in stored.items())))
+    original = set(table.read().inputFiles())
+    for key, untouched in (("k07", 4), ("k03", 4), ("k42", 3)):
+        table.upsert(rows((key, 1, -1)))
+        stored[key] = -1
+        assert len(original & set(table.read().inputFiles())) == untouched
+    table.publish_view("thinned")
+    assert dict(table.spark.table("thinned").select("k", "x").collect()) == stored
+    unused = tuple(folder.replace(" ", "%20") for folder in table.unused_folders(1))
+    assert not any(urlparse(file).path.startswith(unused) for file in table.read().inputFiles())
+
+
+def test_a_primary_key_holds_across_the_whole_table(table, reopen, rows, at_any_size):
+    keyed = reopen(primary_key="x")
+    for write, batch in (
+        (keyed.upsert, [("a", 1, 3)]),
+        (keyed.upsert, [("new", 1, 6)]),
+        (keyed.append, [("b", 1, 3)]),
+    ):
+        with pytest.raises(ConstraintError, match="belongs to a stored row"):
+            write(rows(*batch))
+    assert reopen().head.version == 1
+    traded = [("a", 1, 3), ("b", 1, 1)]
+    keyed.upsert(rows(*traded))
+    assert_same_rows(keyed.read().collect(), traded + FIRST[3:])
+
+
+def test_a_merge_searches_the_table_once(table, rows, monkeypatch):
+    searches, located = [], table.located
+    monkeypatch.setattr(table, "located", lambda *files: searches.append(files) or located(*files))
+    table.merge(rows(("a", 1, 7)), lambda both: both.where("x > 1"))
+    assert searches.count(()) == 1 and all(len(files) == 1 for (files,) in searches[1:])
+    assert_same_rows(table.read().collect(), [("a", 1, 7), *FIRST[1:]])
+
+
 def test_columns_match_by_name_and_may_not_drift(table, rows):
     batch = rows(("b", 1, 30))
     retyped = batch.withColumn("x", batch.x.cast("bigint"))
@@ -146,3 +185,16 @@ def test_checkpoints_go_to_the_shared_folder_and_short_lived_ones_are_removed(sp
         assert all(file.exists() for file in passing)
     assert lasting.is_relative_to(spark.conf.get(CHECKPOINT_DIR)) and lasting.exists()
     assert not any(file.parent.exists() for file in passing)
+
+
+def test_a_relay_keeps_only_its_newest_checkpoint(spark):
+    relay, made = Relay(), []
+
+    def step(rows):
+        made.append(checkpoint(rows))
+        return made[-1].selectExpr("id + 1 AS id")
+
+    first = relay.advance(step, spark.range(1))
+    second = relay.advance(step, first)
+    released = [Path(urlparse(rows.inputFiles()[0]).path) for rows in (first, *made)]
+    assert second.collect() == [(2,)] and not any(file.exists() for file in released)

@@ -15,6 +15,7 @@ from ledgermart.sources.catalog import open_sources
 from ledgermart.sources.declarations import TXN_DIM
 from ledgermart.streaming.fact import fact_upsert_job
 from ledgermart.streaming.job import StreamJob, read_feed
+from ledgermart.streaming.transactions import hourly_volume_job
 from tests.comparison import assert_is_fact_of, assert_matches_sql
 
 
@@ -55,3 +56,24 @@ def test_the_streamed_fact_equals_a_full_build(spark, odd, tmp_path):
     sources = partial(open_sources, spark, odd)
     make_job = partial(fact_upsert_job, sources=sources, clock=lambda: DEFAULT_CLOCK)
     assert_is_fact_of(replay(spark, odd, tmp_path, make_job, TXN_DIM), odd)
+
+
+def test_the_streamed_fact_refuses_an_orphan_key(spark, odd, tmp_path):
+    sources = open_sources(spark, odd)
+    sources["txn_dim"].write.parquet(f"{tmp_path}/feed")
+    # These wallets get new keys between the building of a batch and its check.
+    rekeyed = sources["wallet_dim"].withColumn("id", F.expr("id || current_timestamp()"))
+    feed, folder = read_feed(spark, TXN_DIM, f"{tmp_path}/feed"), f"{tmp_path}/job"
+    changing = partial(sources.replacing, wallet_dim=rekeyed)
+    job = fact_upsert_job(feed, folder, changing, lambda: DEFAULT_CLOCK)
+    with pytest.raises(StreamingQueryException, match="wallet_dim lacks"):
+        job.catch_up()
+    job.result.refresh()
+    assert not job.result.exists()
+
+
+def test_a_small_state_gets_few_partitions_in_a_session_of_its_own(spark, odd, tmp_path, monkeypatch):
+    open_sources(spark, odd)["txn_dim"].write.parquet(f"{tmp_path}/feed")
+    monkeypatch.setattr(spark.conf, "set", pytest.fail)
+    hourly_volume_job(read_feed(spark, TXN_DIM, f"{tmp_path}/feed"), str(tmp_path)).catch_up()
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == 4
