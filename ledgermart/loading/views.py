@@ -6,19 +6,23 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermart.operators.sizing import expecting_growth
 from ledgermart.plans.clock import DEFAULT_CLOCK
 from ledgermart.plans.fact import transaction_fact
 from ledgermart.sources.catalog import Sources
 
+_FIXED_SIZE = ("date_dim", "time_dim", "profile_dim", "network_fees", "processing_prices")
+
 
 def publish_fact_view(sources: Sources, name: str, clock: datetime = DEFAULT_CLOCK) -> None:
     """Register the fact in the session as the view ``name``, which stores no rows at all.
 
     Rows inserted into a source table show in the next read. After adding files to a source's
-    folder behind Spark's back, run ``REFRESH TABLE <name>``. Broadcasts and hot keys are chosen
-    now, so publish the view anew once the sources have grown a lot.
+    folder behind Spark's back, run ``REFRESH TABLE <name>``. Only the tables of fixed size
+    are bound to be broadcast. How the others are joined, Spark decides anew for every read.
     """
-    transaction_fact(replace(sources, live=True), clock).createOrReplaceTempView(name)
+    with expecting_growth(fixed=(sources[table] for table in _FIXED_SIZE)):
+        transaction_fact(replace(sources, live=True), clock).createOrReplaceTempView(name)
 
 
 def daily_totals(fact: DataFrame) -> DataFrame:

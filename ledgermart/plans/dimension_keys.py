@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from ledgermart.functions.timestamps import date_of, minute_of_day, parse_minute_of_day
 from ledgermart.operators.hot_keys import HotKeys
 from ledgermart.operators.joins import lookup
-from ledgermart.plans.employee_keys import with_employee_key
+from ledgermart.plans.employee_keys import wallets_of_holders, with_employee_key
 from ledgermart.sources.catalog import SourceLocation, Sources, open_sources
-from ledgermart.sources.parties import current_wallets, with_client_id
+from ledgermart.sources.parties import with_client_id
 from ledgermart.sources.transactions import CREATED, TIME_ROLES
 
 PARTY_KEYS = ("wallet_key", "employee_key", "profile_key", "client_key")
@@ -70,7 +70,7 @@ def with_party_keys(rows: DataFrame, txns: DataFrame, sources: Sources) -> DataF
     )
     hot_clients = HotKeys(txns, ["clientid"], prepare=with_client_id)
     hot_wallets = HotKeys(txns, ["walletdetailsid"])
-    for side, hot in ((clients, hot_clients), (current_wallets(sources), hot_wallets)):
+    for side, hot in ((clients, hot_clients), (wallets_of_holders(sources), hot_wallets)):
         rows = lookup(rows, side, hot.keys, identity=["txn_key"], hot=hot)
     rows = with_employee_key(rows, sources, hot_wallets)
     rows = lookup(rows, profiles, ["profileid", "partnerid"], identity=["txn_key"])

@@ -17,17 +17,29 @@ from ledgermart.storage.scratch import checkpoint
 
 # Up to this many periods per number, testing them all costs less than sorting the transactions.
 _FEW_PERIODS = 256
+# A live plan tells this many past days apart. All earlier ones count as one, as do all later ones.
+_DISTINCT_DAYS = 3660
+_IN_PERIOD = f"{CREATED} BETWEEN employed_from AND employed_to"
+
+
+def wallets_of_holders(sources: Sources) -> DataFrame:
+    """The current wallets, with all that ``with_employee_key`` needs to know of their numbers."""
+    wallets = current_wallets(sources)
+    if sources.live:
+        return wallets.join(_crowded_numbers(_ended_periods(sources)), "walletnumber", "left")
+    return wallets
 
 
 def with_employee_key(rows: DataFrame, sources: Sources, hot_wallets: HotKeys) -> DataFrame:
-    """Add ``employee_key`` to ``rows``: the transactions ``hot_wallets.rows`` with their wallets.
+    """Add ``employee_key`` to the transactions ``hot_wallets.rows`` with ``wallets_of_holders``.
 
     A number is *crowded* if it has very many periods, as a placeholder number does.
     """
-    txns = hot_wallets.rows
-    periods = employment_periods(sources).where("employed_from <= employed_to").drop("employer")
-    crowded = periods.dropna().groupBy("walletnumber").count().where(f"count > {_FEW_PERIODS}")
-    if sources.live or is_tiny(periods) or crowded.isEmpty():
+    txns, periods = hot_wallets.rows, _ended_periods(sources)
+    crowded = _crowded_numbers(periods)
+    if sources.live:
+        return _test_periods_of_the_day(rows, periods.join(crowded, "walletnumber", "left"))
+    if is_tiny(periods) or crowded.isEmpty():
         return _test_each_period(rows, periods, sources, hot_wallets)
 
     crowded = checkpoint(crowded)
@@ -41,12 +53,33 @@ def with_employee_key(rows: DataFrame, sources: Sources, hot_wallets: HotKeys) -
     return rows.withColumn("employee_key", F.coalesce("employee_key", "matched_key"))
 
 
+def _ended_periods(sources: Sources) -> DataFrame:
+    return employment_periods(sources).where("employed_from <= employed_to").drop("employer")
+
+
+def _crowded_numbers(periods: DataFrame) -> DataFrame:
+    is_crowded = F.expr(f"count(walletnumber) > {_FEW_PERIODS} AS is_crowded")
+    return periods.groupBy("walletnumber").agg(is_crowded).where("is_crowded")
+
+
+def _test_periods_of_the_day(rows: DataFrame, periods: DataFrame) -> DataFrame:
+    """Join by number, and for crowded numbers by day as well. This needs nothing stored."""
+
+    def slot(time: str) -> str:
+        day = f"datediff(date({time}), current_date())"
+        return f"if(is_crowded, least(greatest({day}, -{_DISTINCT_DAYS}), 1), 0)"
+
+    slots = f"explode(sequence({slot('employed_from')}, {slot('employed_to')})) AS period_slot"
+    by_slot = periods.selectExpr("* EXCEPT (is_crowded, walletnumber)", "walletnumber AS mobile", slots)
+    same_slot = f"walletnumber = mobile AND {slot(CREATED)} = period_slot"
+    return rows.join(by_slot, F.expr(f"{same_slot} AND {_IN_PERIOD}"), "left")
+
+
 def _test_each_period(
     rows: DataFrame, periods: DataFrame, sources: Sources, hot_wallets: HotKeys
 ) -> DataFrame:
     if fits_broadcast(periods):
-        in_period = f"{CREATED} BETWEEN employed_from AND employed_to"
-        return lookup(rows, periods, ["walletnumber"], where=in_period)
+        return lookup(rows, periods, ["walletnumber"], where=_IN_PERIOD)
 
     # Periods are tied to wallets on the small side and tested as ranges of (wallet row, time).
     # That leaves the wallet id as the only join key, so this shares the wallet lookup's shuffle.

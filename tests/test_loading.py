@@ -6,22 +6,26 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from ledgermart import codes
 from ledgermart.loading import restatements
 from ledgermart.loading.profit_summary import update_profit_summary
 from ledgermart.loading.run_log import RunLog
-from ledgermart.loading.runs import SOURCE_MARK, run_load, run_lookback_load, target_mark
+from ledgermart.loading.runs import SOURCE_MARK, run_load, run_lookback_load
 from ledgermart.loading.target import FactTable
 from ledgermart.loading.views import daily_totals, publish_fact_view
 from ledgermart.operators.constraints import ConstraintError
 from ledgermart.plain_sql import plain_sql
 from ledgermart.plans.clock import DEFAULT_CLOCK, load_stamp
 from ledgermart.quality.fact_integrity import require_foreign_keys
+from ledgermart.quality.values import report_unreadable_fees
 from ledgermart.sources.catalog import open_sources
+from ledgermart.sources.transactions import CREATED
 from tests.comparison import (
     assert_is_fact_of,
     assert_matches_sql,
     assert_same_frames,
     assert_same_rows,
+    final_plan,
     run_sql,
 )
 from tests.made_up import txn, write_sources
@@ -81,7 +85,7 @@ def test_a_restatement_makes_the_next_load_skip_nothing(target, two_days):
     kept = two_days[1]["txn_dim"].where("id = 'kept'")
     restatements.reload_transactions(target, two_days[1], kept, NOON + 10 * HOUR)
     assert run_load(target, two_days[1], NOON + 24 * HOUR).mark == load_stamp(NOON)
-    assert profits(target)["reloaded"] == 8 and target_mark(target) == load_stamp(NOON + 24 * HOUR)
+    assert profits(target)["reloaded"] == 8 and target.mark() == load_stamp(NOON + 24 * HOUR)
 
 
 def test_a_stopped_load_changes_nothing_and_its_restart_skips_nothing(spark, target, two_days):
@@ -102,6 +106,42 @@ def test_a_stopped_load_changes_nothing_and_its_restart_skips_nothing(spark, tar
     assert restarted.read().where("txn_key = 'kept'").first().loaddate == load_stamp(NOON)
 
 
+def test_a_row_from_the_future_neither_moves_the_mark_nor_hides_others(spark, tmp_path, target):
+    today = [txn("today", loaddate=NOON - HOUR), txn("future", loaddate=datetime(2099, 1, 1))]
+    tomorrow = [*today, txn("tomorrow", loaddate=NOON + 20 * HOUR)]
+    for day, txns in enumerate([today, tomorrow]):
+        sources = open_sources(spark, write_sources(tmp_path / f"day{day}", txn_dim=txns))
+        run = run_lookback_load(target, sources, NOON + 24 * day * HOUR)
+        assert datetime.fromisoformat(target.note(SOURCE_MARK)) <= run.clock
+    assert profits(target).keys() == {"today", "tomorrow"}
+
+
+def test_mark_and_log_of_an_increment_need_no_scan_of_the_fact(
+    spark, tmp_path, target, two_days, monkeypatch
+):
+    log = RunLog(spark, f"{tmp_path}/runs")
+    log.record(run_load(target, two_days[0], NOON), target)
+    undated = two_days[1]["txn_dim"].where("id = 'undated'")
+    restatements.reload_transactions(target, two_days[1], undated, NOON)
+    monkeypatch.setattr(target, "read", pytest.fail)
+    log.record(run_load(target, two_days[1], NOON + 24 * HOUR), target)
+    assert max(log.read().collect())[-2:] == (5, 15 + 32)
+
+
+def test_an_increment_checks_the_fees_of_its_own_details_only(spark, tmp_path, target, as_if_large):
+    def payment(key, fee, loaddate):
+        attempt = {"banktxnid": len(key), "originaltransactionid": key, "platformfees": fee}
+        return txn(key, codes.SEND_BANK_PAYMENT, loaddate=loaddate), attempt
+
+    txns, attempts = zip(payment("older", "N/A", None), payment("new", "1,5", NOON))
+    sources = open_sources(spark, write_sources(tmp_path, txn_dim=txns, bank_payment_txns=attempts))
+    run_load(target, sources.replacing(txn_dim=sources["txn_dim"].limit(0)), NOON)
+    strictly = partial(report_unreadable_fees, output_dir=f"{tmp_path}/fees", strict=True)
+    with pytest.raises(ValueError, match="^1 fee values"):
+        run_load(target, sources, NOON, inspect=strictly)
+    assert target.head.version == 1
+
+
 def test_a_full_refresh_reports_what_it_changes(target, two_days):
     run_load(target, two_days[0], NOON)
     remaining = two_days[1]["txn_dim"].where("id IN ('first version', 'reloaded', 'undated')")
@@ -199,3 +239,26 @@ def test_the_view_follows_its_source_without_a_load(spark, odd):
     assert not daily_totals(spark.table("live_fact")).isEmpty()
     txns.where("id >= 'v5'").write.insertInto("growing")
     assert_is_fact_of(spark.table("live_fact"), odd)
+
+
+def test_the_view_binds_no_growing_table_to_a_broadcast(spark, tmp_path, configure):
+    hours = [datetime(year, 1, 1) + no * HOUR for year in (1, 2024, 9000) for no in range(100)]
+    folder = write_sources(
+        tmp_path,
+        txn_dim=[txn(str(hour), walletdetailsid="w", **{CREATED: hour}) for hour in hours[::7]],
+        wallet_dim=[{"id": "w", "walletid": "w", "walletnumber": "crowded", "currentflag": True}],
+        employee_dim=[
+            {
+                "id": str(start),
+                "employee_mobile": "crowded",
+                "employee_createdat_local": start,
+                "employee_deletedat_local": end,
+            }
+            for start, end in zip(hours, hours[30:])
+        ],
+    )
+    publish_fact_view(open_sources(spark, folder), "small_fact")
+    assert_is_fact_of(spark.table("small_fact"), folder)
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"})
+    # Dates and times in three roles each, profiles, prices, and the fee schedule twice.
+    assert final_plan(spark.table("small_fact")).count("BroadcastHashJoin") == 10
