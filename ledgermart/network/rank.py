@@ -115,12 +115,13 @@ class _Flow:
 def _payer_counts(transfers: Transfers) -> DataFrame:
     """Rows of ``wallet`` and ``payers`` that add up to each wallet's number of distinct payers.
 
-    Wallets that receive through the same set of hubs form a *circle*, whose payers are counted
-    once for all of them: the senders of its largest hub as a whole, and the others one by one.
+    Wallets that receive through the same set of hubs form a *circle*, and those that send through
+    the same set a *guild*. A circle's payers are counted once for all its wallets: the senders of
+    its largest hub as a whole, and the others guild by guild.
     """
     hubs = transfers.hub_legs()
     receipts = hubs.where("receives")
-    senders = hubs.where("sends").selectExpr("reference", "wallet AS src")
+    payments = hubs.where("sends").selectExpr("reference", "wallet AS src")
     fingerprint = "struct(bit_xor(xxhash64(1, reference)), bit_xor(xxhash64(2, reference)))"
     members = checkpoint(
         receipts.groupBy("wallet").agg(
@@ -129,23 +130,30 @@ def _payer_counts(transfers: Transfers) -> DataFrame:
             F.expr("max(senders) - int(bool_or(sends)) AS payers"),
         )
     )
+    guilds = checkpoint(payments.groupBy("src").agg(F.expr(f"{fingerprint} AS guild")))
 
     def with_circle(rows: DataFrame) -> DataFrame:
         return lookup(rows, members, ["wallet"], few_per_key=True)
 
-    def outside_main_hub(payments: DataFrame) -> DataFrame:
+    def with_guild(rows: DataFrame) -> DataFrame:
+        return lookup(rows, guilds, ["src"], few_per_key=True)
+
+    senders = checkpoint(with_guild(payments).groupBy("reference", "guild").count())
+
+    def outside_main_hub(paying: DataFrame) -> DataFrame:
         in_main_hub = senders.withColumnRenamed("reference", "main_hub")
-        others = drop_matching(checkpoint_if_large(payments), in_main_hub, ["main_hub", "src"])
+        others = drop_matching(checkpoint_if_large(paying), in_main_hub, ["main_hub", "guild"])
         return checkpoint_if_large(others)
 
     lesser_hubs = with_circle(receipts).where("reference <> main_hub")
     lesser_hubs = checkpoint(lesser_hubs.select("circle", "main_hub", "reference").distinct())
     their_senders = lookup(lesser_hubs, senders, ["reference"], required=True)
     further = outside_main_hub(their_senders.drop("reference").distinct())
-    via_hubs = lookup(members, further.groupBy("circle").count(), ["circle"], few_per_key=True)
+    further_payers = further.groupBy("circle").agg(F.sum("count").alias("count"))
+    via_hubs = lookup(members, further_payers, ["circle"], few_per_key=True)
 
-    direct = with_circle(transfers.direct().withColumnRenamed("dst", "wallet")).distinct()
-    only_direct = drop_matching(outside_main_hub(direct), further, ["circle", "src"])
+    direct = with_guild(with_circle(transfers.direct().toDF("src", "wallet").distinct()))
+    only_direct = drop_matching(outside_main_hub(direct), further, ["circle", "guild"])
     return via_hubs.selectExpr("wallet", "payers + coalesce(count, 0) AS payers").union(
         only_direct.groupBy("wallet").count()
     )

@@ -1,20 +1,22 @@
 """Connected components and shortest distances over a DataFrame of edges.
 
 Both run until they are done, with no cap on depth. Every pass is checkpointed, so the plan stays
-short and a lost executor costs one pass at most. A node's edges are never gathered in one task.
+short and a lost executor costs one pass at most. Checkpoints are released once they are superseded.
+A node's edges are never gathered in one task.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.operators.hot_keys import HotKeys
-from ledgermart.operators.joins import drop_matching, lookup
-from ledgermart.storage.scratch import checkpoint
+from ledgermart.operators.joins import drop_matching, keep_matching, lookup
+from ledgermart.operators.sizing import is_small
+from ledgermart.storage.scratch import Relay, checkpoint
 
-# Most searches end sooner. One that doesn't is following long chains, and starts halving them.
-_SHORTCUT_PASSES = range(12, 44)
+# Most searches end within this many hops. One that doesn't is following long chains, which are
+# then halved a few times before each further round.
+_HOPS_PER_ROUND = 8
+_HALVINGS_PER_ROUND = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,12 +29,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where("src <> dst").selectExpr(
         "greatest(src, dst) AS node", "least(src, dst) AS lower"
     )
+    link_relay, node_relay = Relay(), Relay()
+    links = link_relay.advance(links.distinct)
     while True:
-        links = checkpoint(links.distinct())
-        nodes = checkpoint(_neighbourhoods(links))
+        nodes = node_relay.advance(_neighbourhoods, links)
         if nodes.where("lower_links > 1 OR (lower_links = 1 AND has_higher)").isEmpty():
             return nodes.selectExpr("node", "least AS component")
-        links = _small_star(_large_star(links, nodes))
+        links = link_relay.advance(_both_stars, links, nodes)
+
+
+def _both_stars(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    return _small_star(_large_star(links, nodes)).distinct()
 
 
 def _neighbourhoods(links: DataFrame) -> DataFrame:
@@ -65,43 +72,63 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     ``edges`` has ``src``, ``dst`` and a whole ``length`` that is not negative; ``origins`` has
     ``node``. An origin is its own nearest origin.
     """
-    reached = checkpoint(
-        origins.distinct().selectExpr("node", "0L AS distance", "node AS origin", "true AS is_new")
-    )
-    edges = checkpoint(drop_matching(edges, reached.selectExpr("node AS dst"), ["dst"]))
-    hot = HotKeys(edges, ["src"])
-    for pass_no in count():
-        frontier = reached.where("is_new")
-        if frontier.isEmpty():
-            break
-        if pass_no in _SHORTCUT_PASSES:
-            edges, frontier = _shortcut_chains(edges), reached
-            hot = HotKeys(edges, ["src"])
+    route_relay, edge_relay = Relay(), Relay()
+    own_routes = ("node", "0L AS distance", "node AS origin", "true AS is_new")
+    reached = route_relay.advance(origins.distinct().selectExpr, *own_routes)
+    edges = edge_relay.advance(drop_matching, edges, reached.selectExpr("node AS dst"), ["dst"])
+    while True:
+        reached = route_relay.advance(_explore, reached, edges)
+        if reached.where("is_new").isEmpty():
+            return reached.drop("is_new")
+        for _ in range(_HALVINGS_PER_ROUND):
+            edges = edge_relay.advance(_halve_chains, edges)
+
+
+def _explore(reached: DataFrame, edges: DataFrame) -> DataFrame:
+    """The best routes after a round of hops; new are those that the last hop found.
+
+    Each hop stores only the routes that it improves, and the next one starts from those.
+    """
+    hot, frontier = HotKeys(edges, ["src"]), reached
+    for _ in range(_HOPS_PER_ROUND):
+        known = reached.withColumn("is_new", F.lit(False))
         starts = frontier.selectExpr("node AS src", "distance", "origin")
         steps = lookup(edges, starts, ["src"], few_per_key=True, required=True, hot=hot).selectExpr(
-            "dst", "distance + length", "origin", "true"
-        )
-        # Of two equal routes the known one wins, so only true improvements count as new.
-        reached = checkpoint(
-            reached.withColumn("is_new", F.lit(False))
-            .union(steps)
-            .groupBy("node")
-            .agg(F.expr("min(struct(distance, origin, is_new)) AS best"))
-            .select("node", "best.*")
+            "dst AS node", "distance + length AS distance", "origin", "true AS is_new"
         )
-    return reached.drop("is_new")
+        if is_small(known):
+            rivals = known
+        else:
+            steps = checkpoint(_best_routes(steps))
+            rivals = keep_matching(known, steps, ["node"])
+        frontier = checkpoint(_best_routes(steps.union(rivals)).where("is_new"))
+        reached = known.union(frontier)
+        if frontier.isEmpty():
+            break
+    return _best_routes(reached)
 
 
-def _shortcut_chains(edges: DataFrame) -> DataFrame:
-    """Where a node has one way in, start the edges that leave it from there. No edge is added."""
-    only_way_in = (
-        edges.groupBy("dst")
-        .agg(F.expr("count(*) AS ways"), F.expr("min(struct(src, length)) AS way"))
-        .where("ways = 1")
-        .selectExpr("dst AS src", "way")
+def _best_routes(routes: DataFrame) -> DataFrame:
+    """Of two equal routes the known one wins, so only true improvements count as new."""
+    best = F.expr("min(struct(distance, origin, is_new)) AS best")
+    return routes.groupBy("node").agg(best).select("node", "best.*")
+
+
+def _halve_chains(edges: DataFrame) -> DataFrame:
+    """Where there is one way to an edge's start, let the edge begin there. No edge is added.
+
+    The way back from the edge's own end doesn't count, since no shortest route takes it.
+    """
+    ways_in = (
+        edges.selectExpr("dst AS src", "struct(src, length) AS way")
+        .groupBy("src")
+        .agg(F.count("*").alias("ways"), F.min("way").alias("one"), F.max("way").alias("other"))
+        .where("ways <= 2")
     )
-    return checkpoint(
-        lookup(edges, only_way_in, ["src"], few_per_key=True)
+    only_way = "CASE WHEN ways = 1 OR other.src = dst THEN one WHEN one.src = dst THEN other END"
+    return (
+        lookup(edges, ways_in, ["src"], few_per_key=True)
+        .withColumn("way", F.expr(only_way))
         .groupBy(F.expr("coalesce(way.src, src) AS src"), "dst")
         .agg(F.expr("min(length + coalesce(way.length, 0L)) AS length"))
         .where("src <> dst")

@@ -1,6 +1,7 @@
 """The transfer network, against brute force over all pairs of legs."""
 
 from collections import Counter
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -9,6 +10,7 @@ from ledgermart import codes
 from ledgermart.network.rank import wallet_transfer_rank
 from ledgermart.network.reach import reversal_exposure_hops, wallet_transfer_groups
 from ledgermart.operators.graphs import connected_components, nearest_origins
+from ledgermart.storage.scratch import CHECKPOINT_DIR
 from tests.comparison import assert_same_rows
 from tests.made_up import frame, txn, write_sources
 
@@ -107,3 +109,33 @@ def test_a_long_chain_is_followed_to_its_end(spark):
     assert_same_rows(connected_components(edges).collect(), [(node, 0) for node in nodes])
     reached = nearest_origins(edges, frame(spark, "node int", [nodes[:1]]))
     assert_same_rows(reached.collect(), [(node, no, nodes[0]) for no, node in enumerate(nodes)])
+
+
+def test_a_two_way_chain_takes_few_passes_and_leaves_few_checkpoints(spark):
+    nodes = Random(6).sample(range(1000), 1000)
+    pairs = [*zip(nodes, nodes[1:]), *zip(nodes[1:], nodes)]
+    edges = frame(spark, "src int, dst int, length int", [(*pair, 1) for pair in pairs])
+    shared, context = Path(spark.conf.get(CHECKPOINT_DIR)), spark.sparkContext
+    before = set(shared.glob("*/temporary-*"))
+    context.setLocalProperty("spark.jobGroup.id", "chain")
+    reached = nearest_origins(edges, frame(spark, "node int", [nodes[:1], nodes[10:11]]))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    routes = (min((no, nodes[0]), (abs(no - 10), nodes[10])) for no in range(1000))
+    assert_same_rows(reached.collect(), [(node, *route) for node, route in zip(nodes, routes)])
+    assert len(context.statusTracker().getJobIdsForGroup("chain")) < 250
+    assert len(set(shared.glob("*/temporary-*")) - before) == 2
+
+
+def test_payers_are_counted_once_over_many_overlapping_references(spark, tmp_path):
+    sample = Random(8).sample
+    sides = {no: (sample(range(60), 9), sample(range(60), 9)) for no in range(25)}
+    txns = [
+        txn(f"{no}{kind}{wallet}", kind, transactionreference=f"r{no}", walletdetailsid=str(wallet))
+        for no, wallets in sides.items()
+        for kind, side in zip((codes.SEND_P2P, codes.RECEIVE_P2P), wallets)
+        for wallet in side
+    ]
+    pairs = {(a, b) for payers, payees in sides.values() for a in payers for b in payees if a != b}
+    ranked = wallet_transfer_rank(spark, write_sources(tmp_path, txn_dim=txns), iterations=0)
+    found = Counter({int(row.walletid): row.payers for row in ranked.collect()})
+    assert found == Counter(payee for _, payee in pairs)
