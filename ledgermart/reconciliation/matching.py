@@ -68,6 +68,7 @@ def atm_reversal_matching(spark: SparkSession, source: SourceLocation) -> DataFr
             has_type(codes.ATM_CASH_OUT, codes.ATM_CASH_OUT_REVERSAL).alias("is_cash_out"),
         ],
         is_billable() & (is_reversal | is_original),
+        few=True,
     )
     matched = scan_in_order(
         events,

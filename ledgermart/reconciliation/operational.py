@@ -20,6 +20,7 @@ def bank_payment_reconciliation(spark: SparkSession, source: SourceLocation) ->
         sources["txn_dim"],
         ["txndetailsid", F.expr("id AS txn_key"), cents("amount").alias("ledger_amount")],
         is_billable() & has_type(codes.SEND_BANK_PAYMENT),
+        few=True,
     )
     bank = newest_rows(sources["bank_payment_txns"], "banktxnid").select(
         F.expr("originaltransactionid AS txndetailsid"),
@@ -54,6 +55,7 @@ def disbursement_reconciliation(spark: SparkSession, source: SourceLocation) ->
         sources["txn_dim"],
         ["transactionreference", cents("amount").alias("ledger_amount")],
         is_billable() & has_type(codes.SEND_SME_DEPOSIT, codes.SEND_SME_PAYROLL_DEPOSIT),
+        few=True,
     )
     payouts = newest_rows(sources["disbursement_txns"], "disbursementtxnid").select(
         F.expr("wallettransactionreference AS transactionreference"),

@@ -134,6 +134,7 @@ def reversed_payment_losses(spark: SparkSession, source: SourceLocation) -> Data
             F.expr("if(isreversedflag, 'reversed', 'unknown') AS flag_state"),
         ],
         is_billable() & has_type(codes.SEND_BANK_PAYMENT) & F.expr("isreversedflag IS NOT FALSE"),
+        few=True,
     )
     hot = HotKeys(sources["txn_dim"], ["txndetailsid"])
     return (

@@ -9,6 +9,7 @@ from ledgermart.operators.ranking import top_rows
 from ledgermart.plans.fact import fact_columns
 from ledgermart.reports.dimensions import with_date, with_profile
 from ledgermart.sources.catalog import SourceLocation, open_sources
+from ledgermart.storage.scratch import checkpoint_if_large
 
 CREATED_KEY = "date_txn_created_key"
 REVENUE = "total_revenue_before_vat AS revenue"
@@ -142,9 +143,10 @@ def top_wallets_by_profit(
     )
     order = [F.expr("if(side = 'top', -profit, profit)"), "wallet_key"]
     wallets = sources["wallet_dim"].selectExpr("id AS wallet_key", "walletid")
+    # Once their size is known, the few ranked rows are sent to the wallets.
     return (
-        top_rows(monthly, ["month_start", "side"], order, top, "wallet_rank")
-        .join(wallets, "wallet_key", "left")
+        checkpoint_if_large(top_rows(monthly, ["month_start", "side"], order, top, "wallet_rank"))
+        .join(wallets, "wallet_key")
         .select("month_start", "side", "wallet_rank", "wallet_key", "walletid", "txns", "profit")
     )
 
