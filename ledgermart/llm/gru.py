@@ -18,8 +18,8 @@ END = 0
 CLASS_SIZE = 64
 
 _MOST_LANES = 512
-# Short streams get fewer lanes, so that they still give this many updates.
-_LEAST_UPDATES = 96
+# To give this many updates, a short stream gets fewer lanes, and then is read more than once.
+_LEAST_UPDATES, _LEAST_LANES, _MOST_PASSES = 96, 32, 3
 _SCORED_AT_ONCE = 8192
 
 
@@ -63,8 +63,11 @@ class Network:
         """A network that predicts the symbols' ``frequencies``, whatever came before."""
         by_class = frequencies.reshape(-1, CLASS_SIZE)
         network, random = cls(len(by_class), width), np.random.default_rng(seed)
-        for weights in (network.embedding, network.input, network.recurrent):
-            weights[:] = random.normal(0, 0.5 / math.sqrt(width), weights.shape)
+        # Faint embeddings keep symbols that training never meets from disturbing the state, and
+        # strong input weights let those that it does meet take effect soon.
+        gains = ((network.embedding, 0.05), (network.input, 2), (network.recurrent, 0.5))
+        for weights, gain in gains:
+            weights[:] = random.normal(0, gain / math.sqrt(width), weights.shape)
         network.bias[width : 2 * width] = -1
         network.to_class[:, -1] = np.log(by_class.sum(axis=1) / by_class.sum())
         network.to_member[:, :, -1] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
@@ -75,20 +78,22 @@ class Network:
         return Network(self.classes, self.width, flat)
 
     def trained(self, streams: Iterable[np.ndarray], window: int, rate: float) -> "Network":
-        """A copy after one pass of Adam over ``streams``, backpropagating ``window`` steps."""
+        """A copy trained by Adam on all of ``streams``, backpropagating ``window`` steps."""
         network = self.with_weights(self.flat.copy())
         mean, spread, updates = np.zeros_like(self.flat), np.zeros_like(self.flat), 0
         for stream in streams:
-            lanes = min(max(len(stream) // (window * _LEAST_UPDATES), 8), _MOST_LANES)
-            # The last lane is filled up from the start of the stream.
+            lanes = min(max(len(stream) // (window * _LEAST_UPDATES), _LEAST_LANES), _MOST_LANES)
+            wanted = lanes * window * _LEAST_UPDATES
+            steps = math.ceil(np.clip(wanted, len(stream), _MOST_PASSES * len(stream)) / lanes)
+            # Lanes are consecutive stretches of the stream, which starts over where it ends.
             inputs, targets = (
-                np.resize(symbols, (lanes, math.ceil(len(stream) / lanes))).T.copy()
+                np.resize(symbols, (lanes, steps)).T.copy()
                 for symbols in (np.roll(stream, 1), stream)
             )
             state = np.zeros((self.width, lanes), self.flat.dtype)
-            for start in range(0, len(inputs), window):
-                steps = slice(start, start + window)
-                slope, state = network.gradient(inputs[steps], targets[steps], state)
+            for start in range(0, steps, window):
+                now = slice(start, start + window)
+                slope, state = network.gradient(inputs[now], targets[now], state)
                 updates += 1
                 mean += 0.1 * (slope - mean)
                 spread += 0.01 * (slope * slope - spread)

@@ -28,6 +28,8 @@ from ledgermart.storage.scratch import checkpoint, checkpointed
 _PSEUDO_COUNT = 0.5
 # Symbol 0 is the end, the next ones are hashed endings, and from here on they are words.
 _FIRST_WORD = 512
+# A word with fewer uses learns more from the others with its ending than from a symbol of its own.
+_LEAST_USES = 20
 _LONGEST_FREQUENT_BYTES = 32
 _CHUNK_BYTES = 2**23
 
@@ -106,8 +108,9 @@ def train_language_model(
     is_frequent &= F.octet_length("word").between(1, _LONGEST_FREQUENT_BYTES)
     frequent = counts.where(is_frequent).toArrow()
     frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
-    known = min(len(frequent), len(tokens) - _FIRST_WORD)
-    vocabulary = Vocabulary(frequent["word"].combine_chunks(), frequent["count"].to_numpy(), known)
+    uses = frequent["count"].to_numpy()
+    known = min(int((uses >= _LEAST_USES).sum()), len(tokens) - _FIRST_WORD)
+    vocabulary = Vocabulary(frequent["word"].combine_chunks(), uses, known)
     masses = _symbol_masses(tokens + _PSEUDO_COUNT * distinct, frequent[:known])
 
     network = Network.untrained(masses, width, seed)
