@@ -137,8 +137,8 @@ class _Spellings:
     """Words as one run of lower-case code points, with a zero between them and for non-letters."""
 
     def __init__(self, words: pa.Array):
-        joined = " ".join(["", *words.to_numpy(zero_copy_only=False), ""])
-        points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        joined = b" ".join([b"", *words.cast(pa.binary()).to_numpy(zero_copy_only=False), b""])
+        points = np.frombuffer(joined.decode(errors="replace").encode("utf-32-le"), np.uint32)
         self.starts = np.flatnonzero(points[:-1] == ord(" "))
         folded = np.zeros(points.max() + 1, np.uint32)
         for point in np.flatnonzero(np.bincount(points)):

@@ -7,7 +7,7 @@ of a lost or repeated task is never seen.
 from collections.abc import Iterator
 from datetime import datetime
 from functools import partial
-from itertools import chain, islice
+from itertools import chain
 from string import punctuation
 from urllib.parse import quote
 from uuid import UUID
@@ -67,10 +67,10 @@ def write_archives(
         fetched_at: the records' date, in UTC.
         archive_bytes: an archive ends with the record that takes it past this size.
     """
-    html = text_or_empty("html")
+    html = text_or_empty("html").cast("binary")
     records = pages.select(
         "page_id",
-        F.coalesce(F.col("url").cast("string"), F.lit("about:blank")).alias("url"),
+        F.expr("coalesce(make_valid_utf8(string(url)), 'about:blank') AS url"),
         html.alias("text"),
         # SHA-1 collisions can be made on purpose, so a second hash helps to tell payloads apart.
         F.struct(F.sha1(html).alias("sha1"), F.xxhash64(html).alias("hash")).alias("payload"),
@@ -126,12 +126,12 @@ def with_originals(records: DataFrame, *columns: str) -> DataFrame:
 
 
 def _pack(fetched_at: datetime, archive_bytes: int, level: int, batches: Batches) -> Batches:
-    pages = (page for chunk in text_chunks(batches, _CHUNK_BYTES) for page in chunk.to_pylist())
-    records = map(partial(_record, f"{fetched_at:%Y-%m-%dT%H:%M:%SZ}"), pages)
-    if not (samples := list(islice(records, _DICTIONARY_SAMPLES))):
+    record = partial(_record, f"{fetched_at:%Y-%m-%dT%H:%M:%SZ}")
+    chunks = (list(map(record, chunk.to_pylist())) for chunk in text_chunks(batches, _CHUNK_BYTES))
+    if not (opening := next(chunks, None)):
         return
-    dictionary_frame, compressor = warc_format.start_archive(samples, level)
-    frames = map(compressor.compress, chain(samples, records))
+    dictionary_frame, compressor = warc_format.start_archive(opening[:_DICTIONARY_SAMPLES], level)
+    frames = map(compressor.compress, chain(opening, chain.from_iterable(chunks)))
     for first in frames:
         archive = bytearray(dictionary_frame + first)
         while len(archive) < archive_bytes and (frame := next(frames, None)):
@@ -140,7 +140,7 @@ def _pack(fetched_at: datetime, archive_bytes: int, level: int, batches: Batches
 
 
 def _record(date: str, page: dict) -> bytes:
-    payload, original = page["text"].encode(), page["original"]
+    payload, original = page["text"], page["original"]
     headers = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": _urn(page["record_id"]),
