@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.llm import warc
+from ledgermart.llm.chat import assemble_conversations, format_turns
 from ledgermart.llm.columns import fold_of, single_spaced, text_or_empty, word_count
 from ledgermart.llm.decontamination import find_contamination
 from ledgermart.llm.embedding_dedup import embedding_groups
@@ -31,6 +32,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def chat_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation as training text with its loss flags, in parts of up to 1,000 turns."""
+    turns = format_turns(read_table(spark, folder, "conversations"))
+    return assemble_conversations(turns, most_turns=1000)
+
+
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint, in hex, and the least id among its near duplicates."""
     groups = simhash_groups(read_table(spark, folder, "documents"))
