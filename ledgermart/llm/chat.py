@@ -131,7 +131,10 @@ def format_turns(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE
     scans = {"position": RunningTotal("1"), "state": Previous("role"), "goes_on": Next("true")}
     order = ["unnumbered", "turn", "role", "text"]
     return scan_in_order(rows, ["conv_id"], order, scans, HotKeys(rows, ["conv_id"])).select(
-        "conv_id", "position", _segments(template).alias("segments"), _error(template).alias("error")
+        "conv_id",
+        "position",
+        _segments(template).alias("segments"),
+        _error(template).alias("error"),
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.llm.columns import document_key, join_findings, packed, text_or_empty, unpacked
 from ledgermart.operators.joins import lookup
-from ledgermart.storage.scratch import checkpoint, checkpointed
+from ledgermart.storage.scratch import checkpointed
 
 # Numbers written out.
 NUMBER_WORDS = """
@@ -37,7 +37,7 @@ SENTENCE_OPENERS = """
 """.split()
 
 # Kana and Han are written without spaces, so each of their characters is a token.
-_UNSPACED = r"぀-ヿ㐀-鿿"
+_UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 _TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]+|\p{{Nd}}++(?:[.,]\p{{Nd}}++)*+|[{_UNSPACED}]"
 _NUMBER, _UNIT, _NAME = "<number>", "<unit>", "<name>"
 
@@ -117,15 +117,14 @@ def _windows(canonical: DataFrame) -> DataFrame:
 
 @checkpointed
 def _item_windows(benchmark: DataFrame, window: int, shortest_item: int) -> DataFrame:
+    item = "struct(item_id, size(tokens) AS size, xxhash64(tokens, template) AS hash)"
     items = (
         _canonical(benchmark.select("item_id", text_or_empty().alias("text")), "item_id")
         .groupBy("tokens", "template")
         .agg(F.min("item_id").alias("item_id"))
         .where(F.size("tokens") >= shortest_item)
         .withColumn("width", F.least(F.size("tokens"), F.lit(window)))
-        .withColumn(
-            "item", F.expr("struct(item_id, size(tokens) AS size, xxhash64(tokens, template) AS hash)")
-        )
+        .withColumn("item", F.expr(item))
     )
     windows = _windows(items).selectExpr(
         "hash",

@@ -89,7 +89,8 @@ class _SharedPrefixes:
         block, place = at // _BLOCK, (at % _BLOCK).astype(np.int8)
         below = (blocks[block] < bound[:, None]) & (places * step >= place[:, None] * step)
         if (further := ~below.any(axis=1)).any():
-            block[further] = self._next_below(block[further] + step, bound[further], step, level + 1)
+            onward = block[further] + step
+            block[further] = self._next_below(onward, bound[further], step, level + 1)
             below[further] = blocks[block[further]] < bound[further, None]
         return block * _BLOCK + places[::step][below[:, ::step].argmax(axis=1)]
 

@@ -17,6 +17,7 @@ WITH docs AS MATERIALIZED (
   FROM starts
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+         AS kept_sha256
 FROM docs LEFT JOIN fates USING (row_no)
 GROUP BY row_no, doc_id

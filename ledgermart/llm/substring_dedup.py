@@ -178,9 +178,9 @@ def _search_once_each(passages: DataFrame, search: Callable[[DataFrame], DataFra
     distinct = passages.groupBy(F.col("digest").alias("key"), "group", "weight", "passage")
     found = checkpoint(search(distinct.agg(F.count("*").alias("copies"))))
     places = passages.selectExpr("digest", "key", "start AS shift")
-    return lookup(
-        places, found.withColumnRenamed("key", "digest"), ["digest"], required=True, few_per_key=True
-    ).selectExpr("key", "shift + start AS start", "shift + end AS end")
+    by_digest = found.withColumnRenamed("key", "digest")
+    placed = lookup(places, by_digest, ["digest"], required=True, few_per_key=True)
+    return placed.selectExpr("key", "shift + start AS start", "shift + end AS end")
 
 
 def _search_groups(passages: DataFrame, window: int, shard_words: int) -> DataFrame:

@@ -42,7 +42,9 @@ _RECORDS = pa.schema(
     }
 )
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _DICTIONARY_SAMPLES = 256
 _CHUNK_BYTES = 2**22
 
@@ -78,9 +80,9 @@ def write_archives(
     originals = checkpoint(
         records.where(F.octet_length("text") >= least_revisit_bytes)
         .groupBy("payload")
-        .agg(F.expr("max(struct(page_id, record_id, url)) AS original"), F.count("*").alias("pages"))
-        .where("pages > 1")
-        .drop("pages")
+        .agg(F.expr("max(struct(page_id, record_id, url)) AS original"), F.expr("count(*) AS uses"))
+        .where("uses > 1")
+        .drop("uses")
     )
     archives = (
         lookup(records, originals, ["payload"], few_per_key=True, identity=["page_id", "url"])

@@ -12,7 +12,9 @@ def test_the_command_line_writes_a_result(spark, generated, tmp_path):
     assert read_table(spark, str(tmp_path), "examples").count() == conversations.count()
 
 
-@pytest.mark.parametrize("name", ["simhash_near_duplicates", "document_languages", "source_mixture"])
+@pytest.mark.parametrize(
+    "name", ["simhash_near_duplicates", "document_languages", "source_mixture"]
+)
 def test_empty_tables_give_no_rows(spark, tmp_path, name):
     assert JOBS[name](spark, write_corpus(tmp_path, **dict.fromkeys(TABLES, []))).collect() == []
 

@@ -33,7 +33,8 @@ def test_each_stage_acts_on_what_it_is_for_and_leaves_the_rest(spark, tmp_path):
 
 def test_without_labels_only_letterless_documents_go(spark):
     docs = table(spark, "documents", [(1, "words"), (2, "42"), (3, None)])
-    assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert [row.doc_id for row in kept.collect()] == [1]
 
 
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):

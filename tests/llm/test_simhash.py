@@ -54,7 +54,8 @@ def plain_fingerprint(text):
 @pytest.fixture(scope="module")
 def rows():
     random = Random(5)
-    drifting, texts = prose(random, 900).split(), [None, "", " \n", "one", "ONE", "one two", "É", "é"]
+    drifting = prose(random, 900).split()
+    texts = [None, "", " \n", "one", "ONE", "one two", "É", "é"]
     for _ in range(60):
         drifting[random.randrange(len(drifting))] = "edited"
         texts.append(" ".join(drifting))
@@ -71,7 +72,8 @@ def groups(rows):
     links = [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= 3]
     ids = [doc_id for doc_id, _ in rows]
     members = components(len(rows), links)
-    assert any((prints[a] ^ prints[b]).bit_count() > 3 for a, its in enumerate(members) for b in its)
+    apart = ((prints[a] ^ prints[b]).bit_count() for a, its in enumerate(members) for b in its)
+    assert max(apart) > 3, "some group should hang together only by a chain"
     return [(*row, least_id(ids, its), its) for *row, its in zip(ids, prints, members)]
 
 

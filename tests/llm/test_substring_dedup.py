@@ -60,7 +60,8 @@ def odd_documents(window):
     long = prose(random, 3000)
     edited = " ".join("changed" if no % 97 == 0 else word for no, word in enumerate(long.split()))
     texts = [None, "", " \t\n", short, short, long, edited, "la " * 2500, "one two three " * 40]
-    texts += [f"{shared}\n\n{prose(random, 5)} {shared}", shared.upper(), shared.replace(" ", "\x0b")]
+    texts += [f"{shared}\n\n{prose(random, 5)} {shared}", shared.upper()]
+    texts.append(shared.replace(" ", "\x0b"))
     texts += [f"{prose(random, 12)} {barely} {prose(random, 12)}" for _ in range(40)]
     texts += [f"{prose(random, 40)} {short} {prose(random, 40)}" for _ in range(5)]
     texts += [prose(random, 2 * window)] * 30 + ["no\xa0break " + prose(random, 50)]
@@ -102,4 +103,5 @@ def test_what_remains_keeps_its_white_space(spark):
 
 
 def test_the_job_matches_its_sql(spark, generated):
-    assert_matches_sql(repeated_passages(spark, generated), generated, plain_sql("repeated_passages"))
+    result = repeated_passages(spark, generated)
+    assert_matches_sql(result, generated, plain_sql("repeated_passages"))

@@ -49,7 +49,8 @@ def test_payloads_survive_the_round_trip_through_many_archives(spark, tmp_path):
     for archive in archives:
         magic, size = struct.unpack_from("<II", archive)
         dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(archive[8 : 8 + size]))
-        stream = zstandard.ZstdDecompressor(dictionary).stream_reader(archive, read_across_frames=True)
+        decompressor = zstandard.ZstdDecompressor(dictionary)
+        stream = decompressor.stream_reader(archive, read_across_frames=True)
         assert magic == 0x184D2A5D and stream.read().startswith(b"WARC/1.1\r\nWARC-Type: re")
 
 
@@ -73,7 +74,7 @@ def errors_of(archive):
         (SOUND.replace(b"Length: 12", b"Length: 11"), "content-length"),
         (SOUND.replace(b"Length: 12", b"Length: -4"), "content-length"),
         (SOUND + SOUND, "content-length"),
-        (warc_format.record_bytes(HEADERS | {"WARC-Payload-Digest": "sha1:" + "A" * 32}, b""), "digest"),
+        (SOUND.replace(b"Content", b"WARC-Payload-Digest: sha1:AAAAAAAA\r\nContent"), "digest"),
         (warc_format.record_bytes(HEADERS, bytes(2**13)), "more than"),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
