@@ -45,7 +45,7 @@ class RunLog(VersionedTable):
         self.append(entry, {_RUNS: run_no, _TARGET_VERSION: target.head.version})
 
     def _stored(self, run: Run, target: FactTable) -> list[DataFrame]:
-        """Rows that add up to the target: for an increment, the last totals and all changes since."""
+        """Rows that add up to the target: for an increment, the last totals and later changes."""
         logged = self.note(_TARGET_VERSION)
         if logged is None or run.mode != INCREMENTAL:
             return [_tagged(target.read(), "stored")]

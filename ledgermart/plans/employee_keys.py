@@ -70,7 +70,9 @@ def _test_periods_of_the_day(rows: DataFrame, periods: DataFrame) -> DataFrame:
         return f"if(is_crowded, least(greatest({day}, -{_DISTINCT_DAYS}), 1), 0)"
 
     slots = f"explode(sequence({slot('employed_from')}, {slot('employed_to')})) AS period_slot"
-    by_slot = periods.selectExpr("* EXCEPT (is_crowded, walletnumber)", "walletnumber AS mobile", slots)
+    by_slot = periods.selectExpr(
+        "* EXCEPT (is_crowded, walletnumber)", "walletnumber AS mobile", slots
+    )
     same_slot = f"walletnumber = mobile AND {slot(CREATED)} = period_slot"
     return rows.join(by_slot, F.expr(f"{same_slot} AND {_IN_PERIOD}"), "left")
 

@@ -194,7 +194,7 @@ class VersionedTable:
         return checkpoint(keep_matching(stored, self._keys(rows), ["_key"]).drop("_key"))
 
     def swap(self, found: DataFrame, rows: DataFrame, notes: Notes | None = None) -> Commit | None:
-        """Put ``rows`` in place of ``found``, all ``located`` rows of some keys, without a search."""
+        """Put ``rows`` in place of ``found``, all ``located`` rows of some keys, with no search."""
         return self._exchange(partial(self._keys, found, FILE), *self._stage(rows), notes)
 
     def compact(self, most_segments: int = 1) -> Commit | None:
@@ -300,7 +300,11 @@ class VersionedTable:
             raise ConstraintError(f"{self._primary_key} {taken[0]} belongs to a stored row")
 
     def _exchange(
-        self, search: Callable[[], DataFrame], added: list[str], batch: DataFrame, notes: Notes | None
+        self,
+        search: Callable[[], DataFrame],
+        added: list[str],
+        batch: DataFrame,
+        notes: Notes | None,
     ) -> Commit | None:
         """Commit ``batch`` in place of the rows whose keys and files ``search`` gives."""
         kept, removed = self._check_and(batch, lambda: self._delete(search()))

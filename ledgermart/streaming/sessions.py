@@ -39,7 +39,8 @@ def wallet_sessions_job(
             spans = spans.unionByName(stored, allowMissingColumns=True)
         changed = checkpoint(_spans_of_changed_sessions(spans, gap))
         sessions = changed.groupBy("walletdetailsid", "session_no").agg(*_joined_span())
-        store = partial(table.swap, changed.where("NOT is_new")) if table.exists() else table.replace
+        outdated = changed.where("NOT is_new")
+        store = partial(table.swap, outdated) if table.exists() else table.replace
         store(sessions.drop("session_no"), {BATCH_ID: batch_id})
 
     return StreamJob(txns.where(has_wallet_and_time()).select(*_own_span()), apply, table, folder)

@@ -20,6 +20,11 @@ def times(**moments: datetime | None) -> dict:
     return {columns[role]: moment for role, moment in moments.items()}
 
 
+def created(after: timedelta) -> dict:
+    """The creation time of a transaction that is made so long ``after`` the usual one."""
+    return times(created=THEN + after)
+
+
 def records(columns: str, *rows: tuple) -> list[dict]:
     """Source rows from tuples. Values left out at the end are null."""
     return [dict(zip(columns.split(), row)) for row in rows]

@@ -4,7 +4,7 @@ from datetime import datetime
 from decimal import Decimal
 
 from ledgermart import codes
-from tests.by_hand import DAY, JUNE, MINUTE, SECOND, THEN, assert_rows, records, times
+from tests.by_hand import DAY, JUNE, MINUTE, SECOND, THEN, assert_rows, created, records, times
 from tests.made_up import txn
 
 CARD = codes.CREATE_VCN_FEES
@@ -17,7 +17,7 @@ ONE, TWO = Decimal(1), Decimal(2)
 def test_foreign_keys_and_relationships(job):
     tables = {
         "txn_dim": [txn("a", walletdetailsid="w"), txn("b", walletdetailsid="w"), txn("c")],
-        "wallet_dim": records("id walletid currentflag loaddate", ("k", "w", True, THEN), ("idle",)),
+        "wallet_dim": records("id walletid currentflag loaddate", ("k", "w", True, THEN), ("x",)),
     }
     keys = job("fact_foreign_key_check", **tables).where("column_name = 'wallet_key'")
     assert_rows(keys.drop("column_name"), ("present", 1, 0, 0, None), ("restored", 1, 2, 1, "k"))
@@ -81,7 +81,9 @@ def test_client_json_audit(job):
 
 
 def test_fee_text_quarantine(job):
-    batches = records("bankpaymentid discount vat", ("a", "1,5", " 1e0 "), ("a", "1,5"), ("b", "2", ""))
+    batches = records(
+        "bankpaymentid discount vat", ("a", "1,5", " 1e0 "), ("a", "1,5"), ("b", "2", "")
+    )
     result = job("fee_text_quarantine", bank_payments=batches).drop("table_name")
     assert_rows(result, ("a", "discount", "1,5", 2), ("b", "vat", "", 1))
 
@@ -93,7 +95,9 @@ def test_calendar_gaps(job):
         date_dim=records("full_date", (THEN.date(),)),
         time_dim=records("full_time", ("10:30:00",), ("10:31:59",)),
     )
-    assert_rows(result, ("date_dim", "commit", "2024-06-16", 1), ("time_dim", "commit", "10:31:00", 1))
+    assert_rows(
+        result, ("date_dim", "commit", "2024-06-16", 1), ("time_dim", "commit", "10:31:00", 1)
+    )
 
 
 def test_fee_schedule_gaps(job):
@@ -131,11 +135,12 @@ def test_vat_multiplier_audit(job):
 
 
 def test_late_rows_skipped(job):
-    hours = {"loaded": (15, 11), "behind": (15, 15), "after": (15, 16), "after an idle run": (20, 13)}
-    txns = [txn(key, loaddate=datetime(2024, 6, *at)) for key, at in hours.items()] + [txn("undated")]
+    hours = {"loaded": (15, 11), "behind": (15, 15), "after": (15, 16), "after idling": (20, 13)}
+    txns = [txn(key, loaddate=datetime(2024, 6, *at)) for key, at in hours.items()]
+    txns.append(txn("blank"))
     mark = datetime(2024, 6, 15, 15)
     result = job("late_rows_skipped", txn_dim=txns).drop("amount")
-    assert_rows(result, ("behind", mark, "behind_mark", mark), ("undated", None, "no_loaddate", None))
+    assert_rows(result, ("behind", mark, "behind_mark", mark), ("blank", None, "no_loaddate", None))
 
 
 def test_audit_sample(job):
@@ -161,7 +166,7 @@ def test_latest_versions_and_transitions(job):
 def test_wallet_versions(job):
     versions = [("1", "w", None, None, "x"), ("2", "w", False, THEN, "a")]
     wallets = records(WALLETS, *versions, ("3", "w", True, THEN + DAY, "b"))
-    txns = [txn(str(no), walletdetailsid="w", **times(created=THEN + no * DAY)) for no in (-1, 0, 1)]
+    txns = [txn(str(no), walletdetailsid="w", **created(no * DAY)) for no in (-1, 0, 1)]
     assert_rows(
         job("wallet_as_of_lookup", txn_dim=txns, wallet_dim=wallets),
         ("-1", None, None, "3", "b", False),
@@ -178,9 +183,11 @@ def test_wallet_versions(job):
 
 def test_employment(job):
     periods = records(PERIODS, ("ended", "m", "a", THEN - DAY, THEN), ("open", "m", "b", THEN))
-    txns = [txn(str(no), walletdetailsid="w", **times(created=THEN + no * DAY)) for no in (-2, 0, 1)]
+    txns = [txn(str(no), walletdetailsid="w", **created(no * DAY)) for no in (-2, 0, 1)]
     wallets = records(WALLETS, ("k", "w", True, None, None, "m"))
-    found = job("employee_open_period_lookup", txn_dim=txns, wallet_dim=wallets, employee_dim=periods)
+    found = job(
+        "employee_open_period_lookup", txn_dim=txns, wallet_dim=wallets, employee_dim=periods
+    )
     assert_rows(found, ("0", "open", "b", 2, False), ("1", "open", "b", 1, True))
     overlaps = job("employment_overlaps", employee_dim=periods)
     assert_rows(overlaps, ("ended", "open", "m", THEN, THEN, False))

@@ -1,7 +1,7 @@
 """Each reconciliation on a few made-up rows whose answer is plain to see."""
 
 from ledgermart import codes
-from tests.by_hand import DAY, JUNE, MINUTE, SECOND, THEN, assert_rows, records, times
+from tests.by_hand import DAY, JUNE, MINUTE, SECOND, THEN, assert_rows, created, records, times
 from tests.comparison import final_plan
 from tests.made_up import txn
 
@@ -43,10 +43,12 @@ def test_bank_payment_reconciliation(job, configure):
 
 
 def test_disbursement_reconciliation(job):
-    payouts = [(1, "ok", 5.0), (2, "off", None), (3, "split", 2.0), (4, "split", 3.0), (5, "stray", 1.0)]
+    payouts = [(1, "ok", 5.0), (2, "off", None), (3, "split", 2.0), (4, "split", 3.0)]
+    payouts.append((5, "stray", 1.0))
+    booked = ("ok", "off", "split", "due")
     result = job(
         "disbursement_reconciliation",
-        txn_dim=[txn(key, codes.SEND_SME_DEPOSIT, amount=5.0) for key in ("ok", "off", "split", "due")],
+        txn_dim=[txn(key, codes.SEND_SME_DEPOSIT, amount=5.0) for key in booked],
         disbursement_txns=records("disbursementtxnid wallettransactionreference amount", *payouts),
     )
     assert_rows(
@@ -80,7 +82,7 @@ def test_atm_reversal_matching(job):
     out, back = codes.ATM_CASH_OUT, codes.ATM_CASH_OUT_REVERSAL
     events = [(back, 9.0), (out, 9.0), (back, 9.0), (back, 9.0), (out, 9.0), (back, 4.0)]
     txns = [
-        txn(str(no), kind, transactionreference="r", amount=amount, **times(created=THEN + no * MINUTE))
+        txn(str(no), kind, transactionreference="r", amount=amount, **created(no * MINUTE))
         for no, (kind, amount) in enumerate(events)
     ]
     assert_rows(
@@ -95,7 +97,7 @@ def test_atm_reversal_matching(job):
 def test_double_submission_suspects(job):
     seconds = {"a": 0, "b": 0, "c": 60, "d": 120.5}
     txns = [
-        txn(key, walletdetailsid="w", amount=7.0, **times(created=THEN + after * SECOND))
+        txn(key, walletdetailsid="w", amount=7.0, **created(after * SECOND))
         for key, after in seconds.items()
     ]
     txns.append(txn("other amount", walletdetailsid="w", amount=8.0))
@@ -119,10 +121,10 @@ def test_interchange_settlement(job):
 
 
 def test_processing_cost_by_entity(job):
-    prices = [(BANK, "old", 0.5, THEN - DAY, THEN), (BANK, "new", 0.25, THEN), (BANK, "new", 0.25, THEN)]
+    prices = [(BANK, "old", 0.5, THEN - DAY, THEN), *[(BANK, "new", 0.25, THEN)] * 2]
     result = job(
         "processing_cost_by_entity",
-        txn_dim=[txn(str(no), BANK, **times(created=THEN + no * DAY)) for no in (-2, 0, 1)],
+        txn_dim=[txn(str(no), BANK, **created(no * DAY)) for no in (-2, 0, 1)],
         processing_prices=records("transactiontype entity price createdat endedat", *prices),
     )
     assert_rows(
@@ -135,7 +137,8 @@ def test_processing_cost_by_entity(job):
 
 def test_reversed_payment_losses(job):
     flags = {"reversed": True, "unknown": None, "kept": False}
-    attempts = [("reversed", "b", "1", "3"), ("reversed", None, "1.2", "N/A"), ("kept", "b", "9", "9")]
+    attempts = [("reversed", "b", "1", "3"), ("reversed", None, "1.2", "N/A")]
+    attempts.append(("kept", "b", "9", "9"))
     columns = "originaltransactionid bankpaymentid corepayfees platformfees"
     result = job(
         "reversed_payment_losses",

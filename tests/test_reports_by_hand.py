@@ -11,7 +11,18 @@ from ledgermart.jobs import JOBS
 from ledgermart.plans.fact import transaction_fact
 from ledgermart.sources.catalog import open_sources
 from ledgermart.storage.scratch import checkpoint
-from tests.by_hand import DAY, JULY, JUNE, MINUTE, SECOND, THEN, assert_rows, records, times
+from tests.by_hand import (
+    DAY,
+    JULY,
+    JUNE,
+    MINUTE,
+    SECOND,
+    THEN,
+    assert_rows,
+    created,
+    records,
+    times,
+)
 from tests.made_up import txn, write_sources
 
 CARD, LATER = codes.CREATE_VCN_FEES, THEN + 16 * DAY
@@ -43,10 +54,15 @@ def report(spark, tmp_path_factory):
             ("A", "a", True, "m", "p", "partner"),
             ("B", "b", True),
         ),
-        profile_dim=records("id walletprofileid partnerid profile_name", ("P", "p", "partner", "gold")),
-        client_dim=records("id clientid currentflag industry", ("CA", "a", True, "farming"), ("CB", "b", True)),
+        profile_dim=records(
+            "id walletprofileid partnerid profile_name", ("P", "p", "partner", "gold")
+        ),
+        client_dim=records(
+            "id clientid currentflag industry", ("CA", "a", True, "farming"), ("CB", "b", True)
+        ),
         employee_dim=records(
-            "id employee_mobile employee_createdat_local employee_deletedat_local", ("E", "m", THEN, THEN)
+            "id employee_mobile employee_createdat_local employee_deletedat_local",
+            ("E", "m", THEN, THEN),
         ),
         date_dim=records("date_id full_date", (1, THEN.date()), (2, LATER.date())),
     )
@@ -137,7 +153,7 @@ def test_commit_latency_percentiles(job):
 
 def test_wallet_cohort_retention(job):
     visits = [("a", 0), ("a", 1), ("b", 0), ("a", 60), ("c", 30)]
-    txns = [txn(f"{w}{no}", walletdetailsid=w, **times(created=THEN + no * DAY)) for w, no in visits]
+    txns = [txn(f"{w}{no}", walletdetailsid=w, **created(no * DAY)) for w, no in visits]
     result = job("wallet_cohort_retention", txn_dim=txns)
     assert_rows(result, (JUNE, 0, 2, 2, 1), (JUNE, 2, 1, 2, 0.5), (JULY, 0, 1, 1, 1))
 
@@ -155,7 +171,7 @@ def test_wallet_month_to_date(job):
 def test_wallet_velocity_alerts(job):
     minutes = [0, 10, 20, 30, 40, 59, 60, 60, 200]
     txns = [
-        txn(str(no), walletdetailsid="w", **times(created=THEN + after * MINUTE))
+        txn(str(no), walletdetailsid="w", **created(after * MINUTE))
         for no, after in enumerate(minutes)
     ]
     result = job("wallet_velocity_alerts", txn_dim=txns)

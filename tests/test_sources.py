@@ -51,7 +51,8 @@ def test_a_missing_or_retyped_column_is_an_error_and_an_extra_one_is_not(spark,
 
 
 def test_no_job_reads_a_missing_column_as_nulls(spark, tmp_path):
-    folder, file = write_sources(tmp_path, txn_dim=[txn("t")]), tmp_path / "bank_payment_txns.parquet"
+    folder = write_sources(tmp_path, txn_dim=[txn("t")])
+    file = tmp_path / "bank_payment_txns.parquet"
     pq.write_table(pq.read_table(file).drop_columns("platformfees"), file)
     with pytest.raises(SchemaDriftError, match="platformfees"):
         revenue_bank_payment(spark, folder)

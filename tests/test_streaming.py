@@ -72,7 +72,7 @@ def test_the_streamed_fact_refuses_an_orphan_key(spark, odd, tmp_path):
     assert not job.result.exists()
 
 
-def test_a_small_state_gets_few_partitions_in_a_session_of_its_own(spark, odd, tmp_path, monkeypatch):
+def test_a_small_state_gets_few_partitions_in_its_own_session(spark, odd, tmp_path, monkeypatch):
     open_sources(spark, odd)["txn_dim"].write.parquet(f"{tmp_path}/feed")
     monkeypatch.setattr(spark.conf, "set", pytest.fail)
     hourly_volume_job(read_feed(spark, TXN_DIM, f"{tmp_path}/feed"), str(tmp_path)).catch_up()
