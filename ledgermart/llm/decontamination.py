@@ -6,12 +6,15 @@ Matches that put an item at the same place of a document form an alignment, whos
 consistent: what the item says twice, the document says twice, and different names stay different.
 """
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.llm.columns import document_key, join_findings, packed, text_or_empty, unpacked
 from ledgermart.operators.joins import lookup
-from ledgermart.storage.scratch import checkpointed
+from ledgermart.storage.scratch import checkpoint, checkpointed
 
 # Numbers written out.
 NUMBER_WORDS = """
@@ -40,6 +43,8 @@ SENTENCE_OPENERS = """
 _UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 _TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]+|\p{{Nd}}++(?:[.,]\p{{Nd}}++)*+|[{_UNSPACED}]"
 _NUMBER, _UNIT, _NAME = "<number>", "<unit>", "<name>"
+# What one hash takes in a broadcast table.
+_HASH_BYTES = 64
 
 
 def find_contamination(
@@ -50,7 +55,7 @@ def find_contamination(
     least_tokens: int = 13,
     least_share: float = 0.5,
     shortest_item: int = 5,
-    most_broadcast_bytes: int = 64 * 2**20,
+    most_broadcast_bytes: int = 128 * 2**20,
 ) -> DataFrame:
     """Add ``contaminated`` to each row, and ``leaks``: the items that it holds, by rising id.
 
@@ -67,7 +72,8 @@ def find_contamination(
         benchmark: rows with ``item_id`` and ``text``.
         window: the tokens that must match in a row. A shorter item must match whole.
         shortest_item: items with fewer tokens, null ones included, are no evidence of anything.
-        most_broadcast_bytes: a benchmark whose windows take more is joined by a shuffle.
+        most_broadcast_bytes: if the benchmark's windows take more, only their hashes are broadcast,
+            in blocks of this size with a pass over ``docs`` each. The result is the same.
     """
     if not 1 <= shortest_item <= window:
         raise ValueError("shortest_item must be between 1 and window")
@@ -155,10 +161,20 @@ def _matches(texts: DataFrame, item_windows: DataFrame, most_broadcast_bytes: in
     if size <= most_broadcast_bytes:
         pairs = windows.join(F.broadcast(item_windows), "hash")
     else:
-        pairs = lookup(windows, item_windows, ["hash"], required=True, identity=["key", "start"])
+        hits = _hits_by_block(windows, item_windows, most_broadcast_bytes)
+        pairs = lookup(hits, item_windows, ["hash"], required=True, identity=["key", "start"])
     return pairs.where("tokens = item_tokens OR template = item_template")
 
 
+def _hits_by_block(windows: DataFrame, item_windows: DataFrame, block_bytes: int) -> DataFrame:
+    """The ``windows`` with a hash of the benchmark. All others are dropped where they are read."""
+    hashes = checkpoint(item_windows.select("hash").distinct())
+    count = max(1, math.ceil(hashes.count() * _HASH_BYTES / block_bytes))
+    blocks = (hashes.where(F.pmod("hash", F.lit(count)) == no) for no in range(count))
+    hits = (checkpoint(windows.join(F.broadcast(block), "hash", "left_semi")) for block in blocks)
+    return reduce(DataFrame.union, hits)
+
+
 @checkpointed
 def _leaks(matches: DataFrame, least_tokens: int, least_share: float) -> DataFrame:
     """The ``leaks`` of each document ``key`` that has any. No group exceeds an item's length."""

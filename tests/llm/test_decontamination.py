@@ -46,7 +46,7 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("most_broadcast_bytes", [2**26, 0])
+@pytest.mark.parametrize("most_broadcast_bytes", [2**28, 2**11])
 def test_copies_and_consistent_variants_are_caught_and_nothing_else(spark, most_broadcast_bytes):
     rows = [*enumerate(CASES), (0, ITEM), (0, ""), (None, ITEM), (None, FILLER)]
     docs = with_clashing_columns(table(spark, "documents", rows), "leaks", "tokens")
