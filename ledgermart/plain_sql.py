@@ -1,6 +1,7 @@
 """The ``.sql`` files beside the jobs: what each computes, in plain DuckDB SQL.
 
 They are written for clarity instead of scale, and the tests hold the Spark jobs to them.
+They are part of the source tree only, not of the installed package.
 A file that builds on others names them in a ``-- uses:`` line and reads them like tables.
 """
 
