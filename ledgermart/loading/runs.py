@@ -102,6 +102,8 @@ def run_lookback_load(
         return _rebuild(target, sources, clock, _source_mark(history, BEGINNING))
     mark = min(datetime.fromisoformat(target.note(SOURCE_MARK, BEGINNING.isoformat())), clock)
     recent = history.where(loaded.isNull() | (loaded > wall_clock(mark - lookback)))
+    if recent.isEmpty():
+        return Run(INCREMENTAL, clock, mark, None)
     notes = _source_mark(recent, mark)
     batch = fact_rows_of_all_versions(recent, sources, clock, partial(inspect, complete=False))
     return Run(INCREMENTAL, clock, mark, _top_up(target, batch, clock, notes))
