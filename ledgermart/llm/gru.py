@@ -102,7 +102,7 @@ class Network:
         return network
 
     def log_likelihoods(self, stream: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The natural log-probability of each whole document ``stream[offsets[i]:offsets[i+1]]``."""
+        """The natural log-probability of each whole document, which ``offsets`` delimit."""
         lengths, totals = np.diff(offsets), np.zeros(len(offsets) - 1)
         for group in np.array_split(np.argsort(-lengths), math.ceil(len(lengths) / _MOST_LANES)):
             state, done = np.zeros((self.width, len(group)), self.flat.dtype), 0

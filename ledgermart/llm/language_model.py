@@ -136,7 +136,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     columns are ignored, and an empty table stays empty.
     """
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    score = partial(_score_partition, model.network, model.vocabulary, model.masses, model.documents)
+    score = partial(
+        _score_partition, model.network, model.vocabulary, model.masses, model.documents
+    )
     schema = (
         f"doc_id {texts.dtypes[0][1]}, n_tokens long, n_known long, log_counts double,"
         " log_shares double, rare array<string>"
