@@ -24,6 +24,7 @@ from ledgermart.llm.batches import Batches, sum_over_partitions
 from ledgermart.llm.components import unite, with_component_ids
 from ledgermart.operators.joins import lookup
 from ledgermart.operators.ordered import RunningTotal, scan_in_order
+from ledgermart.operators.sizing import shuffle_width
 from ledgermart.storage.scratch import checkpoint, checkpointed
 
 # The bound is tested when the axes so far explain these shares of the variance.
@@ -36,7 +37,7 @@ _MOST_ROTATED_DIMENSIONS = 2048
 
 @checkpointed
 def embedding_groups(
-    vectors: DataFrame, threshold: float = 0.9, *, tile_rows: int = 4096
+    vectors: DataFrame, threshold: float = 0.9, *, tile_values: int = 2**21
 ) -> DataFrame:
     """For every row its ``vec_id``, ``n_links``, ``component_id`` and whether it is ``kept``.
 
@@ -48,7 +49,8 @@ def embedding_groups(
 
     Args:
         vectors: rows with ``vec_id`` and ``embedding``. Other columns are ignored.
-        tile_rows: the most vectors in a tile. A task holds two tiles; the result is the same.
+        tile_values: the most numbers in a tile. A task holds two tiles, and each vector is shuffled
+            once per tile, so tiles are as large as this and busy executors allow.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be a cosine")
@@ -61,7 +63,7 @@ def embedding_groups(
     )
     axes = _principal_axes(distinct)
     found = checkpoint(
-        _tile_pairs(distinct, axes, threshold, tile_rows)
+        _tile_pairs(distinct, axes, threshold, tile_values)
         .groupBy("length", "left_tile", "right_tile")
         .applyInArrow(
             lambda pair: _compare_tiles(pair, axes, threshold), "src long, dst long, links long"
@@ -132,7 +134,7 @@ def _leading_coordinate(vector: Column, axes: np.ndarray) -> Column:
     return leading(vector)
 
 
-def _tile_pairs(distinct: DataFrame, axes: np.ndarray, threshold: float, size: int) -> DataFrame:
+def _tile_pairs(distinct: DataFrame, axes: np.ndarray, threshold: float, values: int) -> DataFrame:
     """Each vector once for every pair of tiles that it has to be compared in."""
     placed = scan_in_order(
         distinct.withColumn("leading", _leading_coordinate(F.col("vector"), axes)),
@@ -140,6 +142,9 @@ def _tile_pairs(distinct: DataFrame, axes: np.ndarray, threshold: float, size: i
         ["leading", "node"],
         {"place": RunningTotal("1")},
     )
+    # This many tiles make a pair for every task.
+    enough_tiles = math.ceil(math.sqrt(2 * shuffle_width(distinct.sparkSession)))
+    size = f"greatest(least({values} div length, {math.ceil(distinct.count() / enough_tiles)}), 1)"
     tile = f"(place - 1) div {size} AS tile"
     tiled = checkpoint(placed.selectExpr("node", "copies", "vector", "length", "leading", tile))
     tiles = tiled.groupBy("length", "tile").agg(

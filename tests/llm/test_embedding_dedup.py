@@ -45,7 +45,7 @@ def test_the_job_equals_brute_force_over_several_blocks(spark, tmp_path):
 def test_small_tiles_lose_no_link(spark, as_if_large):
     rows = odd_vectors(150)
     vectors = with_clashing_columns(table(spark, "embeddings", rows), "vector", "node")
-    result = embedding_groups(vectors, 0.93, tile_rows=16)
+    result = embedding_groups(vectors, 0.93, tile_values=16 * 24)
     assert_same_rows(result.collect(), by_brute_force(rows, 0.93))
 
 
