@@ -126,6 +126,7 @@ def unrounded_fact(
     attributes: Sequence[str] = (),
 ) -> DataFrame:
     """The rows of ``transaction_fact`` with their ``UNROUNDED_TOTALS`` and ``merged_pairs``."""
+    sources.open_all()
     txns = sources["txn_dim"] if txns is None else txns
     rows = dated_transactions(txns, sources, *TRANSACTION_KEY, "amount", *attributes)
     totals = ChargeTotals(sources, rules, clock)

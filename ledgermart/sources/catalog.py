@@ -91,6 +91,11 @@ class Sources:
         tables = SOURCE_TABLES.values()
         run_together(self.spark, *(partial(self.resolve, t.group, t.name) for t in tables))
 
+    def open_all(self) -> None:
+        """Open the tables that aren't open yet, side by side, for a job that reads them all."""
+        closed = SOURCE_TABLES.keys() - self._opened.keys() - self._swapped.keys()
+        run_together(self.spark, *(partial(self.__getitem__, name) for name in sorted(closed)))
+
     def replacing(self, **tables: DataFrame) -> "Sources":
         """These sources with some tables swapped for the given rows."""
         swapped = {_declared(name).name: rows for name, rows in tables.items()}
