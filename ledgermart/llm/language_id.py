@@ -48,7 +48,8 @@ _FEATURE_BITS = 16
 _FEATURES = 2**_FEATURE_BITS
 _SMOOTHING = 0.01
 _RULED_OUT = -1e4
-_CHUNK_BYTES = 2**23
+_CHUNK_BYTES = 2**22
+_SPELT_AT_ONCE = 10_000
 _PREDICTION = "lang string, score double, spans array<struct<start: int, end: int, lang: string>>"
 
 
@@ -185,13 +186,21 @@ def _count_features(batches: Batches) -> Batches:
             )
 
 
-def _predict(texts: pa.Array, profiles: LanguageProfiles, penalty: float) -> pa.StructArray:
-    words, count = Words.of(texts), len(profiles.languages)
-    spelt, owners = _Spellings(words.distinct), words.owners()
-    sizes = spelt.per_word((spelt.letters > 0).astype(np.int32)).take(words.codes)
+def _word_scores(words: pa.Array, profiles: LanguageProfiles) -> tuple[np.ndarray, ...]:
+    """Each word's letters, and per language how many of them it writes and the word's score."""
+    spelt = _Spellings(words)
     written = spelt.per_word(profiles.scripts.take(spelt.scripts, axis=0))
     scores = spelt.per_word(sum(profiles.gram_scores.take(gram, axis=0) for gram in spelt.grams()))
     scores[written < written.max(axis=1, keepdims=True)] = _RULED_OUT
+    return spelt.per_word((spelt.letters > 0).astype(np.int32)), written, scores
+
+
+def _predict(texts: pa.Array, profiles: LanguageProfiles, penalty: float) -> pa.StructArray:
+    words, count = Words.of(texts), len(profiles.languages)
+    starts = range(0, len(words.distinct) + 1, _SPELT_AT_ONCE)
+    parts = (_word_scores(words.distinct.slice(at, _SPELT_AT_ONCE), profiles) for at in starts)
+    sizes, written, scores = map(np.concatenate, zip(*parts))
+    sizes, owners = sizes.take(words.codes), words.owners()
     path = best_paths(scores, words, profiles.log_priors, penalty)
 
     held = np.bincount(owners * count + path, written[words.codes, path], len(texts) * count)
@@ -250,6 +259,7 @@ def _spans(
     starts, ends = bounds[:-1][shown], bounds[1:][shown]
     texts = owners[starts]
     places = [(at - offsets[texts]).astype(np.int32) for at in (starts, ends)]
-    spans = pa.StructArray.from_arrays([*places, names.take(path[starts])], ["start", "end", "lang"])
+    languages = names.take(path[starts])
+    spans = pa.StructArray.from_arrays([*places, languages], ["start", "end", "lang"])
     firsts = np.searchsorted(texts, np.arange(len(offsets))).astype(np.int32)
     return pa.ListArray.from_arrays(firsts, spans)
