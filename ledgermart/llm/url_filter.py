@@ -2,7 +2,8 @@
 
 Each rule is filed under one token that every address it fits must contain: of its literal tokens,
 the one that the fewest pages have. An address fetches rules by its own tokens, and only those run
-their regular expressions.
+their regular expressions. A short index travels with the plan, so that no page is shuffled; a long
+one is joined.
 """
 
 import string
@@ -12,14 +13,16 @@ from pyspark.sql import functions as F
 
 from ledgermart.llm.columns import packed, text_or_empty, unpacked
 from ledgermart.operators.joins import keep_matching, lookup
-from ledgermart.storage.scratch import checkpoint, checkpointed
+from ledgermart.storage.scratch import checkpoint
 
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = ALLOW) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, *, default: str = ALLOW, most_carried_rules: int = 500
+) -> DataFrame:
     """Add each page's ``host``, ``path``, deciding ``rule`` and ``verdict``.
 
     A pattern is a host and a path, such as ``example.com/en/``. It fits that host and all its
@@ -36,6 +39,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = ALLOW) -> D
         pages: rows with ``page_id`` and ``url``.
         rules: rows with ``pattern`` and ``verdict``. Repeats count once, and rows with a null or
             empty value are ignored. A verdict other than allow or block is an error.
+        most_carried_rules: more rules than this are joined. The result is the same.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"default must be {ALLOW} or {BLOCK}")
@@ -43,40 +47,50 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = ALLOW) -> D
     path = F.regexp_extract(text_or_empty("url"), _HOST_AND_PATH, 2)
     rows = packed(pages, page_id=F.col("page_id"), host=host, path=path)
     rows = rows.withColumn("address", F.concat("host", "path"))
-    decided = _deciding_rules(rows.select("address"), rules)
+    index = checkpoint(index_rules(rules, rows.select(F.explode(_tokens()).alias("token"))))
+    decide = _decide_in_place if index.count() <= most_carried_rules else _decide_by_join
     return unpacked(
-        lookup(rows, decided, ["address"], few_per_key=True, identity=["page_id"]),
+        decide(rows, index),
         host=F.col("host"),
         path=F.col("path"),
-        rule=F.col("best.pattern"),
-        verdict=F.coalesce("best.verdict", F.lit(default)),
+        rule=F.col("rule.pattern"),
+        verdict=F.coalesce("rule.verdict", F.lit(default)),
     )
 
 
-def index_rules(rules: DataFrame, token_uses: DataFrame) -> DataFrame:
-    """Each rule with its ``regex`` and rarest ``token``, given ``pages`` by ``token``.
+def index_rules(rules: DataFrame, uses: DataFrame) -> DataFrame:
+    """Each ``rule`` with its rarest ``token``, given a row for each page's use of a ``token``.
 
     Among equally rare tokens the longest is taken. A rule without a whole literal token gets the
-    empty one, which every address has.
+    empty one, which every address has. Rules are structs that sort by their precedence.
     """
-    compiled = _compiled(rules)
-    literals = compiled.select("pattern", "verdict", "regex", F.explode("tokens").alias("token"))
-    uses = keep_matching(token_uses, checkpoint(literals.select("token").distinct()), ["token"])
-    uses = checkpoint(uses.groupBy("token").agg(F.sum("pages").alias("pages")))
-    rarest = "min_by(token, struct(coalesce(pages, 0), -length(token), token)) AS token"
-    counted = lookup(literals, uses, ["token"], few_per_key=True)
-    return counted.groupBy("pattern", "verdict", "regex").agg(F.expr(rarest))
-
-
-@checkpointed
-def _deciding_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
-    distinct = checkpoint(addresses.groupBy("address").agg(F.count("*").alias("pages")))
-    own_tokens = F.array_union(F.split("address", "[^A-Za-z0-9]+"), F.lit([""]))
-    tokens = distinct.withColumn("token", F.explode(own_tokens))
-    index = checkpoint(index_rules(rules, tokens))
-    fitting = lookup(tokens, index, ["token"], where="regexp_like(address, regex)", required=True)
-    precedence = f"struct(-length(pattern), verdict <> '{BLOCK}', pattern, verdict)"
-    return fitting.groupBy("address").agg(F.expr(f"min({precedence}) AS best"))
+    rule = f"struct(-length(pattern), verdict <> '{BLOCK}', pattern, verdict, regex) AS rule"
+    literals = checkpoint(_compiled(rules).selectExpr(rule, "explode(tokens) AS token"))
+    counts = checkpoint(keep_matching(uses, literals, ["token"]).groupBy("token").count())
+    rarest = "min_by(token, struct(coalesce(count, 0), -length(token), token)) AS token"
+    return lookup(literals, counts, ["token"], few_per_key=True).groupBy("rule").agg(F.expr(rarest))
+
+
+def _tokens() -> Column:
+    return F.array_union(F.split("address", "[^A-Za-z0-9]+"), F.lit([""]))
+
+
+def _decide_in_place(rows: DataFrame, index: DataFrame) -> DataFrame:
+    shelves = index.groupBy("token").agg(F.collect_list("rule").alias("rules"))
+    whole = shelves.selectExpr("map_from_entries(collect_list(struct(token, rules))) AS index")
+    by_token = F.from_json(F.lit(whole.select(F.to_json("index")).first()[0]), whole.dtypes[0][1])
+    candidates = F.flatten(F.array_compact(F.transform(_tokens(), lambda token: by_token[token])))
+    fitting = F.filter(candidates, lambda rule: F.regexp_like("address", rule.regex))
+    # Behind a generator the rule is found once, however many of its fields are read.
+    return rows.withColumn("rule", F.explode(F.array(F.array_min(fitting))))
+
+
+def _decide_by_join(rows: DataFrame, index: DataFrame) -> DataFrame:
+    tokens = checkpoint(rows.select("address").distinct()).withColumn("token", F.explode(_tokens()))
+    fits = "regexp_like(address, rule.regex)"
+    fitting = lookup(tokens, index, ["token"], where=fits, required=True)
+    decided = checkpoint(fitting.groupBy("address").agg(F.min("rule").alias("rule")))
+    return lookup(rows, decided, ["address"], few_per_key=True, identity=["page_id"])
 
 
 def _compiled(rules: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.errors import PySparkException
 from ledgermart.llm.jobs import url_verdicts
 from ledgermart.llm.url_filter import index_rules, judge_urls
 from ledgermart.plain_sql import plain_sql
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, final_plan
 from tests.llm.made_up import table, with_clashing_columns, write_corpus
 
 RULE_COLUMNS = "pattern string, verdict string"
@@ -44,19 +44,22 @@ DECIDED_BY = {
 }
 
 
-def test_the_longest_fitting_pattern_decides(spark, at_any_size):
+@pytest.mark.parametrize("carried", [500, 0])
+def test_the_longest_fitting_pattern_decides(spark, as_if_huge, carried):
     rows = [*enumerate(DECIDED_BY), *[(None, "http://SHOP.test")] * 30]
     pages = with_clashing_columns(table(spark, "pages", rows), "host", "token")
-    found = judge_urls(pages, table(spark, RULE_COLUMNS, RULES)).collect()
+    result = judge_urls(pages, table(spark, RULE_COLUMNS, RULES), most_carried_rules=carried)
+    found = result.collect()
+    assert ("Exchange" not in final_plan(result)) == bool(carried)
     assert len(found) == len(rows) and {row.url: row.rule for row in found} == DECIDED_BY
     assert all(row.verdict == (dict(RULES)[row.rule] if row.rule else "allow") for row in found)
 
 
 def test_rules_are_filed_under_their_rarest_whole_token(spark):
-    uses = table(spark, "token string, pages long", [("test", 90), ("shop", 5), ("en", 2)])
+    uses = table(spark, "token string", [("test",)] * 90 + [("shop",)] * 5 + [("en",)] * 2)
     filed = {"shop.test/en/": "en", "shop.test/en": "shop", "*shop.test": "test", "*shop*": ""}
     rules = table(spark, RULE_COLUMNS, [(pattern, "block") for pattern in filed])
-    assert dict(index_rules(rules, uses).select("pattern", "token").collect()) == filed
+    assert dict(index_rules(rules, uses).select("rule.pattern", "token").collect()) == filed
 
 
 def test_empty_tables_and_unknown_verdicts(spark):
