@@ -78,13 +78,8 @@ def _repeated_spans(texts: DataFrame, window: int, shard_words: int) -> DataFram
     """The ``spans`` of words to remove, for each document ``key`` that has any."""
     passages = _cut_passages(texts, _routed_windows(texts, window), window)
     search = partial(_search_groups, window=window, shard_words=shard_words)
-    covered = F.struct("start", (F.col("end") + window - 1).alias("end"))
-    return (
-        _search_once_each(passages, search)
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set(covered)).alias("spans"))
-        .withColumn("spans", _merged(F.col("spans"), lambda one, two: two.start <= one.end))
-    )
+    found = _search_once_each(passages, search)
+    return _spans_by_key(found.withColumn("end", F.col("end") + window - 1))
 
 
 @checkpointed
@@ -205,7 +200,8 @@ def _search_groups(passages: DataFrame, window: int, shard_words: int) -> DataFr
         .selectExpr("key", "start", "weight", f"{_PASSAGE} AS passage")
         .withColumn("group", F.xxhash64("passage"))
     )
-    return search(passages.where("crowd IS NULL")).union(_search_once_each(windows, search))
+    rejoined = _spans_by_key(_search_once_each(windows, search)).select("key", F.inline("spans"))
+    return search(passages.where("crowd IS NULL")).union(rejoined)
 
 
 def _search_shard(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
@@ -228,6 +224,12 @@ def _search_shard(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
     )
 
 
+def _spans_by_key(ranges: DataFrame) -> DataFrame:
+    """Each ``key`` with its ranges as ascending ``spans``, those that touch joined into one."""
+    spans = ranges.groupBy("key").agg(F.expr("sort_array(collect_set((start, end))) AS spans"))
+    return spans.withColumn("spans", _merged(F.col("spans"), lambda one, two: two.start <= one.end))
+
+
 def _merged(ranges: Column, continues: Callable[[Column, Column], Column]) -> Column:
     """Join each of the sorted ``ranges`` to the next one where that ``continues`` it."""
 
