@@ -193,7 +193,9 @@ class _Outputs:
 
     def log_probabilities(self) -> np.ndarray:
         """The log-probability of each target, by step and lane."""
-        total = sum(logits[hit] - np.log(np.exp(logits).sum(axis=0)) for logits, hit in self._layers)
+        total = sum(
+            logits[hit] - np.log(np.exp(logits).sum(axis=0)) for logits, hit in self._layers
+        )
         return total[self._unsort].reshape(self._shape)
 
     def backward(self, slope: Network) -> np.ndarray:

@@ -92,7 +92,7 @@ def test_counts_are_exact_however_few_are_sent_to_the_tasks(spark, at_any_size):
 
     counts = Counter(token for text in training for token in tokens_of(text))
     total = counts.total() + 0.5 * (len(counts) + 1)
-    uses = [(doc_id, np.array([counts[token] for token in tokens_of(text)])) for doc_id, text in rows]
+    uses = [(no, np.array([counts[token] for token in tokens_of(text)])) for no, text in rows]
     expected = [(no, len(c), (c > 0).sum(), np.log10((c + 0.5) / total).sum()) for no, c in uses]
     expected = [(no, size, int(known), float(base)) for no, size, known, base in expected]
     assert_same_rows([row[:4] for row in result], expected)
