@@ -51,10 +51,14 @@ def drop_near_duplicates(
     A hash of the text decides between equal ids. Of rows equal in both, any one stays.
     """
     labelled = _labelled(docs, shingle_words, max_distance, shard_rows)
-    first = F.min_by("key", F.struct(F.isnull("key.doc_id"), "key")).alias("key")
-    kept = checkpoint(labelled.groupBy("component").agg(first).select("key"))
-    rows = packed(docs, key=document_key()).dropDuplicates(["key"])
-    return unpacked(join_findings(rows, kept, "left_semi"))
+    first = F.expr("min_by(struct(key, count), struct(isnull(key.doc_id), key)) AS first")
+    leaders = labelled.groupBy("component", "key").count().groupBy("component").agg(first)
+    leaders, rows = checkpoint(leaders.select("first.*")), packed(docs, key=document_key())
+    kept = join_findings(rows, leaders.where("count = 1"), "left_semi")
+    if not (repeated := leaders.where("count > 1")).isEmpty():
+        copies = join_findings(rows, checkpoint(repeated), "left_semi")
+        kept = kept.union(copies.dropDuplicates(["key"]))
+    return unpacked(kept)
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
