@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.llm.columns import packed, text_or_empty, uniform_draw, unpacked, word_count
 from ledgermart.operators.joins import lookup
 from ledgermart.operators.ordered import RunningTotal, scan_in_order
-from ledgermart.storage.scratch import checkpoint
+from ledgermart.storage.scratch import checkpoint, checkpointed
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float] = (5, 2, 1)) -> DataFrame:
@@ -26,6 +26,7 @@ def plan_mixture(
     total_share: float = 1.5,
     most_repeats: float = 2.0,
     seed: int = 0,
+    trials: int = 32,
 ) -> DataFrame:
     """Add each row's ``size`` in words, its ``source_size`` and ``target``, and its ``copies``.
 
@@ -41,31 +42,25 @@ def plan_mixture(
     Args:
         docs: rows with ``doc_id``, ``source`` and ``text``.
         weights: rows with ``source`` and ``weight``. Several for one source are added up.
+        trials: a source of few, uneven documents can miss its target by chance, so its draws are
+            seeded in this many ways and the closest one is used. A document that outweighs most of
+            its source is then rounded rather than drawn; 1 leaves all draws independent.
     """
-    if total_share < 0 or most_repeats < 0:
-        raise ValueError("total_share and most_repeats must not be negative")
+    if total_share < 0 or most_repeats < 0 or trials < 1:
+        raise ValueError("need total_share >= 0, most_repeats >= 0 and trials >= 1")
     rows = packed(
         docs,
         key=F.struct("source"),
         size=word_count(text_or_empty()),
-        draw=uniform_draw(F.lit(seed), F.col("doc_id"), text_or_empty()),
+        hash=F.xxhash64(F.lit(seed), "doc_id", text_or_empty()),
     )
-    weight = F.col("weight").cast("double")
-    weighted = weights.where((weight > 0) & (weight < float("inf")))
-    sources = checkpoint(
-        rows.select("key", "size", F.lit(0.0).alias("weight"))
-        .union(weighted.select(F.struct("source"), F.lit(0), weight))
-        .groupBy("key")
-        .agg(F.sum("size").alias("source_size"), F.sum("weight").alias("weight"))
-    )
-    targets = _with_targets(sources, total_share, most_repeats)
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    sources = _plan_sources(rows.drop("row"), weights, total_share, most_repeats, trials)
     return unpacked(
-        lookup(rows, targets, ["key"], few_per_key=True, identity=["draw"]),
+        lookup(rows, sources, ["key"], few_per_key=True, identity=["hash"]),
         size=F.col("size"),
         source_size=F.col("source_size"),
         target=F.col("target"),
-        copies=F.floor(rate) + (F.col("draw") < rate - F.floor(rate)).cast("long"),
+        copies=_copies(F.col("trial")),
     )
 
 
@@ -77,6 +72,36 @@ def mix_sources(docs: DataFrame, weights: DataFrame, **options: float) -> DataFr
     return unpacked(copies, copy_no=F.col("copy_no"))
 
 
+def _copies(trial: Column) -> Column:
+    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    draw = uniform_draw(trial.cast("long"), F.col("hash"))
+    return F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
+
+
+@checkpointed
+def _plan_sources(
+    sizes: DataFrame, weights: DataFrame, total_share: float, most_repeats: float, trials: int
+) -> DataFrame:
+    """Each source's ``key``, ``source_size`` and ``target``, and the ``trial`` closest to that."""
+    sizes, weight = checkpoint(sizes), F.col("weight").cast("double")
+    weighted = weights.where((weight > 0) & (weight < float("inf")))
+    sources = checkpoint(
+        sizes.select("key", "size", F.lit(0.0).alias("weight"))
+        .union(weighted.select(F.struct("source"), F.lit(0), weight))
+        .groupBy("key")
+        .agg(F.sum("size").alias("source_size"), F.sum("weight").alias("weight"))
+    )
+    targets = _with_targets(sources, total_share, most_repeats)
+    taken = (F.sum(F.col("size") * _copies(F.lit(trial))) for trial in range(1, trials + 1))
+    return (
+        lookup(sizes, targets, ["key"], few_per_key=True, identity=["hash"])
+        .groupBy("key", "source_size", "target")
+        .agg(F.array(*(F.abs(words - F.col("target")) for words in taken)).alias("misses"))
+        .withColumn("trial", F.expr("array_position(misses, array_min(misses))"))
+        .drop("misses")
+    )
+
+
 def _with_targets(sources: DataFrame, total_share: float, most_repeats: float) -> DataFrame:
     """Raise the words per unit of weight until no further source fills up."""
     limit, level = F.col("source_size") * float(most_repeats), 0.0

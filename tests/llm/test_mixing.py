@@ -1,4 +1,5 @@
 from collections import Counter
+from random import Random
 
 import pytest
 
@@ -50,6 +51,30 @@ def test_copies_follow_the_plan_however_the_rows_are_partitioned(spark):
     assert {source for _, source in planned} == {"a", "b"}
 
 
+def test_sources_of_few_uneven_documents_still_come_near_their_targets(spark):
+    random = Random(0)
+    sizes = (int(random.lognormvariate(5, 1)) for _ in range(600))
+    rows = [(no, "word " * size, None, f"src{no % 12}") for no, size in enumerate(sizes)]
+    docs = table(spark, "documents", rows)
+
+    def worst_miss(**options):
+        plan = plan_mixture(docs, cyclic_weights(docs, [1]), **options)
+        taken = Counter()
+        for row in plan.collect():
+            taken[row.source] += row.size * row.copies / row.target
+        return max(abs(share - 1) for share in taken.values())
+
+    assert worst_miss() < 0.02 < worst_miss(trials=1)
+
+
+def test_short_and_long_documents_get_the_extra_copy_with_the_fraction_as_probability(spark):
+    rows = [(no, "word " * (1, 50)[no % 2], None, "only") for no in range(8000)]
+    docs = table(spark, "documents", rows)
+    plan = plan_mixture(docs, cyclic_weights(docs), total_share=1.3)
+    rates = dict(plan.groupBy("size").avg("copies").collect())
+    assert rates == pytest.approx({1: 1.3, 50: 1.3}, abs=0.025)
+
+
 def test_a_budget_beyond_all_limits_fills_every_source(spark):
     docs = table(spark, "documents", documents(a=3, b=9))
     plan = plan_mixture(docs, cyclic_weights(docs), total_share=10, most_repeats=3)
