@@ -4,6 +4,10 @@ Texts are read as tokens, without case or punctuation. Their *template* has a ty
 each number, name and unit. Windows of both forms are hashed and joined to those of the benchmark.
 Matches that put an item at the same place of a document form an alignment, whose slots must be
 consistent: what the item says twice, the document says twice, and different names stay different.
+
+Wording that many items share, such as an instruction, is not paired with each of them. Items that
+share the same windows with the same pattern of slots are a *family*, for which its shortest member
+stands in. The others get those windows only in documents that also hold one of their own.
 """
 
 import math
@@ -13,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.llm.columns import document_key, join_findings, packed, text_or_empty, unpacked
-from ledgermart.operators.joins import lookup
+from ledgermart.operators.joins import keep_matching, lookup
 from ledgermart.storage.scratch import checkpoint, checkpointed
 
 # Numbers written out.
@@ -45,6 +49,7 @@ _TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]+|\p{{Nd}}++(?:[.,]\p{{Nd}}++)*+|[{_
 _NUMBER, _UNIT, _NAME = "<number>", "<unit>", "<name>"
 # What one hash takes in a broadcast table.
 _HASH_BYTES = 64
+_SAME_WINDOW = "tokens = item_tokens OR template = item_template"
 
 
 def find_contamination(
@@ -55,6 +60,7 @@ def find_contamination(
     least_tokens: int = 13,
     least_share: float = 0.5,
     shortest_item: int = 5,
+    few_items: int = 32,
     most_broadcast_bytes: int = 128 * 2**20,
 ) -> DataFrame:
     """Add ``contaminated`` to each row, and ``leaks``: the items that it holds, by rising id.
@@ -72,14 +78,16 @@ def find_contamination(
         benchmark: rows with ``item_id`` and ``text``.
         window: the tokens that must match in a row. A shorter item must match whole.
         shortest_item: items with fewer tokens, null ones included, are no evidence of anything.
+        few_items: a window of more items than this is shared. A document that holds nothing but
+            shared windows of a family is still caught, and reported under one member only.
         most_broadcast_bytes: if the benchmark's windows take more, only their hashes are broadcast,
             in blocks of this size with a pass over ``docs`` each. The result is the same.
     """
     if not 1 <= shortest_item <= window:
         raise ValueError("shortest_item must be between 1 and window")
     texts = docs.select(document_key().alias("key"), text_or_empty().alias("text"))
-    matches = _matches(texts, _item_windows(benchmark, window, shortest_item), most_broadcast_bytes)
-    leaks = _leaks(matches, least_tokens, least_share)
+    item_windows = _mark_shared(_item_windows(benchmark, window, shortest_item), few_items)
+    leaks = _leaks(_evidence(texts, item_windows, most_broadcast_bytes), least_tokens, least_share)
     return unpacked(
         join_findings(packed(docs, key=document_key()), leaks),
         contaminated=F.isnotnull("leaks"),
@@ -144,6 +152,44 @@ def _item_windows(benchmark: DataFrame, window: int, shortest_item: int) -> Data
     return windows.where(f"hash = xxhash64(item_tokens) OR {has_wording}").distinct()
 
 
+@checkpointed
+def _mark_shared(item_windows: DataFrame, few_items: int) -> DataFrame:
+    uses = item_windows.groupBy("hash").agg(F.count_distinct("item").alias("items"))
+    crowded = checkpoint(uses.where(F.col("items") > few_items))
+    marked = lookup(item_windows, crowded, ["hash"], few_per_key=True)
+    return marked.withColumn("shared", F.isnotnull("items")).drop("items")
+
+
+def _evidence(texts: DataFrame, item_windows: DataFrame, most_broadcast_bytes: int) -> DataFrame:
+    """The matches to judge. Those by which an item stands in for its family are ``shared``."""
+    own, shared = item_windows.where("NOT shared"), item_windows.where("shared")
+    if shared.isEmpty():
+        return _matches(texts, own, most_broadcast_bytes)
+    probes = checkpoint(own.union(keep_matching(shared, _stand_ins(shared), ["item"])))
+    matches = checkpoint(_matches(texts, probes, most_broadcast_bytes))
+    suspects = checkpoint(matches.where("NOT shared").select("key", "item").distinct())
+    held = matches.where("shared").select("key", "start", "hash", "tokens", "template").distinct()
+    wanted = lookup(suspects, shared.withColumn("shared", F.lit(False)), ["item"], required=True)
+    return matches.unionByName(wanted.join(held, ["key", "hash"]).where(_SAME_WINDOW))
+
+
+@checkpointed
+def _stand_ins(shared: DataFrame) -> DataFrame:
+    """The shortest ``item`` of each family, since no other takes fewer tokens to be a leak."""
+    slots = "filter(item_tokens, (token, no) -> item_template[no] LIKE '<%') AS slots"
+    return (
+        shared.groupBy("item")
+        .agg(F.expr(f"sort_array(collect_list(struct(item_start, hash, {slots}))) AS windows"))
+        .withColumn("slots", F.flatten("windows.slots"))
+        .groupBy(
+            F.expr("transform(windows, w -> (w.item_start - windows[0].item_start, w.hash))"),
+            F.expr("transform(slots, slot -> array_position(slots, slot))"),
+        )
+        .agg(F.expr("min_by(item, struct(item.size, item)) AS item"))
+        .select("item")
+    )
+
+
 def _matches(texts: DataFrame, item_windows: DataFrame, most_broadcast_bytes: int) -> DataFrame:
     """Each pair of equal windows, compared token by token once their hashes have met."""
     row_bytes = "128 + 32 * size(item_tokens) + 2 * octet_length(array_join(item_tokens, ''))"
@@ -163,7 +209,7 @@ def _matches(texts: DataFrame, item_windows: DataFrame, most_broadcast_bytes: in
     else:
         hits = _hits_by_block(windows, item_windows, most_broadcast_bytes)
         pairs = lookup(hits, item_windows, ["hash"], required=True, identity=["key", "start"])
-    return pairs.where("tokens = item_tokens OR template = item_template")
+    return pairs.where(_SAME_WINDOW)
 
 
 def _hits_by_block(windows: DataFrame, item_windows: DataFrame, block_bytes: int) -> DataFrame:
@@ -180,7 +226,7 @@ def _leaks(matches: DataFrame, least_tokens: int, least_share: float) -> DataFra
     """The ``leaks`` of each document ``key`` that has any. No group exceeds an item's length."""
     places = "sequence(item_start, item_start + size(tokens) - 1)"
     slots = "filter(arrays_zip(item_template, item_tokens, tokens), s -> s.item_template LIKE '<%')"
-    alignments = matches.groupBy("key", "item", F.expr("start - item_start AS shift")).agg(
+    alignments = matches.groupBy("key", "item", "shared", F.expr("start - item_start")).agg(
         _union(places).alias("places"),
         _union(f"if(tokens = item_tokens, {places}, NULL)").alias("unchanged"),
         _union(slots).alias("slots"),

@@ -59,6 +59,43 @@ def test_copies_and_consistent_variants_are_caught_and_nothing_else(spark, most_
         assert row.contaminated == bool(row.leaks)
 
 
+def test_wording_that_many_items_share_is_paired_once_and_loses_no_document(spark, at_any_size):
+    random = Random(1)
+    instruction, phrase = prose(random, 20), prose(random, 10)
+    items = [f"{instruction} {prose(random, 30 + no)}" for no in range(40)]
+    items += [f"{prose(random, 20 + no)} {phrase}" for no in range(40)]
+    items += [QUESTION.format("Mara", "Tobin", "Mara", no, no + 1, "miles") for no in range(40)]
+    items.append(QUESTION.format("Mara", "Tobin", "Oskar", 3, 5, "miles"))
+    texts = {
+        "instruction": f"{prose(random, 30)} {instruction}",
+        "phrase": f"{phrase} {prose(random, 30)}",
+        "whole item": items[17],
+        "phrase with three more words": " ".join(items[55].split()[-13:]),
+        "phrase with two more words": " ".join(items[55].split()[-12:]),
+        "two people": QUESTION.format("Ines", "Zoe", "Ines", 80, 90, "km"),
+        "three people": QUESTION.format("Ines", "Zoe", "Udo", 80, 90, "km"),
+        "one person": QUESTION.format("Zoe", "Zoe", "Zoe", 80, 90, "km"),
+    }
+    docs = table(spark, "doc_id string, text string", texts.items())
+    benchmark = table(spark, "benchmark", enumerate(items))
+    by_family, by_item = (
+        dict(find_contamination(docs, benchmark, few_items=few).select("doc_id", "leaks").collect())
+        for few in (32, len(items))
+    )
+    assert {name: [leak.item_id for leak in leaks] for name, leaks in by_family.items()} == {
+        "instruction": [0],
+        "phrase": [],
+        "whole item": [0, 17],
+        "phrase with three more words": [55],
+        "phrase with two more words": [],
+        "two people": [80],
+        "three people": [120],
+        "one person": [],
+    }
+    for name, leaks in by_item.items():
+        assert set(by_family[name]) <= set(leaks) and bool(by_family[name]) == bool(leaks)
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     docs = with_clashing_columns(table(spark, "documents", [(1, ITEM)]), "contaminated")
     assert drop_contaminated(docs, table(spark, "benchmark", [])).collect() == docs.collect()
