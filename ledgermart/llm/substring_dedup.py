@@ -33,6 +33,7 @@ from ledgermart.llm.columns import (
 )
 from ledgermart.llm.fm_index import FMIndex
 from ledgermart.operators.joins import lookup
+from ledgermart.operators.sizing import shuffle_width
 from ledgermart.storage.scratch import checkpoint, checkpointed
 
 _ANCHOR_WORDS = 8
@@ -179,7 +180,7 @@ def _search_once_each(passages: DataFrame, search: Callable[[DataFrame], DataFra
 
 
 def _search_groups(passages: DataFrame, window: int, shard_words: int) -> DataFrame:
-    """Search all groups. One that no shard can hold is dealt out anew, window by window."""
+    """Search all groups. A crowded one is dealt out anew, window by window."""
     search = partial(
         map_shards,
         work=partial(_search_shard, window=window),
@@ -187,8 +188,7 @@ def _search_groups(passages: DataFrame, window: int, shard_words: int) -> DataFr
         size=shard_words,
     )
     passages = checkpoint(passages)
-    sizes = passages.groupBy("group").agg(F.sum("weight").alias("crowd"))
-    crowded = checkpoint(sizes.where(F.col("crowd") > shard_words))
+    crowded = _crowded_groups(passages, shard_words)
     if crowded.isEmpty():
         return search(passages)
     passages = lookup(passages, crowded, ["group"], few_per_key=True, identity=["key"])
@@ -204,6 +204,17 @@ def _search_groups(passages: DataFrame, window: int, shard_words: int) -> DataFr
     return search(passages.where("crowd IS NULL")).union(rejoined)
 
 
+@checkpointed
+def _crowded_groups(passages: DataFrame, shard_words: int) -> DataFrame:
+    """The groups that exceed a shard or one task's share of the search, with their ``crowd``."""
+    words = passages.agg(F.sum("weight")).first()[0] or 0
+    # Any block's group may grow this large, however evenly the corpus is spread.
+    ordinary = _FEW_OCCURRENCES * _BLOCK_WORDS
+    share = max(ordinary, words // shuffle_width(passages.sparkSession))
+    sizes = passages.groupBy("group").agg(F.sum("weight").alias("crowd"))
+    return sizes.where(F.col("crowd") > min(share, shard_words))
+
+
 def _search_shard(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
     words = Words.of(shard["passage"])
     separator = len(words.distinct)
