@@ -5,6 +5,7 @@ of a lost or repeated task is never seen.
 """
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import partial
 from itertools import chain
@@ -47,6 +48,8 @@ _HTTP_HEAD = (
 )
 _DICTIONARY_SAMPLES = 256
 _CHUNK_BYTES = 2**22
+# On an object store each rename is a slow request of its own.
+_RENAMES_AT_ONCE = 32
 
 
 def write_archives(
@@ -93,8 +96,9 @@ def write_archives(
     writer = archives.select(F.col("archive").cast("string")).write.option("maxRecordsPerFile", 1)
     writer.text(folder, compression="none", lineSep=warc_format.EMPTY_FRAME.decode("ascii"))
     written = Folder(pages.sparkSession, folder)
-    for name in written.names():
-        written.rename(name, name.removesuffix(".txt") + SUFFIX)
+    names = written.names()
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(written.rename, names, (n.removesuffix(".txt") + SUFFIX for n in names)))
 
 
 def read_archives(spark: SparkSession, path: str, *, most_record_bytes: int = 2**29) -> DataFrame:
