@@ -12,13 +12,17 @@ def test_the_command_line_writes_a_result(spark, generated, tmp_path):
     assert read_table(spark, str(tmp_path), "examples").count() == conversations.count()
 
 
-@pytest.mark.parametrize(
-    "name", ["simhash_near_duplicates", "document_languages", "source_mixture"]
-)
+@pytest.mark.parametrize("name", JOBS)
 def test_empty_tables_give_no_rows(spark, tmp_path, name):
     assert JOBS[name](spark, write_corpus(tmp_path, **dict.fromkeys(TABLES, []))).collect() == []
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_repeated_rows_of_nothing_but_nulls_are_all_answered(spark, tmp_path, name):
+    result = JOBS[name](spark, write_corpus(tmp_path, **dict.fromkeys(TABLES, [(), ()])))
+    assert len(result.collect()) == (1 if name == "chat_examples" else 2)
+
+
 @pytest.mark.parametrize("name", ["document_languages", "language_model_scores", "archived_pages"])
 def test_text_that_is_not_valid_utf8_stops_nothing(spark, tmp_path, name):
     # Made up for the test: bytes that no decoder accepts.
