@@ -22,9 +22,11 @@ LEAST_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those in none of the languages that ``lang`` names.
+    """Drop documents of which no language named in ``lang`` holds a large enough part.
 
-    A null ``lang`` is no reason to go. If no row has a label, only letterless documents go.
+    Those are texts without letters, in other scripts, or torn between several languages. A foreign
+    language in a known script may pass as its nearest neighbour. A null ``lang`` is no reason to
+    go. If no row has a label, only letterless documents go.
     """
     profiles = learn_languages(docs)
     if not profiles.languages:
