@@ -1,6 +1,6 @@
 """Helpers for the numpy work inside tasks, which takes Arrow batches in pieces of bounded size."""
 
-import operator
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -87,9 +87,21 @@ def sum_over_partitions(rows: DataFrame, work: Callable[[Batches], np.ndarray])
 
     Without any rows, the result is a single zero.
     """
+    arrays = _array_per_partition(rows, work)
+    fan_in = math.ceil(math.cbrt(shuffle_width(rows.sparkSession)))
+    # Each level lies behind a shuffle, so that no task needs two Python workers at once.
+    for tasks in (fan_in**2, fan_in):
+        arrays = _array_per_partition(arrays.repartition(tasks), _total)
+    return _total(arrays.toArrow().to_batches())
 
+
+def _array_per_partition(rows: DataFrame, work: Callable[[Batches], np.ndarray]) -> DataFrame:
     def run(batches: Batches) -> Batches:
         yield pa.record_batch({"values": [work(batches).astype(np.float64).tobytes()]})
 
-    arrays = rows.mapInArrow(run, "values binary").rdd.map(lambda row: np.frombuffer(row[0]))
-    return arrays.treeAggregate(np.zeros(1), operator.add, operator.add, depth=3)
+    return rows.mapInArrow(run, "values binary")
+
+
+def _total(batches: Batches) -> np.ndarray:
+    arrays = (np.frombuffer(values.as_py()) for batch in batches for values in batch["values"])
+    return sum(arrays, np.zeros(1))
