@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermart.operators.hot_keys import HotKeys
 from ledgermart.operators.joins import keep_matching, lookup
-from ledgermart.operators.ordered import as_of_lookup
+from ledgermart.operators.ordered import RunningTotal, as_of_lookup, scan_in_order
 from ledgermart.operators.periods import BLOCK, instants_in_periods, to_blocks
 from ledgermart.sources.catalog import SourceLocation, open_sources
 from ledgermart.sources.parties import current_wallets, employment_periods
@@ -114,3 +115,33 @@ def employment_overlaps(spark: SparkSession, source: SourceLocation) -> DataFram
             "(employer = later.employer) IS TRUE AS same_client",
         )
     )
+
+
+def employment_overlap_counts(spark: SparkSession, source: SourceLocation) -> DataFrame:
+    """For each period, how many others of its mobile number share an instant with it.
+
+    Those are the ones that start by its end, less the ones that end before its start. Both are
+    running counts, so no pair is formed. A period without a number or a start, or one that ends
+    before it starts, overlaps nothing and has a null count.
+    """
+    periods = employment_periods(open_sources(spark, source))
+    in_order = "employed_from <= coalesce(employed_to, employed_from)"
+    usable = f"walletnumber IS NOT NULL AND ({in_order}) IS TRUE"
+    bounds = periods.where(usable).selectExpr(
+        "walletnumber",
+        "employee_key",
+        "stack(2, employed_from, false, employed_to, true) AS (time, is_end)",
+    )
+    counted = scan_in_order(
+        bounds.withColumn("never", F.isnull("time")),
+        ["walletnumber"],
+        ["never", "time", "is_end", "employee_key"],
+        {"started": RunningTotal("int(NOT is_end)"), "ended": RunningTotal("int(is_end)")},
+        HotKeys(bounds, ["walletnumber"]),
+    )
+    return (
+        counted.groupBy("employee_key", "walletnumber")
+        .agg(F.expr("sum(if(is_end, started, -ended)) - 1 AS overlap_count"))
+        .union(periods.where(f"NOT ({usable})").select("employee_key", "walletnumber", F.lit(None)))
+        .withColumnRenamed("walletnumber", "employee_mobile")
+    )

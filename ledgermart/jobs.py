@@ -15,7 +15,7 @@ from ledgermart.quality import (
     values,
 )
 from ledgermart.reconciliation import fact_totals, matching, operational, settlement
-from ledgermart.reports import clients, operations, profit, wallet_activity
+from ledgermart.reports import clients, operations, profit, wallet_activity, wide_table
 from ledgermart.sketches import active_wallets, distributions
 from ledgermart.sources.declarations import BANK_PAYMENT_TXNS, DISBURSEMENT_TXNS, TXN_DIM
 from ledgermart.streaming.operational import bank_payment_match_job, disbursement_fees_job
@@ -56,6 +56,7 @@ JOBS = {
         current_records.fact_from_current_records,
         employment.employee_open_period_lookup,
         employment.employment_overlaps,
+        employment.employment_overlap_counts,
         transactions.txn_latest_version,
         transactions.status_transitions,
         wallets.wallet_as_of_lookup,
@@ -82,6 +83,7 @@ JOBS = {
         wallet_activity.wallet_cohort_retention,
         wallet_activity.wallet_month_to_date,
         wallet_activity.wallet_velocity_alerts,
+        wide_table.fact_reporting_table,
         active_wallets.approx_active_wallets,
         distributions.approx_amount_quantiles,
         distributions.approx_heavy_wallets,

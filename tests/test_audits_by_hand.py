@@ -191,3 +191,28 @@ def test_employment(job):
     assert_rows(found, ("0", "open", "b", 2, False), ("1", "open", "b", 1, True))
     overlaps = job("employment_overlaps", employee_dim=periods)
     assert_rows(overlaps, ("ended", "open", "m", THEN, THEN, False))
+
+
+def test_overlaps_are_counted_for_periods_that_touch_repeat_or_never_end(job, at_any_size):
+    periods = records(
+        "id employee_mobile employee_createdat_local employee_deletedat_local",
+        ("first", "1", THEN, THEN + DAY),
+        ("twin", "1", THEN, THEN + DAY),
+        ("touching", "1", THEN + DAY),
+        ("instant", "1", THEN + 2 * DAY, THEN + 2 * DAY),
+        ("inverted", "1", THEN + DAY, THEN),
+        ("unstarted", "1", None, THEN),
+        ("alone", "2", THEN),
+        ("unnumbered", None, THEN),
+    )
+    assert_rows(
+        job("employment_overlap_counts", employee_dim=periods),
+        ("first", "1", 2),
+        ("twin", "1", 2),
+        ("touching", "1", 3),
+        ("instant", "1", 1),
+        ("inverted", "1", None),
+        ("unstarted", "1", None),
+        ("alone", "2", 0),
+        ("unnumbered", None, None),
+    )
