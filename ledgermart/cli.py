@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 from ledgermart.jobs import JOBS, STREAM_JOBS
 from ledgermart.loading import restatements
+from ledgermart.loading.intake import take_in_batch
+from ledgermart.loading.journal import ProfitJournal
 from ledgermart.loading.profit_summary import update_profit_summary
 from ledgermart.loading.run_log import RunLog
 from ledgermart.loading.runs import checked_target, run_load, run_lookback_load
@@ -73,6 +75,24 @@ def restate(args: argparse.Namespace) -> None:
     _publish(target, args)
 
 
+def offer(args: argparse.Namespace) -> None:
+    """Upsert fact rows that were made elsewhere, unless they would break a key."""
+    sources, target = _open(args, must_exist=True)
+    report = take_in_batch(target.spark.read.parquet(args.batch), sources, args.warehouse).first()
+    if not report.accepted:
+        raise SystemExit(f"the batch was refused: {report.asDict()}")
+    target.refresh()
+    _publish(target, args)
+
+
+def close(args: argparse.Namespace) -> None:
+    """Book in the journal what the fact has gained or lost since the last close."""
+    sources, target = _open(args, must_exist=True)
+    journal = ProfitJournal(target.spark, f"{args.warehouse}/journal")
+    journal.close(args.date, sources, target.read())
+    log.info("the books are closed up to %s", journal.last_close())
+
+
 def stream(args: argparse.Namespace) -> None:
     """Maintain the fact from a folder in which files of transaction versions land."""
     feed = read_feed(_session(), TXN_DIM, args.feed)
@@ -200,6 +220,12 @@ def _parser() -> argparse.ArgumentParser:
     reason.add_argument("--dimensions-since", **since, help="those whose parties changed since")
     reason.add_argument("--outdated-clients", action="store_true", help="those with old clients")
 
+    options = add(offer, _source_options, _warehouse_options, _view_option)
+    options.add_argument("--batch", required=True, help="Parquet files with the fact's columns")
+
+    options = add(close, _source_options, _warehouse_options)
+    options.add_argument("--date", required=True, type=date.fromisoformat, help="day of the close")
+
     options = add(stream, _source_options, _warehouse_options, _interval_option)
     options.add_argument("--feed", required=True, help="folder in which Parquet files land")
 
@@ -254,6 +280,10 @@ def _writing_options(options: argparse.ArgumentParser) -> None:
     options.add_argument(
         "--clock", type=datetime.fromisoformat, default=_now(), help="UTC time of the run"
     )
+    _view_option(options)
+
+
+def _view_option(options: argparse.ArgumentParser) -> None:
     options.add_argument("--view", help="catalog view to point at the new version")
 
 

@@ -67,7 +67,10 @@ class FactTable(VersionedTable):
         except SchemaDriftError as refusal:
             findings = [(False, *astuple(column)) for column in refusal.drift]
         verdicts = F.array(*(F.struct(*map(F.lit, finding)).cast(_VERDICT) for finding in findings))
-        totals = self.read().agg(
+        return self.totals().select(F.inline(verdicts), "*")
+
+    def totals(self) -> DataFrame:
+        """One row with the present ``target_rows`` and ``target_profit``."""
+        return self.read().agg(
             F.count("*").alias("target_rows"), total("total_profit").alias("target_profit")
         )
-        return totals.select(F.inline(verdicts), "*")

@@ -42,8 +42,8 @@ RELATIONSHIPS = (
 FOREIGN_KEYS = tuple(column for link in RELATIONSHIPS for column in link.columns)
 
 
-def require_foreign_keys(fact: DataFrame, sources: Sources) -> None:
-    """Raise ConstraintError if a non-null key of ``fact`` has no row in its dimension.
+def orphaned_keys(fact: DataFrame, sources: Sources) -> DataFrame:
+    """Each non-null ``key`` of ``fact`` that its ``parent`` dimension lacks, with the row's ``id``.
 
     All tiny dimensions are checked in one pass over the fact, and each other in one of its own.
     """
@@ -60,8 +60,12 @@ def require_foreign_keys(fact: DataFrame, sources: Sources) -> None:
 
     tiny = [link for link in RELATIONSHIPS if is_tiny(sources[link.parent])]
     passes = [tiny, *([link] for link in RELATIONSHIPS if link not in tiny)]
-    examples = reduce(DataFrame.union, map(orphans, filter(None, passes))).groupBy("parent")
-    if broken := examples.agg(F.min("key")).collect():
+    return reduce(DataFrame.union, map(orphans, filter(None, passes)))
+
+
+def require_foreign_keys(fact: DataFrame, sources: Sources) -> None:
+    """Raise ConstraintError if a non-null key of ``fact`` has no row in its dimension."""
+    if broken := orphaned_keys(fact, sources).groupBy("parent").agg(F.min("key")).collect():
         findings = (f"{parent} lacks {key}" for parent, key in sorted(broken))
         raise ConstraintError(f"keys without a dimension row, such as: {'; '.join(findings)}")
 
