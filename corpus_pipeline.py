@@ -5,6 +5,8 @@ All but the last return the columns they were given. An empty table passes throu
 operators' docstrings say what becomes of nulls, ties and repeated rows.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from ledgermart.llm.language_id import identify_languages, learn_languages
 from ledgermart.llm.mixing import cyclic_weights, mix_sources
 from ledgermart.llm.simhash import drop_near_duplicates
 from ledgermart.llm.substring_dedup import remove_repeated_passages
-from ledgermart.storage.scratch import Relay
+from ledgermart.storage.files import Folder
+from ledgermart.storage.scratch import Relay, short_lived_checkpoints
 
 # Below this, no language has much more of a text than the others. An even mix of two still passes.
 LEAST_LANGUAGE_SCORE = 0.4
@@ -78,3 +81,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = relay.advance(stage, spark, docs, sf_dir)
     return docs
+
+
+def run_resumable(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like ``run``, but keeping each stage's result in ``work_dir``, which serves one corpus.
+
+    Called again after a stop, it goes on behind the last finished stage. A stage is finished once
+    ``finished/<stage>`` names its folder, so what a stopped attempt wrote is never read.
+    """
+    docs, finished = read_table(spark, sf_dir, "documents"), Folder(spark, f"{work_dir}/finished")
+    for name, stage in STAGES:
+        if name not in finished.names():
+            attempt = f"{name}-{uuid4().hex}"
+            with short_lived_checkpoints():
+                stage(spark, docs, sf_dir).write.parquet(f"{work_dir}/{attempt}")
+            finished.create_text(name, attempt)
+        docs = spark.read.parquet(f"{work_dir}/{finished.read_text(name)}")
+    return docs

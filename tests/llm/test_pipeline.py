@@ -1,8 +1,12 @@
 from random import Random
 
+import pytest
+from pyspark.errors import AnalysisException
+
 import corpus_pipeline
 from ledgermart.llm.jobs import read_table
 from ledgermart.storage.scratch import checkpoint
+from tests.comparison import assert_same_frames
 from tests.llm.made_up import prose, table, with_clashing_columns, write_corpus
 
 
@@ -40,3 +44,18 @@ def test_without_labels_only_letterless_documents_go(spark):
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, documents=[], benchmark=[]))
     assert result.collect() == [] and result.columns[-1] == "copy_no"
+
+
+def test_a_stopped_run_goes_on_behind_its_last_finished_stage(spark, tmp_path):
+    random, work = Random(1), tmp_path / "work"
+    rows = [(no, prose(random, 60), "ta", f"src{no % 2}") for no in range(8)]
+    folder = write_corpus(tmp_path, documents=[*rows, rows[1], (9, None)])
+    with pytest.raises(AnalysisException, match="benchmark"):
+        corpus_pipeline.run_resumable(spark, folder, str(work))
+    assert len(list(work.glob("*-*"))) == 3
+
+    write_corpus(tmp_path, benchmark=[(1, rows[0][1])])
+    result = corpus_pipeline.run_resumable(spark, folder, str(work))
+    assert len(list(work.glob("*-*"))) == len(corpus_pipeline.STAGES)
+    clean = table(spark, "documents", rows[1:])
+    assert_same_frames(result, corpus_pipeline.mix_to_weights(spark, clean, folder))
