@@ -8,6 +8,8 @@ Streaming all documents past all shards would be quadratic, so text is routed by
    a passage, and equal passages travel once, with their count.
 3. A shard of whole groups indexes its passages and streams them through the index. Positions whose
    matching statistic reaches the window length start a repeated window.
+4. The other windows are reported, and taken off those that were routed. Each has only one place in
+   the corpus, so no finding has to be handed out to the copies of a passage.
 
 Hashes only choose where text goes. The index compares the words themselves.
 """
@@ -77,10 +79,18 @@ def remove_repeated_passages(
 @checkpointed
 def _repeated_spans(texts: DataFrame, window: int, shard_words: int) -> DataFrame:
     """The ``spans`` of words to remove, for each document ``key`` that has any."""
-    passages = _cut_passages(texts, _routed_windows(texts, window), window)
-    search = partial(_search_groups, window=window, shard_words=shard_words)
-    found = _search_once_each(passages, search)
-    return _spans_by_key(found.withColumn("end", F.col("end") + window - 1))
+    routed = _routed_windows(texts, window)
+    passages = _once_each(_cut_passages(texts, routed, window))
+    unique = _search_groups(passages, window, shard_words)
+    unique = checkpoint(unique.groupBy("key").agg(F.expr("collect_list((start, end)) AS gaps")))
+    starts = _less(F.col("ranges"), F.coalesce("gaps", F.array().cast(_SPANS)))
+    covered = F.transform(starts, lambda span: span.withField("end", span.end + window - 1))
+    return (
+        join_findings(routed, unique)
+        .select("key", covered.alias("spans"))
+        .where("size(spans) > 0")
+        .withColumn("spans", _merged(F.col("spans"), lambda one, two: two.start <= one.end))
+    )
 
 
 @checkpointed
@@ -160,48 +170,44 @@ def _cut_passages(texts: DataFrame, routed: DataFrame, window: int) -> DataFrame
         .select("key", "ranges", words.alias("words"))
         .select("key", "words", F.inline("ranges"))
         .withColumn("weight", F.col("end") - F.col("start") + window - 1)
-        .selectExpr("key", "start", "group", "weight", f"{_PASSAGE} AS passage")
+        .selectExpr("key", "start", "group", "weight", f"{_PASSAGE} AS passage", "1 AS copies")
     )
 
 
-def _search_once_each(passages: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Let ``search`` see equal passages once, and apply what it finds to all of them.
-
-    A passage has the ``key`` of the text that it was cut from and its ``start`` there. What is
-    found, and what is returned, are ranges [start, end) of repeated windows by ``key``.
-    """
-    passages = checkpoint(passages.withColumn("digest", F.unhex(F.sha2("passage", 256))))
-    distinct = passages.groupBy(F.col("digest").alias("key"), "group", "weight", "passage")
-    found = checkpoint(search(distinct.agg(F.count("*").alias("copies"))))
-    places = passages.selectExpr("digest", "key", "start AS shift")
-    by_digest = found.withColumnRenamed("key", "digest")
-    placed = lookup(places, by_digest, ["digest"], required=True, few_per_key=True)
-    return placed.selectExpr("key", "shift + start AS start", "shift + end AS end")
+def _once_each(passages: DataFrame) -> DataFrame:
+    """Equal passages as one row, with all their ``copies`` and the ``key`` and ``start`` of one."""
+    return (
+        passages.groupBy("group", "weight", "passage")
+        .agg(F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("place"))
+        .select("place.*", "group", "weight", "passage", "copies")
+    )
 
 
 def _search_groups(passages: DataFrame, window: int, shard_words: int) -> DataFrame:
-    """Search all groups. A crowded one is dealt out anew, window by window."""
+    """The ranges [start, end) of windows that occur only once, by the ``key`` of their text.
+
+    All groups are searched. A crowded one is dealt out anew, window by window.
+    """
     search = partial(
         map_shards,
         work=partial(_search_shard, window=window),
-        schema="key binary, start int, end int",
+        schema=f"key {dict(passages.dtypes)['key']}, start int, end int",
         size=shard_words,
     )
     passages = checkpoint(passages)
     crowded = _crowded_groups(passages, shard_words)
     if crowded.isEmpty():
         return search(passages)
-    passages = lookup(passages, crowded, ["group"], few_per_key=True, identity=["key"])
+    passages = lookup(passages, crowded, ["group"], few_per_key=True, identity=["key", "start"])
     windows = (
         passages.where("crowd IS NOT NULL")
-        .selectExpr("key", "copies", "split(passage, ' ') AS words", f"{window} AS weight")
+        .selectExpr("key", "start AS shift", "copies", "split(passage, ' ') AS words")
+        .withColumn("weight", F.lit(window))
         .withColumn("start", F.expr("explode(sequence(0, size(words) - weight))"))
-        .withColumn("copy", F.expr("explode(sequence(1, least(copies, 2)))"))
-        .selectExpr("key", "start", "weight", f"{_PASSAGE} AS passage")
+        .selectExpr("key", "shift + start AS start", "weight", f"{_PASSAGE} AS passage", "copies")
         .withColumn("group", F.xxhash64("passage"))
     )
-    rejoined = _spans_by_key(_search_once_each(windows, search)).select("key", F.inline("spans"))
-    return search(passages.where("crowd IS NULL")).union(rejoined)
+    return search(passages.where("crowd IS NULL")).union(search(_once_each(windows)))
 
 
 @checkpointed
@@ -224,21 +230,25 @@ def _search_shard(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
     needed = np.repeat(np.where(shard["copies"].to_numpy() > 1, 1, 2), np.diff(bounds))
     needed[stream == separator] = len(stream) + 1
     repeated = FMIndex(stream, window).matching_statistics(stream, needed) >= window
-    starts, ends = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
+    last_starts = np.repeat(bounds[1:] - 1 - window, np.diff(bounds))
+    unique = ~repeated & (np.arange(len(stream)) <= last_starts)
+    starts, ends = np.flatnonzero(np.diff(unique, prepend=False)).reshape(-1, 2).T
     rows = np.searchsorted(bounds, starts, side="right") - 1
+    shifts = shard["start"].to_numpy()[rows] - bounds[rows]
     return pa.record_batch(
         {
             "key": shard["key"].take(rows),
-            "start": (starts - bounds[rows]).astype(np.int32),
-            "end": (ends - bounds[rows]).astype(np.int32),
+            "start": (starts + shifts).astype(np.int32),
+            "end": (ends + shifts).astype(np.int32),
         }
     )
 
 
-def _spans_by_key(ranges: DataFrame) -> DataFrame:
-    """Each ``key`` with its ranges as ascending ``spans``, those that touch joined into one."""
-    spans = ranges.groupBy("key").agg(F.expr("sort_array(collect_set((start, end))) AS spans"))
-    return spans.withColumn("spans", _merged(F.col("spans"), lambda one, two: two.start <= one.end))
+def _less(ranges: Column, gaps: Column) -> Column:
+    """What remains, in ascending order, of disjoint ``ranges`` that hold the disjoint ``gaps``."""
+    starts = F.sort_array(F.concat(ranges.start, gaps.end))
+    ends = F.sort_array(F.concat(ranges.end, gaps.start))
+    return F.filter(F.arrays_zip(starts, ends).cast(_SPANS), lambda span: span.start < span.end)
 
 
 def _merged(ranges: Column, continues: Callable[[Column, Column], Column]) -> Column:

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ledgermart.llm import substring_dedup
 from ledgermart.llm.fm_index import FMIndex, WaveletTree
 from ledgermart.llm.jobs import repeated_passages
 from ledgermart.llm.substring_dedup import remove_repeated_passages
@@ -95,6 +96,25 @@ def test_removal_equals_brute_force_whatever_the_shard_size(spark, window, shard
     assert_same_rows(found, list(kept_by_brute_force(rows, window)))
 
 
+def test_findings_are_not_handed_out_to_every_copy_of_a_passage(spark, monkeypatch):
+    sizes, lookup = [], substring_dedup.lookup
+
+    def counted(rows, side, keys, **options):
+        joined = lookup(rows, side, keys, **options)
+        if keys != ["anchor"]:
+            sizes.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(substring_dedup, "lookup", counted)
+    random = Random(5)
+    shared = prose(random, 400)
+    rows = [*enumerate([shared] * 30 + [f"{shared} {prose(random, 9)}" for _ in range(30)])]
+    result = remove_repeated_passages(table(spark, "documents", rows))
+    found = [(row.doc_id, tuple(words_of(row.text))) for row in result.collect()]
+    assert_same_rows(found, [row[:2] for row in kept_by_brute_force(rows, 35)])
+    assert sum(sizes) <= len(rows)
+
+
 def test_what_remains_keeps_its_white_space(spark):
     rows = [(1, " keep\ta b c\n\nthis  too\n"), (2, "x\ny a  b c"), (3, None), (4, " a\tb ")]
     result = remove_repeated_passages(table(spark, "documents", rows), window=3)
