@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ledgermart.loading.runs import checked_target
+from ledgermart.loading.target import FactTable
 from ledgermart.operators.concurrency import run_together
 from ledgermart.operators.constraints import ConstraintError, primary_key_report
-from ledgermart.operators.joins import drop_matching, keep_matching
-from ledgermart.quality.fact_integrity import FOREIGN_KEYS, orphaned_keys
+from ledgermart.operators.joins import drop_matching, keep_matching, keep_rare_matches
+from ledgermart.quality.fact_integrity import (
+    OrphanError,
+    Relationship,
+    orphaned_keys,
+    require_foreign_keys,
+)
 from ledgermart.sources.catalog import Sources
 from ledgermart.storage.scratch import checkpoint, short_lived_checkpoints
 
@@ -24,13 +29,23 @@ def take_in_batch(batch: DataFrame, sources: Sources, output_dir: str) -> DataFr
 
     The table's own checks decide. Faults are counted only after a refusal, which changes nothing.
     """
-    target, batch = checked_target(sources, output_dir), checkpoint(batch)
-    stored = target.read()
+    broken_links = []
+
+    def foreign_keys(written: DataFrame) -> None:
+        try:
+            require_foreign_keys(written, sources)
+        except OrphanError as refusal:
+            broken_links.extend(refusal.links)
+            raise
+
+    sources.validate()
+    target = FactTable(sources.spark, f"{output_dir}/fact", checks=[foreign_keys])
+    batch, stored = checkpoint(batch, dense=True), target.read()
     try:
         target.upsert(batch)
         accepted, faults = True, _NO_FAULTS
     except ConstraintError:
-        accepted, faults = False, _count_faults(batch, stored, sources)
+        accepted, faults = False, _count_faults(batch, stored, sources, broken_links)
     counts = {"batch_rows": batch.count(), **faults}
     return target.totals().select(
         *(F.lit(count).cast("long").alias(name) for name, count in counts.items()),
@@ -39,16 +54,23 @@ def take_in_batch(batch: DataFrame, sources: Sources, output_dir: str) -> DataFr
     )
 
 
-def _count_faults(batch: DataFrame, stored: DataFrame, sources: Sources) -> dict[str, int]:
+def _count_faults(
+    batch: DataFrame, stored: DataFrame, sources: Sources, broken_links: list[Relationship]
+) -> dict[str, int]:
     def ids_afterwards() -> Row:
-        holders = checkpoint(keep_matching(stored.select("id", "txn_key"), batch, ["id"]))
-        remaining = drop_matching(holders, batch, ["txn_key"])
+        holders = checkpoint(keep_rare_matches(stored.select("id", "txn_key"), batch, "id"))
+        replaced = checkpoint(keep_matching(batch.select("txn_key"), holders, ["txn_key"]))
+        remaining = drop_matching(holders, replaced, ["txn_key"])
         return primary_key_report(batch.select("id").union(remaining.select("id")), "id").first()
 
     def orphan_rows() -> int:
+        if not broken_links:
+            return 0
+        keys = (column for link in broken_links for column in link.columns)
         # The batch's own ids may be null or repeated, so they can't tell its rows apart.
-        rows = checkpoint(batch.select(F.monotonically_increasing_id().alias("id"), *FOREIGN_KEYS))
-        return orphaned_keys(rows, sources).select("id").distinct().count()
+        rows = batch.select(F.monotonically_increasing_id().alias("id"), *keys)
+        orphans = orphaned_keys(checkpoint(rows, dense=True), sources, broken_links)
+        return orphans.select("id").distinct().count()
 
     ids, orphans = run_together(sources.spark, ids_afterwards, orphan_rows)
     return {"null_ids": ids.null_ids, "orphan_rows": orphans, "repeated_ids": ids.repeated_ids}

@@ -28,7 +28,7 @@ class FactTable(VersionedTable):
 
     It refuses batches whose columns are not exactly those of ``FACT_SCHEMA`` before writing
     them, and batches that would leave it with a null or repeated ``id``, or that fail ``checks``,
-    before publishing. Its files are ordered by creation day.
+    before publishing. The rows of a file are ordered by creation day.
     """
 
     def __init__(
@@ -40,6 +40,7 @@ class FactTable(VersionedTable):
         keys_never_move: bool = False,
     ):
         layout = {"keys_never_move": keys_never_move, "primary_key": "id", "cluster": BY_DAY}
+        layout["in_place"] = partition == BY_MONTH
         super().__init__(spark, path, "txn_key", partition, FACT_SCHEMA, checks, **layout)
 
     def mark(self) -> datetime:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.operators.hot_keys import HotKeys
 from ledgermart.operators.sizing import estimated_bytes, fits_broadcast, is_small, shuffle_width
+from ledgermart.storage.scratch import checkpoint
 
 # Finding the bounds of one side's keys pays for itself once the other side is this much larger.
 _SELECTIVE_RATIO = 4
@@ -80,6 +81,33 @@ def keep_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Da
     return _filter_by_keys(rows, others, "left_semi")
 
 
+def keep_rare_matches(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """``keep_matching`` for stored sides whose ``key``, of one type, they seldom share.
+
+    Only hashes are shuffled in full. The keys themselves are compared where their hashes agree.
+    """
+    others = others.select(key)
+    if not fits_broadcast(others):
+        ours, theirs = (key_hashes(side, key) for side in (rows, others))
+        shared = checkpoint(keep_matching(ours, theirs, ours.columns))
+        rows, others = (keep_hashed(side, shared, key) for side in (rows, others))
+        rows, others = checkpoint(rows, dense=True), checkpoint(others, dense=True)
+    return keep_matching(rows, others, [key])
+
+
+def key_hashes(rows: DataFrame, key: str) -> DataFrame:
+    """One column: the 64-bit hash of each ``key`` that is not null."""
+    return _with_keys(rows, [key]).select(F.xxhash64(key).alias("_hash"))
+
+
+def keep_hashed(rows: DataFrame, hashes: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` has one of the stored ``key_hashes``."""
+    if hashes.isEmpty():
+        return rows.where("false")
+    hashed = _with_keys(rows, [key]).withColumn("_hash", F.xxhash64(key))
+    return keep_matching(hashed, hashes, ["_hash"]).drop("_hash")
+
+
 def drop_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose ``keys`` don't occur in ``others``."""
     return _filter_by_keys(rows, others.select(*keys), "left_anti")

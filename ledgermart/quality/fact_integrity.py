@@ -1,8 +1,10 @@
 """The fact's references to its dimensions."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgermart.functions.timestamps import wall_clock
 from ledgermart.operators.constraints import ConstraintError, KeyColumns, link_report
 from ledgermart.operators.joins import drop_matching
-from ledgermart.operators.sizing import is_tiny
+from ledgermart.operators.sizing import fits_broadcast, is_tiny
 from ledgermart.plans.dimension_keys import CALENDAR_KEYS
 from ledgermart.plans.fact import fact_columns
 from ledgermart.sources.catalog import SourceLocation, Sources, open_sources
@@ -42,32 +44,57 @@ RELATIONSHIPS = (
 FOREIGN_KEYS = tuple(column for link in RELATIONSHIPS for column in link.columns)
 
 
-def orphaned_keys(fact: DataFrame, sources: Sources) -> DataFrame:
-    """Each non-null ``key`` of ``fact`` that its ``parent`` dimension lacks, with the row's ``id``.
+class OrphanError(ConstraintError):
+    """Keys of the relationships ``links`` have no row in their dimensions."""
 
-    All tiny dimensions are checked in one pass over the fact, and each other in one of its own.
-    """
+    def __init__(self, examples: dict[str, str]):
+        findings = (f"{parent} lacks {key}" for parent, key in sorted(examples.items()))
+        super().__init__(f"keys without a dimension row, such as: {'; '.join(findings)}")
+        self.links = [link for link in RELATIONSHIPS if link.parent in examples]
+
+
+def orphaned_keys(
+    fact: DataFrame, sources: Sources, links: Sequence[Relationship] = RELATIONSHIPS
+) -> DataFrame:
+    """Each non-null ``key`` of ``fact`` that its ``parent`` lacks, with the row's ``id``."""
+    passes = _passes(fact, sources, links)
+    orphans = (drop_matching(keys, known, known.columns) for keys, known in passes)
+    return reduce(DataFrame.union, orphans)
+
+
+def require_foreign_keys(fact: DataFrame, sources: Sources) -> None:
+    """Raise OrphanError if a non-null key of ``fact`` has no row in its dimension."""
 
-    def orphans(links: list[Relationship]) -> DataFrame:
+    def lacking(keys: DataFrame, known: DataFrame) -> DataFrame:
+        if fits_broadcast(known):
+            return drop_matching(keys.drop("id"), known, known.columns)
+        # In an aggregation a key is shuffled once per task, however many rows refer to it.
+        used = keys.selectExpr("parent", "key", "false AS is_known")
+        both = used.union(known.selectExpr("*", "true")).groupBy("parent", "key")
+        return both.agg(F.max("is_known").alias("is_known")).where("NOT is_known").drop("is_known")
+
+    orphans = reduce(DataFrame.union, starmap(lacking, _passes(fact, sources, RELATIONSHIPS)))
+    if broken := orphans.groupBy("parent").agg(F.min("key")).collect():
+        raise OrphanError(dict(broken))
+
+
+def _passes(
+    fact: DataFrame, sources: Sources, links: Sequence[Relationship]
+) -> list[tuple[DataFrame, DataFrame]]:
+    """The keys used and those known: of all tiny dimensions together, and of each other alone."""
+
+    def sides(links: list[Relationship]) -> tuple[DataFrame, DataFrame]:
         pairs = [f"'{link.parent}', string({name})" for link in links for name in link.columns]
         keys = fact.selectExpr("id", f"stack({len(pairs)}, {', '.join(pairs)}) AS (parent, key)")
         parents = (
             sources[link.parent].selectExpr(f"'{link.parent}'", f"string({link.parent_key})")
             for link in links
         )
-        known = reduce(DataFrame.union, parents).toDF("parent", "key")
-        return drop_matching(keys.where("key IS NOT NULL"), known, known.columns)
+        return keys.where("key IS NOT NULL"), reduce(DataFrame.union, parents).toDF("parent", "key")
 
-    tiny = [link for link in RELATIONSHIPS if is_tiny(sources[link.parent])]
-    passes = [tiny, *([link] for link in RELATIONSHIPS if link not in tiny)]
-    return reduce(DataFrame.union, map(orphans, filter(None, passes)))
-
-
-def require_foreign_keys(fact: DataFrame, sources: Sources) -> None:
-    """Raise ConstraintError if a non-null key of ``fact`` has no row in its dimension."""
-    if broken := orphaned_keys(fact, sources).groupBy("parent").agg(F.min("key")).collect():
-        findings = (f"{parent} lacks {key}" for parent, key in sorted(broken))
-        raise ConstraintError(f"keys without a dimension row, such as: {'; '.join(findings)}")
+    tiny = [link for link in links if is_tiny(sources[link.parent])]
+    passes = [tiny, *([link] for link in links if link not in tiny)]
+    return list(map(sides, filter(None, passes)))
 
 
 def foreign_key_report(fact: DataFrame, parents: dict[str, Sources]) -> DataFrame:

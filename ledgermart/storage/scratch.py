@@ -13,6 +13,8 @@ from ledgermart.operators.sizing import is_small
 from ledgermart.storage.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+# Spark's default codec only removes repeats, so it leaves text keys at their full size.
+DENSE_CODEC = "zstd"
 
 _short_lived: ContextVar[list[TemporaryFolder]] = ContextVar("short_lived")
 
@@ -33,15 +35,18 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark)}/{label}-{uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def checkpoint(
+    rows: DataFrame, spark: SparkSession | None = None, *, dense: bool = False
+) -> DataFrame:
     """Compute ``rows`` once into shared Parquet files and read them back in session ``spark``.
 
     The result survives the loss of any executor and has no lineage. Unlike an RDD checkpoint it
     also has a true size for join planning, and readers skip the columns they don't need. The
-    files are removed when the application ends.
+    files are removed when the application ends. ``dense`` spends CPU on making them smaller.
     """
     spark = spark or rows.sparkSession
-    return _store(rows, spark, _temporary_folder(spark, _short_lived.get([])))
+    folder = _temporary_folder(spark, _short_lived.get([]))
+    return _store(rows, spark, folder, DENSE_CODEC if dense else None)
 
 
 def _temporary_folder(spark: SparkSession, made: list[TemporaryFolder]) -> TemporaryFolder:
@@ -49,14 +54,16 @@ def _temporary_folder(spark: SparkSession, made: list[TemporaryFolder]) -> Tempo
     return folder
 
 
-def _store(rows: DataFrame, spark: SparkSession, folder: TemporaryFolder) -> DataFrame:
-    rows.write.mode("append").parquet(folder.path)
+def _store(
+    rows: DataFrame, spark: SparkSession, folder: TemporaryFolder, codec: str | None = None
+) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path, compression=codec)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def checkpoint_if_large(rows: DataFrame) -> DataFrame:
     """Checkpoint rows that will be read several times, unless recomputing them costs less."""
-    return rows if is_small(rows) else checkpoint(rows)
+    return rows if is_small(rows) else checkpoint(rows, dense=True)
 
 
 @contextmanager

@@ -13,7 +13,7 @@ A write that stops before its commit file exists leaves only folders that no ver
 import json
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 from uuid import uuid4
 
@@ -23,17 +23,15 @@ from pyspark.sql.types import StructType
 
 from ledgermart.operators.concurrency import run_together
 from ledgermart.operators.constraints import ConstraintError, conform, require_primary_key
-from ledgermart.operators.joins import drop_matching, keep_matching, lookup
+from ledgermart.operators.joins import keep_matching, keep_rare_matches
 from ledgermart.operators.sizing import FILE_ROWS, fits_broadcast, is_small, setting, shuffle_width
 from ledgermart.storage.files import Folder
-from ledgermart.storage.scratch import checkpoint, short_lived_checkpoints
+from ledgermart.storage.positions import FILE, IS_FOUND, ROW, Positions
+from ledgermart.storage.scratch import DENSE_CODEC, checkpoint, short_lived_checkpoints
 
 Check = Callable[[DataFrame], None]
 Notes = Mapping[str, Any]
 
-# The column in which located rows carry the name of their file.
-FILE = "_file"
-
 _REMOVED = "removed"
 # With this many shuffle buckets, table partitions seldom share one and tasks come out even.
 _LEAST_BUCKETS = 200
@@ -74,6 +72,8 @@ class VersionedTable:
             partitions of their batch, instead of the key column of the whole table.
         primary_key: a column that is never null or repeated in the whole table.
         cluster: SQL expression that, ahead of the key, orders a partition's rows into files.
+        in_place: write large batches from the tasks that hold them, without a shuffle. Each task
+            then makes a file for each of its partitions, so this suits few partitions only.
     """
 
     def __init__(
@@ -87,6 +87,7 @@ class VersionedTable:
         keys_never_move: bool = False,
         primary_key: str | None = None,
         cluster: str | None = None,
+        in_place: bool = False,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -99,6 +100,7 @@ class VersionedTable:
         self._primary_key = primary_key
         self._cluster = [F.expr(cluster)] if cluster else []
         self._keys_never_move = keys_never_move
+        self._in_place = in_place
         self._commits = Folder(spark, f"{self.path}/commits")
         self.head: Commit | None = None
         self.refresh()
@@ -145,7 +147,7 @@ class VersionedTable:
         if not self.exists():
             return self.replace(rows, notes)
         added, batch = self._stage(rows)
-        self._check_and(batch, partial(self._refuse_stored_ids, batch))
+        self._check_and(batch, partial(self._refuse_stored_ids, batch, self.head.segments))
         return self._commit(batch.schema, self.head.segments + added, added, [], notes)
 
     @short_lived_checkpoints()
@@ -164,13 +166,12 @@ class VersionedTable:
             return self.replace(rows, notes)
         # Keys are taken from the written rows, so deletes and inserts can't disagree.
         added, batch = self._stage(rows)
-        if added and self._primary_key and not ids_follow_keys:
-            return self._exchange(partial(self._search_keys_and_ids, batch), added, batch, notes)
         searched = self.head.segments
         if self._keys_never_move or not added:
             partitions = set(map(_partition_of, added))
             searched = [segment for segment in searched if _partition_of(segment) in partitions]
-        return self._exchange(partial(self._search_keys, batch, searched), added, batch, notes)
+        search = partial(self._search_keys, batch, searched)
+        return self._exchange(search, added, batch, notes, check_ids=not ids_follow_keys)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], notes: Notes | None = None
@@ -180,22 +181,29 @@ class VersionedTable:
             return self.replace(combine(rows), notes)
         rows = self._conform(rows)
         found = self.rows_with_keys_of(rows)
-        return self.swap(found, combine(rows.union(found.drop(FILE))), notes)
+        return self.swap(found, combine(rows.union(found.drop(FILE, ROW))), notes)
 
     def located(self, segments: Sequence[str] | None = None) -> DataFrame:
-        """The present rows, or those of ``segments``, each with its ``FILE``."""
+        """The present rows, or those of ``segments``, each with its ``FILE`` and ``ROW``."""
         segments = self.head.segments if segments is None else segments
         rows = self._scan(segments, StructType.fromJson(self.head.schema))
-        return rows.selectExpr("*", f"substring_index(_metadata.file_path, '/', -3) AS {FILE}")
+        file = "substring_index(_metadata.file_path, '/', -3)"
+        return rows.selectExpr("*", f"{file} AS {FILE}", f"_metadata.row_index AS {ROW}")
 
     def rows_with_keys_of(self, rows: DataFrame) -> DataFrame:
         """The ``located`` rows that share a key with one of ``rows``, searched for once."""
-        stored = self.located().withColumn("_key", F.expr(self._key))
-        return checkpoint(keep_matching(stored, self._keys(rows), ["_key"]).drop("_key"))
+        stored, keys = self.located(), self._keys(rows)
+        if is_small(stored) or fits_broadcast(keys):
+            keyed = stored.withColumn("_key", F.expr(self._key))
+            return checkpoint(keep_matching(keyed, keys, ["_key"]).drop("_key"), dense=True)
+        positions = self._positions(self._search_keys(rows, self.head.segments))
+        found = (part.where(IS_FOUND) for part in positions.marked(positions.hits, self.located))
+        parts = (part.select(*stored.columns) for part in found)
+        return checkpoint(reduce(DataFrame.union, parts, stored.where("false")), dense=True)
 
     def swap(self, found: DataFrame, rows: DataFrame, notes: Notes | None = None) -> Commit | None:
         """Put ``rows`` in place of ``found``, all ``located`` rows of some keys, with no search."""
-        return self._exchange(partial(self._keys, found, FILE), *self._stage(rows), notes)
+        return self._exchange(lambda: found, *self._stage(rows), notes)
 
     def compact(self, most_segments: int = 1) -> Commit | None:
         """Rewrite each partition that lies in more than ``most_segments`` folders."""
@@ -207,7 +215,7 @@ class VersionedTable:
         if not scattered:
             return None
         schema = StructType.fromJson(self.head.schema)
-        merged = self._write(self._scan(sorted(scattered), schema))
+        merged = self._write(self._scan(sorted(scattered), schema), regroup=True)
         kept = [segment for segment in self.head.segments if segment not in scattered]
         return self._commit(schema, kept + merged, [], [], None)
 
@@ -253,8 +261,11 @@ class VersionedTable:
         added = self._write(rows)
         return added, self._scan(added, rows.schema)
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        return self._write_parts(self._regrouped(rows.selectExpr("*", f"{self._part} AS part")))
+    def _write(self, rows: DataFrame, regroup: bool = False) -> list[str]:
+        rows = rows.selectExpr("*", f"{self._part} AS part")
+        if regroup or not self._in_place or is_small(rows):
+            return self._write_parts(self._regrouped(rows))
+        return self._write_parts(self._sorted(rows))
 
     def _regrouped(self, rows: DataFrame) -> DataFrame:
         """Small partitions merged into few files, and large ones split by cluster and sorted."""
@@ -262,14 +273,16 @@ class VersionedTable:
         if is_small(rows):
             return rows.hint("rebalance", buckets, "part")
         dealt = rows.withColumn("_cluster", F.struct("part", *self._cluster))
-        dealt = dealt.hint("rebalance", buckets, "_cluster").drop("_cluster")
-        return dealt.sortWithinPartitions("part", *self._cluster, F.expr(self._key))
+        return self._sorted(dealt.hint("rebalance", buckets, "_cluster").drop("_cluster"))
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions("part", *self._cluster, F.expr(self._key))
 
     def _write_parts(self, rows: DataFrame) -> list[str]:
         name = uuid4().hex
         folder = f"{self.path}/data/{name}"
         writer = rows.write.option("maxRecordsPerFile", setting(self.spark, FILE_ROWS))
-        writer.partitionBy("part").parquet(folder)
+        writer.partitionBy("part").parquet(folder, compression=DENSE_CODEC)
         return [f"{name}/{part}" for part in Folder(self.spark, folder).names()]
 
     def _check_and(self, written: DataFrame, action: Callable[[], Any] = lambda: None) -> Any:
@@ -277,27 +290,21 @@ class VersionedTable:
         return run_together(self.spark, *checks, action)[-1]
 
     def _search_keys(self, batch: DataFrame, segments: Sequence[str]) -> DataFrame:
-        keys = self._keys(batch)
-        found = keep_matching(self._keys(self.located(segments), FILE), keys, ["_key"])
-        return checkpoint(found)
-
-    def _search_keys_and_ids(self, batch: DataFrame) -> DataFrame:
-        """Like ``_search_keys``. The same scan refuses ids that rows of other keys would keep."""
-        probes = f"stack(2, false, string({self._key}), true, string({self._primary_key}))"
-        probes = f"{probes} AS (_is_id, _value)"
-        stored = self._keys(self.located(), FILE, probes)
-        found = checkpoint(keep_matching(stored, batch.selectExpr(probes), ["_is_id", "_value"]))
-        replaced = found.where("NOT _is_id")
-        self._refuse(drop_matching(found.where("_is_id"), replaced, ["_key"]).select("_value"))
-        return replaced
-
-    def _refuse_stored_ids(self, batch: DataFrame) -> None:
-        if name := self._primary_key:
-            self._refuse(keep_matching(self.read().select(name), batch, [name]))
-
-    def _refuse(self, taken_ids: DataFrame) -> None:
-        if taken := taken_ids.first():
-            raise ConstraintError(f"{self._primary_key} {taken[0]} belongs to a stored row")
+        stored = self._keys(self.located(segments), FILE, ROW)
+        return keep_matching(stored, self._keys(batch), ["_key"]) if segments else stored
+
+    def _positions(self, found: DataFrame) -> Positions:
+        positions = Positions(found)
+        if unknown := _folders_of(positions.hits) - _folders_of(self.head.segments):
+            raise ValueError(f"partition values must be plain enough for a URI: {sorted(unknown)}")
+        return positions
+
+    @short_lived_checkpoints()
+    def _refuse_stored_ids(self, batch: DataFrame, segments: Sequence[str]) -> None:
+        if (name := self._primary_key) and segments:
+            stored = self._scan(segments, batch.schema).select(name)
+            if taken := keep_rare_matches(stored, batch, name).first():
+                raise ConstraintError(f"{name} {taken[0]} belongs to a stored row")
 
     def _exchange(
         self,
@@ -305,25 +312,31 @@ class VersionedTable:
         added: list[str],
         batch: DataFrame,
         notes: Notes | None,
+        check_ids: bool = False,
     ) -> Commit | None:
-        """Commit ``batch`` in place of the rows whose keys and files ``search`` gives."""
-        kept, removed = self._check_and(batch, lambda: self._delete(search()))
+        """Commit ``batch`` in place of the located rows that ``search`` gives."""
+        if check_ids and added and self._primary_key:
+            # A batch from elsewhere may well be refused, so the table is searched only after that.
+            self._check_and(batch)
+            kept, removed = self._delete(search())
+            self._refuse_stored_ids(batch, kept)
+        else:
+            kept, removed = self._check_and(batch, lambda: self._delete(search()))
         if not (added or removed or (notes or {}).items() - self.head.notes.items()):
             return None
         return self._commit(batch.schema, kept + added, added, removed, notes)
 
+    @short_lived_checkpoints()
     def _delete(self, found: DataFrame) -> tuple[list[str], list[str]]:
         """Split the stored rows into segments without the ``found`` ones and segments of those."""
-        hits = dict(found.groupBy(FILE).count().collect())
-        if not hits:
+        positions = self._positions(found)
+        if not (hits := positions.hits):
             return self.head.segments, []
         touched = _folders_of(hits)
-        if unknown := touched - _folders_of(self.head.segments):
-            raise ValueError(f"partition values must be plain enough for a URI: {sorted(unknown)}")
         sizes = dict(self.located(sorted(hits)).groupBy(FILE).count().collect())
         emptied = sorted(file for file in hits if hits[file] == sizes[file])
         thinned = sorted(hits.keys() - emptied)
-        written = self._split(thinned, found) if thinned else []
+        written = self._split(thinned, positions)
         taken_out = [segment for segment in written if _partition_of(segment) == _REMOVED]
         kept = [segment for segment in written if segment not in taken_out]
         for segment in self.head.segments:
@@ -335,16 +348,15 @@ class VersionedTable:
         names = Folder(self.spark, f"{self.path}/data/{folder}").names()
         return [f"{folder}/{name}" for name in names]
 
-    def _split(self, files: list[str], found: DataFrame) -> list[str]:
-        """Rewrite ``files`` with the rows of the ``found`` keys set apart."""
-        stored = self._scan(files, StructType.fromJson(self.head.schema))
-        doomed = found.select("_key").distinct().withColumn("_is_removed", F.lit(True))
-        keyed = stored.withColumn("_key", F.expr(self._key))
-        rows = lookup(keyed, doomed, ["_key"], few_per_key=True).selectExpr(
-            *(f"`{name}`" for name in stored.columns),
-            f"if(_is_removed, '{_REMOVED}', {self._part}) AS part",
-        )
-        return self._write_parts(rows if fits_broadcast(doomed) else self._regrouped(rows))
+    def _split(self, files: list[str], positions: Positions) -> list[str]:
+        """Rewrite ``files`` with the rows at ``positions`` set apart."""
+        columns = [f"`{name}`" for name in StructType.fromJson(self.head.schema).names]
+        part = f"if({IS_FOUND}, '{_REMOVED}', {self._part}) AS part"
+        return [
+            segment
+            for rows in positions.marked(files, self.located)
+            for segment in self._write_parts(rows.selectExpr(*columns, part))
+        ]
 
     def _commit(
         self,

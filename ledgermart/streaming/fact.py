@@ -12,7 +12,7 @@ from ledgermart.operators.joins import drop_matching
 from ledgermart.sources.catalog import Sources
 from ledgermart.sources.transactions import CREATED
 from ledgermart.storage.scratch import checkpoint
-from ledgermart.storage.table import FILE, VersionedTable, by_month
+from ledgermart.storage.table import FILE, ROW, VersionedTable, by_month
 from ledgermart.streaming.job import StreamJob
 
 
@@ -50,7 +50,7 @@ def _with_earlier_versions(arrived: DataFrame, seen: VersionedTable) -> DataFram
         seen.replace(arrived.dropna(subset="txndetailsid"))
         return arrived
     found = seen.rows_with_keys_of(arrived)
-    versions = arrived.unionByName(drop_matching(found, arrived, ["id"]).drop(FILE))
+    versions = arrived.unionByName(drop_matching(found, arrived, ["id"]).drop(FILE, ROW))
     versions = checkpoint(versions)
     seen.swap(found, versions.dropna(subset="txndetailsid"))
     return versions
