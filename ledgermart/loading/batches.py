@@ -2,13 +2,14 @@
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from ledgermart.operators.concurrency import run_together
 from ledgermart.operators.joins import keep_matching
-from ledgermart.operators.sizing import is_small
-from ledgermart.plans.fact import transaction_fact
+from ledgermart.operators.sizing import estimated_bytes, fits_broadcast, is_small
+from ledgermart.plans.fact import OWN_COLUMNS, transaction_fact
 from ledgermart.sources.catalog import Sources
 from ledgermart.sources.transactions import is_billable, with_all_versions
 from ledgermart.storage.scratch import checkpoint, checkpoint_if_large
@@ -16,6 +17,9 @@ from ledgermart.storage.scratch import checkpoint, checkpoint_if_large
 # Is shown the sources that a batch is made from, and may refuse them by raising.
 Inspection = Callable[[Sources], None]
 
+# Shuffling a table to cut it down pays only once it is this much larger than what is kept of it.
+_WORTH_A_SHUFFLE = 32
+
 
 def fact_rows_of(
     txns: DataFrame, sources: Sources, clock: datetime, inspect: Inspection | None = None
@@ -24,9 +28,9 @@ def fact_rows_of(
 
     They equal the rows that a full build gives them: charges come from all their versions.
     """
-    txns = checkpoint_if_large(txns)
+    txns = checkpoint_if_large(txns.select(*OWN_COLUMNS))
     billable = sources["txn_dim"].where(is_billable()).drop("clientdetails")
-    charged = _referred_to(billable, "txndetailsid", txns, "txndetailsid")
+    charged = _referred_to(billable, "txndetailsid", txns, "txndetailsid", always=bool(inspect))
     return transaction_fact(_narrowed(sources, txns, charged, inspect), clock, txns=txns)
 
 
@@ -34,7 +38,7 @@ def fact_rows_of_all_versions(
     txns: DataFrame, sources: Sources, clock: datetime, inspect: Inspection | None = None
 ) -> DataFrame:
     """The fact rows of ``txns`` and of the other versions, whose charges they may have changed."""
-    versions = checkpoint(with_all_versions(txns, sources["txn_dim"]))
+    versions = checkpoint(with_all_versions(txns, sources["txn_dim"]), dense=True)
     return fact_rows_of_whole_transactions(versions, sources, clock, inspect)
 
 
@@ -49,22 +53,23 @@ def _narrowed(
     sources: Sources, txns: DataFrame, charged: DataFrame, inspect: Inspection | None
 ) -> Sources:
     """``sources`` cut down to the parties of ``txns`` and the versions ``charged`` with details."""
+    referred_to = partial(_referred_to, always=bool(inspect))
 
     def bank_details() -> dict[str, DataFrame]:
-        attempts = _referred_to(
+        attempts = referred_to(
             sources["bank_payment_txns"], "originaltransactionid", charged, "txndetailsid"
         )
-        batches = _referred_to(sources["bank_payments"], "bankpaymentid", attempts, "bankpaymentid")
+        batches = referred_to(sources["bank_payments"], "bankpaymentid", attempts, "bankpaymentid")
         return {"bank_payment_txns": attempts, "bank_payments": batches}
 
     def payouts() -> dict[str, DataFrame]:
         table, key = sources["disbursement_txns"], "wallettransactionreference"
-        return {"disbursement_txns": _referred_to(table, key, charged, "transactionreference")}
+        return {"disbursement_txns": referred_to(table, key, charged, "transactionreference")}
 
     def parties() -> dict[str, DataFrame]:
         current = sources["wallet_dim"].where("currentflag")
-        wallets = _referred_to(current, "walletid", txns, "walletdetailsid")
-        periods = _referred_to(sources["employee_dim"], "employee_mobile", wallets, "walletnumber")
+        wallets = referred_to(current, "walletid", txns, "walletdetailsid")
+        periods = referred_to(sources["employee_dim"], "employee_mobile", wallets, "walletnumber")
         return {"wallet_dim": wallets, "employee_dim": periods}
 
     narrowed = sources.replacing(txn_dim=charged)
@@ -75,8 +80,17 @@ def _narrowed(
     return narrowed
 
 
-def _referred_to(table: DataFrame, key: str, rows: DataFrame, reference: str) -> DataFrame:
-    """A large ``table``, scanned once, without the rows that none of ``rows`` refers to."""
+def _referred_to(
+    table: DataFrame, key: str, rows: DataFrame, reference: str, always: bool
+) -> DataFrame:
+    """A large ``table``, scanned once, without the rows that none of ``rows`` refers to.
+
+    Unless ``always``, it stays whole where cutting it would move more than the build does.
+    """
     if is_small(table):
         return table
-    return checkpoint(keep_matching(table, rows.selectExpr(f"{reference} AS {key}"), [key]))
+    keys = rows.selectExpr(f"{reference} AS {key}")
+    few = estimated_bytes(keys) * _WORTH_A_SHUFFLE <= estimated_bytes(table.select(key))
+    if always or few or fits_broadcast(keys):
+        return checkpoint(keep_matching(table, keys, [key]), dense=True)
+    return table

@@ -10,8 +10,9 @@ from ledgermart.functions.timestamps import wall_clock
 from ledgermart.loading.batches import fact_rows_of
 from ledgermart.loading.runs import checked_target, run_load
 from ledgermart.loading.target import MARK, FactTable
-from ledgermart.operators.joins import keep_matching
+from ledgermart.operators.joins import drop_matching, keep_matching
 from ledgermart.plans.clock import DEFAULT_CLOCK
+from ledgermart.plans.fact import OWN_COLUMNS
 from ledgermart.sources.catalog import SourceLocation, Sources, open_sources
 from ledgermart.sources.parties import current_wallets, with_client_id
 from ledgermart.sources.transactions import CREATED
@@ -74,16 +75,18 @@ def refresh_changed_dimensions(
     new version or an employment's end reaches only the transactions loaded afterwards.
     """
     late = _loaded_after(since)
-    history, wallets = sources["txn_dim"], sources["wallet_dim"]
+    history, wallets = sources["txn_dim"].select(*OWN_COLUMNS), sources["wallet_dim"]
     mobiles = _keys(sources["employee_dim"].where(late), "employee_mobile AS walletnumber")
     employed = keep_matching(current_wallets(sources), mobiles, ["walletnumber"])
     changed = employed.select("walletdetailsid").union(wallets.where(late).select("walletid"))
     clients = _keys(sources["client_dim"].where(late), "clientid")
 
-    of_wallets = keep_matching(history, _keys(changed, "walletdetailsid"), ["walletdetailsid"])
-    of_clients = keep_matching(with_client_id(history), clients, ["clientid"])
-    touched = _keys(of_wallets.select("id").union(of_clients.select("id")), "id")
-    return reload_transactions(target, sources, keep_matching(history, touched, ["id"]), clock)
+    changed = _keys(changed, "walletdetailsid")
+    named = with_client_id(history.where("clientdetails IS NOT NULL"))
+    of_clients = checkpoint_if_large(keep_matching(named, clients, ["clientid"])[history.columns])
+    of_wallets = keep_matching(history, changed, ["walletdetailsid"])
+    txns = of_wallets.union(drop_matching(of_clients, changed, ["walletdetailsid"]))
+    return reload_transactions(target, sources, txns, clock)
 
 
 @short_lived_checkpoints()
@@ -96,7 +99,7 @@ def drop_outdated_clients(target: FactTable, sources: Sources, clock: datetime)
     outdated = _keys(clients.where("currentflag IS NOT TRUE"), "id AS client_key")
     stored = target.read().where("client_key IS NOT NULL").select("txn_key", "client_key")
     affected = _keys(keep_matching(stored, outdated, ["client_key"]), "txn_key AS id")
-    txns = keep_matching(sources["txn_dim"], affected, ["id"])
+    txns = keep_matching(sources["txn_dim"].select(*OWN_COLUMNS), affected, ["id"])
     current_only = sources.replacing(client_dim=clients.where("currentflag"))
     return reload_transactions(target, current_only, txns, clock)
 

@@ -42,10 +42,6 @@ class Run:
     commit: Commit | None
 
 
-def _accept(sources: Sources, complete: bool) -> None:
-    """The inspection that refuses nothing."""
-
-
 @short_lived_checkpoints()
 def run_load(
     target: FactTable,
@@ -53,7 +49,7 @@ def run_load(
     clock: datetime,
     full_refresh: bool = False,
     *,
-    inspect: Callable[..., None] = _accept,
+    inspect: Callable[..., None] | None = None,
 ) -> Run:
     """Build the target in full if it is absent or a refresh is asked for, else load what is new.
 
@@ -66,13 +62,14 @@ def run_load(
     """
     target.refresh()
     if full_refresh or not target.exists():
-        inspect(sources, complete=True)
+        if inspect:
+            inspect(sources, complete=True)
         return _rebuild(target, sources, clock, {})
     mark = target.mark()
     new = sources["txn_dim"].where(F.col("loaddate") > wall_clock(mark))
     if new.isEmpty():
         return Run(INCREMENTAL, clock, mark, None)
-    batch = fact_rows_of(new, sources, clock, partial(inspect, complete=False))
+    batch = fact_rows_of(new, sources, clock, inspect and partial(inspect, complete=False))
     return Run(INCREMENTAL, clock, mark, _top_up(target, batch, clock, {}))
 
 
@@ -84,7 +81,7 @@ def run_lookback_load(
     full_refresh: bool = False,
     lookback: timedelta = DEFAULT_LOOKBACK,
     *,
-    inspect: Callable[..., None] = _accept,
+    inspect: Callable[..., None] | None = None,
 ) -> Run:
     """Like ``run_load``, but marking by the source's own ``loaddate`` and looking back from it.
 
@@ -98,14 +95,16 @@ def run_lookback_load(
     history = sources["txn_dim"].where(loaded.isNull() | (loaded <= wall_clock(clock)))
     sources = sources.replacing(txn_dim=history)
     if full_refresh or not target.exists():
-        inspect(sources, complete=True)
+        if inspect:
+            inspect(sources, complete=True)
         return _rebuild(target, sources, clock, _source_mark(history, BEGINNING))
     mark = min(datetime.fromisoformat(target.note(SOURCE_MARK, BEGINNING.isoformat())), clock)
     recent = history.where(loaded.isNull() | (loaded > wall_clock(mark - lookback)))
     if recent.isEmpty():
         return Run(INCREMENTAL, clock, mark, None)
     notes = _source_mark(recent, mark)
-    batch = fact_rows_of_all_versions(recent, sources, clock, partial(inspect, complete=False))
+    inspect_batch = inspect and partial(inspect, complete=False)
+    batch = fact_rows_of_all_versions(recent, sources, clock, inspect_batch)
     return Run(INCREMENTAL, clock, mark, _top_up(target, batch, clock, notes))
 
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from ledgermart.functions.timestamps import date_of, minute_of_day, parse_minute_of_day
 from ledgermart.operators.hot_keys import HotKeys
 from ledgermart.operators.joins import lookup
+from ledgermart.operators.sizing import fits_broadcast
 from ledgermart.plans.employee_keys import wallets_of_holders, with_employee_key
 from ledgermart.sources.catalog import SourceLocation, Sources, open_sources
 from ledgermart.sources.parties import with_client_id
-from ledgermart.sources.transactions import CREATED, TIME_ROLES
+from ledgermart.sources.transactions import TIME_ROLES
 
 PARTY_KEYS = ("wallet_key", "employee_key", "profile_key", "client_key")
 CALENDAR_KEYS = tuple(f"{kind}_txn_{role}_key" for role in TIME_ROLES for kind in ("date", "time"))
@@ -37,8 +38,14 @@ def calendar_references(txns: DataFrame) -> DataFrame:
     )
 
 
-def dated_transactions(txns: DataFrame, sources: Sources, *carried: str) -> DataFrame:
-    """``txn_key``, ``CALENDAR_KEYS``, the SQL columns ``carried``, and the party references."""
+def unresolved_transactions(txns: DataFrame, *carried: str) -> DataFrame:
+    """``txn_key``, the three times, the party references, and the SQL columns ``carried``."""
+    columns = ("id AS txn_key", "walletdetailsid", "clientid", *TIME_ROLES.values(), *carried)
+    return with_client_id(txns).selectExpr(*dict.fromkeys(columns))
+
+
+def with_calendar_keys(rows: DataFrame, txns: DataFrame, sources: Sources) -> DataFrame:
+    """Add ``CALENDAR_KEYS`` to rows that stem from the ``unresolved_transactions`` of ``txns``."""
     calendars = {
         "date": (date_of, calendar_dates(sources).select("day", "date_id")),
         "time": (minute_of_day, calendar_minutes(sources).select("minute", "time_id")),
@@ -48,21 +55,20 @@ def dated_transactions(txns: DataFrame, sources: Sources, *carried: str) -> Data
         for role, time in TIME_ROLES.items()
         for kind, (position_of, _) in calendars.items()
     }
-    rows = with_client_id(txns.withColumns(positions)).selectExpr(
-        "id AS txn_key", "walletdetailsid", "clientid", CREATED, *positions, *carried
-    )
+    rows = rows.withColumns(positions)
     for role in TIME_ROLES:
         for kind, (_, calendar) in calendars.items():
             in_role = calendar.toDF(f"{role}_{kind}", f"{kind}_txn_{role}_key")
-            rows = lookup(rows, in_role, [f"{role}_{kind}"], identity=["txn_key"])
+            hot = HotKeys(txns, [f"{role}_{kind}"], lambda sample: sample.withColumns(positions))
+            rows = lookup(rows, in_role, hot.keys, identity=["txn_key"], hot=hot)
     return rows
 
 
 def with_party_keys(rows: DataFrame, txns: DataFrame, sources: Sources) -> DataFrame:
     """Add ``PARTY_KEYS`` and ``is_employee``.
 
-    ``rows`` stem from the ``dated_transactions`` of ``txns``, which are sampled for hot keys. The
-    lookups that widen rows the most come last, so that any shuffles move few bytes.
+    ``rows`` stem from the ``unresolved_transactions`` of ``txns``, which are sampled for hot keys.
+    The lookups that widen rows the most come last, so that any shuffles move few bytes.
     """
     clients = sources["client_dim"].selectExpr("clientid", "id AS client_key")
     profiles = sources["profile_dim"].selectExpr(
@@ -70,9 +76,19 @@ def with_party_keys(rows: DataFrame, txns: DataFrame, sources: Sources) -> DataF
     )
     hot_clients = HotKeys(txns, ["clientid"], prepare=with_client_id)
     hot_wallets = HotKeys(txns, ["walletdetailsid"])
-    for side, hot in ((clients, hot_clients), (wallets_of_holders(sources), hot_wallets)):
-        rows = lookup(rows, side, hot.keys, identity=["txn_key"], hot=hot)
-    rows = with_employee_key(rows, sources, hot_wallets)
+
+    def with_client_key(rows: DataFrame) -> DataFrame:
+        return lookup(rows, clients, hot_clients.keys, identity=["txn_key"], hot=hot_clients)
+
+    def with_holder_keys(rows: DataFrame) -> DataFrame:
+        wallets = wallets_of_holders(sources)
+        rows = lookup(rows, wallets, hot_wallets.keys, identity=["txn_key"], hot=hot_wallets)
+        return with_employee_key(rows, sources, hot_wallets)
+
+    if fits_broadcast(clients):
+        rows = with_client_key(with_holder_keys(rows))
+    else:
+        rows = with_holder_keys(with_client_key(rows))
     rows = lookup(rows, profiles, ["profileid", "partnerid"], identity=["txn_key"])
     is_employee = F.expr("client_key IS NOT NULL AND employee_key IS NOT NULL")
     return rows.withColumn("is_employee", is_employee)
@@ -82,5 +98,6 @@ def txn_dimension_keys(spark: SparkSession, source: SourceLocation) -> DataFrame
     """Every transaction version with the keys of the dimension rows that it refers to."""
     sources = open_sources(spark, source)
     txns = sources["txn_dim"]
-    keyed = with_party_keys(dated_transactions(txns, sources), txns, sources)
+    keyed = with_party_keys(unresolved_transactions(txns), txns, sources)
+    keyed = with_calendar_keys(keyed, txns, sources)
     return keyed.select("txn_key", *PARTY_KEYS, *CALENDAR_KEYS, "is_employee")

@@ -20,13 +20,24 @@ from ledgermart.plans.clock import DEFAULT_CLOCK, load_stamp
 from ledgermart.plans.dimension_keys import (
     CALENDAR_KEYS,
     PARTY_KEYS,
-    dated_transactions,
+    unresolved_transactions,
+    with_calendar_keys,
     with_party_keys,
 )
 from ledgermart.plans.routing import ChargeRule
 from ledgermart.plans.tariff import TARIFF
 from ledgermart.sources.catalog import SourceLocation, Sources, open_sources
-
+from ledgermart.sources.transactions import TIME_ROLES
+
+# All that fact rows take from their own version; the other columns serve only the charges.
+OWN_COLUMNS = (
+    "id",
+    "txndetailsid",
+    "walletdetailsid",
+    "clientdetails",
+    "amount",
+    *TIME_ROLES.values(),
+)
 UNROUNDED_TOTALS = ("cost_before_vat", "revenue_before_vat", "cost_after_vat", "revenue_after_vat")
 _TEXT_KEYS = ("wallet_key", "client_key", "employee_key", "profile_key", "txn_key")
 
@@ -128,9 +139,13 @@ def unrounded_fact(
     """The rows of ``transaction_fact`` with their ``UNROUNDED_TOTALS`` and ``merged_pairs``."""
     sources.open_all()
     txns = sources["txn_dim"] if txns is None else txns
-    rows = dated_transactions(txns, sources, *TRANSACTION_KEY, "amount", *attributes)
+    rows = unresolved_transactions(txns, *TRANSACTION_KEY, "amount", *attributes)
     totals = ChargeTotals(sources, rules, clock)
-    # Totals widen a row less than party keys do, so they come first unless they multiply it.
+
+    def with_keys(rows: DataFrame) -> DataFrame:
+        return with_calendar_keys(with_party_keys(rows, txns, sources), txns, sources)
+
+    # Totals widen a row less than keys do, so they come first unless they multiply it.
     if totals.skewed:
-        return totals.attach(with_party_keys(rows, txns, sources))
-    return with_party_keys(totals.attach(rows), txns, sources)
+        return totals.attach(with_keys(rows))
+    return with_keys(totals.attach(rows))

@@ -1,6 +1,7 @@
 """What the jobs on the stored fact shuffle and store once their inputs are large."""
 
 import re
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,10 +9,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from ledgermart.loading import restatements
 from ledgermart.loading.intake import take_in_batch
 from ledgermart.loading.target import FactTable
 from ledgermart.operators.joins import keep_rare_matches
 from ledgermart.operators.sizing import ALWAYS_BROADCAST_BYTES, SMALL_INPUT_BYTES
+from ledgermart.plans.clock import DEFAULT_CLOCK
+from ledgermart.plans.fact import transaction_fact
 from ledgermart.sources.catalog import open_sources
 from ledgermart.storage.table import VersionedTable
 from tests.comparison import assert_same_frames, assert_same_rows
@@ -85,3 +89,17 @@ def test_keys_that_only_share_a_hash_do_not_match(spark, as_if_huge, monkeypatch
     monkeypatch.setattr(F, "xxhash64", F.length)
     rows, others = (frame(spark, "k string", zip(["a", key, None])) for key in "bc")
     assert keep_rare_matches(rows, others, "k").collect() == [("a",)]
+
+
+def test_a_wide_restatement_never_shuffles_whole_transactions(
+    spark, odd, target, shuffles, no_broadcasts
+):
+    target.upsert = lambda *args, **options: None
+    since = datetime(2024, 1, 1)
+    restatements.refresh_changed_dimensions(target, open_sources(spark, odd), since, DEFAULT_CLOCK)
+    assert carrying(shuffles, "amount") and not carrying(shuffles, "transactionstatus")
+
+
+def test_a_build_adds_calendar_keys_after_its_shuffles(spark, odd, odd_fact, shuffles):
+    assert_same_frames(transaction_fact(open_sources(spark, odd)), odd_fact)
+    assert carrying(shuffles, "txn_key") and not carrying(shuffles, "date_txn_commit_key")
