@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from ledgermart.loading.batches import fact_rows_of_whole_transactions
 from ledgermart.loading.runs import checked_target
 from ledgermart.loading.target import BY_MONTH, FactTable
-from ledgermart.operators.joins import drop_matching
+from ledgermart.operators.joins import drop_matching, keep_rare_matches
 from ledgermart.sources.catalog import Sources
 from ledgermart.sources.transactions import CREATED
+from ledgermart.storage.positions import FILE, ROW
 from ledgermart.storage.scratch import checkpoint
-from ledgermart.storage.table import FILE, ROW, VersionedTable, by_month
+from ledgermart.storage.table import VersionedTable, by_month
 from ledgermart.streaming.job import StreamJob
 
 
@@ -32,10 +33,12 @@ def fact_upsert_job(
     ``sources`` and ``clock`` are asked anew for every batch.
     """
     spark, layout = txns.sparkSession, {"partition": partition, "keys_never_move": keys_never_move}
-    seen = VersionedTable(spark, f"{folder}/versions", "txndetailsid", by_month(CREATED))
+    seen = VersionedTable(
+        spark, f"{folder}/versions", "txndetailsid", by_month(CREATED), in_place=True
+    )
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        versions = _with_earlier_versions(checkpoint(batch, spark), seen)
+        versions = _with_earlier_versions(checkpoint(batch, spark, dense=True), seen)
         present = sources().replacing(txn_dim=versions)
         fact = checked_target(present, folder, **layout)
         rows = fact_rows_of_whole_transactions(versions, present, clock())
@@ -50,7 +53,8 @@ def _with_earlier_versions(arrived: DataFrame, seen: VersionedTable) -> DataFram
         seen.replace(arrived.dropna(subset="txndetailsid"))
         return arrived
     found = seen.rows_with_keys_of(arrived)
-    versions = arrived.unionByName(drop_matching(found, arrived, ["id"]).drop(FILE, ROW))
-    versions = checkpoint(versions)
+    repeated = checkpoint(keep_rare_matches(arrived.select("id"), found, "id"))
+    earlier = drop_matching(found.drop(FILE, ROW), repeated, ["id"])
+    versions = arrived.unionByName(checkpoint(earlier, dense=True))
     seen.swap(found, versions.dropna(subset="txndetailsid"))
     return versions

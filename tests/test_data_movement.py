@@ -100,6 +100,13 @@ def test_a_wide_restatement_never_shuffles_whole_transactions(
     assert carrying(shuffles, "amount") and not carrying(shuffles, "transactionstatus")
 
 
+def test_stored_rows_are_found_without_being_shuffled(odd_fact, target, shuffles, no_broadcasts):
+    wanted = odd_fact.where("pmod(hash(txn_key), 3) = 0")
+    assert_same_frames(target.rows_with_keys_of(wanted).select(*wanted.columns), wanted)
+    assert target.rows_with_keys_of(wanted.where("false")).isEmpty()
+    assert carrying(shuffles, "_key") and not carrying(shuffles, "amount")
+
+
 def test_a_build_adds_calendar_keys_after_its_shuffles(spark, odd, odd_fact, shuffles):
     assert_same_frames(transaction_fact(open_sources(spark, odd)), odd_fact)
     assert carrying(shuffles, "txn_key") and not carrying(shuffles, "date_txn_commit_key")
