@@ -56,12 +56,16 @@ def refresh_late_details(
     )
     late_payouts = sources["disbursement_txns"].where(late)
     references = _keys(late_payouts, "wallettransactionreference AS transactionreference")
-    paid_out = checkpoint_if_large(keep_matching(history, references, ["transactionreference"]))
+    identified = history.where("txndetailsid IS NOT NULL")
+    paid_out = keep_matching(
+        identified.select("txndetailsid", *references.columns), references, references.columns
+    )
+    lone = keep_matching(history.where("txndetailsid IS NULL"), references, references.columns)
 
     touched = paid_out.select("txndetailsid").union(late_attempts.select("originaltransactionid"))
-    txns = keep_matching(history, _keys(touched, "txndetailsid"), ["txndetailsid"]).union(
-        paid_out.where("txndetailsid IS NULL")
-    )
+    touched = _keys(touched, "txndetailsid")
+    txns = keep_matching(identified.select(*OWN_COLUMNS), touched, ["txndetailsid"])
+    txns = txns.union(lone.select(*OWN_COLUMNS))
     return reload_transactions(target, sources, txns, clock)
 
 

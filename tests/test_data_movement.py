@@ -110,3 +110,13 @@ def test_stored_rows_are_found_without_being_shuffled(odd_fact, target, shuffles
 def test_a_build_adds_calendar_keys_after_its_shuffles(spark, odd, odd_fact, shuffles):
     assert_same_frames(transaction_fact(open_sources(spark, odd)), odd_fact)
     assert carrying(shuffles, "txn_key") and not carrying(shuffles, "date_txn_commit_key")
+
+
+def test_late_payouts_find_their_transactions_by_keys_alone(
+    spark, odd, target, shuffles, no_broadcasts
+):
+    target.upsert = lambda *args, **options: None
+    since = datetime(2024, 1, 1)
+    restatements.refresh_late_details(target, open_sources(spark, odd), since, DEFAULT_CLOCK)
+    assert {"txndetailsid", "transactionreference"} in shuffles
+    assert not carrying(shuffles, "transactionstatus")
