@@ -13,6 +13,7 @@ def surrogate_key(texts: Sequence[str], numbers: Sequence[str]) -> Column:
     the key it had before. Text comes after its length and null keeps its place, so no two grains
     are spelt alike.
     """
-    parts = [f"coalesce(string(octet_length(`{name}`)), ''), `{name}`" for name in texts]
+    spelt = (f"string(`{name}`)" for name in texts)
+    parts = [f"coalesce(string(octet_length({text})), ''), {text}" for text in spelt]
     parts += [f"coalesce(string(`{name}`), '')" for name in numbers]
     return F.expr(f"md5(concat_ws('|', {', '.join(parts)}))")

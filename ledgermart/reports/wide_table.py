@@ -1,6 +1,7 @@
 """The fact and its dimensions as one stored table, which analysts can slice without joins."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgermart.operators.hot_keys import HotKeys
 from ledgermart.operators.joins import lookup
@@ -40,7 +41,9 @@ def fact_reporting_table(
     partitioned by the month of creation.
     """
     path = path or new_folder(spark, "reporting")
-    table = VersionedTable(spark, path, "txn_key", by_month("created_date"), cluster="created_date")
+    table = VersionedTable(
+        spark, path, "txn_key", by_month("created_date"), cluster="created_date", in_place=True
+    )
     table.replace(widened_fact(open_sources(spark, source), fact))
     return table.read()
 
@@ -58,7 +61,11 @@ def widened_fact(sources: Sources, fact: DataFrame | None = None) -> DataFrame:
         if key in attributes
     }
     own = ("txn_key", "is_employee", *_MEASURES, *attributes)
-    narrow = fact_columns(sources, fact, *own, attributes=_OF_TRANSACTION)
+    if fact is None:
+        narrow = _built_with_party_values(sources, own)
+        dimensions = {key: dimensions[key] for key in _OF_CALENDAR}
+    else:
+        narrow = fact_columns(sources, fact, *own, attributes=_OF_TRANSACTION)
     shuffled = {key for key, dimension in dimensions.items() if not fits_broadcast(dimension)}
     if shuffled:
         narrow = checkpoint_if_large(narrow)
@@ -75,3 +82,17 @@ def widened_fact(sources: Sources, fact: DataFrame | None = None) -> DataFrame:
         *(name for columns in _OF_CALENDAR.values() for name in columns),
         *_MEASURES,
     )
+
+
+def _built_with_party_values(sources: Sources, columns: tuple[str, ...]) -> DataFrame:
+    """The fact's ``columns`` and the values of its parties, which are looked up only once.
+
+    A build hands on whatever a party has as its id, so each is given its values there.
+    """
+    parents = {key: link.parent for link in RELATIONSHIPS for key in link.columns}
+    for key, wanted in _OF_PARTIES.items():
+        values = (F.col(stored).alias(name) for name, stored in wanted.items())
+        party = sources[parents[key]].withColumn("id", F.struct("id", *values))
+        sources = sources.replacing(**{parents[key]: party})
+    values = (f"{key}.{name}" for key, wanted in _OF_PARTIES.items() for name in wanted)
+    return fact_columns(sources, None, *columns, *values, attributes=_OF_TRANSACTION)

@@ -14,11 +14,13 @@ from ledgermart.loading.intake import take_in_batch
 from ledgermart.loading.target import FactTable
 from ledgermart.operators.joins import keep_rare_matches
 from ledgermart.operators.sizing import ALWAYS_BROADCAST_BYTES, SMALL_INPUT_BYTES
+from ledgermart.plain_sql import plain_sql
 from ledgermart.plans.clock import DEFAULT_CLOCK
 from ledgermart.plans.fact import transaction_fact
+from ledgermart.reports.wide_table import fact_reporting_table
 from ledgermart.sources.catalog import open_sources
 from ledgermart.storage.table import VersionedTable
-from tests.comparison import assert_same_frames, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_frames, assert_same_rows
 from tests.made_up import frame
 
 
@@ -120,3 +122,8 @@ def test_late_payouts_find_their_transactions_by_keys_alone(
     restatements.refresh_late_details(target, open_sources(spark, odd), since, DEFAULT_CLOCK)
     assert {"txndetailsid", "transactionreference"} in shuffles
     assert not carrying(shuffles, "transactionstatus")
+
+
+def test_the_wide_table_looks_its_parties_up_once(spark, odd, shuffles, no_broadcasts):
+    assert_matches_sql(fact_reporting_table(spark, odd), odd, plain_sql("fact_reporting_table"))
+    assert not carrying(shuffles, "wallet_key", "total_profit")
