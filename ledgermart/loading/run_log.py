@@ -26,8 +26,10 @@ class RunLog(VersionedTable):
         if run.commit:
             deleted, inserted = target.changes(run.commit)
             tagged += [_tagged(deleted, "deleted"), _tagged(inserted, "inserted")]
+            keys = inserted.select("txn_key").dropna().distinct()
+            tagged.append(_tagged(keys.selectExpr("NULL AS total_profit"), "key"))
         figures = reduce(DataFrame.union, tagged).agg(
-            F.expr("count(DISTINCT if(state = 'inserted', txn_key, NULL)) AS batch_txns"),
+            F.expr("count_if(state = 'key') AS batch_txns"),
             F.expr("count_if(state = 'inserted') AS rows_inserted"),
             F.expr("count_if(state = 'deleted') AS rows_deleted"),
             F.expr("coalesce(sum(weight) FILTER (WHERE state = 'stored'), 0) AS target_rows"),
@@ -50,7 +52,7 @@ class RunLog(VersionedTable):
         if logged is None or run.mode != INCREMENTAL:
             return [_tagged(target.read(), "stored")]
         _, last = self.changes(self.head)
-        totals = last.selectExpr("*", "string(NULL) AS txn_key", "target_profit AS total_profit")
+        totals = last.selectExpr("*", "target_profit AS total_profit")
         parts = [_tagged(totals, "stored", "target_rows")]
         for version in range(logged + 1, target.head.version + 1):
             removed, added = target.changes(target.commit_at(version))
@@ -60,4 +62,4 @@ class RunLog(VersionedTable):
 
 
 def _tagged(rows: DataFrame, state: str, weight: str = "1") -> DataFrame:
-    return rows.selectExpr(f"'{state}' AS state", f"{weight} AS weight", "txn_key", "total_profit")
+    return rows.selectExpr(f"'{state}' AS state", f"{weight} AS weight", "total_profit")

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgermart.loading import restatements
 from ledgermart.loading.intake import take_in_batch
+from ledgermart.loading.run_log import RunLog
+from ledgermart.loading.runs import run_load
 from ledgermart.loading.target import FactTable
 from ledgermart.operators.joins import keep_rare_matches
 from ledgermart.operators.sizing import ALWAYS_BROADCAST_BYTES, SMALL_INPUT_BYTES
@@ -127,3 +129,12 @@ def test_late_payouts_find_their_transactions_by_keys_alone(
 def test_the_wide_table_looks_its_parties_up_once(spark, odd, shuffles, no_broadcasts):
     assert_matches_sql(fact_reporting_table(spark, odd), odd, plain_sql("fact_reporting_table"))
     assert not carrying(shuffles, "wallet_key", "total_profit")
+
+
+def test_the_run_log_shuffles_bare_keys(spark, odd, odd_fact, tmp_path, target, shuffles):
+    run = run_load(target, open_sources(spark, odd), DEFAULT_CLOCK, full_refresh=True)
+    log = RunLog(spark, f"{tmp_path}/runs")
+    shuffles.clear()
+    log.record(run, target)
+    assert [names for names in shuffles if "txn_key" in names] == [{"txn_key"}]
+    assert log.read().first().batch_txns == odd_fact.select("txn_key").distinct().count()
