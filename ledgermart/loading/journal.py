@@ -24,13 +24,16 @@ _FIGURES = {
     "cost": "total_cost_before_vat",
     "profit": "total_profit",
 }
+_NOT_ALL_ZERO = " OR ".join(f"{name} <> 0" for name in _FIGURES)
 
 
 class ProfitJournal:
     """The journal at ``path``: an entry for each close and transaction whose figures it changed."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, "txn_key", "close_date", cluster="month_start")
+        self._table = VersionedTable(
+            spark, path, "txn_key", "close_date", cluster="month_start", in_place=True
+        )
 
     def last_close(self) -> date | None:
         """The date of the newest close, even if that booked nothing."""
@@ -54,6 +57,7 @@ class ProfitJournal:
         figures = (f"{column} AS {name}" for name, column in _FIGURES.items())
         present = fact_columns(sources, fact, "txn_key", *figures, attributes=(CREATED, "txntype"))
         changes = present.withColumn("month_start", month_of(CREATED)).select(*_ACCOUNT, *_FIGURES)
+        changes = changes.where(_NOT_ALL_ZERO)
         if previous:
             booked = self.entries().select(*_ACCOUNT, *(-F.col(name) for name in _FIGURES))
             changes = changes.union(booked)
@@ -61,7 +65,7 @@ class ProfitJournal:
         entries = (
             changes.groupBy(*_ACCOUNT)
             .agg(*(total(name).alias(name) for name in _FIGURES))
-            .where(" OR ".join(f"{name} <> 0" for name in _FIGURES))
+            .where(_NOT_ALL_ZERO)
             .select(F.lit(day).alias("close_date"), "*", is_late.alias("is_adjustment"))
         )
         return self._table.append(entries, {_LAST_CLOSE: day.isoformat()})

@@ -1,7 +1,7 @@
 """What the jobs on the stored fact shuffle and store once their inputs are large."""
 
 import re
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.loading import restatements
 from ledgermart.loading.intake import take_in_batch
+from ledgermart.loading.journal import ProfitJournal
 from ledgermart.loading.run_log import RunLog
 from ledgermart.loading.runs import run_load
 from ledgermart.loading.target import FactTable
@@ -138,3 +139,11 @@ def test_the_run_log_shuffles_bare_keys(spark, odd, odd_fact, tmp_path, target,
     log.record(run, target)
     assert [names for names in shuffles if "txn_key" in names] == [{"txn_key"}]
     assert log.read().first().batch_txns == odd_fact.select("txn_key").distinct().count()
+
+
+def test_a_close_stores_its_entries_where_it_adds_them_up(spark, odd, odd_fact, tmp_path, shuffles):
+    journal = ProfitJournal(spark, str(tmp_path))
+    journal.close(date(2025, 2, 1), open_sources(spark, odd), odd_fact)
+    assert not carrying(shuffles, "close_date")
+    booked = journal.entries().agg(F.sum("profit")).first()
+    assert booked == odd_fact.agg(F.sum("total_profit")).first()
