@@ -135,8 +135,13 @@ def unrounded_fact(
     txns: DataFrame | None = None,
     rules: Sequence[ChargeRule] = TARIFF,
     attributes: Sequence[str] = (),
+    by_transaction: bool = False,
 ) -> DataFrame:
-    """The rows of ``transaction_fact`` with their ``UNROUNDED_TOTALS`` and ``merged_pairs``."""
+    """The rows of ``transaction_fact`` with their ``UNROUNDED_TOTALS`` and ``merged_pairs``.
+
+    With ``by_transaction`` the charges are joined last, so that grouping by ``transaction``
+    afterwards shares their shuffle.
+    """
     sources.open_all()
     txns = sources["txn_dim"] if txns is None else txns
     rows = unresolved_transactions(txns, *TRANSACTION_KEY, "amount", *attributes)
@@ -146,6 +151,6 @@ def unrounded_fact(
         return with_calendar_keys(with_party_keys(rows, txns, sources), txns, sources)
 
     # Totals widen a row less than keys do, so they come first unless they multiply it.
-    if totals.skewed:
+    if totals.skewed or by_transaction:
         return totals.attach(with_keys(rows))
     return with_keys(totals.attach(rows))

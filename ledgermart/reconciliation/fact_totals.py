@@ -56,8 +56,9 @@ def profit_overstatement_causes(
     """
     transaction = ["transaction", "identified"]
     version = [*transaction, "id", MODIFIED, "month_start"]
+    sources = open_sources(spark, source)
     return (
-        unrounded_fact(open_sources(spark, source), clock, attributes=[MODIFIED])
+        unrounded_fact(sources, clock, attributes=[MODIFIED], by_transaction=True)
         .withColumns({"id": F.col("txn_key"), "month_start": month_of(CREATED)})
         .groupBy(*version, *UNROUNDED_TOTALS, "merged_pairs")
         .agg(F.count("*").alias("key_sets"))

@@ -20,6 +20,7 @@ from ledgermart.operators.sizing import ALWAYS_BROADCAST_BYTES, SMALL_INPUT_BYTE
 from ledgermart.plain_sql import plain_sql
 from ledgermart.plans.clock import DEFAULT_CLOCK
 from ledgermart.plans.fact import transaction_fact
+from ledgermart.reconciliation.fact_totals import profit_overstatement_causes
 from ledgermart.reports.wide_table import fact_reporting_table
 from ledgermart.sources.catalog import open_sources
 from ledgermart.storage.table import VersionedTable
@@ -147,3 +148,11 @@ def test_a_close_stores_its_entries_where_it_adds_them_up(spark, odd, odd_fact,
     assert not carrying(shuffles, "close_date")
     booked = journal.entries().agg(F.sum("profit")).first()
     assert booked == odd_fact.agg(F.sum("total_profit")).first()
+
+
+def test_overstatement_is_added_up_in_the_shuffle_of_the_charges(
+    spark, odd, shuffles, no_broadcasts
+):
+    causes = profit_overstatement_causes(spark, odd)
+    assert_matches_sql(causes, odd, plain_sql("profit_overstatement_causes"))
+    assert not carrying(shuffles, "merged_pairs")
