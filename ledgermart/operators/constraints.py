@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgermart.operators.joins import keep_hashed, key_hashes
+from ledgermart.operators.sizing import is_small
+from ledgermart.storage.scratch import checkpoint, short_lived_checkpoints
+
 
 @dataclass(frozen=True)
 class ColumnDrift:
@@ -52,20 +56,30 @@ def conform(rows: DataFrame, expected: StructType, subject: str) -> DataFrame:
 
 
 def primary_key_report(rows: DataFrame, key: str) -> DataFrame:
-    """One row: ``all_rows``, ``null_ids``, ``repeated_ids``, ``surplus_rows`` and ``passed``."""
+    """One row: ``all_rows``, ``null_ids``, ``repeated_ids``, ``surplus_rows`` and ``passed``.
+
+    Of large ``rows`` only hashes are shuffled in full, and keys are compared where those repeat.
+    """
+    ids = suspects = rows.select(F.col(key).alias("id"))
+    if not is_small(ids):
+        hashes = key_hashes(ids, "id")
+        shared = hashes.groupBy(*hashes.columns).count().where("count > 1").drop("count")
+        suspects = keep_hashed(ids, checkpoint(shared), "id")
+    repeated = suspects.dropna().groupBy("id").count().where("count > 1")
     return (
-        rows.groupBy(F.col(key).alias("id"))
-        .agg(F.count("*").alias("holders"))
+        ids.selectExpr("id IS NULL AS is_null", "0L AS surplus")
+        .union(repeated.selectExpr("false", "count - 1"))
         .selectExpr(
-            "coalesce(sum(holders), 0) AS all_rows",
-            "coalesce(sum(holders) FILTER (WHERE id IS NULL), 0) AS null_ids",
-            "count_if(id IS NOT NULL AND holders > 1) AS repeated_ids",
-            "coalesce(sum(holders - 1) FILTER (WHERE id IS NOT NULL), 0) AS surplus_rows",
+            "count_if(surplus = 0) AS all_rows",
+            "count_if(is_null) AS null_ids",
+            "count_if(surplus > 0) AS repeated_ids",
+            "coalesce(sum(surplus), 0) AS surplus_rows",
         )
         .selectExpr("*", "null_ids = 0 AND repeated_ids = 0 AS passed")
     )
 
 
+@short_lived_checkpoints()
 def require_primary_key(rows: DataFrame, key: str) -> None:
     """Raise ConstraintError if ``key`` is ever null or repeated."""
     report = primary_key_report(rows, key).first()

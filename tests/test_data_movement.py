@@ -15,6 +15,7 @@ from ledgermart.loading.journal import ProfitJournal
 from ledgermart.loading.run_log import RunLog
 from ledgermart.loading.runs import run_load
 from ledgermart.loading.target import FactTable
+from ledgermart.operators.constraints import primary_key_report
 from ledgermart.operators.joins import keep_rare_matches
 from ledgermart.operators.sizing import ALWAYS_BROADCAST_BYTES, SMALL_INPUT_BYTES
 from ledgermart.plain_sql import plain_sql
@@ -156,3 +157,11 @@ def test_overstatement_is_added_up_in_the_shuffle_of_the_charges(
     causes = profit_overstatement_causes(spark, odd)
     assert_matches_sql(causes, odd, plain_sql("profit_overstatement_causes"))
     assert not carrying(shuffles, "merged_pairs")
+
+
+def test_a_sound_primary_key_is_checked_by_its_hashes(spark, odd_fact, shuffles, monkeypatch):
+    assert primary_key_report(odd_fact, "id").first().passed
+    assert shuffles and not carrying(shuffles, "id")
+    monkeypatch.setattr(F, "xxhash64", F.length)
+    colliding = frame(spark, "id string", zip(["a", "b", "b", "b", None, None]))
+    assert primary_key_report(colliding, "id").first() == (6, 2, 1, 2, False)
