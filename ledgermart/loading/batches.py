@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from ledgermart.operators.concurrency import run_together
-from ledgermart.operators.joins import keep_matching
+from ledgermart.operators.joins import keep_stored_matches
 from ledgermart.operators.sizing import estimated_bytes, fits_broadcast, is_small
 from ledgermart.plans.fact import OWN_COLUMNS, transaction_fact
 from ledgermart.sources.catalog import Sources
@@ -92,5 +92,5 @@ def _referred_to(
     keys = rows.selectExpr(f"{reference} AS {key}")
     few = estimated_bytes(keys) * _WORTH_A_SHUFFLE <= estimated_bytes(table.select(key))
     if always or few or fits_broadcast(keys):
-        return checkpoint(keep_matching(table, keys, [key]), dense=True)
+        return checkpoint(keep_stored_matches(table, keys, key), dense=True)
     return table

@@ -10,7 +10,7 @@ from ledgermart.functions.timestamps import wall_clock
 from ledgermart.loading.batches import fact_rows_of
 from ledgermart.loading.runs import checked_target, run_load
 from ledgermart.loading.target import MARK, FactTable
-from ledgermart.operators.joins import drop_matching, keep_matching
+from ledgermart.operators.joins import drop_matching, keep_matching, keep_stored_matches
 from ledgermart.plans.clock import DEFAULT_CLOCK
 from ledgermart.plans.fact import OWN_COLUMNS
 from ledgermart.sources.catalog import SourceLocation, Sources, open_sources
@@ -103,7 +103,7 @@ def drop_outdated_clients(target: FactTable, sources: Sources, clock: datetime)
     outdated = _keys(clients.where("currentflag IS NOT TRUE"), "id AS client_key")
     stored = target.read().where("client_key IS NOT NULL").select("txn_key", "client_key")
     affected = _keys(keep_matching(stored, outdated, ["client_key"]), "txn_key AS id")
-    txns = keep_matching(sources["txn_dim"].select(*OWN_COLUMNS), affected, ["id"])
+    txns = keep_stored_matches(sources["txn_dim"].select(*OWN_COLUMNS), affected, "id")
     current_only = sources.replacing(client_dim=clients.where("currentflag"))
     return reload_transactions(target, current_only, txns, clock)
 

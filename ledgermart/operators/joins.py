@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.operators.hot_keys import HotKeys
+from ledgermart.operators.key_filter import possible_matches
 from ledgermart.operators.sizing import estimated_bytes, fits_broadcast, is_small, shuffle_width
 from ledgermart.storage.scratch import checkpoint
 
@@ -81,6 +82,17 @@ def keep_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Da
     return _filter_by_keys(rows, others, "left_semi")
 
 
+def keep_stored_matches(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """``keep_matching`` for stored sides: further scans keep most other rows out of the shuffle."""
+    others = others.select(key)
+    if is_small(rows) or fits_broadcast(others):
+        return keep_matching(rows, others, [key])
+    if _is_much_smaller(others, rows.select(key)):
+        rows = _within_bounds(rows, others, key)
+    rows = possible_matches(rows, others, key)
+    return _filter_by_keys(rows, others, "left_semi")
+
+
 def keep_rare_matches(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """``keep_matching`` for stored sides whose ``key``, of one type, they seldom share.
 

@@ -12,10 +12,15 @@ from pyspark.sql import functions as F
 from ledgermart.functions.timestamps import wall_clock
 from ledgermart.operators.constraints import ConstraintError, KeyColumns, link_report
 from ledgermart.operators.joins import drop_matching
-from ledgermart.operators.sizing import fits_broadcast, is_tiny
+from ledgermart.operators.key_filter import possible_matches
+from ledgermart.operators.sizing import fits_broadcast, is_small, is_tiny
 from ledgermart.plans.dimension_keys import CALENDAR_KEYS
 from ledgermart.plans.fact import fact_columns
 from ledgermart.sources.catalog import SourceLocation, Sources, open_sources
+from ledgermart.storage.scratch import short_lived_checkpoints
+
+# A dimension with this many rows for each reference to it is thinned out before it is shuffled.
+_MOSTLY_UNUSED = 2
 
 
 @dataclass(frozen=True)
@@ -62,12 +67,15 @@ def orphaned_keys(
     return reduce(DataFrame.union, orphans)
 
 
+@short_lived_checkpoints()
 def require_foreign_keys(fact: DataFrame, sources: Sources) -> None:
     """Raise OrphanError if a non-null key of ``fact`` has no row in its dimension."""
 
     def lacking(keys: DataFrame, known: DataFrame) -> DataFrame:
         if fits_broadcast(known):
             return drop_matching(keys.drop("id"), known, known.columns)
+        if not is_small(known) and keys.count() * _MOSTLY_UNUSED <= known.count():
+            known = possible_matches(known, keys, "key")
         # In an aggregation a key is shuffled once per task, however many rows refer to it.
         used = keys.selectExpr("parent", "key", "false AS is_known")
         both = used.union(known.selectExpr("*", "true")).groupBy("parent", "key")

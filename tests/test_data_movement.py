@@ -2,6 +2,7 @@
 
 import re
 from datetime import date, datetime
+from hashlib import md5
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,16 +18,18 @@ from ledgermart.loading.runs import run_load
 from ledgermart.loading.target import FactTable
 from ledgermart.operators.constraints import primary_key_report
 from ledgermart.operators.joins import keep_rare_matches
+from ledgermart.operators.key_filter import possible_matches
 from ledgermart.operators.sizing import ALWAYS_BROADCAST_BYTES, SMALL_INPUT_BYTES
 from ledgermart.plain_sql import plain_sql
 from ledgermart.plans.clock import DEFAULT_CLOCK
 from ledgermart.plans.fact import transaction_fact
+from ledgermart.quality.fact_integrity import OrphanError, require_foreign_keys
 from ledgermart.reconciliation.fact_totals import profit_overstatement_causes
 from ledgermart.reports.wide_table import fact_reporting_table
 from ledgermart.sources.catalog import open_sources
 from ledgermart.storage.table import VersionedTable
 from tests.comparison import assert_matches_sql, assert_same_frames, assert_same_rows
-from tests.made_up import frame
+from tests.made_up import frame, txn, write_sources
 
 
 @pytest.fixture
@@ -165,3 +168,68 @@ def test_a_sound_primary_key_is_checked_by_its_hashes(spark, odd_fact, shuffles,
     monkeypatch.setattr(F, "xxhash64", F.length)
     colliding = frame(spark, "id string", zip(["a", "b", "b", "b", None, None]))
     assert primary_key_report(colliding, "id").first() == (6, 2, 1, 2, False)
+
+
+MANY = 4_000
+
+
+def digest(no):
+    return md5(str(no).encode()).hexdigest()
+
+
+def many_transactions(spark, folder, values=lambda no: {}, **tables):
+    txns = [txn(digest(no), **values(no)) for no in range(MANY)]
+    return open_sources(spark, write_sources(folder / "sources", txn_dim=txns, **tables))
+
+
+@pytest.fixture
+def shuffled_bytes(spark, configure):
+    """A function that runs an action on inputs taken as large, and tells the bytes it shuffled."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    def measure(action):
+        configure({SMALL_INPUT_BYTES: -1, ALWAYS_BROADCAST_BYTES: -1})
+        configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+        before = so_far()
+        action()
+        return so_far() - before
+
+    return measure
+
+
+def test_dropping_a_few_outdated_clients_leaves_the_history_unshuffled(
+    spark, tmp_path, shuffled_bytes
+):
+    sources = many_transactions(
+        spark,
+        tmp_path,
+        lambda no: {} if no % 100 else {"clientdetails": '{"clientId": "1"}'},
+        client_dim=[{"id": "outdated", "clientid": "1", "currentflag": False}],
+    )
+    target, batches = FactTable(spark, f"{tmp_path}/fact"), []
+    run_load(target, sources, DEFAULT_CLOCK)
+    target.upsert = lambda batch, *args, **options: batches.append(batch.collect())
+    drop = restatements.drop_outdated_clients
+    assert shuffled_bytes(lambda: drop(target, sources, DEFAULT_CLOCK)) < 16 * MANY
+    assert sorted(row.txn_key for row in batches[0]) == sorted(map(digest, range(0, MANY, 100)))
+
+
+def test_foreign_keys_of_a_small_batch_leave_the_dimension_unshuffled(
+    spark, tmp_path, shuffled_bytes
+):
+    sources, target = many_transactions(spark, tmp_path), FactTable(spark, f"{tmp_path}/fact")
+    target.replace(transaction_fact(sources).where("txn_key LIKE '%00'"))
+    assert shuffled_bytes(lambda: require_foreign_keys(target.read(), sources)) < 8 * MANY
+    with pytest.raises(OrphanError, match=f"txn_dim lacks {digest(-1)}$"):
+        require_foreign_keys(target.read().withColumn("txn_key", F.lit(digest(-1))), sources)
+
+
+@pytest.mark.parametrize("words, most", [(2**21, 1_500), (100, 3_500), (1, 10_000)])
+def test_a_key_filter_of_any_size_loses_no_match(spark, monkeypatch, words, most):
+    monkeypatch.setattr("ledgermart.operators.key_filter._MOST_WORDS", words)
+    passed = possible_matches(spark.range(10_000), spark.range(0, 10_000, 10), "id").collect()
+    assert {no for (no,) in passed}.issuperset(range(0, 10_000, 10)) and len(passed) <= most
