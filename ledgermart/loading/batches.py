@@ -4,7 +4,7 @@ from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from ledgermart.operators.concurrency import run_together
 from ledgermart.operators.joins import keep_stored_matches
@@ -19,6 +19,8 @@ Inspection = Callable[[Sources], None]
 
 # Shuffling a table to cut it down pays only once it is this much larger than what is kept of it.
 _WORTH_A_SHUFFLE = 32
+# Copying a batch out of the history spares enough reading once the history is this much larger.
+_WORTH_A_COPY = 8
 
 
 def fact_rows_of(
@@ -28,7 +30,23 @@ def fact_rows_of(
 
     They equal the rows that a full build gives them: charges come from all their versions.
     """
-    txns = checkpoint_if_large(txns.select(*OWN_COLUMNS))
+    return _fact_rows(checkpoint_if_large(txns.select(*OWN_COLUMNS)), sources, clock, inspect)
+
+
+def fact_rows_where(
+    chosen: Column, sources: Sources, clock: datetime, inspect: Inspection | None = None
+) -> DataFrame:
+    """``fact_rows_of`` the ``chosen`` versions. A large share of them is read where it lies."""
+    history = sources["txn_dim"]
+    txns = history.where(chosen)
+    if is_small(history) or txns.count() * _WORTH_A_COPY <= history.count():
+        return fact_rows_of(txns, sources, clock, inspect)
+    return _fact_rows(txns.select(*OWN_COLUMNS), sources, clock, inspect)
+
+
+def _fact_rows(
+    txns: DataFrame, sources: Sources, clock: datetime, inspect: Inspection | None
+) -> DataFrame:
     billable = sources["txn_dim"].where(is_billable()).drop("clientdetails")
     charged = _referred_to(billable, "txndetailsid", txns, "txndetailsid", always=bool(inspect))
     return transaction_fact(_narrowed(sources, txns, charged, inspect), clock, txns=txns)

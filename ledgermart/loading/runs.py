@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.functions.timestamps import wall_clock
-from ledgermart.loading.batches import fact_rows_of, fact_rows_of_all_versions
+from ledgermart.loading.batches import fact_rows_of_all_versions, fact_rows_where
 from ledgermart.loading.target import MARK, FactTable
 from ledgermart.operators.concurrency import run_together
 from ledgermart.plans.clock import BEGINNING, DEFAULT_CLOCK, load_stamp
@@ -66,10 +66,10 @@ def run_load(
             inspect(sources, complete=True)
         return _rebuild(target, sources, clock, {})
     mark = target.mark()
-    new = sources["txn_dim"].where(F.col("loaddate") > wall_clock(mark))
-    if new.isEmpty():
+    is_new = F.col("loaddate") > wall_clock(mark)
+    if sources["txn_dim"].where(is_new).isEmpty():
         return Run(INCREMENTAL, clock, mark, None)
-    batch = fact_rows_of(new, sources, clock, inspect and partial(inspect, complete=False))
+    batch = fact_rows_where(is_new, sources, clock, inspect and partial(inspect, complete=False))
     return Run(INCREMENTAL, clock, mark, _top_up(target, batch, clock, {}))
 
 

@@ -4,9 +4,12 @@ Every lookup keeps unmatched transactions, and a transaction that matches severa
 output row per combination.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermart.functions.packing import packed, unpacked
 from ledgermart.functions.timestamps import date_of, minute_of_day, parse_minute_of_day
 from ledgermart.operators.hot_keys import HotKeys
 from ledgermart.operators.joins import lookup
@@ -14,7 +17,7 @@ from ledgermart.operators.sizing import fits_broadcast
 from ledgermart.plans.employee_keys import wallets_of_holders, with_employee_key
 from ledgermart.sources.catalog import SourceLocation, Sources, open_sources
 from ledgermart.sources.parties import with_client_id
-from ledgermart.sources.transactions import TIME_ROLES
+from ledgermart.sources.transactions import CREATED, TIME_ROLES
 
 PARTY_KEYS = ("wallet_key", "employee_key", "profile_key", "client_key")
 CALENDAR_KEYS = tuple(f"{kind}_txn_{role}_key" for role in TIME_ROLES for kind in ("date", "time"))
@@ -44,6 +47,37 @@ def unresolved_transactions(txns: DataFrame, *carried: str) -> DataFrame:
     return with_client_id(txns).selectExpr(*dict.fromkeys(columns))
 
 
+def shortened(rows: DataFrame, exact: Collection[str]) -> DataFrame:
+    """``unresolved_transactions`` in fewer bytes, still fit for the lookups of charges and parties.
+
+    The other times, unless named in ``exact``, become whole minutes since that of creation.
+    """
+    delays = {time: _minute_no(time) - _first_minute() for time in _calendar_only(exact)}
+    return rows.withColumns({"txn_key": packed("txn_key"), **delays})
+
+
+def restored(rows: DataFrame, exact: Collection[str]) -> DataFrame:
+    """Rows that were ``shortened``, with their key as it was and their times to the minute."""
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    times = {
+        time: F.timestamp_add("MINUTE", F.col(time) + _first_minute(), epoch)
+        for time in _calendar_only(exact)
+    }
+    return rows.withColumns({"txn_key": unpacked("txn_key"), **times})
+
+
+def _calendar_only(exact: Collection[str]) -> list[str]:
+    return [time for time in TIME_ROLES.values() if time not in (CREATED, *exact)]
+
+
+def _minute_no(time: str) -> Column:
+    return F.unix_date(date_of(time)).cast("long") * 24 * 60 + minute_of_day(time)
+
+
+def _first_minute() -> Column:
+    return F.coalesce(_minute_no(CREATED), F.lit(0))
+
+
 def with_calendar_keys(rows: DataFrame, txns: DataFrame, sources: Sources) -> DataFrame:
     """Add ``CALENDAR_KEYS`` to rows that stem from the ``unresolved_transactions`` of ``txns``."""
     calendars = {

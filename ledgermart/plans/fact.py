@@ -15,11 +15,14 @@ from ledgermart.functions.keys import surrogate_key
 from ledgermart.functions.money import cents, is_finite
 from ledgermart.functions.timestamps import wall_clock
 from ledgermart.operators.joins import lookup
+from ledgermart.operators.sizing import is_small
 from ledgermart.plans.charge_totals import TRANSACTION_KEY, ChargeTotals
 from ledgermart.plans.clock import DEFAULT_CLOCK, load_stamp
 from ledgermart.plans.dimension_keys import (
     CALENDAR_KEYS,
     PARTY_KEYS,
+    restored,
+    shortened,
     unresolved_transactions,
     with_calendar_keys,
     with_party_keys,
@@ -146,9 +149,12 @@ def unrounded_fact(
     txns = sources["txn_dim"] if txns is None else txns
     rows = unresolved_transactions(txns, *TRANSACTION_KEY, "amount", *attributes)
     totals = ChargeTotals(sources, rules, clock)
+    if large := not is_small(txns):
+        rows = shortened(rows, attributes)
 
     def with_keys(rows: DataFrame) -> DataFrame:
-        return with_calendar_keys(with_party_keys(rows, txns, sources), txns, sources)
+        rows = with_party_keys(rows, txns, sources)
+        return with_calendar_keys(restored(rows, attributes) if large else rows, txns, sources)
 
     # Totals widen a row less than keys do, so they come first unless they multiply it.
     if totals.skewed or by_transaction:

@@ -3,6 +3,7 @@
 import re
 from datetime import date, datetime
 from hashlib import md5
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from ledgermart.functions.packing import packed, unpacked
 from ledgermart.loading import restatements
 from ledgermart.loading.intake import take_in_batch
 from ledgermart.loading.journal import ProfitJournal
@@ -27,6 +29,7 @@ from ledgermart.quality.fact_integrity import OrphanError, require_foreign_keys
 from ledgermart.reconciliation.fact_totals import profit_overstatement_causes
 from ledgermart.reports.wide_table import fact_reporting_table
 from ledgermart.sources.catalog import open_sources
+from ledgermart.sources.transactions import TIME_ROLES
 from ledgermart.storage.table import VersionedTable
 from tests.comparison import assert_matches_sql, assert_same_frames, assert_same_rows
 from tests.made_up import frame, txn, write_sources
@@ -233,3 +236,48 @@ def test_a_key_filter_of_any_size_loses_no_match(spark, monkeypatch, words, most
     monkeypatch.setattr("ledgermart.operators.key_filter._MOST_WORDS", words)
     passed = possible_matches(spark.range(10_000), spark.range(0, 10_000, 10), "id").collect()
     assert {no for (no,) in passed}.issuperset(range(0, 10_000, 10)) and len(passed) <= most
+
+
+def test_a_wide_increment_is_read_where_it_lies(spark, tmp_path, configure):
+    sources = many_transactions(spark, tmp_path, lambda no: {"loaddate": DEFAULT_CLOCK})
+    target, read = FactTable(spark, f"{tmp_path}/fact"), []
+    run_load(target, sources, datetime(2024, 1, 1))
+    configure({SMALL_INPUT_BYTES: -1, ALWAYS_BROADCAST_BYTES: -1})
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+
+    def note_files(batch, *args, **options):
+        files = (file.removeprefix("file://") for file in batch.inputFiles())
+        read.extend(file for file in files if "clientdetails" in pq.read_schema(file).names)
+
+    target.upsert = note_files
+    run_load(target, sources, DEFAULT_CLOCK)
+    assert read and all("txn_dim.parquet" in file for file in read)
+
+
+def test_packing_halves_digests_and_keeps_all_texts_apart(spark):
+    texts = [digest(1), digest(1).upper(), "", "0", "00", "\x00", "61", "a", "é", "abc\n", None]
+    rows = frame(spark, "k string", zip(texts)).withColumn("short", packed("k"))
+    found = rows.withColumn("back", unpacked("short")).collect()
+    assert all(row.back == row.k for row in found)
+    forms = {row.k: bytes(row.short) for row in found if row.k is not None}
+    assert len(set(forms.values())) == len(texts) - 1 and len(forms[digest(1)]) == 17
+
+
+def test_shortened_times_find_the_same_calendar_keys(spark, tmp_path, configure):
+    times = [datetime(year, 12, 31, 23, 59, 59) for year in (1, 1969, 2023, 9999)]
+    times += [datetime(2024, 1, 1), datetime(2024, 3, 10, 2, 30, 1)]
+    folder = write_sources(
+        tmp_path,
+        txn_dim=[
+            txn(digest(no), **dict(zip(TIME_ROLES.values(), three)))
+            for no, three in enumerate(product([*times, None], repeat=3))
+        ],
+        date_dim=[{"date_id": no, "full_date": time.date()} for no, time in enumerate(times)],
+        time_dim=[
+            {"time_id": no, "full_time": f"{time:%H:%M}:00"} for no, time in enumerate(times[3:])
+        ],
+    )
+    plain = transaction_fact(open_sources(spark, folder)).collect()
+    configure({SMALL_INPUT_BYTES: -1})
+    assert_same_rows(transaction_fact(open_sources(spark, folder)).collect(), plain)
+    assert {row.date_txn_commit_key for row in plain} == {*range(len(times)), None}
