@@ -28,7 +28,7 @@ class FactTable(VersionedTable):
 
     It refuses batches whose columns are not exactly those of ``FACT_SCHEMA`` before writing
     them, and batches that would leave it with a null or repeated ``id``, or that fail ``checks``,
-    before publishing. The rows of a file are ordered by creation day.
+    before publishing. Compacting a large partition orders its rows by creation day.
     """
 
     def __init__(

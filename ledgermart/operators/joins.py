@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermart.functions.packing import packed, unpacked
 from ledgermart.operators.hot_keys import HotKeys
 from ledgermart.operators.key_filter import possible_matches
 from ledgermart.operators.sizing import estimated_bytes, fits_broadcast, is_small, shuffle_width
@@ -90,7 +91,10 @@ def keep_stored_matches(rows: DataFrame, others: DataFrame, key: str) -> DataFra
     if _is_much_smaller(others, rows.select(key)):
         rows = _within_bounds(rows, others, key)
     rows = possible_matches(rows, others, key)
-    return _filter_by_keys(rows, others, "left_semi")
+    if {dict(side.dtypes)[key] for side in (rows, others)} != {"string"}:
+        return _filter_by_keys(rows, others, "left_semi")
+    rows, others = (side.withColumn(key, packed(key)) for side in (rows, others))
+    return _filter_by_keys(rows, others, "left_semi").withColumn(key, unpacked(key))
 
 
 def keep_rare_matches(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:

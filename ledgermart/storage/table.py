@@ -28,6 +28,7 @@ from ledgermart.operators.sizing import FILE_ROWS, fits_broadcast, is_small, set
 from ledgermart.storage.files import Folder
 from ledgermart.storage.positions import FILE, IS_FOUND, ROW, Positions
 from ledgermart.storage.scratch import DENSE_CODEC, checkpoint, short_lived_checkpoints
+from ledgermart.storage.writers import ROW_GROUP_BYTES, files_kept_open
 
 Check = Callable[[DataFrame], None]
 Notes = Mapping[str, Any]
@@ -72,8 +73,8 @@ class VersionedTable:
             partitions of their batch, instead of the key column of the whole table.
         primary_key: a column that is never null or repeated in the whole table.
         cluster: SQL expression that, ahead of the key, orders a partition's rows into files.
-        in_place: write large batches from the tasks that hold them, without a shuffle. Each task
-            then makes a file for each of its partitions, so this suits few partitions only.
+        in_place: write large batches from the tasks that hold them, without a shuffle or a sort.
+            Each task then makes a file for each of its partitions, so this suits few of them only.
     """
 
     def __init__(
@@ -265,7 +266,7 @@ class VersionedTable:
         rows = rows.selectExpr("*", f"{self._part} AS part")
         if regroup or not self._in_place or is_small(rows):
             return self._write_parts(self._regrouped(rows))
-        return self._write_parts(self._sorted(rows))
+        return self._write_unsorted(rows)
 
     def _regrouped(self, rows: DataFrame) -> DataFrame:
         """Small partitions merged into few files, and large ones split by cluster and sorted."""
@@ -273,15 +274,17 @@ class VersionedTable:
         if is_small(rows):
             return rows.hint("rebalance", buckets, "part")
         dealt = rows.withColumn("_cluster", F.struct("part", *self._cluster))
-        return self._sorted(dealt.hint("rebalance", buckets, "_cluster").drop("_cluster"))
+        dealt = dealt.hint("rebalance", buckets, "_cluster").drop("_cluster")
+        return dealt.sortWithinPartitions("part", *self._cluster, F.expr(self._key))
 
-    def _sorted(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions("part", *self._cluster, F.expr(self._key))
+    def _write_unsorted(self, rows: DataFrame) -> list[str]:
+        with files_kept_open(rows.sparkSession):
+            return self._write_parts(rows, **{"parquet.block.size": ROW_GROUP_BYTES})
 
-    def _write_parts(self, rows: DataFrame) -> list[str]:
+    def _write_parts(self, rows: DataFrame, **options: int) -> list[str]:
         name = uuid4().hex
         folder = f"{self.path}/data/{name}"
-        writer = rows.write.option("maxRecordsPerFile", setting(self.spark, FILE_ROWS))
+        writer = rows.write.options(maxRecordsPerFile=setting(self.spark, FILE_ROWS), **options)
         writer.partitionBy("part").parquet(folder, compression=DENSE_CODEC)
         return [f"{name}/{part}" for part in Folder(self.spark, folder).names()]
 
@@ -355,7 +358,7 @@ class VersionedTable:
         return [
             segment
             for rows in positions.marked(files, self.located)
-            for segment in self._write_parts(rows.selectExpr(*columns, part))
+            for segment in self._write_unsorted(rows.selectExpr(*columns, part))
         ]
 
     def _commit(

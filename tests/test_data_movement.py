@@ -31,6 +31,7 @@ from ledgermart.reports.wide_table import fact_reporting_table
 from ledgermart.sources.catalog import open_sources
 from ledgermart.sources.transactions import TIME_ROLES
 from ledgermart.storage.table import VersionedTable
+from ledgermart.storage.writers import OPEN_FILES
 from tests.comparison import assert_matches_sql, assert_same_frames, assert_same_rows
 from tests.made_up import frame, txn, write_sources
 
@@ -281,3 +282,16 @@ def test_shortened_times_find_the_same_calendar_keys(spark, tmp_path, configure)
     configure({SMALL_INPUT_BYTES: -1})
     assert_same_rows(transaction_fact(open_sources(spark, folder)).collect(), plain)
     assert {row.date_txn_commit_key for row in plain} == {*range(len(times)), None}
+
+
+def test_batches_are_written_and_files_thinned_without_a_sort(spark, tmp_path, as_if_large):
+    table = VersionedTable(spark, str(tmp_path), "id", "id % 30", in_place=True)
+    table.replace(spark.range(300, numPartitions=1).selectExpr("id", "false AS is_new"))
+    table.upsert(spark.range(0, 300, 7, 1).selectExpr("id", "true AS is_new"))
+    assert_same_rows(table.read().collect(), [(no, no % 7 == 0) for no in range(300)])
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    ran = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(50)
+    plans = (ran.apply(no).physicalPlanDescription() for no in range(ran.size()))
+    writes = [plan for plan in plans if f"Arguments: file:{table.path}/data/" in plan]
+    assert len(writes) == 3 and not any(") Sort" in plan for plan in writes)
+    assert spark.conf.get(OPEN_FILES, None) is None
