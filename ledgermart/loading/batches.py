@@ -11,7 +11,7 @@ from ledgermart.operators.joins import keep_stored_matches
 from ledgermart.operators.sizing import estimated_bytes, fits_broadcast, is_small
 from ledgermart.plans.fact import OWN_COLUMNS, transaction_fact
 from ledgermart.sources.catalog import Sources
-from ledgermart.sources.transactions import is_billable, with_all_versions
+from ledgermart.sources.transactions import is_billable
 from ledgermart.storage.scratch import checkpoint, checkpoint_if_large
 
 # Is shown the sources that a batch is made from, and may refuse them by raising.
@@ -39,9 +39,13 @@ def fact_rows_where(
     """``fact_rows_of`` the ``chosen`` versions. A large share of them is read where it lies."""
     history = sources["txn_dim"]
     txns = history.where(chosen)
-    if is_small(history) or txns.count() * _WORTH_A_COPY <= history.count():
-        return fact_rows_of(txns, sources, clock, inspect)
-    return _fact_rows(txns.select(*OWN_COLUMNS), sources, clock, inspect)
+    if _is_large_share(txns, history):
+        return _fact_rows(txns.select(*OWN_COLUMNS), sources, clock, inspect)
+    return fact_rows_of(txns, sources, clock, inspect)
+
+
+def _is_large_share(txns: DataFrame, history: DataFrame) -> bool:
+    return not is_small(history) and txns.count() * _WORTH_A_COPY > history.count()
 
 
 def _fact_rows(
@@ -53,10 +57,17 @@ def _fact_rows(
 
 
 def fact_rows_of_all_versions(
-    txns: DataFrame, sources: Sources, clock: datetime, inspect: Inspection | None = None
+    chosen: Column, sources: Sources, clock: datetime, inspect: Inspection | None = None
 ) -> DataFrame:
-    """The fact rows of ``txns`` and of the other versions, whose charges they may have changed."""
-    versions = checkpoint(with_all_versions(txns, sources["txn_dim"]), dense=True)
+    """The fact rows of the ``chosen`` versions and of those whose charges they may have changed."""
+    history = sources["txn_dim"]
+    txns, rest = history.where(chosen), history.where(~chosen.eqNullSafe(True))
+    transactions = checkpoint_if_large(txns.select("txndetailsid"))
+    related = keep_stored_matches(rest, transactions, "txndetailsid")
+    if _is_large_share(txns, history):
+        versions = txns.unionByName(checkpoint(related, dense=True))
+    else:
+        versions = checkpoint(txns.unionByName(related), dense=True)
     return fact_rows_of_whole_transactions(versions, sources, clock, inspect)
 
 

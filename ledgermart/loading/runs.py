@@ -99,12 +99,13 @@ def run_lookback_load(
             inspect(sources, complete=True)
         return _rebuild(target, sources, clock, _source_mark(history, BEGINNING))
     mark = min(datetime.fromisoformat(target.note(SOURCE_MARK, BEGINNING.isoformat())), clock)
-    recent = history.where(loaded.isNull() | (loaded > wall_clock(mark - lookback)))
+    is_recent = loaded.isNull() | (loaded > wall_clock(mark - lookback))
+    recent = history.where(is_recent)
     if recent.isEmpty():
         return Run(INCREMENTAL, clock, mark, None)
     notes = _source_mark(recent, mark)
     inspect_batch = inspect and partial(inspect, complete=False)
-    batch = fact_rows_of_all_versions(recent, sources, clock, inspect_batch)
+    batch = fact_rows_of_all_versions(is_recent, sources, clock, inspect_batch)
     return Run(INCREMENTAL, clock, mark, _top_up(target, batch, clock, notes))
 
 

@@ -16,7 +16,7 @@ from ledgermart.loading import restatements
 from ledgermart.loading.intake import take_in_batch
 from ledgermart.loading.journal import ProfitJournal
 from ledgermart.loading.run_log import RunLog
-from ledgermart.loading.runs import run_load
+from ledgermart.loading.runs import run_load, run_lookback_load
 from ledgermart.loading.target import FactTable
 from ledgermart.operators.constraints import primary_key_report
 from ledgermart.operators.joins import keep_rare_matches
@@ -295,3 +295,23 @@ def test_batches_are_written_and_files_thinned_without_a_sort(spark, tmp_path, a
     writes = [plan for plan in plans if f"Arguments: file:{table.path}/data/" in plan]
     assert len(writes) == 3 and not any(") Sort" in plan for plan in writes)
     assert spark.conf.get(OPEN_FILES, None) is None
+
+
+def test_a_lookback_shuffles_only_the_older_versions_that_it_needs(
+    spark, tmp_path, shuffled_bytes, monkeypatch
+):
+    def values(no):
+        transaction = digest(no - 1 if no % 100 == 1 else no)
+        return {"txndetailsid": transaction, "loaddate": datetime(2024, 1 if no % 4 else 6, 1)}
+
+    sources, rebuilt = many_transactions(spark, tmp_path, values), []
+    target = FactTable(spark, f"{tmp_path}/fact")
+    run_lookback_load(target, sources, DEFAULT_CLOCK)
+    target.upsert = lambda *args, **options: None
+    monkeypatch.setattr(
+        "ledgermart.loading.batches.fact_rows_of_whole_transactions",
+        lambda versions, *args: rebuilt.extend(row.id for row in versions.collect()),
+    )
+    assert shuffled_bytes(lambda: run_lookback_load(target, sources, DEFAULT_CLOCK)) < 16 * MANY
+    wanted = (no for no in range(MANY) if no % 4 == 0 or no % 100 == 1)
+    assert sorted(rebuilt) == sorted(map(digest, wanted))
