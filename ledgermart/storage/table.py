@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from ledgermart.operators.concurrency import run_together
 from ledgermart.operators.constraints import ConstraintError, conform, require_primary_key
-from ledgermart.operators.joins import keep_matching, keep_rare_matches
+from ledgermart.operators.joins import keep_matching, keep_rare_matches, keep_stored_matches
 from ledgermart.operators.sizing import FILE_ROWS, fits_broadcast, is_small, setting, shuffle_width
 from ledgermart.storage.files import Folder
 from ledgermart.storage.positions import FILE, IS_FOUND, ROW, Positions
@@ -294,7 +294,7 @@ class VersionedTable:
 
     def _search_keys(self, batch: DataFrame, segments: Sequence[str]) -> DataFrame:
         stored = self._keys(self.located(segments), FILE, ROW)
-        return keep_matching(stored, self._keys(batch), ["_key"]) if segments else stored
+        return keep_stored_matches(stored, self._keys(batch), "_key") if segments else stored
 
     def _positions(self, found: DataFrame) -> Positions:
         positions = Positions(found)

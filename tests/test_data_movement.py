@@ -315,3 +315,14 @@ def test_a_lookback_shuffles_only_the_older_versions_that_it_needs(
     assert shuffled_bytes(lambda: run_lookback_load(target, sources, DEFAULT_CLOCK)) < 16 * MANY
     wanted = (no for no in range(MANY) if no % 4 == 0 or no % 100 == 1)
     assert sorted(rebuilt) == sorted(map(digest, wanted))
+
+
+def test_an_upsert_shuffles_few_of_the_keys_that_it_leaves(spark, tmp_path, shuffled_bytes):
+    def rows(step):
+        return spark.range(0, 5 * MANY, step, 1).selectExpr("md5(string(id)) AS k", f"{step} AS x")
+
+    table = VersionedTable(spark, str(tmp_path), "k", in_place=True)
+    table.replace(rows(1))
+    assert shuffled_bytes(lambda: table.upsert(rows(20))) < 8 * 5 * MANY
+    expected = [(digest(no), 1 if no % 20 else 20) for no in range(5 * MANY)]
+    assert_same_rows(table.read().collect(), expected)
