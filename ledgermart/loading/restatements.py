@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.functions.money import total
+from ledgermart.functions.packing import packed, unpacked
 from ledgermart.functions.timestamps import wall_clock
 from ledgermart.loading.batches import fact_rows_of
 from ledgermart.loading.runs import checked_target, run_load
 from ledgermart.loading.target import MARK, FactTable
 from ledgermart.operators.joins import drop_matching, keep_matching, keep_stored_matches
+from ledgermart.operators.sizing import dealt_by, tasks_needed
 from ledgermart.plans.clock import DEFAULT_CLOCK
 from ledgermart.plans.fact import OWN_COLUMNS
 from ledgermart.sources.catalog import SourceLocation, Sources, open_sources
@@ -143,8 +145,10 @@ def compare_facts(before: DataFrame, after: DataFrame) -> DataFrame:
     """The txn_keys whose row count or profit differs: 'added', 'removed' or 'restated'."""
     old = before.selectExpr("txn_key", "total_profit", "true AS is_old")
     new = after.selectExpr("txn_key", "total_profit", "false AS is_old")
+    both = old.union(new).withColumn("txn_key", packed("txn_key"))
+    # A key has few rows, so adding them up ahead of the shuffle would only fill memory.
     return (
-        old.union(new)
+        dealt_by(both, tasks_needed(both), "txn_key")
         .groupBy("txn_key")
         .agg(
             F.expr("count_if(is_old) AS rows_before"),
@@ -153,6 +157,7 @@ def compare_facts(before: DataFrame, after: DataFrame) -> DataFrame:
             total("total_profit", where=~F.col("is_old")).alias("profit_after"),
         )
         .where("rows_before <> rows_after OR profit_before <> profit_after")
+        .withColumn("txn_key", unpacked("txn_key"))
         .selectExpr(
             "txn_key",
             """CASE WHEN rows_before = 0 THEN 'added'

@@ -1,5 +1,6 @@
 """Size checks that choose between the plain and the skew-proof way to run an operator."""
 
+import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -10,6 +11,7 @@ SMALL_INPUT_BYTES = "spark.ledgermart.smallInputBytes"
 ALWAYS_BROADCAST_BYTES = "spark.ledgermart.alwaysBroadcastBytes"
 HOT_KEY_ROWS = "spark.ledgermart.hotKeyRows"
 FILE_ROWS = "spark.ledgermart.fileRows"
+TASK_BYTES = "spark.ledgermart.taskBytes"
 
 _DEFAULTS = {
     # One task can take all of an input this size, so its keys are not worth measuring.
@@ -20,6 +22,8 @@ _DEFAULTS = {
     HOT_KEY_ROWS: 100_000,
     # A table's files hold at most this many rows, which is what replacing one row may copy.
     FILE_ROWS: 500_000,
+    # The rows of this much stored input can be sorted or grouped within one task's memory.
+    TASK_BYTES: 24 * 2**20,
 }
 _UNKNOWN_SIZE = 2**63 - 1
 
@@ -37,6 +41,20 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def tasks_needed(rows: DataFrame) -> int | None:
+    """How many tasks keep a shuffle of ``rows`` from spilling; None if the session's are enough."""
+    spark = rows.sparkSession
+    if not has_known_size(rows):
+        return None
+    tasks = math.ceil(sum(_table_sizes(rows)) / setting(spark, TASK_BYTES))
+    return tasks if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")) else None
+
+
+def dealt_by(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """``rows`` shuffled by ``keys`` to that many ``tasks``, or else to the session's."""
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size of ``rows`` as Spark derives it from the sizes of the files behind them.
 
