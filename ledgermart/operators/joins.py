@@ -32,6 +32,7 @@ def lookup(
     identity: Sequence[str] | None = None,
     hot: HotKeys | None = None,
     side_weight: int = 1,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Pair each row with every ``side`` row that has its ``keys`` and meets ``where``.
 
@@ -45,6 +46,7 @@ def lookup(
         hot: the hot keys, where something cheaper to read than ``rows`` has the same ones.
             Lookups in a row with equal ``keys``, ``identity`` and ``hot`` share one shuffle.
         side_weight: the number of rows that each ``side`` row is expected to meet.
+        tasks: the number of tasks that a shuffle goes to; by default the session's.
     """
     how = "inner" if required else "left"
     conditions = [where] if where else []
@@ -54,12 +56,13 @@ def lookup(
     hot = HotKeys(rows, keys) if hot is None else hot
     hot_side = HotKeys(side, keys, weight=side_weight)
     if few_per_key or not hot_side:
-        return _salted_join(rows, side, keys, how, conditions, hot, identity)
+        return _salted_join(rows, side, keys, how, conditions, hot, identity, tasks)
 
     # The partners of a key are too many for one task as well: each row visits all their parts.
     visits = rows.selectExpr("*", f"{hot_side.every_part()} AS _side_part")
     parts = side.selectExpr("*", f"{hot_side.one_part(side.columns)} AS _side_part", "true AS _met")
-    joined = _salted_join(visits, parts, [*keys, "_side_part"], how, conditions, hot, identity)
+    part_keys = [*keys, "_side_part"]
+    joined = _salted_join(visits, parts, part_keys, how, conditions, hot, identity, tasks)
     if not required:
         joined = _keep_one_miss(joined, rows.columns, hot_side)
     return joined.drop("_side_part", "_met")
@@ -172,10 +175,15 @@ def _salted_join(
     conditions: Sequence[str],
     hot: HotKeys,
     identity: Sequence[str] | None,
+    tasks: int | None = None,
 ) -> DataFrame:
+    def dealt(side: DataFrame, *salt: str) -> DataFrame:
+        # Spark deals the other side of the join to the same number of tasks.
+        return side.repartition(tasks, *keys, *salt) if tasks else side
+
     if not hot:
-        return _join(rows, side, keys, how, conditions)
-    copies = side.selectExpr("*", f"{hot.every_part()} AS _row_part")
+        return _join(rows, dealt(side), keys, how, conditions)
+    copies = dealt(side.selectExpr("*", f"{hot.every_part()} AS _row_part"), "_row_part")
     same_part = f"{hot.one_part(identity or rows.columns)} = _row_part"
     return _join(rows, copies, keys, how, [*conditions, same_part]).drop("_row_part")
 

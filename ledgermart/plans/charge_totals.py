@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.operators.hot_keys import HotKeys
 from ledgermart.operators.joins import lookup
+from ledgermart.operators.sizing import dealt_by
 from ledgermart.plans.routing import ChargeRule, charge_lines
 from ledgermart.plans.tariff import COST, REVENUE
 from ledgermart.sources.catalog import Sources
@@ -38,6 +39,7 @@ class ChargeTotals:
     def __init__(self, sources: Sources, rules: Sequence[ChargeRule], clock: datetime):
         lines = _by_transaction(charge_lines(sources, rules, clock))
         self._hot = HotKeys(_by_transaction(sources["txn_dim"]), ["transaction"])
+        self._tasks = sources.tasks_for(sources["txn_dim"])
         self.skewed = bool(self._hot) or any(
             details.hot_references(sources, _OTHER_LEDGER_TOTALS)
             for details in dict.fromkeys(rule.details for rule in rules if rule.details)
@@ -45,7 +47,7 @@ class ChargeTotals:
         if self.skewed:
             self._counts = sources.stage(lines.groupBy(*_GRAIN).count())
         else:
-            self._counts = _counted_in_place(lines)
+            self._counts = _counted_in_place(lines, self._tasks)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Repeat rows that have ``TRANSACTION_KEY`` for each pair of a cost and a revenue total.
@@ -68,6 +70,7 @@ class ChargeTotals:
                 identity=["txn_key"],
                 hot=self._hot,
                 side_weight=_OTHER_LEDGER_TOTALS,
+                tasks=self._tasks if self.skewed else None,
             )
         merged_pairs = F.expr("coalesce(cost_lines, 1) * coalesce(revenue_lines, 1)")
         return rows.withColumn("merged_pairs", merged_pairs)
@@ -77,8 +80,9 @@ def _by_transaction(rows: DataFrame) -> DataFrame:
     return rows.where("txndetailsid IS NOT NULL").withColumnRenamed("txndetailsid", "transaction")
 
 
-def _counted_in_place(lines: DataFrame) -> DataFrame:
+def _counted_in_place(lines: DataFrame, tasks: int | None) -> DataFrame:
     """The counts after one shuffle by transaction, which then serves both joins as well."""
     # Filters on a generated column stay above the shuffle, so both ledgers read the same one.
-    shared = lines.repartition("transaction").withColumn("ledger", F.explode(F.array("ledger")))
+    shared = dealt_by(lines, tasks, "transaction")
+    shared = shared.withColumn("ledger", F.explode(F.array("ledger")))
     return shared.groupBy(*_GRAIN).count().hint("merge")

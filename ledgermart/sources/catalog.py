@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from ledgermart.operators.concurrency import run_together
 from ledgermart.operators.constraints import SchemaDriftError, schema_drift
-from ledgermart.operators.sizing import has_known_size
+from ledgermart.operators.sizing import has_known_size, tasks_needed
 from ledgermart.sources.declarations import SOURCE_TABLES, SourceTable
 from ledgermart.storage.scratch import checkpoint, checkpoint_if_large
 
@@ -105,6 +105,10 @@ class Sources:
         """Checkpoint large ``rows`` that a plan reads more than once, unless it must stay live."""
         return rows if self.live else checkpoint_if_large(rows)
 
+    def tasks_for(self, rows: DataFrame) -> int | None:
+        """The ``tasks_needed`` for a shuffle of ``rows``. A live plan is bound to no number."""
+        return None if self.live else tasks_needed(rows)
+
     def _checked(self, table: SourceTable) -> DataFrame:
         try:
             rows = self._swapped[table.name] if table.name in self._swapped else self._stored(table)

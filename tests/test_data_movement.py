@@ -21,7 +21,7 @@ from ledgermart.loading.target import FactTable
 from ledgermart.operators.constraints import primary_key_report
 from ledgermart.operators.joins import keep_rare_matches
 from ledgermart.operators.key_filter import possible_matches
-from ledgermart.operators.sizing import ALWAYS_BROADCAST_BYTES, SMALL_INPUT_BYTES
+from ledgermart.operators.sizing import ALWAYS_BROADCAST_BYTES, SMALL_INPUT_BYTES, TASK_BYTES
 from ledgermart.plain_sql import plain_sql
 from ledgermart.plans.clock import DEFAULT_CLOCK
 from ledgermart.plans.fact import transaction_fact
@@ -32,7 +32,7 @@ from ledgermart.sources.catalog import open_sources
 from ledgermart.sources.transactions import TIME_ROLES
 from ledgermart.storage.table import VersionedTable
 from ledgermart.storage.writers import OPEN_FILES
-from tests.comparison import assert_matches_sql, assert_same_frames, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_frames, assert_same_rows, final_plan
 from tests.made_up import frame, txn, write_sources
 
 
@@ -337,3 +337,16 @@ def test_two_facts_are_compared_in_fewer_bytes_than_their_keys_have(spark, shuff
     assert shuffled_bytes(lambda: found.extend(changes.collect())) < 32 * 2 * MANY
     expected = [(digest(0), "removed"), (digest(7), "restated"), (digest(MANY), "added")]
     assert_same_rows([row[:2] for row in found], expected)
+
+
+def widths_of_shuffles(rows, key):
+    exchange = rf"hashpartitioning\({key}#.*?(\d+)\), [A-Z_]+, "
+    return set(map(int, re.findall(exchange, final_plan(rows))))
+
+
+def test_charges_are_joined_in_as_many_tasks_as_the_input_needs(spark, odd, odd_fact, configure):
+    size = Path(odd, "txn_dim.parquet").stat().st_size
+    configure({TASK_BYTES: size // 11 + 1, "spark.sql.autoBroadcastJoinThreshold": -1})
+    fact = transaction_fact(open_sources(spark, odd))
+    assert widths_of_shuffles(fact, "transaction") == {11}
+    assert_same_frames(fact, odd_fact)
