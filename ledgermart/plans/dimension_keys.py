@@ -5,6 +5,7 @@ output row per combination.
 """
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,13 +111,14 @@ def with_party_keys(rows: DataFrame, txns: DataFrame, sources: Sources) -> DataF
     )
     hot_clients = HotKeys(txns, ["clientid"], prepare=with_client_id)
     hot_wallets = HotKeys(txns, ["walletdetailsid"])
+    look_up = partial(lookup, identity=["txn_key"], tasks=sources.tasks_for(txns))
 
     def with_client_key(rows: DataFrame) -> DataFrame:
-        return lookup(rows, clients, hot_clients.keys, identity=["txn_key"], hot=hot_clients)
+        return look_up(rows, clients, hot_clients.keys, hot=hot_clients)
 
     def with_holder_keys(rows: DataFrame) -> DataFrame:
         wallets = wallets_of_holders(sources)
-        rows = lookup(rows, wallets, hot_wallets.keys, identity=["txn_key"], hot=hot_wallets)
+        rows = look_up(rows, wallets, hot_wallets.keys, hot=hot_wallets)
         return with_employee_key(rows, sources, hot_wallets)
 
     if fits_broadcast(clients):

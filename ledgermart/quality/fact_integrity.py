@@ -9,11 +9,12 @@ from itertools import starmap
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermart.functions.packing import packed, unpacked
 from ledgermart.functions.timestamps import wall_clock
 from ledgermart.operators.constraints import ConstraintError, KeyColumns, link_report
 from ledgermart.operators.joins import drop_matching
 from ledgermart.operators.key_filter import possible_matches
-from ledgermart.operators.sizing import fits_broadcast, is_small, is_tiny
+from ledgermart.operators.sizing import dealt_by, fits_broadcast, is_small, is_tiny, tasks_needed
 from ledgermart.plans.dimension_keys import CALENDAR_KEYS
 from ledgermart.plans.fact import fact_columns
 from ledgermart.sources.catalog import SourceLocation, Sources, open_sources
@@ -21,6 +22,8 @@ from ledgermart.storage.scratch import short_lived_checkpoints
 
 # A dimension with this many rows for each reference to it is thinned out before it is shuffled.
 _MOSTLY_UNUSED = 2
+# Up to this many references for each row of a dimension, a task meets few keys twice.
+_SELDOM_REPEATED = 2
 
 
 @dataclass(frozen=True)
@@ -74,12 +77,17 @@ def require_foreign_keys(fact: DataFrame, sources: Sources) -> None:
     def lacking(keys: DataFrame, known: DataFrame) -> DataFrame:
         if fits_broadcast(known):
             return drop_matching(keys.drop("id"), known, known.columns)
-        if not is_small(known) and keys.count() * _MOSTLY_UNUSED <= known.count():
+        references, parents = keys.count(), known.count()
+        if not is_small(known) and references * _MOSTLY_UNUSED <= parents:
             known = possible_matches(known, keys, "key")
-        # In an aggregation a key is shuffled once per task, however many rows refer to it.
         used = keys.selectExpr("parent", "key", "false AS is_known")
-        both = used.union(known.selectExpr("*", "true")).groupBy("parent", "key")
-        return both.agg(F.max("is_known").alias("is_known")).where("NOT is_known").drop("is_known")
+        both = used.union(known.selectExpr("*", "true")).withColumn("key", packed("key"))
+        # In an aggregation a key is shuffled once per task, however many rows refer to it. Keys
+        # that seldom repeat are shuffled first, since they would only fill the task's memory.
+        if references <= parents * _SELDOM_REPEATED:
+            both = dealt_by(both, tasks_needed(known), "parent", "key")
+        found = both.groupBy("parent", "key").agg(F.max("is_known").alias("is_known"))
+        return found.where("NOT is_known").select("parent", unpacked("key").alias("key"))
 
     orphans = reduce(DataFrame.union, starmap(lacking, _passes(fact, sources, RELATIONSHIPS)))
     if broken := orphans.groupBy("parent").agg(F.min("key")).collect():

@@ -350,3 +350,22 @@ def test_charges_are_joined_in_as_many_tasks_as_the_input_needs(spark, odd, odd_
     fact = transaction_fact(open_sources(spark, odd))
     assert widths_of_shuffles(fact, "transaction") == {11}
     assert_same_frames(fact, odd_fact)
+
+
+@pytest.mark.parametrize("hot_keys", [False, True])
+def test_parties_are_joined_in_as_many_tasks_as_the_input_needs(
+    spark, odd, odd_fact, configure, no_broadcasts, request, hot_keys
+):
+    if hot_keys:
+        request.getfixturevalue("as_if_large")
+    size = Path(odd, "txn_dim.parquet").stat().st_size
+    configure({TASK_BYTES: size // 11 + 1, "spark.sql.autoBroadcastJoinThreshold": -1})
+    fact = transaction_fact(open_sources(spark, odd))
+    assert widths_of_shuffles(fact, "(?:walletdetailsid|clientid)") == {11}
+    assert_same_frames(fact, odd_fact)
+
+
+def test_foreign_keys_are_checked_in_fewer_bytes_than_they_have(spark, tmp_path, shuffled_bytes):
+    sources, target = many_transactions(spark, tmp_path), FactTable(spark, f"{tmp_path}/fact")
+    run_load(target, sources, DEFAULT_CLOCK)
+    assert shuffled_bytes(lambda: require_foreign_keys(target.read(), sources)) < 30 * 2 * MANY
