@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 
 from ledgermart.operators.concurrency import run_together
 from ledgermart.operators.joins import keep_stored_matches
+from ledgermart.operators.key_filter import possible_matches
 from ledgermart.operators.sizing import estimated_bytes, fits_broadcast, is_small
 from ledgermart.plans.fact import OWN_COLUMNS, transaction_fact
 from ledgermart.sources.catalog import Sources
@@ -53,6 +54,9 @@ def _fact_rows(
 ) -> DataFrame:
     billable = sources["txn_dim"].where(is_billable()).drop("clientdetails")
     charged = _referred_to(billable, "txndetailsid", txns, "txndetailsid", always=bool(inspect))
+    if charged is billable and not is_small(billable):
+        # The charges of other transactions meet no row, so some may as well stay.
+        charged = possible_matches(billable, txns, "txndetailsid")
     return transaction_fact(_narrowed(sources, txns, charged, inspect), clock, txns=txns)
 
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from ledgermart import codes
 from ledgermart.functions.packing import packed, unpacked
 from ledgermart.loading import restatements
 from ledgermart.loading.intake import take_in_batch
@@ -29,7 +30,7 @@ from ledgermart.quality.fact_integrity import OrphanError, require_foreign_keys
 from ledgermart.reconciliation.fact_totals import profit_overstatement_causes
 from ledgermart.reports.wide_table import fact_reporting_table
 from ledgermart.sources.catalog import open_sources
-from ledgermart.sources.transactions import TIME_ROLES
+from ledgermart.sources.transactions import CREATED, TIME_ROLES
 from ledgermart.storage.table import VersionedTable
 from ledgermart.storage.writers import OPEN_FILES
 from tests.comparison import assert_matches_sql, assert_same_frames, assert_same_rows, final_plan
@@ -369,3 +370,20 @@ def test_foreign_keys_are_checked_in_fewer_bytes_than_they_have(spark, tmp_path,
     sources, target = many_transactions(spark, tmp_path), FactTable(spark, f"{tmp_path}/fact")
     run_load(target, sources, DEFAULT_CLOCK)
     assert shuffled_bytes(lambda: require_foreign_keys(target.read(), sources)) < 30 * 2 * MANY
+
+
+def test_a_backfill_works_out_few_charges_of_other_months(
+    spark, tmp_path, as_if_huge, monkeypatch
+):
+    def values(no):
+        return {"txntype": codes.BILL_PAYMENT, CREATED: datetime(2024, 1 + no % 12, 1)}
+
+    sources, charged = many_transactions(spark, tmp_path, values), set()
+    target = FactTable(spark, f"{tmp_path}/fact")
+    target.mark, target.upsert = lambda: DEFAULT_CLOCK, lambda *args, **options: None
+    monkeypatch.setattr(
+        "ledgermart.loading.batches.transaction_fact",
+        lambda seen, *args, **options: charged.update(row.id for row in seen["txn_dim"].collect()),
+    )
+    restatements.backfill_month(target, sources, date(2024, 6, 1), DEFAULT_CLOCK)
+    assert charged.issuperset(map(digest, range(5, MANY, 12))) and len(charged) < MANY / 8
