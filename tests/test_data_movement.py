@@ -332,7 +332,7 @@ def test_an_upsert_shuffles_few_of_the_keys_that_it_leaves(spark, tmp_path, shuf
 def test_two_facts_are_compared_in_fewer_bytes_than_their_keys_have(spark, shuffled_bytes):
     def fact(first, profit):
         columns = ("md5(string(id)) AS txn_key", f"CAST({profit} AS decimal(38,2)) AS total_profit")
-        return spark.range(first, first + MANY, 1, 1).selectExpr(*columns)
+        return spark.range(first, first + MANY, 1, 2).selectExpr(*columns)
 
     changes, found = restatements.compare_facts(fact(0, "1"), fact(1, "if(id = 7, 2, 1)")), []
     assert shuffled_bytes(lambda: found.extend(changes.collect())) < 32 * 2 * MANY
